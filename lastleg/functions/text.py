@@ -3,6 +3,9 @@
 import string
 from collections.abc import Iterable, Mapping
 
+# Spark substitutes ${name} in SQL text even inside literals, so the dollar sign needs escaping too.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 _DISPLAY_FORMATS = {
     "count": "string({value})",
     "money": "format_number(round({value}, 0), 0)",
@@ -15,7 +18,7 @@ def quote(value: str | None) -> str:
     """``value`` as a SQL string literal."""
     if value is None:
         return "cast(null as string)"
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"'{value.translate(_ESCAPES)}'"
 
 
 def quote_all(values: Iterable[str]) -> str:

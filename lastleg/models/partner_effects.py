@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.operators.shaping import stack_tables
-from lastleg.operators.staging import BROADCAST_LIMIT_BYTES, checkpoint, checkpoint_measured
+from lastleg.operators.staging import broadcast_within_limit, checkpoint, checkpoint_measured
 from lastleg.operators.totals import only_delivered, totals
 
 CONDITION = ("road_traffic_density", "weather_conditions", "multiple_deliveries", "floor(distance_km)")
 
 _PARTNER = "delivery_person_id"
-_EFFECT_ROW_BYTES = 32
+_CONDITION_ROW_BYTES = 48
 
 
 def partner_adjusted_times(
@@ -65,11 +65,11 @@ class _Fit:
     def __init__(self, pairs: DataFrame, shrinkage: float, condition_count: int):
         self._pairs = pairs
         self._shrinkage = shrinkage
-        self._conditions_are_few = condition_count * _EFFECT_ROW_BYTES <= BROADCAST_LIMIT_BYTES
+        self._condition_bytes = condition_count * _CONDITION_ROW_BYTES
 
     def unexplained(self, conditions: DataFrame, minutes: str) -> DataFrame:
         """The pairs with ``unexplained``, an expression over their columns and those of their condition."""
-        side = F.broadcast(conditions) if self._conditions_are_few else conditions
+        side = broadcast_within_limit(conditions, self._condition_bytes)
         return self._pairs.join(side, "condition").selectExpr(*self._pairs.columns, f"{minutes} as unexplained")
 
     def solve(self, start: DataFrame, tolerance: float, max_iterations: int) -> DataFrame:

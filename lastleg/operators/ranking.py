@@ -40,8 +40,8 @@ def running_totals(
     earlier = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = subtotals.select(*part, *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in sums))
 
-    local = _with_window_sums(ranged.repartitionById(measured["ranges"], "_range"), part, order, sums)
-    return join_null_safe(local, broadcast_if_small(offsets), part).selectExpr(
+    placed = join_null_safe(ranged, broadcast_if_small(offsets), part).repartitionById(measured["ranges"], "_range")
+    return _with_window_sums(placed, part, order, sums).selectExpr(
         *rows.columns, *(f"{name} + coalesce(_before_{name}, 0) as {name}" for name in sums)
     )
 

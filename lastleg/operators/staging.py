@@ -29,7 +29,7 @@ def checkpoint_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame,
     return checkpoint(observed), observation.get
 
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Checkpoint a join side, and mark it for broadcast only if its measured size is within the limit.
 
     Spark cannot estimate the size of an aggregate or a join result, so it would shuffle the large side before
@@ -37,7 +37,12 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     """
     row_bytes = " + ".join(_field_bytes(field) for field in rows.schema)
     side, measured = checkpoint_measured(rows, size=f"coalesce(sum({row_bytes}), 0)")
-    return F.broadcast(side) if measured["size"] <= limit_bytes else side
+    return broadcast_within_limit(side, measured["size"])
+
+
+def broadcast_within_limit(rows: DataFrame, size_bytes: int) -> DataFrame:
+    """Mark a join side of a known size for broadcast, if that size is within the limit."""
+    return F.broadcast(rows) if size_bytes <= BROADCAST_LIMIT_BYTES else rows
 
 
 def _field_bytes(field: StructField) -> str:

@@ -35,10 +35,10 @@ def rebuild(spark: SparkSession, input_folder: str, cities: DataFrame, location:
     orders, lookup = warehouse.orders.read, warehouse.cities.read
     stages = {
         "load": lambda: load_orders(spark, input_folder, cities, location),
-        "kpi_results": lambda: run_kpi_suite(orders(), lookup(), f"{location}/kpi_results"),
-        "rca_results": lambda: run_rca_suite(orders(), f"{location}/rca_results"),
-        "report_files": lambda: write_report_bundle(orders(), lookup(), f"{location}/report_files"),
-        "dashboard": lambda: publish_dashboard(orders(), lookup(), f"{location}/dashboard"),
+        "kpi_results": lambda: run_kpi_suite(orders(), lookup(), warehouse.kpi_results),
+        "rca_results": lambda: run_rca_suite(orders(), warehouse.rca_results),
+        "report_files": lambda: write_report_bundle(orders(), lookup(), warehouse.report_files),
+        "dashboard": lambda: publish_dashboard(orders(), lookup(), warehouse.dashboard),
     }
     journal = Versions(spark, f"{location}/progress")
     progress, fingerprint = journal.current(), _fingerprint(list_files(spark, input_folder), cities)
@@ -57,11 +57,12 @@ def rebuild(spark: SparkSession, input_folder: str, cities: DataFrame, location:
 
 def cross_check(spark: SparkSession, location: str) -> DataFrame:
     """Each month's orders, rate and revenue as read back from each output. Raises if they are not all the same."""
+    warehouse = Warehouse(spark, location)
     outputs = {
-        "orders_table": totals(Warehouse(spark, location).orders.read(), "month").select("*", cancellation_rate()),
-        "kpi_results": read_published(spark, f"{location}/kpi_results", "monthly_trend"),
-        "report_files": read_report(spark, f"{location}/report_files", "monthly_trend"),
-        "dashboard": read_published(spark, f"{location}/dashboard", "monthly_trend").withColumn(
+        "orders_table": totals(warehouse.orders.read(), "month").select("*", cancellation_rate()),
+        "kpi_results": read_published(spark, warehouse.kpi_results, "monthly_trend"),
+        "report_files": read_report(spark, warehouse.report_files, "monthly_trend"),
+        "dashboard": read_published(spark, warehouse.dashboard, "monthly_trend").withColumn(
             "cancellation_rate_pct", cancellation_rate()
         ),
     }
@@ -81,7 +82,7 @@ def cross_check(spark: SparkSession, location: str) -> DataFrame:
     agreeing = months.groupBy(*months.columns[1:]).agg(F.expr("collect_set(output) as outputs"))
     if deviation := agreeing.where(f"array_size(outputs) != {len(outputs)}").first():
         raise OutputsDisagree(f"only some outputs show {deviation.asDict()}")
-    by_traffic = read_published(spark, f"{location}/rca_results", "cancellations_by_traffic")
+    by_traffic = read_published(spark, warehouse.rca_results, "cancellations_by_traffic")
     if (explained := totals(by_traffic).first().total_orders) != measured["orders"]:
         raise OutputsDisagree(f"the root-cause results cover {explained} of {measured['orders']} orders")
     return months

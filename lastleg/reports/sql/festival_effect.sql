@@ -3,3 +3,4 @@ SELECT festival, count(*) AS total_orders,
        round(10000 * sum(cancelled) / count(*)) / 100 AS cancellation_rate_pct
 FROM (${reports/order_facts})
 GROUP BY festival
+ORDER BY festival NULLS FIRST

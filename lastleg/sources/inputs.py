@@ -17,9 +17,14 @@ DEFAULT_CITIES = (
 )
 
 
+def read_files(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A Parquet file, or a folder of them, with the schema of table ``name``."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name``, which may be one Parquet file or a folder of them."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """The table ``name`` of a data folder."""
+    return read_files(spark, f"{data_dir}/{name}.parquet", name)
 
 
 def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,15 +39,20 @@ class OrdersTable:
 
 
 class Warehouse:
-    """The tables that loading fills and reporting reads, under one location."""
+    """The tables that loading fills, and the locations of the results made from them, under one folder."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.location = location
         self.orders = OrdersTable(spark, f"{location}/orders")
         self.cities = StoredTable(spark, f"{location}/cities")
         self.rejected_lines = StoredTable(spark, f"{location}/rejected_lines")
         self.rejected_records = StoredTable(spark, f"{location}/rejected_records")
 
+        self.kpi_results = f"{location}/kpi_results"
+        self.rca_results = f"{location}/rca_results"
+        self.report_files = f"{location}/report_files"
+        self.period_reports = f"{location}/period_reports"
+        self.dashboard = f"{location}/dashboard"
+
 
 def laid_out(orders: DataFrame) -> DataFrame:
     """Arrange orders that have a ``month`` so that filters on date, city and status skip most of the data.
