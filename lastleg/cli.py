@@ -14,6 +14,7 @@ from lastleg.plans.periods import PeriodReports
 from lastleg.session import build_session
 from lastleg.sources.csv_files import export_orders
 from lastleg.sources.inputs import default_cities, read_files, stream_files
+from lastleg.sources.versions import superseded_folders
 from lastleg.sources.warehouse import Warehouse
 from lastleg.streaming import alerts, corrections, kpis, partners
 from lastleg.streaming.load import load_continuously
@@ -35,6 +36,7 @@ _ARGUMENTS = {
     "source": {"help": "folder of Parquet files"},
     "orders": {"help": "Parquet snapshot of the orders"},
     "warehouse": {"help": "location of the stored tables"},
+    "location": {"help": "a stored table or published result"},
     "output": {"help": "where the result goes"},
     "grain": {"choices": GRAINS},
     "job": {"choices": tuple(_STREAMS)},
@@ -82,9 +84,11 @@ def _parser() -> ArgumentParser:
     add("append", _append, "source", "warehouse")
     add("merge", _merge, "source", "warehouse")
     add("compact", _compact, "warehouse")
+    add("superseded", _superseded, "location")
     add("kpis", _kpis, "warehouse", "--rows")
     add("rca", _rca, "warehouse", "--rows")
     add("dashboard", _dashboard, "warehouse")
+    add("dashboard-from-extract", _dashboard_from_extract, "source", "output", "--cities")
     add("periods", _periods, "warehouse", "grain", "--first", "--last", "--rerun")
     add("export", _export, "warehouse", "output")
     add("report", _report, "exports", "output", "--cities")
@@ -141,6 +145,11 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     Warehouse(spark, args.warehouse).orders.compact()
 
 
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of earlier versions, which are no longer needed."""
+    print(*superseded_folders(spark, args.location), sep="\n")
+
+
 def _kpis(spark: SparkSession, args: Namespace) -> None:
     """Publish and print the five KPI reports."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -161,6 +170,12 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
     tables["kpi_cards"].show(truncate=False)
 
 
+def _dashboard_from_extract(spark: SparkSession, args: Namespace) -> None:
+    """Publish the tables behind the dashboard straight from a raw extract."""
+    extract = read_files(spark, args.source, "order_extract")
+    dashboard.build_dashboard(extract, _cities(spark, args), args.output)["kpi_cards"].show(truncate=False)
+
+
 def _periods(spark: SparkSession, args: Namespace) -> None:
     """Publish the weekly or monthly reports that are missing."""
     warehouse = Warehouse(spark, args.warehouse)

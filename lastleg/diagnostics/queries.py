@@ -32,6 +32,11 @@ def cancellation_rate_change_split(spark: SparkSession, data_dir: str) -> DataFr
     return trends.rate_change_split(read_orders(spark, data_dir))
 
 
+def revenue_change_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's monthly change in revenue, split into volume, share delivered and order value."""
+    return plain_numbers(trends.revenue_change_split(read_orders(spark, data_dir)))
+
+
 def mix_adjusted_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly cancellation rates with traffic, weather and festivals held equal."""
     return trends.mix_adjusted_rate(read_orders(spark, data_dir))

@@ -6,7 +6,7 @@ Each search scans the orders once, down to counts per combination of category va
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastleg.functions.measures import cancellation_rate
@@ -35,25 +35,28 @@ def driver_strength(orders: DataFrame, dimensions: Sequence[str] = ATTRIBUTES, m
     The statistics are null unless the dimension has two values and both outcomes occur. Only a value with at
     least ``min_orders`` can be the worst.
     """
+    dimension = Window.partitionBy("dimension")
     segments = (
         segment_totals(orders, dimensions)
         .where("segment_value is not null")
-        .withColumn("share", comparable_ratio("cancelled_orders", "total_orders"))
-        .selectExpr(
-            "*",
-            "sum(cancelled_orders) over (partition by dimension)"
-            " / sum(total_orders) over (partition by dimension) as overall",
+        .withColumns(
+            {
+                "share": comparable_ratio("cancelled_orders", "total_orders"),
+                "overall": F.sum("cancelled_orders").over(dimension) / F.sum("total_orders").over(dimension),
+            }
         )
     )
-    term = "try_divide(pow(cancelled_orders - total_orders * overall, 2), total_orders * overall * (1 - overall))"
-    candidate = "struct(-share, segment_value, 100 * cancelled_orders / total_orders as rate)"
+    # A segment's cancelled and other orders miss their expectation by the same amount, so one term covers both.
+    expected = "total_orders * overall"
+    term = f"try_divide(pow(cancelled_orders - {expected}, 2), {expected} * (1 - overall))"
+    worst_first = "struct(-share, segment_value, 100 * cancelled_orders / total_orders as rate)"
     return (
         segments.groupBy("dimension")
         .agg(
             F.expr("count(*) as segments"),
             F.expr("sum(total_orders) as orders"),
             F.expr(f"if(count(*) > 1, sum({term}), null) as chi_square"),
-            F.expr(f"min({candidate}) filter (where total_orders >= {min_orders}) as worst"),
+            F.expr(f"min({worst_first}) filter (where total_orders >= {min_orders}) as worst"),
         )
         .selectExpr(
             "dimension",
@@ -83,12 +86,12 @@ def segment_search(
         cancelled="coalesce(sum(cancelled_orders), 0)",
     )
     subsets = [used for size in range(1, max_conditions + 1) for used in combinations(dimensions, size)]
-    filled = " + ".join(f"int({dimension} is not null)" for dimension in dimensions)
+    non_null_values = " + ".join(f"int({dimension} is not null)" for dimension in dimensions)
     observed = product("cancelled_orders", str(overall["orders"]))
     expected = product("total_orders", str(overall["cancelled"]))
     return (
         totals_by_level(cells, {",".join(used): used for used in subsets})
-        .where(f"{filled} = size(split(level, ','))")
+        .where(f"{non_null_values} = size(split(level, ','))")
         .where(f"total_orders >= {min_orders} and cancelled_orders > 0 and {observed} >= {min_lift} * {expected}")
         .select(*dimensions, *_COUNTS, cancellation_rate(), ratio(observed, expected, 2).alias("lift"))
     )
@@ -119,24 +122,23 @@ def drill_down(orders: DataFrame, dimensions: Sequence[str] = CONDITIONS, min_or
 
 def _greatest_excess(cells: DataFrame, dimensions: Sequence[str], min_orders: int) -> DataFrame:
     """Each month's best segment. A dimension that is already fixed has no excess, so it is not chosen again."""
-    segments = segment_totals(cells, dimensions, by=["month"]).selectExpr(
-        "*",
-        f"sum(total_orders) over (partition by month) div {len(dimensions)} as month_orders",
-        f"sum(cancelled_orders) over (partition by month) div {len(dimensions)} as month_cancelled",
+    month = Window.partitionBy("month")
+    segments = segment_totals(cells, dimensions, by=["month"]).withColumns(
+        {"all_orders": F.sum("total_orders").over(month), "all_cancelled": F.sum("cancelled_orders").over(month)}
     )
-    # The excess times the month's orders is a whole number, so segments compare exactly.
-    scaled = f"{product('cancelled_orders', 'month_orders')} - {product('total_orders', 'month_cancelled')}"
-    place = "row_number() over (partition by month order by scaled_excess desc, dimension, segment_value)"
+    # These sums count each order once per dimension, which leaves their ratio as it is. Multiplying through by
+    # the first keeps the excess a whole number, so segments compare exactly.
+    scaled = f"{product('cancelled_orders', 'all_orders')} - {product('total_orders', 'all_cancelled')}"
     return (
-        segments.selectExpr("*", f"{scaled} as scaled_excess")
+        segments.withColumn("scaled_excess", F.expr(scaled))
         .where(f"segment_value is not null and total_orders >= {min_orders} and scaled_excess > 0")
-        .selectExpr("*", f"{place} as place")
+        .withColumn("place", F.row_number().over(month.orderBy(F.desc("scaled_excess"), "dimension", "segment_value")))
         .where("place = 1")
         .selectExpr(
             "month",
             "dimension",
             "segment_value",
             *_COUNTS,
-            "double(scaled_excess) / month_orders as excess_cancellations",
+            "double(scaled_excess) / all_orders as excess_cancellations",
         )
     )

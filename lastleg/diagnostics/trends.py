@@ -1,13 +1,13 @@
-"""Whether the cancellation rate is really moving, and what moves it."""
+"""Whether the cancellation rate and the revenue are really moving, and what moves them."""
 
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastleg.functions.measures import cancellation_rate
-from lastleg.functions.numbers import percent, product
+from lastleg.functions.numbers import percent, product, ratio
 from lastleg.operators.totals import segment_totals, totals
 from lastleg.reports.root_cause import SEGMENT_DIMENSIONS
 
@@ -16,12 +16,12 @@ MIX_DIMENSIONS = ("road_traffic_density", "weather_conditions", "festival")
 
 def spike_days(orders: DataFrame, baseline_days: int = 28, min_orders: int = 20, factor: float = 2) -> DataFrame:
     """Each city's days, flagged where the rate is ``factor`` times that of its preceding days or more."""
-    past = f"partition by city order by unix_date(order_date) range between {baseline_days} preceding and 1 preceding"
-    days = totals(orders, "city", "order_date").selectExpr(
-        "*",
-        f"coalesce(sum(total_orders) over ({past}), 0) as baseline_orders",
-        f"coalesce(sum(cancelled_orders) over ({past}), 0) as baseline_cancelled",
-    )
+    past = Window.partitionBy("city").orderBy(F.unix_date("order_date")).rangeBetween(-baseline_days, -1)
+    baseline = {
+        "baseline_orders": F.sum("total_orders").over(past),
+        "baseline_cancelled": F.sum("cancelled_orders").over(past),
+    }
+    days = totals(orders, "city", "order_date").withColumns(baseline).fillna(0, list(baseline))
     today, usual = product("cancelled_orders", "baseline_orders"), product("baseline_cancelled", "total_orders")
     enough = f"least(total_orders, baseline_orders) >= {min_orders} and cancelled_orders > 0"
     return days.select(
@@ -41,17 +41,22 @@ def rate_change_split(orders: DataFrame, dimensions: Sequence[str] = SEGMENT_DIM
     Within a month and dimension the effects, in percentage points, add up to the change on the previous month
     with orders. A segment that is absent from one of the two months has only a mix effect.
     """
-    cells = segment_totals(orders, dimensions, by=["month"]).selectExpr(
-        "dimension",
-        "segment_value",
-        "month",
-        "dense_rank() over (partition by dimension order by month) as month_number",
-        "total_orders / sum(total_orders) over (partition by dimension order by month range current row) as share",
-        "100 * cancelled_orders / total_orders as rate",
+    dimension = Window.partitionBy("dimension")
+    same_month = dimension.orderBy("month_number").rangeBetween(0, 0)
+    next_month = dimension.orderBy("month_number").rangeBetween(1, 1)
+    cells = (
+        segment_totals(orders, dimensions, by=["month"])
+        .withColumn("month_number", F.dense_rank().over(dimension.orderBy("month")))
+        .withColumns(
+            {
+                "share": F.col("total_orders") / F.sum("total_orders").over(same_month),
+                "rate": cancellation_rate(rounded=False),
+                "next_month": F.min("month").over(next_month),
+            }
+        )
     )
-    following = "partition by dimension order by month_number range between 1 following and 1 following"
-    # A cell is the present of its own month and the past of the next, which pairs months without a join.
-    sides = cells.selectExpr("*", f"min(month) over ({following}) as next_month").selectExpr(
+    # A cell is the present of its own month and the past of the next, which pairs months without a second scan.
+    sides = cells.selectExpr(
         "dimension",
         "segment_value",
         """stack(2,
@@ -69,22 +74,48 @@ def rate_change_split(orders: DataFrame, dimensions: Sequence[str] = SEGMENT_DIM
     )
 
 
+def revenue_change_split(orders: DataFrame) -> DataFrame:
+    """Split each city's monthly change in revenue into order volume, share delivered and order value.
+
+    Revenue is the product of the three. They are moved from the values of the city's previous month with orders
+    one after the other, in that order, so the effects add up to the change.
+    """
+    months = Window.partitionBy("city").orderBy("month")
+    past = {f"past_{name}": F.lag(name).over(months) for name in ("total_orders", "delivered_orders", "revenue_inr")}
+    after_volume = ratio("past_revenue_inr * total_orders", "past_total_orders", 2)
+    # After a month without deliveries there is no order value to move from, so this month's stands in.
+    after_share = F.coalesce(ratio("past_revenue_inr * delivered_orders", "past_delivered_orders", 2), "revenue_inr")
+    return (
+        totals(orders, "city", "month")
+        .withColumns(past)
+        .where("past_total_orders is not null")
+        .withColumns({"after_volume": after_volume, "after_share": after_share})
+        .selectExpr(
+            "city",
+            "month",
+            "revenue_inr - past_revenue_inr as revenue_change_inr",
+            "after_volume - past_revenue_inr as volume_effect_inr",
+            "after_share - after_volume as fulfilment_effect_inr",
+            "revenue_inr - after_share as order_value_effect_inr",
+        )
+    )
+
+
 def mix_adjusted_rate(orders: DataFrame, dimensions: Sequence[str] = MIX_DIMENSIONS, passes: int = 20) -> DataFrame:
     """Each month's rate as if its conditions had been mixed like those of the whole table.
 
     This is iterative proportional fitting. Orders with equal conditions keep equal weights, so a month is
     fitted on one row per combination of conditions, however many orders it has.
     """
-    cells = totals(orders, "month", *dimensions).selectExpr(
-        "month",
-        *dimensions,
-        "total_orders",
-        "cancelled_orders",
-        *(
-            f"sum(total_orders) over (order by {dimension} range current row)"
-            f" / sum(total_orders) over () as target_{dimension}"
-            for dimension in dimensions
-        ),
+
+    def share_of_table(dimension: str) -> Column:
+        same_value = Window.orderBy(dimension).rangeBetween(Window.currentRow, Window.currentRow)
+        return F.sum("total_orders").over(same_value) / F.sum("total_orders").over(Window.partitionBy())
+
+    cells = (
+        totals(orders, "month", *dimensions)
+        .selectExpr("month", *dimensions, "total_orders", "cancelled_orders")
+        .withColumns({f"target_{dimension}": share_of_table(dimension) for dimension in dimensions})
     )
 
     def fit(month):

@@ -14,11 +14,10 @@ _DATE = r"r'^[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}\z'"
 
 def typed_value(field: OrderField, text: str) -> str:
     """The value in the field's declared type and spelling; null if the text is blank or invalid."""
-    if field.bounds:
-        low, high = field.bounds
-        whole = f"try_cast({text} as decimal(9,0))"
-        in_range = f"{text} rlike {_NUMBER} and {whole} between {low} and {high}"
-        return f"if({in_range}, try_cast({whole} as {field.sql_type}), null)"
+    if field.maximum is not None:
+        # Indexing the allowed values checks both bounds with the text parsed only once.
+        allowed = f"cast(sequence(0, {field.maximum}) as array<{field.sql_type}>)"
+        return f"if({text} rlike {_NUMBER}, get({allowed}, int(try_cast({text} as decimal(9,0)))), null)"
     if _is_number(field):
         return f"if({text} rlike {_NUMBER}, try_cast({text} as {field.sql_type}), null)"
     if field.sql_type == "date":

@@ -28,7 +28,7 @@ def quote_all(values: Iterable[str]) -> str:
 
 def blank_to_null(text: str) -> str:
     """SQL for ``text`` without outer spaces, null if nothing is left."""
-    return f"if(trim({text}) = '', null, trim({text}))"
+    return f"nullif(trim({text}), '')"
 
 
 def ascii_lower(text: str) -> str:

@@ -47,12 +47,11 @@ def check_grain(grain: str) -> None:
 
 
 def placed_second(date: str = "order_date", time: str = "order_time") -> Column:
-    """A date and clock time as seconds since 1970-01-01 00:00:00; null if the time is invalid."""
+    """A date and a time that :func:`is_clock_time`, as seconds since 1970-01-01 00:00:00."""
     hours = f"try_cast(substring_index({time}, ':', 1) as int)"
     minutes = f"try_cast(substr({time}, -5, 2) as int)"
     seconds = f"try_cast(substr({time}, -2) as int)"
-    instant = f"unix_date({date}) * {SECONDS_PER_DAY}L + {hours} * 3600 + {minutes} * 60 + {seconds}"
-    return F.expr(f"if({is_clock_time(time)}, {instant}, null)")
+    return F.expr(f"unix_date({date}) * {SECONDS_PER_DAY}L + {hours} * 3600 + {minutes} * 60 + {seconds}")
 
 
 def local_timestamp(second: str) -> Column:

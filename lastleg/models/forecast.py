@@ -6,7 +6,7 @@ weekday level times trend times festival uplift, and then shared out among the c
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastleg.operators.joins import with_festival_flag
@@ -48,16 +48,30 @@ def _network_forecast(past: DataFrame, calendar: DataFrame, start: date, days: i
     known = past.where(f"day >= -{_LOOKBACK_DAYS}").groupBy("day").agg(F.expr("sum(orders) as orders"))
     coming = past.sparkSession.sql(f"select explode(sequence(0, {days - 1})) as day, bigint(null) as orders")
     timeline = known.unionByName(coming).selectExpr("*", f"date '{start}' + day as order_date")
-    weekday_level = "avg(ordinary) over (order by weekday(order_date) range current row)"
-    slope = f"regr_sxy(relative, day) over () / (regr_sxx(relative, day) over () + {_TREND_DAMPING})"
-    uplift = "try_divide(sum(if(is_festival, orders, 0)) over (), sum(if(is_festival and day < 0, usual, 0)) over ())"
+    usual = _with_usual_orders(with_festival_flag(timeline, calendar))
+    uplift = F.try_divide(
+        _overall("sum(if(is_festival and day < 0, orders, 0))"), _overall("sum(if(is_festival and day < 0, usual, 0))")
+    )
     return (
-        with_festival_flag(timeline, calendar)
-        .selectExpr("*", "if(is_festival, null, orders) as ordinary")
-        .selectExpr("*", f"coalesce({weekday_level}, avg(orders) over (), 0) as level")
-        .selectExpr("*", "try_divide(ordinary, level) as relative")
-        .selectExpr("*", f"coalesce(1 + {slope} * (day - regr_avgx(relative, day) over ()), 1) as trend")
-        .selectExpr("*", "level * greatest(trend, 0) as usual")
-        .selectExpr("day", "order_date", f"usual * if(is_festival, coalesce({uplift}, 1), 1) as network_orders")
+        usual.withColumn("uplift", uplift)
         .where("day >= 0")
+        .selectExpr("day", "order_date", "usual * if(is_festival, coalesce(uplift, 1), 1) as network_orders")
     )
+
+
+def _with_usual_orders(timeline: DataFrame) -> DataFrame:
+    """Add ``usual``, what a day brings without a festival: its weekday's level times a straight-line trend."""
+    same_weekday = Window.orderBy(F.weekday("order_date")).rangeBetween(Window.currentRow, Window.currentRow)
+    level = F.coalesce(F.avg("ordinary").over(same_weekday), _overall("avg(orders)"), F.lit(0))
+    slope = _overall("regr_sxy(relative, day)") / (_overall("regr_sxx(relative, day)") + _TREND_DAMPING)
+    return (
+        timeline.withColumn("ordinary", F.expr("if(is_festival, null, orders)"))
+        .withColumn("level", level)
+        .withColumn("relative", F.try_divide("ordinary", "level"))
+        .withColumn("growth", slope * (F.col("day") - _overall("regr_avgx(relative, day)")))
+        .withColumn("usual", F.expr("level * greatest(1 + coalesce(growth, 0), 0)"))
+    )
+
+
+def _overall(aggregate: str) -> Column:
+    return F.expr(aggregate).over(Window.partitionBy())

@@ -19,6 +19,7 @@ CONDITION = ("road_traffic_density", "weather_conditions", "multiple_deliveries"
 
 _PARTNER = "delivery_person_id"
 _CONDITION_ROW_BYTES = 48
+_BEYOND_CONDITION = "minutes - orders * effect"
 
 
 def partner_adjusted_times(
@@ -29,36 +30,38 @@ def partner_adjusted_times(
     ``shrinkage`` acts like that many further, average deliveries for every partner. Fitting ends when no
     condition's deliveries are off by more than ``tolerance`` minutes on average.
     """
-    # The hash skips nulls, so their places are hashed too.
-    condition_id = f"xxhash64({', '.join(f'{part}, {part} is null' for part in CONDITION)}) as condition"
-    timed = only_delivered(orders).where("delivery_time_min is not null").selectExpr("*", condition_id)
-    pairs = (
-        totals(timed, _PARTNER, "condition")
-        .selectExpr(_PARTNER, "condition", "timed_orders as orders", "double(delivery_minutes) as minutes")
-        .repartition(_PARTNER)
-        .sortWithinPartitions(_PARTNER)
-        .persist()
-    )
+    pairs = _partner_conditions(orders).repartition(_PARTNER).sortWithinPartitions(_PARTNER).persist()
     try:
-        means, overall = checkpoint_measured(
-            pairs.groupBy("condition").agg(F.expr("sum(orders) as size"), F.expr("sum(minutes) / sum(orders) as effect")),
-            mean="coalesce(try_divide(sum(effect * size), sum(size)), 0)",
+        means = pairs.groupBy("condition").agg(
+            F.expr("sum(orders) as size"), F.expr("sum(minutes) / sum(orders) as effect")
         )
+        means, overall = checkpoint_measured(means, mean="coalesce(try_divide(sum(effect * size), sum(size)), 0)")
         fit = _Fit(pairs, shrinkage, overall["row_count"])
-        partners = (
-            fit.unexplained(fit.solve(means, tolerance, max_iterations), "minutes - orders * effect")
+        effects = fit.solve(means, tolerance, max_iterations)
+        own_effect = f"sum(unexplained) / (sum(orders) + {shrinkage}D)"
+        return checkpoint(
+            fit.unexplained(effects, _BEYOND_CONDITION)
             .groupBy(_PARTNER)
             .agg(
                 F.expr("sum(orders) as timed_orders"),
                 F.expr("sum(minutes) / sum(orders) as avg_delivery_time_min"),
-                F.expr(f"{overall['mean']}D + sum(unexplained) / (sum(orders) + {shrinkage}D) as adjusted_time_min"),
+                F.expr(f"{overall['mean']}D + {own_effect} as adjusted_time_min"),
             )
         )
-        return checkpoint(partners)
     finally:
         pairs.unpersist()
 
 
+def _partner_conditions(orders: DataFrame) -> DataFrame:
+    """The timed ``orders`` and their ``minutes`` per partner and ``condition``, which is given as a 64-bit hash."""
+    # The hash skips nulls, so their places are hashed too.
+    condition = f"xxhash64({', '.join(f'{part}, {part} is null' for part in CONDITION)}) as condition"
+    timed = only_delivered(orders).where("delivery_time_min is not null").selectExpr("*", condition)
+    return totals(timed, _PARTNER, "condition").selectExpr(
+        _PARTNER, "condition", "timed_orders as orders", "double(delivery_minutes) as minutes"
+    )
+
+
 class _Fit:
     """The linear system over the conditions, and its solution."""
 
@@ -78,7 +81,7 @@ class _Fit:
         This is the form of preconditioned conjugate gradients by Chronopoulos and Gear, which needs all its
         inner products at one point and therefore a single pass per iteration.
         """
-        state = checkpoint(self._with_remainder(start, "minutes - orders * effect")).selectExpr(
+        state = checkpoint(self._with_remainder(start, _BEYOND_CONDITION)).selectExpr(
             "condition", "size", "effect", "remainder as residual", "0D as direction", "0D as response"
         )
         last_norm = last_step = float("inf")

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastleg.models import fitting, forecast, imputation, partner_effects, prediction, rule_tree, rules
+from lastleg.models import fitting, forecast, imputation, partner_effects, prediction, rule_tree, rules, scenarios
 from lastleg.operators.shaping import plain_numbers
 from lastleg.sources.inputs import read_orders, read_table
 from lastleg.sources.stored import StoredTable
@@ -44,6 +44,11 @@ def delivery_estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return plain_numbers(rules.estimate_accuracy(read_orders(spark, data_dir)))
 
 
+def scenario_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each city would gain from lighter loads, avoided jams or festival staffing, by the standard rules."""
+    return plain_numbers(scenarios.scenario_impact(read_orders(spark, data_dir)))
+
+
 def fill_missing_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order's traffic and weather, drawn where they are missing."""
     return imputation.fill_missing_categories(read_orders(spark, data_dir)).selectExpr(

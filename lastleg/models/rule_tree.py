@@ -8,13 +8,14 @@ it needs no encoding, takes nulls as they are and keeps lists of values short.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lastleg.functions.measures import IS_CANCELLED, cancellation_rate
 from lastleg.functions.numbers import percent, product, ratio
 from lastleg.functions.text import quote, quote_all
-from lastleg.operators.totals import totals
+from lastleg.functions.times import hour_of_day, iso_weekday
+from lastleg.operators.totals import segment_totals, totals
 
 CATEGORIES = (
     "city",
@@ -26,7 +27,7 @@ CATEGORIES = (
     "payment_type",
 )
 
-# Numeric attributes as SQL, and the step between the thresholds that are tried.
+# Numeric attributes, and the step between the thresholds that are tried. The last two are derived from the order.
 QUANTITIES = {
     "multiple_deliveries": 1,
     "vehicle_condition": 1,
@@ -34,8 +35,8 @@ QUANTITIES = {
     "delivery_person_rating": 0.5,
     "distance_km": 1,
     "order_value_inr": 100,
-    "try_cast(substring_index(order_time, ':', 1) as int)": 1,
-    "weekday(order_date)": 1,
+    "order_hour": 1,
+    "weekday": 1,
 }
 
 _ATTRIBUTES = (*CATEGORIES, *QUANTITIES)
@@ -77,7 +78,7 @@ def rule_report(rules: Sequence[Rule], holdout: DataFrame) -> DataFrame:
         f"({branch}, {quote(rule.predicate)}, {rule.orders}L, {rule.cancelled}L)" for branch, rule in enumerate(rules)
     )
     trained = holdout.sparkSession.sql(f"values {rows} as rules(branch, rule, total_orders, cancelled_orders)")
-    tried = totals(holdout.selectExpr("*", _branch(rules)), "branch").selectExpr(
+    tried = totals(assign_rules(holdout, rules), "branch").selectExpr(
         "branch", "total_orders as holdout_orders", "cancelled_orders as holdout_cancelled"
     )
     observed = product("cancelled_orders", str(sum(rule.orders for rule in rules)))
@@ -98,60 +99,66 @@ def rule_report(rules: Sequence[Rule], holdout: DataFrame) -> DataFrame:
     )
 
 
-def _branch(rules: Sequence[Rule]) -> str:
+def assign_rules(orders: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add the derived attributes, and as ``branch`` the index of the rule that an order meets, if any."""
     tests = " ".join(f"when {rule.predicate} then {branch}" for branch, rule in enumerate(rules))
-    return f"case {tests} end as branch"
+    derived = orders.withColumns({"order_hour": hour_of_day(), "weekday": iso_weekday()})
+    return derived.withColumn("branch", F.expr(f"case {tests} end"))
 
 
 def _value_counts(orders: DataFrame, branches: Sequence[Rule]) -> DataFrame:
-    """Counts per branch, attribute number and value: a category's ``label`` or a quantity's ``threshold``."""
-    values = [f"{name}, double(null)" for name in CATEGORIES]
-    values += [f"null, floor(double({sql}) / {step}) * {step}D" for sql, step in QUANTITIES.items()]
-    numbered = ", ".join(f"{number}, {value}" for number, value in enumerate(values))
+    """Counts per branch, attribute and value, with the branch's ``size`` and ``rate``. Quantities count in steps."""
+    stepped = assign_rules(orders, branches).selectExpr(
+        "branch",
+        *CATEGORIES,
+        *(f"floor(double({name}) / {step}) as {name}" for name, step in QUANTITIES.items()),
+        "1 as total_orders",
+        f"int({IS_CANCELLED}) as cancelled_orders",
+    )
+    branch = Window.partitionBy("branch")
     return (
-        orders.selectExpr("*", _branch(branches), f"{IS_CANCELLED} as is_cancelled")
+        segment_totals(stepped, _ATTRIBUTES, by=["branch"])
         .where("branch is not null")
-        .selectExpr("branch", "is_cancelled", f"stack({len(values)}, {numbered}) as (attribute, label, threshold)")
-        .groupBy("branch", "attribute", "label", "threshold")
-        .agg(F.expr("count(*) as orders"), F.expr("count_if(is_cancelled) as cancelled"))
+        .withColumns(
+            {
+                "steps": F.expr(f"if(dimension in ({quote_all(QUANTITIES)}), try_cast(segment_value as int), null)"),
+                "size": F.sum("total_orders").over(branch) / len(_ATTRIBUTES),
+                "rate": F.sum("cancelled_orders").over(branch) / F.sum("total_orders").over(branch),
+            }
+        )
     )
 
 
 def _best_splits(orders: DataFrame, branches: Sequence[Rule], min_orders: int) -> DataFrame:
     """At most one row per branch. A split takes a quantity from a threshold up, or a category's riskiest values."""
-    counts = (
-        _value_counts(orders, branches)
-        .selectExpr(
-            "*",
-            f"sum(orders) over (partition by branch) / {len(_ATTRIBUTES)} as size",
-            "sum(cancelled) over (partition by branch) / sum(orders) over (partition by branch) as rate",
-        )
-        .where(f"threshold is not null or (label is not null and orders >= {min_orders})")
+    in_turn = Window.partitionBy("branch", "dimension").orderBy(
+        F.desc("steps"), F.expr("cancelled_orders / total_orders").desc(), "segment_value"
     )
-    so_far = "over (partition by branch, attribute order by threshold desc, cancelled / orders desc, label {})"
-    taken, listed = so_far.format("rows unbounded preceding"), so_far.format(f"rows {_MAX_LISTED_VALUES} preceding")
     chi_square = "try_divide(pow(cancelled - rate * orders, 2), rate * (1 - rate) * orders * (1 - orders / size))"
+    strongest_first = Window.partitionBy("branch").orderBy(F.desc("chi_square"), "dimension", "orders")
     return (
-        counts.selectExpr(
-            "branch",
-            "attribute",
-            "threshold",
-            "size",
-            "rate",
-            f"collect_list(label) {listed} as labels",
-            f"sum(orders) {taken} as orders",
-            f"sum(cancelled) {taken} as cancelled",
+        _value_counts(orders, branches)
+        .where(f"segment_value is not null and (steps is not null or total_orders >= {min_orders})")
+        .withColumns(
+            {
+                "orders": F.sum("total_orders").over(in_turn),
+                "cancelled": F.sum("cancelled_orders").over(in_turn),
+                "listed": F.collect_list("segment_value").over(in_turn.rowsBetween(-_MAX_LISTED_VALUES, 0)),
+            }
         )
-        .where(f"array_size(labels) <= {_MAX_LISTED_VALUES} and least(orders, size - orders) >= {min_orders}")
-        .where(f"{chi_square} >= {_MIN_CHI_SQUARE}")
-        .selectExpr("*", f"row_number() over (partition by branch order by {chi_square} desc, attribute, orders) as place")
+        .withColumn("chi_square", F.expr(chi_square))
+        .where(f"steps is not null or array_size(listed) <= {_MAX_LISTED_VALUES}")
+        .where(f"least(orders, size - orders) >= {min_orders} and chi_square >= {_MIN_CHI_SQUARE}")
+        .withColumn("place", F.row_number().over(strongest_first))
         .where("place = 1")
     )
 
 
 def _divide(parent: Rule, split: Row) -> tuple[Rule, Rule]:
-    attribute = _ATTRIBUTES[split.attribute]
-    test = f"{attribute} in ({quote_all(split.labels)})" if split.labels else f"{attribute} >= {split.threshold:g}"
+    if split.dimension in QUANTITIES:
+        test = f"{split.dimension} >= {split.steps * QUANTITIES[split.dimension]}"
+    else:
+        test = f"{split.dimension} in ({quote_all(split.listed)})"
     others = parent.orders - split.orders, parent.cancelled - split.cancelled
     return (
         Rule((*parent.conditions, test), split.orders, split.cancelled),

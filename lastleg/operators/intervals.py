@@ -12,7 +12,7 @@ from lastleg.operators.ranking import running_totals
 
 
 def count_overlaps(intervals: DataFrame, key: str, identifier: str) -> DataFrame:
-    """Replace each interval's bounds by ``overlaps``, the number of others with its ``key`` that it meets.
+    """Replace each interval's bounds by ``overlap_count``, the number of others with its ``key`` that it meets.
 
     Those are the intervals that start before it ends, less those that have ended when it starts, less itself.
     Both counts are running totals over all starts and ends, ends first at equal times. They need no restart
@@ -24,7 +24,7 @@ def count_overlaps(intervals: DataFrame, key: str, identifier: str) -> DataFrame
     swept = running_totals(
         events, [key, "instant", "is_start", identifier], {"started": "is_start", "ended": "1 - is_start"}
     )
-    return swept.groupBy(*carried).agg(F.expr("sum(if(is_start = 1, -ended, started)) - 1 as overlaps"))
+    return swept.groupBy(*carried).agg(F.expr("sum(if(is_start = 1, -ended, started)) - 1 as overlap_count"))
 
 
 def daily_peaks(intervals: DataFrame, key: str) -> DataFrame:

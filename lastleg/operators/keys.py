@@ -32,13 +32,22 @@ def later_copies(
     narrow = rows.select(key, *position)
     firsts = first_per_key(narrow, key, position)
     if taken is not None:
-        firsts = firsts.join(rows_with_keys(taken.select(key), narrow, key), key, "left_anti")
+        contested = rows_with_keys(taken.select(key), narrow.select(key).distinct(), key)
+        firsts = firsts.join(contested, key, "left_anti")
     return narrow.drop(key).join(firsts.drop(key), list(position), "left_anti")
 
 
 def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows of a large ``table`` whose key is in ``wanted``, without shuffling it if those keys are few."""
-    return table.join(broadcast_if_small(wanted.select(key).distinct()), key, "left_semi")
+    """The rows of a large ``table`` whose key is in ``wanted``, without shuffling it if that is small.
+
+    ``wanted`` should hold each key once, so that a shuffle cannot be skewed.
+    """
+    return table.join(broadcast_if_small(wanted.select(key)), key, "left_semi")
+
+
+def rows_without_keys(table: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The rows that :func:`rows_with_keys` leaves out."""
+    return table.join(broadcast_if_small(unwanted.select(key)), key, "left_anti")
 
 
 def _one_per_key(rows: DataFrame, key: str, order: Sequence[str], pick: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lastleg.operators.joins import join_null_safe
 from lastleg.operators.staging import broadcast_if_small, checkpoint_measured
 
-SINGLE_TASK_ROWS = 100_000
+SINGLE_TASK_ROWS = 500_000
 
 
 def running_totals(

@@ -12,7 +12,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastleg.functions.measures import ADDITIVE_MEASURES, IS_CANCELLED, IS_DELIVERED
+from lastleg.functions.measures import ADDITIVE_MEASURES, IS_CANCELLED, IS_DELIVERED, MEASURED_COLUMNS
 from lastleg.functions.text import quote
 from lastleg.functions.times import hour_of_day, month_key, period_start
 from lastleg.operators.staging import checkpoint
@@ -57,11 +57,15 @@ def shared_totals(rows: DataFrame, levels: Levels) -> dict[str, DataFrame]:
 
 def segment_totals(rows: DataFrame, dimensions: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Totals for each value of each dimension in turn, as rows of ``dimension`` and ``segment_value``."""
-    stacked = totals_by_level(rows, {dimension: (*by, dimension) for dimension in dimensions})
-    values = ", ".join(f"string({dimension})" for dimension in dimensions)
-    return stacked.selectExpr(
-        *by, "level as dimension", f"coalesce({values}) as segment_value", *_measure_names(stacked)
+    measured = _measure_names(rows) if _is_totals(rows) else MEASURED_COLUMNS
+    as_text = [F.expr(f"string({dimension}) as {dimension}") for dimension in dimensions]
+    grouped = (
+        _with_keys(rows, by)
+        .unpivot(list(dict.fromkeys([*by, *measured])), as_text, "dimension", "segment_value")
+        .groupBy(*by, "dimension", "segment_value")
+        .agg(*_measures(rows))
     )
+    return _with_month_label(grouped, rows, by)
 
 
 def only_delivered(rows: DataFrame) -> DataFrame:

@@ -77,15 +77,15 @@ def bundle_reports(orders: DataFrame, cities: DataFrame) -> dict[str, DataFrame]
     """The reports as the files show them: no groups with a null key, and delays ranked by the mean as shown."""
     levels = shared_totals(orders, _LEVELS)
     delays = root_cause.delay_drivers(levels["conditions"].dropna(subset=DELAY_CELL))
+    delays = delays.withColumn("delay_rank", F.col("delay_rank_rounded"))
+    segments = root_cause.cancellations_by_segment(levels["conditions"])
     reports = {
         "headline_kpis": kpi.headline_kpis(levels["time"]),
         "monthly_trend": kpi.monthly_trend(levels["time"]),
         "city_performance": kpi.city_performance(levels["conditions"], cities),
-        "rca_cancellations_by_segment": root_cause.cancellations_by_segment(levels["conditions"]).where(
-            "segment_value is not null"
-        ),
+        "rca_cancellations_by_segment": segments.where("segment_value is not null"),
         "cancellation_reasons": root_cause.cancellation_reasons(levels["reason"]),
-        "delay_drivers": delays.withColumn("delay_rank", F.col("delay_rank_rounded")).orderBy("delay_rank", *DELAY_CELL),
+        "delay_drivers": delays.orderBy("delay_rank", *DELAY_CELL),
         "peak_hour_volume": kpi.peak_hour_volume(levels["time"]).where("order_hour is not null"),
     }
     return {name: report.selectExpr(*HEADERS[name]) for name, report in reports.items()}

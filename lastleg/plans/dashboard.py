@@ -50,13 +50,13 @@ def dashboard_overview(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The main ``value`` under every ``label`` of every ``sheet``, from the published tables."""
     summary = tables["kpi_summary"]
     figures = summary.selectExpr(*(f"double({name}) as {name}" for name in summary.columns))
-    block = "case dimension when 'road_traffic_density' then 'traffic' when 'weather_conditions' then 'weather' else dimension end"
+    block_sheet = "concat('rca_', regexp_extract(dimension, 'traffic|weather|festival', 0))"
     delay_cell = "concat(road_traffic_density, '|', multiple_deliveries)"
     sheets = (
         (figures.unpivot([], None, "figure", "amount"), "'kpi_summary'", "figure", "amount"),
         (tables["monthly_trend"], "'monthly_trend'", "month", "revenue_inr"),
         (tables["city_performance"], "'city_performance'", "city", "revenue_inr"),
-        (tables["cancellation_drivers"], f"concat('rca_', {block})", "segment_value", "cancellation_rate_pct"),
+        (tables["cancellation_drivers"], block_sheet, "segment_value", "cancellation_rate_pct"),
         (tables["cancellation_reasons"], "'cancellation_reasons'", "cancellation_reason", "occurrences"),
         (tables["delay_drivers"], "'delay_drivers'", delay_cell, "avg_delivery_time_min"),
     )

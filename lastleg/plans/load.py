@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lastleg.plans.publish import run_together
 from lastleg.quality.audit import screen_lines
+from lastleg.quality.validation import check_city_lookup
 from lastleg.schema import ORDER_COLUMNS
 from lastleg.sources.landing import parse_lines, read_lines
 from lastleg.sources.warehouse import Warehouse
@@ -16,9 +17,14 @@ def load_orders(spark: SparkSession, input_folder: str, cities: DataFrame, locat
     Of the valid records with one id, the first by file name and line is loaded. Each table is replaced in one
     step and depends on the input alone, so a stopped load is simply run again.
     """
+    check_city_lookup(cities)
     lines = screen_lines(parse_lines(read_lines(spark, input_folder)), [*ORDER_COLUMNS, "line_text", "problems"])
     rejected = lines.where("outcome != 'loaded'").selectExpr(
-        "file_id as file", "line_no", "line_text", "outcome as cause", "if(outcome = 'invalid', problems, null) as problems"
+        "file_id as file",
+        "line_no",
+        "line_text",
+        "outcome as cause",
+        "if(outcome = 'invalid', problems, null) as problems",
     )
     warehouse = Warehouse(spark, location)
     writes = (

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.functions.times import month_key
-from lastleg.operators.keys import last_per_key, rows_with_keys
+from lastleg.operators.keys import last_per_key, rows_with_keys, rows_without_keys
 from lastleg.operators.shaping import stack_tables
-from lastleg.operators.staging import broadcast_if_small, checkpoint, checkpoint_measured
+from lastleg.operators.staging import checkpoint, checkpoint_measured
 from lastleg.schema import ORDER_COLUMNS
 from lastleg.sources.warehouse import OrdersTable
 
@@ -29,8 +29,7 @@ def append_new_orders(table: OrdersTable, feed: DataFrame) -> AppendSummary:
         F.expr("count(*) as copies"), F.expr(f"first(struct({', '.join(ORDER_COLUMNS[1:])})) as fields")
     )
     arrived, in_feed = checkpoint_measured(sent, sent_rows="coalesce(sum(copies), 0)")
-    known = rows_with_keys(table.stored.read().select("order_id"), arrived, "order_id")
-    known, in_table = checkpoint_measured(known)
+    known, in_table = checkpoint_measured(rows_with_keys(table.stored.read().select("order_id"), arrived, "order_id"))
     added = in_feed["row_count"] - in_table["row_count"]
     if added:
         table.append(arrived.join(known, "order_id", "left_anti").selectExpr("order_id", "fields.*"))
@@ -62,7 +61,7 @@ def merge_order_changes(table: OrdersTable, changes: DataFrame) -> list[str]:
     )
     months = sorted(touched["months"])
     if months:
-        unchanged = table.stored.read(months).join(broadcast_if_small(newer.select("order_id")), "order_id", "left_anti")
+        unchanged = rows_without_keys(table.stored.read(months), newer, "order_id")
         table.replace(stack_tables([unchanged, newer]), months)
     log.info("Applied %d changes to the months %s", touched["row_count"], months)
     return months

@@ -1,5 +1,6 @@
 """Weekly and monthly headline reports, for a scheduler to call."""
 
+from calendar import monthrange
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,13 +28,9 @@ class PeriodReports:
         Periods that are published already are skipped, so a call catches up on missed or stopped runs. With
         ``rerun`` they are replaced instead, which takes in their late orders.
         """
-        if first:
-            first = self._start(first)
-        if last:
-            last = self._start(self._start(last) + timedelta(days=7 if self._grain == "week" else 31))
-            last -= timedelta(days=1)
+        first, last = first and self._start(first), last and self._end(last)
         published = self._table.partitions()
-        in_range = {start for start in published if (first or date.min) <= date.fromisoformat(start) <= (last or date.max)}
+        in_range = {start for start in published if str(first or date.min) <= start <= str(last or date.max)}
         kept = published - in_range if rerun else published
 
         due = between_dates(orders, first and self._previous_start(orders, first), last)
@@ -53,6 +50,10 @@ class PeriodReports:
     def _start(self, day: date) -> date:
         return day - timedelta(days=day.weekday() if self._grain == "week" else day.day - 1)
 
+    def _end(self, day: date) -> date:
+        length = 7 if self._grain == "week" else monthrange(day.year, day.month)[1]
+        return self._start(day) + timedelta(days=length - 1)
+
     def _previous_start(self, orders: DataFrame, start: date) -> date:
         """Growth is measured on the previous period with orders, so a range reaches back to take that one in."""
         (latest,) = between_dates(orders, last=start - timedelta(days=1)).selectExpr("max(order_date)").first()

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lastleg.functions.measures import MEASURED_COLUMNS
-from lastleg.operators.staging import broadcast_if_small, checkpoint, checkpoint_measured
+from lastleg.operators.keys import rows_without_keys
+from lastleg.operators.staging import checkpoint, checkpoint_measured
 from lastleg.operators.totals import totals
 from lastleg.plans.maintenance import latest_changes
 from lastleg.sources.stored import StoredTable
@@ -19,7 +20,7 @@ class MonthlyFigures:
     """Orders, cancellations and revenue per month and city, stored at ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._table = StoredTable(spark, location)
+        self._table = StoredTable(spark, location, partition_by="month")
 
     def read(self) -> DataFrame:
         """The figures as last published or restated."""
@@ -32,8 +33,8 @@ class MonthlyFigures:
     def restate(self, orders: DataFrame, changes: DataFrame) -> DataFrame:
         """Bring the figures in line with ``orders`` after ``changes``, and return the groups that moved.
 
-        New figures are counted afresh, not added to the stored ones. So a rerun finds that nothing moves, and it
-        makes no difference whether the changes have already been merged into ``orders``.
+        Only months in which something moved are rewritten. New figures are counted afresh, not added to the stored
+        ones, so a rerun finds nothing to move, and the changes may already have been merged into ``orders``.
         """
         before = _named(self.read(), "before")
         after = _named(totals(_with_changes(orders, changes), *_GROUP), "after")
@@ -43,11 +44,12 @@ class MonthlyFigures:
             before.join(after, _GROUP, "full").selectExpr(
                 *_GROUP, *(f"coalesce({name}, 0) as {name}" for pair in pairs for name in pair)
             ),
-            moved_groups=f"count_if({moved})",
+            months=f"collect_set(if({moved}, month, null))",
         )
-        if measured["moved_groups"]:
+        if months := measured["months"]:
             restated = (f"{name.format('after')} as {figure}" for figure, name in _FIGURES.items())
-            self._table.replace(compared.where("orders_after > 0").selectExpr(*_GROUP, *restated))
+            remaining = compared.where(compared.month.isin(months)).where("orders_after > 0")
+            self._table.replace(remaining.selectExpr(*_GROUP, *restated), partitions=months)
         return compared.where(moved)
 
 
@@ -57,5 +59,5 @@ def _named(figures: DataFrame, side: str) -> DataFrame:
 
 def _with_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
     latest = checkpoint(latest_changes(changes, _COLUMNS_USED))
-    unchanged = orders.join(broadcast_if_small(latest.select("order_id")), "order_id", "left_anti")
+    unchanged = rows_without_keys(orders, latest, "order_id")
     return unchanged.selectExpr(*_COLUMNS_USED).union(latest.where("not is_deleted").selectExpr(*_COLUMNS_USED))

@@ -10,7 +10,8 @@ WITH versions AS (
 SELECT month, city, count(*) FILTER (NOT is_new) AS orders_before, count(*) FILTER (is_new) AS orders_after,
        count(*) FILTER (is_cancelled AND NOT is_new) AS cancelled_before,
        count(*) FILTER (is_cancelled AND is_new) AS cancelled_after,
-       sum(if(is_new, 0, revenue))::DOUBLE AS revenue_before_inr, sum(if(is_new, revenue, 0))::DOUBLE AS revenue_after_inr
+       sum(if(is_new, 0, revenue))::DOUBLE AS revenue_before_inr,
+       sum(if(is_new, revenue, 0))::DOUBLE AS revenue_after_inr
 FROM versions
 GROUP BY month, city
 HAVING orders_before <> orders_after OR cancelled_before <> cancelled_after OR revenue_before_inr <> revenue_after_inr

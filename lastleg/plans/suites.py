@@ -101,13 +101,14 @@ def kpi_overview(run: SuiteRun) -> DataFrame:
 def rca_overview(run: SuiteRun) -> DataFrame:
     """Every row of the seven root-cause reports in one table, numbered within its report by its main figure."""
     reports, traffic, weather = run.reports, "road_traffic_density", "weather_conditions"
+    reasons, delays = reports["cancellation_pareto"], reports["delay_drivers"]
     excerpts = {
         "traffic": Excerpt(reports["cancellations_by_traffic"], [traffic], _RATE),
         "weather": Excerpt(reports["cancellations_by_weather"], [weather], _RATE),
         "festival": Excerpt(reports["festival_effect"], ["festival"], _RATE),
         "city": Excerpt(run.levels["city"].select("*", cancellation_rate()), ["city"], _RATE),
-        "reason": Excerpt(reports["cancellation_pareto"], ["cancellation_reason"], "pct_of_cancellations", "occurrences"),
-        "delay": Excerpt(reports["delay_drivers"], root_cause.DELAY_CELL, "avg_delivery_time_min", "delivered_orders"),
+        "reason": Excerpt(reasons, ["cancellation_reason"], "pct_of_cancellations", "occurrences"),
+        "delay": Excerpt(delays, root_cause.DELAY_CELL, "avg_delivery_time_min", "delivered_orders"),
         "hotspot": Excerpt(reports["traffic_weather_hotspots"], [traffic, weather], _RATE),
     }
     rows, measured = checkpoint_measured(stack_excerpts(excerpts))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lastleg.functions.measures import ORDER_REVENUE
 from lastleg.functions.numbers import percent
 from lastleg.functions.times import GRAINS, period_end, period_start
+from lastleg.operators.keys import rows_with_keys
 from lastleg.schema import ORDER_COLUMNS
 
 
@@ -13,7 +14,7 @@ def reconcile(feed: DataFrame, orders: DataFrame) -> DataFrame:
     """For each order of the feed: whether it is stored, which fields differ, and the gap in revenue."""
     revenue = f"coalesce({ORDER_REVENUE}, 0)"
     sent = feed.selectExpr(*ORDER_COLUMNS).distinct()
-    stored = orders.selectExpr(
+    stored = rows_with_keys(orders, feed.select("order_id").distinct(), "order_id").selectExpr(
         *(f"{name} as stored_{name}" for name in ORDER_COLUMNS), f"{revenue} as stored_revenue"
     )
     unequal = ", ".join(f"if({name} <=> stored_{name}, null, '{name}')" for name in ORDER_COLUMNS)

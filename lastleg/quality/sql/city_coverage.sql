@@ -9,5 +9,6 @@ SELECT city, CASE WHEN NOT is_listed THEN 'not_in_lookup' WHEN n = 0 THEN 'no_or
         FROM city_dim AS listed
         WHERE NOT is_listed
           AND translate(trim(listed.city, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-            = translate(trim(cities.city, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')) AS likely_city
+            = translate(trim(cities.city, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'))
+                AS likely_city
 FROM cities

@@ -1,5 +1,6 @@
 WITH versions AS (
-    SELECT trim(order_id, ' ') AS id, * EXCLUDE (row_id, order_id), count(*) AS n, min(row_id) AS low, max(row_id) AS high
+    SELECT trim(order_id, ' ') AS id, * EXCLUDE (row_id, order_id), count(*) AS n, min(row_id) AS low,
+           max(row_id) AS high
     FROM order_extract
     GROUP BY ALL
 )

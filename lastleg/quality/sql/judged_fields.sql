@@ -8,12 +8,15 @@ WITH fields AS (
     JOIN (${quality/field_rules}) USING (column_name)
 ),
 converted AS (
-    SELECT *, list_filter(listed, lambda entry: strlen(text) = length(text) AND lower(entry) = lower(text))[1] AS spelling,
+    SELECT *, list_filter(listed, lambda entry: strlen(text) = length(text) AND lower(entry) = lower(text))[1]
+               AS spelling,
            CASE kind
                WHEN 'count' THEN if(amount BETWEEN 0 AND maximum, amount::VARCHAR, NULL)
                WHEN 'number' THEN if(abs(amount) <= maximum, amount::VARCHAR, NULL)
-               WHEN 'date' THEN if(regexp_full_match(text, '[1-9]\d{3}-\d\d-\d\d'), try_cast(text AS DATE)::VARCHAR, NULL)
-               WHEN 'time' THEN if(regexp_full_match(text, '([01]?\d|2[0-3]):[0-5]\d:[0-5]\d'), lpad(text, 8, '0'), NULL)
+               WHEN 'date' THEN
+                   if(regexp_full_match(text, '[1-9]\d{3}-\d\d-\d\d'), try_cast(text AS DATE)::VARCHAR, NULL)
+               WHEN 'time' THEN
+                   if(regexp_full_match(text, '([01]?\d|2[0-3]):[0-5]\d:[0-5]\d'), lpad(text, 8, '0'), NULL)
                WHEN 'enum' THEN spelling
                ELSE coalesce(spelling, if(length(text) <= maximum, text, NULL))
            END AS value

@@ -7,6 +7,7 @@ WITH checks AS (
         CASE WHEN placed_at IS NULL THEN 'invalid_order_time' END,
         CASE WHEN code = '' OR delivery_person_id <> upper(left(city, 3)) || code THEN 'partner_code_mismatch' END
     ]) AS check_name
-    FROM (SELECT *, regexp_extract(delivery_person_id, 'RES[0-9]{2,}DEL[0-9]{2,}$') AS code FROM (${reports/order_facts}))
+    FROM (SELECT *, regexp_extract(delivery_person_id, 'RES[0-9]{2,}DEL[0-9]{2,}$') AS code
+        FROM (${reports/order_facts}))
 )
 SELECT * FROM checks WHERE check_name IS NOT NULL

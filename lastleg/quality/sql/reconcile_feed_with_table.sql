@@ -14,7 +14,8 @@ differences AS (
     GROUP BY order_id
 )
 SELECT order_id,
-       CASE WHEN kept.order_status IS NULL THEN 'not_stored' WHEN names IS NULL THEN 'same' ELSE 'different' END AS outcome,
+       CASE WHEN kept.order_status IS NULL THEN 'not_stored' WHEN names IS NULL THEN 'same' ELSE 'different' END
+           AS outcome,
        names AS differing_columns,
        (if(sent.order_status = 'Delivered', sent.order_value_inr, 0)
         - if(kept.order_status = 'Delivered', kept.order_value_inr, 0))::DOUBLE AS revenue_gap_inr

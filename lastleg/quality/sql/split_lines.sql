@@ -3,7 +3,8 @@ WITH split AS (
     SELECT file_id, line_no,
            CASE WHEN regexp_full_match(line_text, '("([^"]|"")*"|[^,"]*)(,("([^"]|"")*"|[^,"]*))*')
                 THEN list_transform(regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,"]*),', 1),
-                                    lambda field: if(field LIKE '"%', replace(field[2:-2], '""', '"'), field)) END AS fields
+                                    lambda field: if(field LIKE '"%', replace(field[2:-2], '""', '"'), field)) END
+                                        AS fields
     FROM order_csv_lines
 )
 SELECT *, first_value(fields) OVER w AS header, row_number() OVER w = 1 AS is_header

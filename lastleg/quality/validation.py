@@ -63,6 +63,13 @@ def screen_records(conformed: DataFrame, position: Sequence[str], stored: DataFr
     )
 
 
+def check_city_lookup(cities: DataFrame) -> None:
+    """Refuse a lookup with a null or a repeated city, since a repeat would count that city's orders twice."""
+    is_sound = F.expr("count(*) = 1 and count(city, region, tier) = 1 as is_sound")
+    if faulty := cities.groupBy("city").agg(is_sound).where("not is_sound").first():
+        raise ValueError(f"the city lookup has a repeated or incomplete row for {faulty.city!r}")
+
+
 def _with_values(raw: DataFrame) -> DataFrame:
     """Each order column typed, beside its ``_raw_`` and its trimmed ``_text_`` form.
 

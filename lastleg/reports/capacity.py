@@ -1,6 +1,6 @@
 """Demand against the partners who carry it, for planning shifts and sizing the fleet."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastleg.functions.measures import cancellation_rate
@@ -39,18 +39,15 @@ def staffing_by_weekday_hour(orders: DataFrame) -> DataFrame:
 def festival_capacity_gap(orders: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each festival day in each city beside that city's ordinary days of the same weekday."""
     days = with_festival_flag(totals(orders, "city", "order_date", extra=[F.expr(_ACTIVE_PARTNERS)]), calendar)
+    same_weekday = Window.partitionBy("city", iso_weekday())
     ordinary = {
         "baseline_days": "1",
         "ordinary_orders": "total_orders",
         "ordinary_partners": "active_partners",
         "ordinary_cancelled": "cancelled_orders",
     }
-    compared = days.selectExpr(
-        "*",
-        *(
-            f"sum(if(is_festival, 0, {value})) over (partition by city, weekday(order_date)) as {name}"
-            for name, value in ordinary.items()
-        ),
+    compared = days.withColumns(
+        {name: F.expr(f"sum(if(is_festival, 0, {value}))").over(same_weekday) for name, value in ordinary.items()}
     )
     return compared.where("is_festival").select(
         "city",
@@ -77,9 +74,8 @@ def trips(orders: DataFrame, *columns: str) -> DataFrame:
 
 def peak_deliveries_in_flight(orders: DataFrame) -> DataFrame:
     """The most trips under way at once in each city and day, and when that was first reached."""
-    return daily_peaks(trips(orders, "city"), "city").withColumn("peak_at", local_timestamp("peak_second")).selectExpr(
-        "city", "day as order_date", "starts as trips", "peak as peak_in_flight", "peak_at"
-    )
+    peaks = daily_peaks(trips(orders, "city"), "city").withColumn("peak_at", local_timestamp("peak_second"))
+    return peaks.selectExpr("city", "day as order_date", "starts as trips", "peak as peak_in_flight", "peak_at")
 
 
 def overlapping_deliveries(orders: DataFrame) -> DataFrame:
@@ -89,6 +85,6 @@ def overlapping_deliveries(orders: DataFrame) -> DataFrame:
         "order_id",
         "delivery_person_id",
         "multiple_deliveries",
-        "overlaps as overlapping_trips",
-        "overlaps > multiple_deliveries as under_reported",
+        "overlap_count as overlapping_trips",
+        "overlap_count > multiple_deliveries as under_reported",
     )

@@ -1,6 +1,6 @@
 """How cities develop over time, and how they add up to regions and the network."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastleg.functions.measures import avg_delivery_time, cancellation_rate
@@ -20,6 +20,7 @@ ROLLUP_LEVELS = {
 def city_monthly_trend(orders: DataFrame, cities: DataFrame) -> DataFrame:
     """Each listed city's revenue, growth and rank per month, compared with its previous month with orders."""
     ranked = with_revenue_rank(totals(orders, "city", "month").join(cities, "city"), within=["month"])
+    previous_rank = F.lag("revenue_rank").over(Window.partitionBy("city").orderBy("month"))
     return with_revenue_growth(ranked, "month", within=["city"]).select(
         "city",
         "month",
@@ -29,7 +30,7 @@ def city_monthly_trend(orders: DataFrame, cities: DataFrame) -> DataFrame:
         "revenue_inr",
         "revenue_rank",
         "revenue_growth_pct",
-        F.expr("lag(revenue_rank) over (partition by city order by month) - revenue_rank as rank_change"),
+        (previous_rank - F.col("revenue_rank")).alias("rank_change"),
     )
 
 
@@ -54,40 +55,44 @@ def region_city_month_rollup(orders: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def city_daily_rolling_kpis(orders: DataFrame) -> DataFrame:
-    """Each city's daily orders beside its volume, revenue, rate and distinct partners of the last seven days.
+    """Each city's daily orders beside its volume, revenue, rate and distinct partners of the last seven days."""
+    so_far = Window.partitionBy("city").orderBy(F.unix_date("order_date"))
+    last_week = so_far.rangeBetween(-6, Window.currentRow)
+    rolling = _days_with_partner_changes(orders, active_days=7).withColumns(
+        {
+            "orders_7d": F.sum("total_orders").over(last_week),
+            "revenue_7d_inr": F.sum("revenue_inr").over(last_week),
+            "cancelled_7d": F.sum("cancelled_orders").over(last_week),
+            "active_partners_7d": F.sum("partner_change").over(so_far),
+        }
+    )
+    return rolling.where("total_orders > 0").select(
+        "city",
+        "order_date",
+        "total_orders",
+        "orders_7d",
+        "revenue_7d_inr",
+        percent("cancelled_7d", "orders_7d", 2).alias("cancellation_rate_7d_pct"),
+        "active_partners_7d",
+    )
+
+
+def _days_with_partner_changes(orders: DataFrame, active_days: int) -> DataFrame:
+    """Daily totals per city with ``partner_change``, whose running sum is the number of recently active partners.
 
-    Distinct counts do not add up over days, but stays do: a working day keeps its partner active for seven
-    days, or until their next one takes over. Arrivals less departures so far is then the exact count.
+    Distinct counts do not add up over days, but stays do: a working day keeps its partner active for
+    ``active_days``, or until their next one takes over. A day on which stays only end has no orders.
     """
-    next_day = "lead(order_date) over (partition by city, delivery_person_id order by order_date)"
-    partner_days = totals(orders, "city", "delivery_person_id", "order_date").selectExpr(
-        "*", f"least({next_day}, order_date + 7) as gone_on"
-    )
+    working_days = Window.partitionBy("city", "delivery_person_id").orderBy("order_date")
+    gone_on = F.least(F.lead("order_date").over(working_days), F.date_add("order_date", active_days))
+    partner_days = totals(orders, "city", "delivery_person_id", "order_date").withColumn("gone_on", gone_on)
     stays = totals(partner_days, "city", "order_date", "gone_on", extra=[F.expr("count(*) as partners")])
-    moves = stays.selectExpr(
+    arrivals_and_departures = stays.selectExpr(
         "city",
         """stack(2,
             order_date, partners, total_orders, cancelled_orders, revenue_inr,
             gone_on, -partners, null, null, null
         ) as (order_date, partner_change, total_orders, cancelled_orders, revenue_inr)""",
     )
-    days = totals(moves, "city", "order_date", extra=[F.expr("sum(partner_change) as partner_change")])
-    by_day = "partition by city order by unix_date(order_date)"
-    week = f"{by_day} range 6 preceding"
-    return days.selectExpr(
-        "city",
-        "order_date",
-        "total_orders",
-        f"sum(total_orders) over ({week}) as orders_7d",
-        f"sum(revenue_inr) over ({week}) as revenue_7d_inr",
-        f"sum(cancelled_orders) over ({week}) as cancelled_7d",
-        f"sum(partner_change) over ({by_day}) as active_partners_7d",
-    ).select(
-        "city",
-        "order_date",
-        "total_orders",
-        "orders_7d",
-        "revenue_7d_inr",
-        percent("cancelled_7d", "orders_7d", 2).alias("cancellation_rate_7d_pct"),
-        "active_partners_7d",
-    ).where("total_orders > 0")
+    net_change = F.expr("sum(partner_change) as partner_change")
+    return totals(arrivals_and_departures, "city", "order_date", extra=[net_change])

@@ -10,10 +10,10 @@ from lastleg.functions.text import display_value, position_in, quote
 from lastleg.operators.joins import fill_domain
 from lastleg.operators.shaping import stack_tables
 from lastleg.operators.staging import checkpoint
-from lastleg.operators.totals import segment_totals, shared_totals
+from lastleg.operators.totals import segment_totals, shared_totals, totals
 from lastleg.reports.kpi import city_performance, headline_kpis
 from lastleg.reports.root_cause import DELAY_CELL, cancellation_reasons, delay_drivers
-from lastleg.schema import FESTIVAL_FLAGS, TRAFFIC_LEVELS
+from lastleg.schema import FESTIVAL_FLAGS, TRAFFIC_LEVELS, WEATHER_CONDITIONS
 
 # The front-page cards: label, headline figure and display format.
 CARDS = (
@@ -70,6 +70,22 @@ def cancellation_driver_blocks(orders: DataFrame, rounded: bool = True) -> DataF
     )
 
 
+def traffic_weather_heatmap(orders: DataFrame, min_orders: int = 20) -> DataFrame:
+    """Cancellation rates with a row per listed traffic level and a column per listed weather.
+
+    A cell with fewer than ``min_orders`` is null.
+    """
+    cells = totals(orders, "road_traffic_density", "weather_conditions").where(f"total_orders >= {min_orders}")
+    grid = (
+        fill_domain(cells, "road_traffic_density", TRAFFIC_LEVELS)
+        .select("*", cancellation_rate())
+        .groupBy("position", "road_traffic_density")
+        .pivot("weather_conditions", list(WEATHER_CONDITIONS))
+        .max("cancellation_rate_pct")
+    )
+    return grid.withColumnsRenamed({sky: f"{sky.lower()}_pct" for sky in WEATHER_CONDITIONS}).orderBy("position")
+
+
 def delay_driver_grid(orders: DataFrame, rounded: bool = True) -> DataFrame:
     """Mean delivery time for the listed traffic levels, Low to Jam, against the observed loads."""
     level = position_in("road_traffic_density", TRAFFIC_LEVELS)

@@ -1,9 +1,9 @@
 """The spread of delivery times, which their mean hides."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastleg.functions.numbers import ratio
+from lastleg.functions.numbers import percent, ratio
 from lastleg.functions.times import month_key, period_start
 from lastleg.operators.histograms import clip_outliers, histogram, percentiles
 from lastleg.operators.totals import only_delivered
@@ -38,6 +38,28 @@ def monthly_delivery_time_quantiles(orders: DataFrame) -> DataFrame:
     )
 
 
+def on_time_by_distance(orders: DataFrame, promised_min: int = 45, band_km: int = 2) -> DataFrame:
+    """Per city and distance band, the share of timed deliveries within the promised minutes.
+
+    ``on_time_within_pct`` also takes in all shorter trips, which shows how far a city can deliver on its promise.
+    """
+    bands = (
+        only_delivered(orders)
+        .where(f"{_TIME} is not null and distance_km >= 0")
+        .groupBy("city", F.expr(f"int(distance_km) div {band_km} * {band_km} as from_km"))
+        .agg(F.expr("count(*) as timed_orders"), F.expr(f"count_if({_TIME} <= {promised_min}) as on_time"))
+    )
+    nearer = Window.partitionBy("city").orderBy("from_km")
+    within = {"timed_within": F.sum("timed_orders").over(nearer), "on_time_within": F.sum("on_time").over(nearer)}
+    return bands.withColumns(within).select(
+        "city",
+        "from_km",
+        "timed_orders",
+        percent("on_time", "timed_orders", 2).alias("on_time_pct"),
+        percent("on_time_within", "timed_within", 2).alias("on_time_within_pct"),
+    )
+
+
 def trimmed_delivery_times(orders: DataFrame, deviations: int = 3) -> DataFrame:
     """Mean delivery time per delay cell once implausible times have been set aside, repeatedly."""
     in_tenths = only_delivered(orders).selectExpr(*DELAY_CELL, f"bigint({_TIME} * 10) as tenths")

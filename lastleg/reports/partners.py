@@ -2,11 +2,12 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastleg.functions.draws import Draws
-from lastleg.functions.numbers import percent
+from lastleg.functions.numbers import percent, ratio
+from lastleg.functions.times import month_key, period_start
 from lastleg.operators.ranking import rank_descending
 from lastleg.operators.staging import checkpoint_measured
 from lastleg.operators.totals import only_delivered, totals, totals_by_level
@@ -36,6 +37,25 @@ def partner_revenue_pareto(orders: DataFrame) -> DataFrame:
     )
 
 
+def partner_retention(orders: DataFrame) -> DataFrame:
+    """For the partners who started in each month, how many work in that month and each later one.
+
+    Months in which nobody of a cohort works have no row.
+    """
+    partner_months = totals(orders.withColumn("worked", period_start("month")), "delivery_person_id", "worked")
+    started = F.min("worked").over(Window.partitionBy("delivery_person_id"))
+    active = F.expr("count(*) as active_partners")
+    cohorts = totals(partner_months.withColumn("started", started), "started", "worked", extra=[active])
+    return cohorts.withColumn("cohort_size", F.max("active_partners").over(Window.partitionBy("started"))).select(
+        month_key("started").alias("cohort_month"),
+        F.expr("int(months_between(worked, started)) as months_since_start"),
+        "cohort_size",
+        "active_partners",
+        percent("active_partners", "cohort_size", 1).alias("retained_pct"),
+        ratio("total_orders", "active_partners", 1).alias("orders_per_partner"),
+    )
+
+
 def sample_partners(orders: DataFrame, size: int = 50, seed: int = 42) -> DataFrame:
     """The totals of ``size`` partners drawn without replacement, each as likely as any other."""
     return (

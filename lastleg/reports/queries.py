@@ -104,6 +104,11 @@ def cancellation_driver_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return plain_numbers(dashboard.cancellation_driver_blocks(read_orders(spark, data_dir)))
 
 
+def traffic_weather_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellation rates as a grid of traffic against weather."""
+    return plain_numbers(dashboard.traffic_weather_heatmap(read_orders(spark, data_dir)))
+
+
 def delay_driver_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's delay table, in business order."""
     return plain_numbers(dashboard.delay_driver_grid(read_orders(spark, data_dir)))
@@ -162,6 +167,11 @@ def partner_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     return plain_numbers(partners.partner_revenue_pareto(read_orders(spark, data_dir)))
 
 
+def partner_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new partners keep working."""
+    return plain_numbers(partners.partner_retention(read_orders(spark, data_dir)))
+
+
 def sample_partners_for_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty partners drawn repeatably for an audit, with their totals."""
     return plain_numbers(partners.sample_partners(read_orders(spark, data_dir)))
@@ -203,6 +213,11 @@ def approx_delivery_time_quantiles(spark: SparkSession, data_dir: str) -> DataFr
     return plain_numbers(delivery_times.monthly_delivery_time_quantiles(read_orders(spark, data_dir)))
 
 
+def on_time_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to what distance each city delivers within 45 minutes."""
+    return plain_numbers(delivery_times.on_time_by_distance(read_orders(spark, data_dir)))
+
+
 def delivery_time_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean delivery time by traffic and load without the implausible times."""
     return plain_numbers(delivery_times.trimmed_delivery_times(read_orders(spark, data_dir)))

@@ -6,6 +6,7 @@ WITH reasons AS (
 )
 SELECT reason AS cancellation_reason, n AS occurrences,
        round(1000 * n / (SELECT sum(n) FROM reasons)) / 10 AS pct_of_cancellations,
-       round(1000 * (SELECT sum(n) FROM reasons WHERE n >= this.n) / (SELECT sum(n) FROM reasons)) / 10 AS cumulative_pct
+       round(1000 * (SELECT sum(n) FROM reasons WHERE n >= this.n) / (SELECT sum(n) FROM reasons)) / 10
+           AS cumulative_pct
 FROM reasons AS this
 ORDER BY n DESC, reason NULLS FIRST

@@ -1,5 +1,6 @@
 WITH facts AS (
-    SELECT *, nullif(cancellation_reason, '') AS reason, sum(order_value_inr) OVER (PARTITION BY month, region) AS booked
+    SELECT *, nullif(cancellation_reason, '') AS reason,
+           sum(order_value_inr) OVER (PARTITION BY month, region) AS booked
     FROM (${reports/order_facts}) LEFT JOIN city_dim USING (city)
 )
 SELECT month, region, reason AS cancellation_reason, count(*) AS cancelled_orders,

@@ -21,13 +21,17 @@ CANCELLATION_REASONS = (
 
 @dataclass(frozen=True)
 class OrderField:
-    """One column of the order record and the rules that validation holds it to."""
+    """One column of the order record and the rules that validation holds it to.
+
+    A whole number runs from 0 to its ``maximum``. A ``listed`` value is respelled if it comes in another case,
+    and other values are refused only with ``listed_only``. ``if_absent`` stands in where the column is missing.
+    """
 
     name: str
     sql_type: str = "string"
     required: bool = False
     max_length: int | None = None
-    bounds: tuple[int, int] | None = None
+    maximum: int | None = None
     listed: tuple[str, ...] = ()
     listed_only: bool = False
     is_clock_time: bool = False
@@ -37,17 +41,17 @@ class OrderField:
 ORDER_FIELDS = (
     OrderField("order_id", required=True, max_length=15),
     OrderField("delivery_person_id", required=True, max_length=20),
-    OrderField("delivery_person_age", "smallint", bounds=(0, 255)),
+    OrderField("delivery_person_age", "smallint", maximum=255),
     OrderField("delivery_person_rating", "decimal(2,1)"),
     OrderField("city", required=True, max_length=30),
     OrderField("order_date", "date", required=True),
     OrderField("order_time", required=True, is_clock_time=True),
     OrderField("weather_conditions", max_length=20, listed=WEATHER_CONDITIONS),
     OrderField("road_traffic_density", max_length=10, listed=TRAFFIC_LEVELS),
-    OrderField("vehicle_condition", "smallint", bounds=(0, 255)),
+    OrderField("vehicle_condition", "smallint", maximum=255),
     OrderField("type_of_order", max_length=15, listed=ORDER_TYPES),
     OrderField("type_of_vehicle", max_length=20, listed=VEHICLE_TYPES),
-    OrderField("multiple_deliveries", "smallint", bounds=(0, 255)),
+    OrderField("multiple_deliveries", "smallint", maximum=255),
     OrderField("festival", listed=FESTIVAL_FLAGS, listed_only=True, if_absent="No"),
     OrderField("distance_km", "decimal(5,2)"),
     OrderField("order_value_inr", "decimal(8,2)", required=True),

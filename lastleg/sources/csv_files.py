@@ -20,6 +20,11 @@ _FORMAT = {
 _WRITE_OPTIONS = {**_FORMAT, "emptyValue": ""}
 _READ_OPTIONS = {**_FORMAT, "multiLine": True, "mode": "FAILFAST"}
 
+_EXPORT_ORDER = ("order_date", "order_time", "order_id")
+
+# Spark pads the task number in a file's name to five digits, so with more tasks names would sort out of order.
+_MAX_EXPORT_TASKS = 100_000
+
 
 def export_orders(orders: DataFrame, location: str, records_per_file: int = 2_000_000) -> str:
     """Publish all orders as CSV files, in place of any earlier export, and return their folder.
@@ -27,8 +32,12 @@ def export_orders(orders: DataFrame, location: str, records_per_file: int = 2_00
     Taken in name order, the files are sorted by date, time and id. Null and empty text both become an empty
     field; every other value is written as it is.
     """
-    in_order = orders.selectExpr(*ORDER_COLUMNS).orderBy("order_date", "order_time", "order_id")
-    with publishing(orders.sparkSession, location) as folder:
+    spark, rows = orders.sparkSession, orders.selectExpr(*ORDER_COLUMNS)
+    if int(spark.conf.get("spark.sql.shuffle.partitions")) > _MAX_EXPORT_TASKS:
+        in_order = rows.repartitionByRange(_MAX_EXPORT_TASKS, *_EXPORT_ORDER).sortWithinPartitions(*_EXPORT_ORDER)
+    else:
+        in_order = rows.orderBy(*_EXPORT_ORDER)
+    with publishing(spark, location) as folder:
         in_order.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=records_per_file).csv(folder)
     return folder
 

@@ -17,8 +17,8 @@ from lastleg.sources.versions import published_folder
 
 LINE_POSITION = ("file_id", "line_no")
 
-# Possessive quantifiers keep matching linear, and off the stack, on fields of any length.
-_FIELD = r'(?:"((?:[^"]++|"")*+)"|([^,"]*+)),'
+# A field and its comma, right after the previous one. Possessive quantifiers keep matching linear and off the stack.
+_NEXT_FIELD = r'\G(?:"([^"]*+(?:""[^"]*+)*+)"|([^,"]*+)),'
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,16 +44,13 @@ def file_headers(lines: DataFrame) -> DataFrame:
     ``places`` gives, for each order column, its place in the header from 1, or 0 if it is not named. Both it
     and ``header_width`` are null if the header's quoting is broken.
     """
-    names = first_per_key(lines, "file_id", ["line_no"]).selectExpr(
-        "file_id", "line_no", f"{_split('line_text')} as names"
-    )
-    places = f"transform(array({quote_all(ORDER_COLUMNS)}), name -> int(array_position(names, name)))"
+    places = f"transform(array({quote_all(ORDER_COLUMNS)}), name -> int(array_position(fields, name)))"
     return broadcast_if_small(
-        names.selectExpr(
+        _with_fields(first_per_key(lines, "file_id", ["line_no"])).selectExpr(
             "file_id",
             "line_no as header_line_no",
-            "array_size(names) as header_width",
-            f"if(names is null, null, {places}) as places",
+            "array_size(fields) as header_width",
+            f"if(fields is null, null, {places}) as places",
         )
     )
 
@@ -66,23 +63,28 @@ def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
     headers = file_headers(lines) if headers is None else headers
     line = [*LINE_POSITION, "line_text"]
     return (
-        lines.join(headers, "file_id")
-        .where("line_no > header_line_no")
-        .selectExpr(*line, "places", "header_width", f"{_split('line_text')} as fields")
+        _with_fields(lines.join(headers, "file_id").where("line_no > header_line_no"))
         .selectExpr("*", "coalesce(array_size(fields) = header_width, false) as well_formed")
         .selectExpr(*line, "well_formed", *(_bound(index, field) for index, field in enumerate(ORDER_FIELDS)))
     )
 
 
-def _split(line: str) -> str:
-    """SQL for the fields of a line; null if its quoting is broken. Lines without quotes need no pattern."""
-    terminated = f"concat({line}, ',')"
-    # A line cannot hold a line break, so that marks the ends of fields once the quotes are gone.
-    unquoted = f"""replace(regexp_replace({terminated}, r'{_FIELD}', '\\n$1$2'), '""', '"')"""
-    return f"""case
-        when not contains({line}, '"') then split({line}, ',')
-        when {terminated} rlike r'^(?:{_FIELD})++\\z' then split(substr({unquoted}, 2), '\\n')
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add the ``fields`` of each line; null if its quoting is broken. Lines without quotes need no pattern.
+
+    In the others, each field is unquoted and ended by a line break, which no line can hold. Broken quoting stops
+    the replacing, so that the text does not end in one.
+    """
+    unquoted = f"regexp_replace(concat(line_text, ','), r'{_NEXT_FIELD}', '$1$2\\n')"
+    fields = r"""case
+        when unquoted is null then split(line_text, ',')
+        when endswith(unquoted, '\n') then split(replace(left(unquoted, length(unquoted) - 1), '""', '"'), '\n')
     end"""
+    return (
+        lines.selectExpr("*", f"""if(contains(line_text, '"'), {unquoted}, null) as unquoted""")
+        .selectExpr("*", f"{fields} as fields")
+        .drop("unquoted")
+    )
 
 
 def _bound(index: int, field: OrderField) -> str:

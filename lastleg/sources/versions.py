@@ -6,8 +6,8 @@ every write goes to a new folder, and a small commit file then names the folders
     <location>/data/write=<id>/...
     <location>/commits/0000000001.json
 
-Nothing is deleted. Folders that the latest commit does not name can be expired by the storage's own rules. A
-location has one writer at a time and any number of readers.
+Nothing is deleted, since a reader may still be using an earlier version; :func:`superseded_folders` says what can
+go. A location has one writer at a time and any number of readers.
 """
 
 import json
@@ -58,3 +58,11 @@ def published_folder(spark: SparkSession, location: str) -> str:
     """The folder that was last published at ``location``, or ``location`` itself if it is a plain folder."""
     current = Versions(spark, location).current()
     return f"{location}/{current['folders'][0]}" if current else location
+
+
+def superseded_folders(spark: SparkSession, location: str) -> list[str]:
+    """The data folders that the latest commit does not use. They can be removed while no job runs on them."""
+    versions = Versions(spark, location)
+    in_use = {folder.split("/")[1] for folder in versions.current().get("folders", [])}
+    written = versions.files.names(f"{location}/data/write=*")
+    return [f"{location}/data/{name}" for name in written if name not in in_use]

@@ -28,7 +28,7 @@ def watch_cancellations(
     A window is an alert if it has ``min_orders`` and ``alert_share`` of them are cancelled. Each arrival revises
     the windows it falls in, however old, and rewrites only their months. Invalid times are left out.
     """
-    is_alert = F.expr(f"total_orders >= {min_orders} and cancelled_orders >= {alert_share}BD * total_orders as is_alert")
+    is_alert = F.expr(f"total_orders >= {min_orders} and cancelled_orders >= {alert_share}BD * total_orders")
 
     def revise(new_orders: DataFrame, batch: Batch) -> None:
         windows, touched = checkpoint_measured(_window_counts(new_orders, hours), months="collect_set(month)")
@@ -37,7 +37,7 @@ def watch_cancellations(
             return
         if table.exists():
             windows = totals(windows.unionByName(table.read(touched["months"]).select(windows.columns)), *_WINDOW)
-        revised = windows.select("*", cancellation_rate(), is_alert)
+        revised = windows.select("*", cancellation_rate(), is_alert.alias("is_alert"))
         table.replace(revised.hint("rebalance", "month"), touched["months"], batch)
 
     return start(first_arrivals(feed, "city", "order_date", "order_time"), "alerts", location, revise, "update", every)

@@ -26,8 +26,8 @@ def load_continuously(extract: DataFrame, location: str, every: str | None = Non
         records = screen_records(conformed, ["row_id"], orders.stored.read() if orders.stored.exists() else None)
         # Orders are committed last: until then, a replay finds the same ids taken and decides the same way.
         if not quarantine.has_batch(batch):
-            rejected = records.where("outcome != 'loaded'").selectExpr("row_id", "given.*", "outcome as cause", "problems")
-            quarantine.append(rejected.hint("rebalance"), batch)
+            rejected = records.where("outcome != 'loaded'").hint("rebalance")
+            quarantine.append(rejected.selectExpr("row_id", "given.*", "outcome as cause", "problems"), batch)
         orders.append(records.where("outcome = 'loaded'"), batch)
 
     return start(extract, "load", location, load, "append", every)

@@ -1,5 +1,7 @@
 """Running scorecards and working shifts of all delivery partners."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -73,11 +75,12 @@ def read_shifts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _scorecards(spark: SparkSession, location: str) -> RunningTable:
-    return RunningTable(spark, f"{location}/scorecards", lambda rows: last_per_key(rows, _PARTNER, ["batch"]), _FOLD_EVERY)
+    newest = partial(last_per_key, key=_PARTNER, order=["batch"])
+    return RunningTable(spark, f"{location}/scorecards", newest, _FOLD_EVERY)
 
 
 def _slots(spark: SparkSession, location: str) -> RunningTable:
-    return RunningTable(spark, f"{location}/slots", lambda rows: _spans(rows, "slot"), _FOLD_EVERY)
+    return RunningTable(spark, f"{location}/slots", partial(_spans, span="slot"), _FOLD_EVERY)
 
 
 def _spans(rows: DataFrame, span: str) -> DataFrame:

@@ -45,7 +45,15 @@ _CORRUPT_TEXT = {
     **dict.fromkeys(("vehicle_condition", "multiple_deliveries", "delivery_time_min"), _NUMERALS),
     "order_id": [" ORD0 ", "ord0", "1234567890123456", "🛵" * 15],
     "city": ["x" * 30, "x" * 31, " ", "  Pune"],
-    "order_date": ["2026-02-30", "2026-3-1", "0999-12-31", "1000-01-01", "1582-10-10", "9999-12-31", "2026-03-01 10:00"],
+    "order_date": [
+        "2026-02-30",
+        "2026-3-1",
+        "0999-12-31",
+        "1000-01-01",
+        "1582-10-10",
+        "9999-12-31",
+        "2026-03-01 10:00",
+    ],
     "order_time": ["0:00:00", "24:00:00", "7:5:00", "07:05:00.1", " 7:05:09 "],
     "type_of_order": ["SNACK", "SnacK", "drinks ", "Brunch"],
     "festival": ["YES", " no", "Maybe"],
@@ -58,7 +66,9 @@ def awkward_tables():
     """Rows for every input table, the same on every call."""
     rng = random.Random(7)
     orders = [_stored_order(rng, f"A{number}") for number in range(1500)]
-    orders += [order(order_id=f"Z{n}", order_date="2025-08-04", city="Void", order_status="Cancelled") for n in range(3)]
+    orders += [
+        order(order_id=f"Z{n}", order_date="2025-08-04", city="Void", order_status="Cancelled") for n in range(3)
+    ]
     return {
         "delivery_orders": orders,
         "city_dim": [
@@ -82,10 +92,10 @@ def _stored_order(rng, order_id):
 
 def _feed(rng, orders):
     altered = [{**row, "cancellation_reason": "", "order_value_inr": "0.10"} for row in orders[40:80]]
-    sent = [
-        {**row, "recorded_at": datetime.fromisoformat(str(row["order_date"])) + timedelta(hours=rng.choice([-1, 23, 24, 900]))}
-        for row in (*orders[:40], *altered, *(_stored_order(rng, f"F{number}") for number in range(900)))
-    ]
+    sent = []
+    for row in (*orders[:40], *altered, *(_stored_order(rng, f"F{number}") for number in range(900))):
+        delay = timedelta(hours=rng.choice([-1, 23, 24, 900]))
+        sent.append({**row, "recorded_at": datetime.fromisoformat(str(row["order_date"])) + delay})
     sent += rng.sample(sent, 60) + [sent[-1]] * 500
     return rng.sample(sent, len(sent))
 
@@ -112,7 +122,15 @@ def _csv_lines(rng):
         return [csv_line(row, columns, quote_all).replace("\n", " ") for row in rows]
 
     sound = csv_line(order(order_id="S1"))
-    broken = ["", sound[:40], sound + ",", sound.replace("Pune", 'Pu"ne'), sound.replace("Pune", '"Pune" '), '"', HEADER]
+    broken = [
+        "",
+        sound[:40],
+        sound + ",",
+        sound.replace("Pune", 'Pu"ne'),
+        sound.replace("Pune", '"Pune" '),
+        '"',
+        HEADER,
+    ]
     twice = lines(40)
     files = [
         lines(200) + broken + [sound, "," * 19],

@@ -18,7 +18,9 @@ def many(spark, count, **expressions):
     """``count`` copies of a sound order with their own ids, and columns given as SQL over the copy's number ``n``."""
     copies = frame(spark, [order()]).selectExpr("*", f"explode(sequence(1, {count})) as n")
     expressions = {"order_id": "concat('N', n)", **expressions}
-    return copies.selectExpr(*(f"cast({expressions.get(name, name)} as {kind}) as {name}" for name, kind in copies.dtypes))
+    return copies.selectExpr(
+        *(f"cast({expressions.get(name, name)} as {kind}) as {name}" for name, kind in copies.dtypes)
+    )
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
@@ -39,18 +41,21 @@ def test_daily_sketches_stay_small_and_merge_for_many_partners(spark):
     orders = many(spark, 150_000, delivery_person_id="n % 100001", order_date="date '2026-03-01' + n % 2")
     sketches = partners.daily_partner_sketches(orders)
     assert max(map(len, values(sketches, "partner_sketch"))) < 17_000
-    assert values(partners.estimate_active_partners(sketches), "approx_partners") == [pytest.approx(100_001, rel=0.05)] * 4
+    estimates = values(partners.estimate_active_partners(sketches), "approx_partners")
+    assert estimates == [pytest.approx(100_001, rel=0.05)] * 4
 
 
 def test_dominant_partners_stand_out_among_more_than_the_sketch_tracks(spark, sample_dir):
-    crowd = many(spark, 100_000, delivery_person_id="case when n % 50 = 0 then 'two percent' when n % 101 = 1 then 'under one' else string(n) end")
+    partner = "case when n % 50 = 0 then 'two percent' when n % 101 = 1 then 'under one' else string(n) end"
+    crowd = many(spark, 100_000, delivery_person_id=partner)
     orders = read_orders(spark, sample_dir).unionByName(crowd.drop("n").repartition(5))
     exact = Counter(values(orders.where("order_status = 'Delivered'"), "city", "delivery_person_id"))
     in_city = Counter(city for city, _ in exact.elements())
 
     found = {row[:2]: row[2:] for row in values(partners.dominant_partners(orders))}
 
-    assert found.keys() >= {key for key, count in exact.items() if 50 * count >= in_city[key[0]]} > {("Pune", "two percent")}
+    dominant = {key for key, count in exact.items() if 50 * count >= in_city[key[0]]}
+    assert ("Pune", "two percent") in dominant and found.keys() >= dominant
     for key, (deliveries, estimate) in found.items():
         assert deliveries == in_city[key[0]]
         assert exact[key] >= 0.01 * deliveries and abs(estimate - exact[key]) <= 0.005 * deliveries
@@ -58,7 +63,9 @@ def test_dominant_partners_stand_out_among_more_than_the_sketch_tracks(spark, sa
 
 def test_the_sample_is_even_and_depends_only_on_the_set_of_partners(spark, sample_dir):
     counts = Counter(row["delivery_person_id"] for row in read_rows(sample_dir, "delivery_orders"))
-    sample = dict(values(partners.sample_partners(read_orders(spark, sample_dir)), "delivery_person_id", "total_orders"))
+    sample = dict(
+        values(partners.sample_partners(read_orders(spark, sample_dir)), "delivery_person_id", "total_orders")
+    )
 
     assert len(sample) == 50 and sample.items() <= counts.items()
     for ranking in (sorted(counts), sorted(counts, key=lambda name: (counts[name], name))):
@@ -69,8 +76,12 @@ def test_the_sample_is_even_and_depends_only_on_the_set_of_partners(spark, sampl
 
 def test_drawn_categories_follow_their_weights_independently(spark):
     size = 20_000
-    filled = imputation.fill_missing_categories(many(spark, size, road_traffic_density="null", weather_conditions="null"))
-    pairs = Counter(values(filled.where("traffic_filled and weather_filled"), "road_traffic_density", "weather_conditions"))
+    filled = imputation.fill_missing_categories(
+        many(spark, size, road_traffic_density="null", weather_conditions="null")
+    )
+    pairs = Counter(
+        values(filled.where("traffic_filled and weather_filled"), "road_traffic_density", "weather_conditions")
+    )
 
     assert pairs.total() == size
     for traffic, traffic_weight in imputation.TRAFFIC_WEIGHTS.items():
@@ -98,6 +109,8 @@ def test_drawn_numbers_follow_their_distributions(spark):
 
 
 def test_filling_leaves_present_values_alone(spark):
-    orders = frame(spark, [order(weather_conditions="", road_traffic_density="jam", distance_km="-1.00", delivery_person_age=0)])
+    orders = frame(
+        spark, [order(weather_conditions="", road_traffic_density="jam", distance_km="-1.00", delivery_person_age=0)]
+    )
     filled = imputation.fill_missing_numbers(imputation.fill_missing_categories(orders))
     assert values(filled) == [(*values(orders)[0], False, False, 0)]

@@ -30,7 +30,9 @@ def test_ratios_round_the_exact_quotient_halves_away_from_zero(spark):
     large = [(rng.randrange(-(10**15), 10**15), rng.randrange(10**3, 10**15)) for _ in range(500)]
     rows = [{"a": Decimal(a).scaleb(-2), "b": Decimal(b).scaleb(-2)} for a, b in (*small, *close, *large)]
 
-    result = frame(spark, rows, "a decimal(18,2), b decimal(18,2)").select("*", ratio("a", "b", 2), percent("a", "b", 1))
+    result = frame(spark, rows, "a decimal(18,2), b decimal(18,2)").select(
+        "*", ratio("a", "b", 2), percent("a", "b", 1)
+    )
 
     for a, b, quotient, share in result.collect():
         assert quotient == rounded(Fraction(a) / Fraction(b), 2)
@@ -45,7 +47,9 @@ def test_ratios_of_nothing_are_null(spark):
 def test_arithmetic_holds_for_trillions_of_orders(spark):
     lift = ratio(product("300000000000", "4000000000000"), product("1000000000000", "480000000000"), 2)
     is_less = comparable_ratio("9999999998", "9999999999") < comparable_ratio("9999999999", "10000000000")
-    assert values(spark.range(1).select(lift, percent("480000000000", "4000000000000", 2), is_less)) == [(2.5, 12, True)]
+    assert values(spark.range(1).select(lift, percent("480000000000", "4000000000000", 2), is_less)) == [
+        (2.5, 12, True),
+    ]
 
 
 def test_clamp_keeps_nulls(spark):

@@ -23,7 +23,19 @@ from lastleg.sources.inputs import default_cities, read_cities, read_orders
 from lastleg.sources.versions import Versions
 from lastleg.sources.warehouse import OrdersTable, Warehouse
 from lastleg.specs import sql_spec
-from tests.builders import HEADER, as_text, cancelled, change, csv_line, frame, group, order, read_rows, values, write_csv
+from tests.builders import (
+    HEADER,
+    as_text,
+    cancelled,
+    change,
+    csv_line,
+    frame,
+    group,
+    order,
+    read_rows,
+    values,
+    write_csv,
+)
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -39,12 +51,17 @@ def test_load_puts_every_line_in_the_table_or_the_quarantine(spark, tmp_path):
     invalid, cut_off = csv_line(order(order_id="B", order_date="2026-02-30", city="")), "C,PUNRES01"
     repeat = csv_line(order(order_id=" A", city="Delhi"), without_festival)
     write_csv(tmp_path / "in/1.csv", HEADER, csv_line(order(order_id="A", festival="yes")), invalid, cut_off)
-    write_csv(tmp_path / "in/2.csv", ",".join(without_festival), repeat, csv_line(order(order_id="B"), without_festival))
+    write_csv(
+        tmp_path / "in/2.csv", ",".join(without_festival), repeat, csv_line(order(order_id="B"), without_festival)
+    )
     stored(spark, tmp_path / "out/orders", [order(order_id="OLD")])
 
     warehouse = load_orders(spark, str(tmp_path / "in"), default_cities(spark), str(tmp_path / "out"))
 
-    assert sorted(values(warehouse.orders.read(), "order_id", "city", "festival")) == [("A", "Pune", "Yes"), ("B", "Pune", "No")]
+    assert sorted(values(warehouse.orders.read(), "order_id", "city", "festival")) == [
+        ("A", "Pune", "Yes"),
+        ("B", "Pune", "No"),
+    ]
     assert sorted((Path(file).name, *rest) for file, *rest in values(warehouse.rejected_lines.read())) == [
         ("1.csv", 3, invalid, "invalid", "city: not_null, order_date: type"),
         ("1.csv", 4, cut_off, "malformed", None),
@@ -53,10 +70,18 @@ def test_load_puts_every_line_in_the_table_or_the_quarantine(spark, tmp_path):
     assert_same_rows(warehouse.cities.read().collect(), default_cities(spark).collect())
 
 
+def test_load_refuses_a_lookup_that_repeats_a_city(spark, tmp_path):
+    cities = default_cities(spark)
+    with pytest.raises(ValueError, match="Pune"):
+        load_orders(spark, str(tmp_path), cities.union(cities.where("city = 'Pune'")), str(tmp_path / "out"))
+
+
 def test_an_export_replaces_the_last_and_any_csv_reader_can_read_it(spark, tmp_path, awkward_dir):
     export_orders(frame(spark, [order(order_id="OLD")]), str(tmp_path))
     texts = ["#hash", "cr\rlf\r\n", '"', '\\"', "\t"]
-    rows = read_rows(awkward_dir, "delivery_orders") + [order(order_id=text, cancellation_reason=text) for text in texts]
+    rows = read_rows(awkward_dir, "delivery_orders") + [
+        order(order_id=text, cancellation_reason=text) for text in texts
+    ]
 
     files = sorted(Path(export_orders(frame(spark, rows), str(tmp_path), records_per_file=400)).glob("*.csv"))
 
@@ -178,7 +203,9 @@ def test_a_stopped_rebuild_goes_on_where_it_ended_and_checks_its_outputs(spark,
 
 def test_appending_adds_each_new_order_once_and_keeps_stored_ones(spark, tmp_path):
     table = stored(spark, tmp_path, [order(order_id="A")])
-    feed = frame(spark, [order(order_id="A", city="Delhi"), *[order(order_id="a")] * 3, order(order_id="B")], "order_feed")
+    feed = frame(
+        spark, [order(order_id="A", city="Delhi"), *[order(order_id="a")] * 3, order(order_id="B")], "order_feed"
+    )
 
     assert append_new_orders(table, feed) == (2, 3)
     assert append_new_orders(table, feed) == (0, 5)
@@ -189,7 +216,9 @@ def test_appending_adds_each_new_order_once_and_keeps_stored_ones(spark, tmp_pat
 
 
 def test_a_merge_is_atomic_and_rewrites_only_the_months_it_touches(spark, tmp_path, monkeypatch):
-    kept, moved, gone = (order(order_id=name, order_date=f"2026-0{n}-01") for n, name in enumerate(("kept", "moved", "gone"), 1))
+    kept, moved, gone = (
+        order(order_id=name, order_date=f"2026-0{n}-01") for n, name in enumerate(("kept", "moved", "gone"), 1)
+    )
     table = stored(spark, tmp_path, [kept, moved, gone])
     january = table.stored.read(["2026-01"]).inputFiles()
     log = frame(spark, [change(7, moved, order_date="2026-04-01"), change(8, gone, is_deleted=True)], "order_changes")
@@ -202,7 +231,10 @@ def test_a_merge_is_atomic_and_rewrites_only_the_months_it_touches(spark, tmp_pa
     assert merge_order_changes(table, log) == ["2026-02", "2026-03", "2026-04"]
     assert merge_order_changes(table, log) == []
     assert append_new_orders(table, frame(spark, [gone])) == (0, 1)
-    assert sorted(values(table.read(), "order_id", "month", "last_change_id")) == [("kept", "2026-01", None), ("moved", "2026-04", 7)]
+    assert sorted(values(table.read(), "order_id", "month", "last_change_id")) == [
+        ("kept", "2026-01", None),
+        ("moved", "2026-04", 7),
+    ]
     assert table.stored.read(["2026-01"]).inputFiles() == january
 
 
@@ -222,7 +254,10 @@ def test_restating_updates_moved_groups_and_removes_emptied_ones(spark, tmp_path
     figures = MonthlyFigures(spark, str(tmp_path))
     figures.publish(orders)
 
-    assert sorted(values(figures.restate(orders, log), "city", "orders_before", "orders_after")) == [("Delhi", 1, 0), ("Mumbai", 0, 1)]
+    assert sorted(values(figures.restate(orders, log), "city", "orders_before", "orders_after")) == [
+        ("Delhi", 1, 0),
+        ("Mumbai", 0, 1),
+    ]
     files = figures.read().inputFiles()
     assert values(figures.restate(orders, log)) == []
     assert figures.read().inputFiles() == files

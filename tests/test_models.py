@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -29,7 +30,13 @@ def timed(orders):
 
 
 def test_rules_on_the_worst_the_plainest_and_an_unknown_order(spark):
-    worst = order(road_traffic_density="Jam", weather_conditions="Stormy", festival="Yes", multiple_deliveries=3, distance_km="25.00")
+    worst = order(
+        road_traffic_density="Jam",
+        weather_conditions="Stormy",
+        festival="Yes",
+        multiple_deliveries=3,
+        distance_km="25.00",
+    )
     unknown = order(road_traffic_density="jam", weather_conditions=None, festival=None, multiple_deliveries=None)
     orders = frame(spark, [worst, order(distance_km="0.03", festival=None), unknown])
 
@@ -175,7 +182,9 @@ def test_unseen_values_and_unseen_reasons_still_get_a_probability(spark):
     model = prediction.train_cancellation_reason(frame(spark, group(30, 30, cancellation_reason="Traffic Delay")))
     stranger = cancelled(road_traffic_density="it's odd", weather_conditions=None, festival=None, multiple_deliveries=9)
 
-    chances = dict(values(prediction.predict_cancellation_reason(frame(spark, [stranger]), model), "reason", "probability"))
+    chances = dict(
+        values(prediction.predict_cancellation_reason(frame(spark, [stranger]), model), "reason", "probability")
+    )
 
     assert chances.keys() == set(CANCELLATION_REASONS) and min(chances.values()) > 0
     assert max(chances, key=chances.get) == "Traffic Delay"
@@ -186,7 +195,10 @@ def test_unseen_values_and_unseen_reasons_still_get_a_probability(spark):
 )
 def test_predictions_do_not_see_held_out_outcomes(spark, awkward_dir, tmp_path, query):
     other_outcome = {"order_status": "Cancelled", "cancellation_reason": "Traffic Delay", "delivery_time_min": "777.0"}
-    rows = [{**row, **other_outcome} if row["order_date"] >= HOLDOUT_START else row for row in read_rows(awkward_dir, "delivery_orders")]
+    rows = [
+        {**row, **other_outcome} if row["order_date"] >= HOLDOUT_START else row
+        for row in read_rows(awkward_dir, "delivery_orders")
+    ]
 
     original, altered = (
         {row[:-2]: row[-1] for row in values(query(spark, data_dir))}
@@ -205,16 +217,21 @@ def test_the_forecast_beats_repeating_the_last_week(spark, sample_dir):
     last_week = [counts.get((city, HOLDOUT_START + timedelta(day.weekday() - 7)), 0) for city, day in days]
     assert len(set(days)) == len(days) == 28 * len({city for city, day in counts.index if day < HOLDOUT_START})
     assert result.actual_orders.tolist() == [counts.get(day, 0) for day in days]
-    assert (result.forecast_orders - result.actual_orders).abs().sum() < 0.9 * (last_week - result.actual_orders).abs().sum()
+    error = (result.forecast_orders - result.actual_orders).abs().sum()
+    assert error < 0.9 * (last_week - result.actual_orders).abs().sum()
     assert result.forecast_orders.sum() == pytest.approx(result.actual_orders.sum(), rel=0.1)
 
 
 def test_the_forecast_learns_weekdays_and_festivals_from_the_past_only(spark):
     past_feast, coming_feast = date(2026, 5, 20), date(2026, 6, 2)
     history = [HOLDOUT_START - timedelta(days) for days in range(1, 29)]
-    rows = [row for day in history for row in group(3 if day == past_feast else 1 + (day.weekday() == 6), order_date=day)]
+    rows = [
+        row for day in history for row in group(3 if day == past_feast else 1 + (day.weekday() == 6), order_date=day)
+    ]
     rows += group(50, order_date=HOLDOUT_START) + [order(order_date=HOLDOUT_START, city="Newcomer")]
-    calendar = frame(spark, [{"festival_date": day} for day in (past_feast, coming_feast, coming_feast)], "festival_calendar")
+    calendar = frame(
+        spark, [{"festival_date": day} for day in (past_feast, coming_feast, coming_feast)], "festival_calendar"
+    )
 
     week = forecast.forecast_city_orders(frame(spark, rows), calendar, HOLDOUT_START, days=7).orderBy("order_date")
 
@@ -224,12 +241,10 @@ def test_the_forecast_learns_weekdays_and_festivals_from_the_past_only(spark):
 
 
 def test_the_tree_finds_a_planted_interaction_and_its_rules_run_as_sql(spark):
-    rows = [
-        row
-        for weather in ("Fog", "Sandy's", "Sunny", None)
-        for distance in ("2.00", "8.50", None)
-        for row in group(200, 150 if weather in ("Fog", "Sandy's") and distance == "8.50" else 10, weather_conditions=weather, distance_km=distance)
-    ]
+    rows = []
+    for weather, distance in product(("Fog", "Sandy's", "Sunny", None), ("2.00", "8.50", None)):
+        is_risky = weather in ("Fog", "Sandy's") and distance == "8.50"
+        rows += group(200, 150 if is_risky else 10, weather_conditions=weather, distance_km=distance)
     orders = frame(spark, rows)
 
     learned = rule_tree.learn_rules(orders)

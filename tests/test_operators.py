@@ -22,7 +22,11 @@ from tests.comparison import assert_same_rows, run_sql
 def scores():
     rng = random.Random(3)
     return [
-        {"id": number, "team": rng.choice(["a", "a", "b", None]), "score": rng.choice([7, 7, 7, rng.randrange(-40, 40)])}
+        {
+            "id": number,
+            "team": rng.choice(["a", "a", "b", None]),
+            "score": rng.choice([7, 7, 7, rng.randrange(-40, 40)]),
+        }
         for number in range(400)
     ]
 
@@ -76,11 +80,14 @@ def test_overlaps_of_touching_nested_and_identical_intervals(spark, as_if_large)
     spans = [("a", 0, 10), ("a", 10, 20), ("a", 12, 13), ("b", 0, 20), *[("hot", 5, 6)] * 300]
     rows = [{"id": n, "owner": owner, "start_second": a, "end_second": b} for n, (owner, a, b) in enumerate(spans)]
     intervals = frame(spark, rows, "id bigint, owner string, start_second bigint, end_second bigint")
-    assert values(count_overlaps(intervals, "owner", "id").orderBy("id"), "overlaps") == [0, 1, 1, 0, *[299] * 300]
+    assert values(count_overlaps(intervals, "owner", "id").orderBy("id"), "overlap_count") == [0, 1, 1, 0, *[299] * 300]
 
 
 def test_choosing_among_rows_with_one_key(spark):
-    rows = [{"key": key, "at": at, "note": note} for key, at, note in (("a", 2, "x"), ("a", 1, None), ("b", 3, "y"), ("c", 4, "z"))]
+    rows = [
+        {"key": key, "at": at, "note": note}
+        for key, at, note in (("a", 2, "x"), ("a", 1, None), ("b", 3, "y"), ("c", 4, "z"))
+    ]
     records = frame(spark, rows, "key string, at bigint, note string")
 
     assert_same_rows(values(first_per_key(records, "key", ["at"])), [("a", 1, None), ("b", 3, "y"), ("c", 4, "z")])

@@ -39,7 +39,9 @@ def results(request, spark):
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
     yield {
-        (case["name"], case["data"]): pool.submit(run, case["package"], case["name"], request.getfixturevalue(case["data"]))
+        (case["name"], case["data"]): pool.submit(
+            run, case["package"], case["name"], request.getfixturevalue(case["data"])
+        )
         for case in cases
     }
     pool.shutdown(cancel_futures=True)

@@ -1,7 +1,6 @@
 """Reports on hand-made orders whose figures are known."""
 
 from datetime import date
-from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -28,8 +27,13 @@ def test_headline_takes_money_and_times_from_deliveries_only(spark):
 
 
 def test_growth_skips_empty_months_and_is_null_after_no_revenue(spark):
-    rows = [order(order_date="2026-01-31"), cancelled(order_date="2026-02-01"), order(order_date="2026-04-01", order_value_inr="50.00")]
-    assert values(kpi.monthly_trend(frame(spark, rows)), "month", "revenue_change_vs_prev_month", "revenue_growth_pct") == [
+    rows = [
+        order(order_date="2026-01-31"),
+        cancelled(order_date="2026-02-01"),
+        order(order_date="2026-04-01", order_value_inr="50.00"),
+    ]
+    trend = kpi.monthly_trend(frame(spark, rows))
+    assert values(trend, "month", "revenue_change_vs_prev_month", "revenue_growth_pct") == [
         ("2026-01", None, None),
         ("2026-02", -100, -100),
         ("2026-04", 50, None),
@@ -37,7 +41,9 @@ def test_growth_skips_empty_months_and_is_null_after_no_revenue(spark):
 
 
 def test_an_unlisted_city_takes_a_rank_only_when_kept(spark):
-    orders = frame(spark, [*group(2, city="Elsewhere"), order(city="Pune"), order(city="Delhi"), cancelled(city="Mumbai")])
+    orders = frame(
+        spark, [*group(2, city="Elsewhere"), order(city="Pune"), order(city="Delhi"), cancelled(city="Mumbai")]
+    )
     columns = ("city", "region", "revenue_inr", "revenue_rank")
 
     assert values(kpi.city_performance(orders, default_cities(spark)), *columns) == [
@@ -50,7 +56,9 @@ def test_an_unlisted_city_takes_a_rank_only_when_kept(spark):
 
 
 def test_leaderboard_counts_deliveries_and_breaks_ties_by_id(spark):
-    rows = group(19, 5, delivery_person_id="A") + [row for name in "LKJIHGFEDCB" for row in group(15, delivery_person_id=name)]
+    rows = group(19, 5, delivery_person_id="A") + [
+        row for name in "LKJIHGFEDCB" for row in group(15, delivery_person_id=name)
+    ]
     assert values(kpi.partner_leaderboard(frame(spark, rows)), "delivery_person_id") == list("BCDEFGHIJK")
 
 
@@ -71,7 +79,9 @@ def test_the_three_running_shares_differ_on_tied_reasons(spark):
 
 def test_delay_ranks_differ_where_rounding_makes_a_tie(spark):
     minutes = {0: ["38.9", "38.9", "39.0"], 1: ["38.9", "38.9", "38.8"], 2: ["30.0"], 3: [None], 4: [None]}
-    rows = [order(multiple_deliveries=load, delivery_time_min=time) for load, times in minutes.items() for time in times]
+    rows = [
+        order(multiple_deliveries=load, delivery_time_min=time) for load, times in minutes.items() for time in times
+    ]
     ranks = values(root_cause.delay_drivers(frame(spark, rows)), "delay_rank", "delay_rank_rounded")
     assert ranks == [(1, 1), (2, 1), (3, 3), (4, 4), (4, 4)]
 
@@ -115,7 +125,9 @@ def test_drill_through_combines_its_criteria(spark):
         order(weather_conditions=None),
         order(city="pune"),
     ]
-    found = detail.drill_through(frame(spark, rows), last=date(2026, 3, 31), city="Pune", weather_conditions=["Fog", "Sunny"])
+    found = detail.drill_through(
+        frame(spark, rows), last=date(2026, 3, 31), city="Pune", weather_conditions=["Fog", "Sunny"]
+    )
     assert values(found, "order_id") == ["match", "last day"]
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from lastleg.sources.stored import Batch, StoredTable
-from lastleg.sources.versions import Versions, published_folder, publishing
+from lastleg.sources.versions import Versions, published_folder, publishing, superseded_folders
 from lastleg.sources.workspace import fresh_folder
 from tests.builders import frame, values
 
@@ -25,10 +25,14 @@ def test_partitions_are_replaced_alone_and_vanish_when_emptied(spark, tmp_path):
     table.replace(numbers(spark, b=[6]), partitions=["b", "c"])
 
     assert sorted(values(table.read())) == [("a", 1), ("a", 4), ("b", 6)]
-    assert table.partitions() == {"a", "b"}
+    assert table.partitions() == {"a", "b"} and superseded_folders(spark, str(tmp_path)) == []
     assert values(table.read(["c"])) == [] and table.read(["c"]).dtypes == snapshot.dtypes
     assert sorted(values(snapshot, "n")) == [1, 2, 3]
-    assert [table.has_batch(Batch(*batch)) for batch in (("feed", 3), ("feed", 4), ("other", 0))] == [True, False, False]
+    assert [table.has_batch(Batch(*batch)) for batch in (("feed", 3), ("feed", 4), ("other", 0))] == [
+        True,
+        False,
+        False,
+    ]
 
 
 def test_a_failed_or_ill_fitting_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -59,6 +63,7 @@ def test_a_folder_becomes_current_only_when_complete_and_nothing_is_deleted(spar
     with publishing(spark, location) as second:
         Path(second).mkdir()
     assert published_folder(spark, location) == second
+    assert superseded_folders(spark, location) == [first]
     assert Path(first).exists() and bystander.exists()
 
 

@@ -80,7 +80,9 @@ def test_lines_are_split_by_strict_quoting_and_bound_by_name(spark):
         'x,"a" ,1': (False, None, None, None),
         "": (False, None, None, None),
     }
-    rows = [{"file_id": 1, "line_no": n, "line_text": text} for n, text in enumerate(['note,"city",order_id', *lines], 5)]
+    rows = [
+        {"file_id": 1, "line_no": n, "line_text": text} for n, text in enumerate(['note,"city",order_id', *lines], 5)
+    ]
     parsed = parse_lines(frame(spark, rows, "order_csv_lines")).orderBy("line_no")
     assert values(parsed, "well_formed", "city", "order_id", "festival") == list(lines.values())
     assert parsed.columns[-len(ORDER_COLUMNS) :] == list(ORDER_COLUMNS)
