@@ -1,3 +1,3 @@
-"""Sales and operations analytics for delivery orders, on Apache Spark."""
+"""Revenue, cancellation and delay analytics for delivery orders, on Apache Spark."""
 
 __version__ = "0.1.0"

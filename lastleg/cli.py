@@ -1,4 +1,4 @@
-"""Sales and operations analytics for delivery orders."""
+"""Revenue, cancellation and delay analytics for delivery orders."""
 
 import logging
 from argparse import ArgumentParser, Namespace

@@ -14,8 +14,9 @@ from lastleg.plans.publish import run_together
 from lastleg.quality.validation import valid_orders
 from lastleg.reports import kpi, root_cause
 from lastleg.reports.root_cause import DELAY_CELL, SEGMENT_DIMENSIONS
-from lastleg.sources.csv_files import read_csv, write_csv_file
-from lastleg.sources.landing import LINE_POSITION, parse_lines, read_lines
+from lastleg.sources.csv_files import read_csv_file, write_csv_file
+from lastleg.sources.landing import read_exports
+from lastleg.sources.numbering import FILE_ORDER
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +60,7 @@ class BundleSummary(NamedTuple):
 
 def run_report_bundle(spark: SparkSession, input_path: str, cities: DataFrame, out_dir: str) -> BundleSummary:
     """Write the bundle straight from CSV exports, counting the first valid record of each order id."""
-    orders = valid_orders(parse_lines(read_lines(spark, input_path)), LINE_POSITION, _COLUMNS_USED)
+    orders = valid_orders(read_exports(spark, input_path), FILE_ORDER, _COLUMNS_USED)
     return write_report_bundle(orders, cities, out_dir)
 
 
@@ -93,7 +94,7 @@ def bundle_reports(orders: DataFrame, cities: DataFrame) -> dict[str, DataFrame]
 
 def read_report(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """One written report, with every column as the text in the file."""
-    return read_csv(spark, f"{out_dir}/{name}.csv", ", ".join(f"{column} string" for column in HEADERS[name]))
+    return read_csv_file(spark, f"{out_dir}/{name}.csv", ", ".join(f"{column} string" for column in HEADERS[name]))
 
 
 def bundle_overview(spark: SparkSession, out_dir: str) -> DataFrame:

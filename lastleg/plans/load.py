@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lastleg.operators.staging import checkpoint
 from lastleg.plans.publish import run_together
-from lastleg.quality.audit import screen_lines
-from lastleg.quality.validation import check_city_lookup
-from lastleg.schema import ORDER_COLUMNS
-from lastleg.sources.landing import parse_lines, read_lines
+from lastleg.quality.validation import check_city_lookup, conform_orders, with_outcome
+from lastleg.sources.landing import read_exports
+from lastleg.sources.numbering import FILE_ORDER, number_records
 from lastleg.sources.warehouse import Warehouse
 
 
@@ -18,19 +18,25 @@ def load_orders(spark: SparkSession, input_folder: str, cities: DataFrame, locat
     step and depends on the input alone, so a stopped load is simply run again.
     """
     check_city_lookup(cities)
-    lines = screen_lines(parse_lines(read_lines(spark, input_folder)), [*ORDER_COLUMNS, "line_text", "problems"])
-    rejected = lines.where("outcome != 'loaded'").selectExpr(
-        "file_id as file",
-        "line_no",
-        "line_text",
-        "outcome as cause",
-        "if(outcome = 'invalid', problems, null) as problems",
-    )
+    lines = checkpoint(conform_orders(read_exports(spark, input_folder)))
+    decided = with_outcome(lines, FILE_ORDER)
     warehouse = Warehouse(spark, location)
     writes = (
-        lambda: warehouse.orders.replace(lines.where("outcome = 'loaded'")),
+        lambda: warehouse.orders.replace(decided.where("outcome = 'loaded'")),
+        lambda: warehouse.rejected_lines.replace(_quarantine(decided.where("outcome != 'loaded'"), lines)),
         lambda: warehouse.cities.replace(cities),
-        lambda: warehouse.rejected_lines.replace(rejected.hint("rebalance")),
     )
     run_together(spark, writes)
     return warehouse
+
+
+def _quarantine(rejected: DataFrame, all_lines: DataFrame) -> DataFrame:
+    """The rejected lines with their numbers, apart from each file's header."""
+    data_lines = number_records(rejected, per_file=True, among=all_lines).where("position > 1")
+    return data_lines.selectExpr(
+        "file",
+        "position as line_no",
+        "line_text",
+        "outcome as cause",
+        "if(outcome = 'invalid', problems, null) as problems",
+    ).hint("rebalance")

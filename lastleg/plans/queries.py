@@ -14,7 +14,7 @@ from lastleg.plans.publish import run_together
 from lastleg.plans.restatement import MonthlyFigures
 from lastleg.reports.partners import daily_partner_sketches, estimate_active_partners
 from lastleg.schema import ORDER_COLUMNS
-from lastleg.sources.csv_files import export_orders, read_export
+from lastleg.sources.csv_files import export_orders, read_back_export
 from lastleg.sources.inputs import read_cities, read_orders, read_table
 from lastleg.sources.stored import StoredTable
 from lastleg.sources.warehouse import OrdersTable
@@ -44,7 +44,7 @@ def export_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all orders as sorted CSV files, and read them back with their positions."""
     location = fresh_folder(spark, "export")
     export_orders(read_orders(spark, data_dir), location)
-    return read_export(spark, location)
+    return read_back_export(spark, location)
 
 
 def scheduled_period_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from lastleg.plans.dashboard import publish_dashboard
 from lastleg.plans.load import load_orders
 from lastleg.plans.publish import read_published
 from lastleg.plans.suites import run_kpi_suite, run_rca_suite
-from lastleg.sources.landing import list_files
+from lastleg.sources.landing import list_exports
 from lastleg.sources.versions import Versions
 from lastleg.sources.warehouse import Warehouse
 
@@ -41,7 +41,7 @@ def rebuild(spark: SparkSession, input_folder: str, cities: DataFrame, location:
         "dashboard": lambda: publish_dashboard(orders(), lookup(), warehouse.dashboard),
     }
     journal = Versions(spark, f"{location}/progress")
-    progress, fingerprint = journal.current(), _fingerprint(list_files(spark, input_folder), cities)
+    progress, fingerprint = journal.current(), _fingerprint(list_exports(spark, input_folder), cities)
     if progress.get("input") != fingerprint or progress["complete"]:
         progress = journal.commit(progress, input=fingerprint, finished=[], complete=False)
     for name, run in stages.items():

@@ -1,33 +1,23 @@
 """What becomes of every line of the CSV exports."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.operators.shaping import stack_tables
-from lastleg.quality.validation import conform_orders, screen_records
+from lastleg.operators.staging import checkpoint
+from lastleg.quality.validation import conform_orders, with_outcome
 from lastleg.schema import ORDER_COLUMNS
-from lastleg.sources.landing import LINE_POSITION, file_headers, parse_lines
-
-
-def screen_lines(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The conformed ``columns`` of every parsed line, with its position and ``outcome``.
-
-    The outcome is ``malformed``, ``invalid``, ``duplicate`` or ``loaded``.
-    """
-    kept = dict.fromkeys([*LINE_POSITION, "well_formed", "is_valid", "order_id", *columns])
-    screened = screen_records(conform_orders(parsed).selectExpr(*kept), LINE_POSITION)
-    return screened.selectExpr(*LINE_POSITION, *columns, "if(well_formed, outcome, 'malformed') as outcome")
+from lastleg.sources.landing import file_headers, parse_lines
 
 
 def load_audit(lines: DataFrame) -> DataFrame:
     """Per file, how many lines had each outcome, the value loaded and how many columns its header lacks."""
-    headers = file_headers(lines)
-    outcomes = screen_lines(parse_lines(lines, headers), ["order_value_inr"])
+    headers, position = file_headers(lines), ["file_id", "line_no"]
+    records = conform_orders(parse_lines(lines, headers))
+    records = checkpoint(records.selectExpr(*position, "well_formed", "is_valid", "order_id", "order_value_inr"))
     missing = f"coalesce(array_size(filter(places, place -> place = 0)), {len(ORDER_COLUMNS)}) as missing"
     return (
-        stack_tables([outcomes, headers.selectExpr("file_id", missing)])
+        stack_tables([with_outcome(records, position), headers.selectExpr("file_id", missing)])
         .groupBy("file_id")
         .agg(
             F.expr("count(outcome) as data_lines"),

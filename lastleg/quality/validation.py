@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lastleg.functions.fields import broken_rule, is_invalid, typed_value
 from lastleg.functions.text import blank_to_null, quote
 from lastleg.operators.keys import first_per_key, later_copies
-from lastleg.operators.staging import broadcast_if_small, checkpoint
+from lastleg.operators.staging import broadcast_if_small
 from lastleg.schema import ORDER_COLUMNS, ORDER_FIELDS, OrderField
 
 
@@ -47,20 +47,22 @@ def valid_orders(raw: DataFrame, position: Sequence[str], columns: Sequence[str]
     return first_per_key(valid, "order_id", position).selectExpr(*columns)
 
 
-def screen_records(conformed: DataFrame, position: Sequence[str], stored: DataFrame | None = None) -> DataFrame:
-    """Give every conformed record an ``outcome``: ``invalid``, ``duplicate`` or ``loaded``.
+def with_outcome(records: DataFrame, position: Sequence[str], stored: DataFrame | None = None) -> DataFrame:
+    """Give every conformed record an ``outcome``: ``malformed``, ``invalid``, ``duplicate`` or ``loaded``.
 
     An order id belongs to the ``stored`` order that has it, or else to its valid record with the lowest
-    ``position``. The result is computed once, so the loaded and the rejected rows can be read from it in turn.
+    ``position``. Only records that come from lines can be malformed. ``records`` is read several times, so it
+    should be a checkpoint.
     """
-    records = checkpoint(conformed)
     repeats = later_copies(records.where("is_valid"), "order_id", position, taken=stored)
-    outcome = "case when not is_valid then 'invalid' when _repeats then 'duplicate' else 'loaded' end"
-    return (
-        records.join(broadcast_if_small(repeats.withColumn("_repeats", F.lit(True))), list(position), "left")
-        .withColumn("outcome", F.expr(outcome))
-        .drop("_repeats", "is_valid")
-    )
+    outcome = f"""case
+        when {"not well_formed" if "well_formed" in records.columns else "false"} then 'malformed'
+        when not is_valid then 'invalid'
+        when is_repeat then 'duplicate'
+        else 'loaded'
+    end as outcome"""
+    marks = broadcast_if_small(repeats.selectExpr("*", "true as is_repeat"))
+    return records.join(marks, list(position), "left").selectExpr(*records.columns, outcome)
 
 
 def check_city_lookup(cities: DataFrame) -> None:

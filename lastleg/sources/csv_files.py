@@ -1,11 +1,11 @@
 """CSV output: the order-level export, and single-file reports for people."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from lastleg.operators.staging import checkpoint
 from lastleg.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from lastleg.sources.files import Files
-from lastleg.sources.numbering import number_records
+from lastleg.sources.numbering import number_records, with_file_order
 from lastleg.sources.versions import published_folder, publishing
 from lastleg.sources.workspace import fresh_folder
 
@@ -17,7 +17,6 @@ _FORMAT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_WRITE_OPTIONS = {**_FORMAT, "emptyValue": ""}
 _READ_OPTIONS = {**_FORMAT, "multiLine": True, "mode": "FAILFAST"}
 
 _EXPORT_ORDER = ("order_date", "order_time", "order_id")
@@ -38,14 +37,14 @@ def export_orders(orders: DataFrame, location: str, records_per_file: int = 2_00
     else:
         in_order = rows.orderBy(*_EXPORT_ORDER)
     with publishing(spark, location) as folder:
-        in_order.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=records_per_file).csv(folder)
+        in_order.write.options(**_FORMAT, emptyValue="", maxRecordsPerFile=records_per_file).csv(folder)
     return folder
 
 
-def read_export(spark: SparkSession, location: str) -> DataFrame:
+def read_back_export(spark: SparkSession, location: str) -> DataFrame:
     """The current export in the declared types, with each record's ``position`` through the files."""
-    scan = read_csv(spark, published_folder(spark, location), ORDER_SCHEMA)
-    return number_records(scan, per_file=False).drop("file_path")
+    scan = spark.read.schema(ORDER_SCHEMA).options(**_READ_OPTIONS).csv(published_folder(spark, location))
+    return number_records(checkpoint(with_file_order(scan)), per_file=False).selectExpr("position", *ORDER_COLUMNS)
 
 
 def write_csv_file(report: DataFrame, path: str) -> None:
@@ -55,11 +54,12 @@ def write_csv_file(report: DataFrame, path: str) -> None:
     """
     spark = report.sparkSession
     draft = fresh_folder(spark, "report")
-    report.coalesce(1).write.options(**_WRITE_OPTIONS, maxRecordsPerFile=0).csv(draft)
+    report.coalesce(1).write.options(**_FORMAT, maxRecordsPerFile=0).csv(draft)
     (part,) = Files(spark, draft).names(f"{draft}/part-*")
     Files(spark, path).copy_in(f"{draft}/{part}", path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read back CSV that this module wrote."""
-    return spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
+def read_csv_file(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read back a file of :func:`write_csv_file`, in which an empty field is null and a quoted one empty text."""
+    # With the default marker for null, Spark would take the quoted field for null as well.
+    return spark.read.schema(schema).options(**_READ_OPTIONS, nullValue="\0").csv(path)

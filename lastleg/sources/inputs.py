@@ -51,7 +51,7 @@ def stream_files(spark: SparkSession, path: str, name: str, files_per_batch: int
     return reader.parquet(path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` as a stream."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = 1000) -> DataFrame:
+    """The table ``name`` as a stream. Bounded batches keep a failure from costing more than a little work."""
     # The file source accepts a single file only through a glob pattern.
-    return stream_files(spark, f"{data_dir}/{{{name}.parquet}}", name)
+    return stream_files(spark, f"{data_dir}/{{{name}.parquet}}", name, files_per_batch)

@@ -4,41 +4,50 @@ Spark's CSV reader binds columns by position, uses one header for all files and
 silence. So exports are read as lines, and every line is split and bound to the declared columns by the header
 of its own file. A field is either free of commas and quotes, or wholly quoted with inner quotes doubled. A
 record never spans lines.
+
+A parsed line is ``well_formed`` if it has as many fields as its header. Its order columns then hold the unquoted
+but otherwise untouched text, and else they are all null.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lastleg.functions.text import quote, quote_all
 from lastleg.operators.keys import first_per_key
 from lastleg.operators.staging import broadcast_if_small
 from lastleg.schema import ORDER_COLUMNS, ORDER_FIELDS, OrderField
-from lastleg.sources.numbering import number_records
+from lastleg.sources.numbering import with_file_order
 from lastleg.sources.versions import published_folder
 
-LINE_POSITION = ("file_id", "line_no")
-
 # A field and its comma, right after the previous one. Possessive quantifiers keep matching linear and off the stack.
 _NEXT_FIELD = r'\G(?:"([^"]*+(?:""[^"]*+)*+)"|([^,"]*+)),'
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files under ``folder`` as ``file_id``, ``line_no`` and ``line_text``.
+def read_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the CSV files at or under ``path``, parsed, with its ``line_text`` and its file order.
 
-    The id is the file's path, so files count as having arrived in name order.
+    Header lines are among them, since telling them apart takes a count of the lines. They never pass validation.
     """
-    scan = spark.read.text(published_folder(spark, folder), recursiveFileLookup=True)
-    return number_records(scan, per_file=True).selectExpr(
-        "file_path as file_id", "position as line_no", "value as line_text"
-    )
+    scan = spark.read.schema("line_text string").text(published_folder(spark, path), recursiveFileLookup=True)
+    lines = with_file_order(scan)
+    headers = file_headers(lines.where("split_start = 0"), "file", "serial")
+    return _parse(lines.join(headers, "file"), lines.columns)
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Path, length and modification time of the files that :func:`read_lines` reads, without their content."""
+def list_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Path, length and modification time of the files that :func:`read_exports` reads, without their content."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load(published_folder(spark, folder)).select("path", "length", "modificationTime")
+    return reader.load(published_folder(spark, path)).select("path", "length", "modificationTime")
+
+
+def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """The data lines, parsed, of exports that are kept as a table of ``file_id``, ``line_no`` and ``line_text``."""
+    headers = file_headers(lines) if headers is None else headers
+    return _parse(lines.join(headers, "file_id").where("line_no > header_at"), lines.columns)
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
+def file_headers(lines: DataFrame, file: str = "file_id", line: str = "line_no") -> DataFrame:
     """One row per file that describes its first line, ready to be joined to the other lines.
 
     ``places`` gives, for each order column, its place in the header from 1, or 0 if it is not named. Both it
@@ -46,26 +55,20 @@ def file_headers(lines: DataFrame) -> DataFrame:
     """
     places = f"transform(array({quote_all(ORDER_COLUMNS)}), name -> int(array_position(fields, name)))"
     return broadcast_if_small(
-        _with_fields(first_per_key(lines, "file_id", ["line_no"])).selectExpr(
-            "file_id",
-            "line_no as header_line_no",
+        _with_fields(first_per_key(lines, file, [line])).selectExpr(
+            file,
+            f"{line} as header_at",
             "array_size(fields) as header_width",
             f"if(fields is null, null, {places}) as places",
         )
     )
 
 
-def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """Every data line with ``well_formed`` and the order columns as unquoted but otherwise untouched text.
-
-    A line is well formed if it has as many fields as its header. Otherwise all its order columns are null.
-    """
-    headers = file_headers(lines) if headers is None else headers
-    line = [*LINE_POSITION, "line_text"]
+def _parse(lines_with_headers: DataFrame, kept: Sequence[str]) -> DataFrame:
     return (
-        _with_fields(lines.join(headers, "file_id").where("line_no > header_line_no"))
+        _with_fields(lines_with_headers)
         .selectExpr("*", "coalesce(array_size(fields) = header_width, false) as well_formed")
-        .selectExpr(*line, "well_formed", *(_bound(index, field) for index, field in enumerate(ORDER_FIELDS)))
+        .selectExpr(*kept, "well_formed", *(_bound(index, field) for index, field in enumerate(ORDER_FIELDS)))
     )
 
 
@@ -80,11 +83,8 @@ def _with_fields(lines: DataFrame) -> DataFrame:
         when unquoted is null then split(line_text, ',')
         when endswith(unquoted, '\n') then split(replace(left(unquoted, length(unquoted) - 1), '""', '"'), '\n')
     end"""
-    return (
-        lines.selectExpr("*", f"""if(contains(line_text, '"'), {unquoted}, null) as unquoted""")
-        .selectExpr("*", f"{fields} as fields")
-        .drop("unquoted")
-    )
+    marked = lines.selectExpr("*", f"""if(contains(line_text, '"'), {unquoted}, null) as unquoted""")
+    return marked.selectExpr(*lines.columns, f"{fields} as fields")
 
 
 def _bound(index: int, field: OrderField) -> str:

@@ -4,28 +4,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.operators.ranking import running_totals
-from lastleg.operators.staging import broadcast_if_small, checkpoint, checkpoint_measured
+from lastleg.operators.staging import broadcast_if_small, checkpoint_measured
 
+# A task reads its split of a file from top to bottom, so these sort records by file name and then as written.
+FILE_ORDER = ("file", "split_start", "serial")
 
-def number_records(scan: DataFrame, per_file: bool) -> DataFrame:
-    """Add ``file_path`` and ``position``, from 1 in each file or through all files in name order.
 
-    A task reads its split of a file from top to bottom, so only the splits' record counts have to be added up
-    and no record is shuffled. The scan is checkpointed because another scan might split the files differently.
-    """
-    split = ["file_path", "_split_start"]
-    records = checkpoint(
-        scan.selectExpr(
-            "*",
-            "_metadata.file_path as file_path",
-            "_metadata.file_block_start as _split_start",
-            "monotonically_increasing_id() as _serial",
-        )
-    )
-    splits, measured = checkpoint_measured(
-        records.groupBy(*split).agg(F.expr("count(*) as records"), F.expr("max(_serial) as last_serial"))
+def with_file_order(scan: DataFrame) -> DataFrame:
+    """Add the :data:`FILE_ORDER` columns. Another run of the scan gives the same order, but maybe other values."""
+    return scan.selectExpr(
+        "*",
+        "_metadata.file_path as file",
+        "_metadata.file_block_start as split_start",
+        "monotonically_increasing_id() as serial",
     )
-    within = ["file_path"] if per_file else []
+
+
+def number_records(records: DataFrame, per_file: bool, among: DataFrame | None = None) -> DataFrame:
+    """Add each record's ``position``, from 1 in its file or through all files.
+
+    The records must come from a checkpoint of :func:`with_file_order`; if they are only some of its rows, pass
+    all of them as ``among``. Only the sizes of the splits are added up, so no record is shuffled.
+    """
+    split = ["file", "split_start"]
+    sizes = F.expr("count(*) as records"), F.expr("max(serial) as last_serial")
+    splits, measured = checkpoint_measured((records if among is None else among).groupBy(*split).agg(*sizes))
+    within = ["file"] if per_file else []
     offsets = running_totals(splits, split, {"last_position": "records"}, within, measured["row_count"])
-    shifts = broadcast_if_small(offsets.selectExpr(*split, "last_position - last_serial as _shift"))
-    return records.join(shifts, split).selectExpr("file_path", "_serial + _shift as position", *scan.columns)
+    shifts = broadcast_if_small(offsets.selectExpr(*split, "last_position - last_serial as shift"))
+    return records.join(shifts, split).selectExpr(*records.columns, "serial + shift as position")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lastleg.quality.validation import conform_orders, screen_records
+from lastleg.operators.staging import checkpoint
+from lastleg.quality.validation import conform_orders, with_outcome
 from lastleg.schema import ORDER_COLUMNS
 from lastleg.sources.stored import Batch
 from lastleg.sources.warehouse import Warehouse
@@ -22,8 +23,8 @@ def load_continuously(extract: DataFrame, location: str, every: str | None = Non
         orders, quarantine = warehouse.orders, warehouse.rejected_records
         if orders.stored.has_batch(batch):
             return
-        conformed = conform_orders(raw.selectExpr("*", f"struct({', '.join(ORDER_COLUMNS)}) as given"))
-        records = screen_records(conformed, ["row_id"], orders.stored.read() if orders.stored.exists() else None)
+        conformed = checkpoint(conform_orders(raw.selectExpr("*", f"struct({', '.join(ORDER_COLUMNS)}) as given")))
+        records = with_outcome(conformed, ["row_id"], orders.stored.read() if orders.stored.exists() else None)
         # Orders are committed last: until then, a replay finds the same ids taken and decides the same way.
         if not quarantine.has_batch(batch):
             rejected = records.where("outcome != 'loaded'").hint("rebalance")

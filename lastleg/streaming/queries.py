@@ -56,7 +56,9 @@ def stream_partner_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that a continuous load accepts from the raw extract."""
     location = fresh_folder(spark, "live-warehouse")
-    load.load_continuously(stream_table(spark, data_dir, "order_extract"), location).awaitTermination()
+    # A table's files are in no particular order, so they count as one arrival, within which row_id decides.
+    extract = stream_table(spark, data_dir, "order_extract", files_per_batch=None)
+    load.load_continuously(extract, location).awaitTermination()
     return Warehouse(spark, location).orders.read().selectExpr("row_id", *ORDER_COLUMNS)
 
 

@@ -18,7 +18,7 @@ from lastleg.plans.publish import read_published
 from lastleg.plans.restatement import MonthlyFigures
 from lastleg.plans.suites import run_kpi_suite, run_rca_suite
 from lastleg.schema import ORDER_COLUMNS
-from lastleg.sources.csv_files import export_orders, read_export
+from lastleg.sources.csv_files import export_orders, read_back_export
 from lastleg.sources.inputs import default_cities, read_cities, read_orders
 from lastleg.sources.versions import Versions
 from lastleg.sources.warehouse import OrdersTable, Warehouse
@@ -94,7 +94,7 @@ def test_an_export_replaces_the_last_and_any_csv_reader_can_read_it(spark, tmp_p
     rows.sort(key=lambda row: (str(row["order_date"]), row["order_time"], row["order_id"]))
     assert len(files) > 3
     assert records == [[text or "" for text in as_text(row).values()] for row in rows]
-    read_back = read_export(spark, str(tmp_path)).orderBy("position").collect()
+    read_back = read_back_export(spark, str(tmp_path)).orderBy("position").collect()
     assert [[text or "" for text in as_text(row).values()] for row in read_back] == records
 
 
