@@ -19,6 +19,7 @@ CONDITION = ("road_traffic_density", "weather_conditions", "multiple_deliveries"
 
 _PARTNER = "delivery_person_id"
 _CONDITION_ROW_BYTES = 48
+_MIN_PAIRS_PER_TASK = 50_000
 _BEYOND_CONDITION = "minutes - orders * effect"
 
 
@@ -30,7 +31,7 @@ def partner_adjusted_times(
     ``shrinkage`` acts like that many further, average deliveries for every partner. Fitting ends when no
     condition's deliveries are off by more than ``tolerance`` minutes on average.
     """
-    pairs = _partner_conditions(orders).repartition(_PARTNER).sortWithinPartitions(_PARTNER).persist()
+    pairs = _by_partner(_partner_conditions(orders)).persist()
     try:
         means = pairs.groupBy("condition").agg(
             F.expr("sum(orders) as size"), F.expr("sum(minutes) / sum(orders) as effect")
@@ -62,6 +63,14 @@ def _partner_conditions(orders: DataFrame) -> DataFrame:
     )
 
 
+def _by_partner(pairs: DataFrame) -> DataFrame:
+    """Arrange the pairs for the iterations. Spark does not merge cached partitions, so their number is set here."""
+    pairs, measured = checkpoint_measured(pairs)
+    most = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(most, 1 + measured["row_count"] // _MIN_PAIRS_PER_TASK)
+    return pairs.repartition(partitions, _PARTNER).sortWithinPartitions(_PARTNER)
+
+
 class _Fit:
     """The linear system over the conditions, and its solution."""
 

@@ -33,7 +33,7 @@ class PeriodReports:
         in_range = {start for start in published if str(first or date.min) <= start <= str(last or date.max)}
         kept = published - in_range if rerun else published
 
-        due = between_dates(orders, first and self._previous_start(orders, first), last)
+        due = between_dates(orders, first and self._previous_start(orders, first, published), last)
         due = due.withColumn("period_start", period_start(self._grain))
         if kept:
             due = due.where(f"period_start not in ({quote_all(kept)})")
@@ -54,7 +54,8 @@ class PeriodReports:
         length = 7 if self._grain == "week" else monthrange(day.year, day.month)[1]
         return self._start(day) + timedelta(days=length - 1)
 
-    def _previous_start(self, orders: DataFrame, start: date) -> date:
+    def _previous_start(self, orders: DataFrame, start: date, published: set[str]) -> date:
         """Growth is measured on the previous period with orders, so a range reaches back to take that one in."""
-        (latest,) = between_dates(orders, last=start - timedelta(days=1)).selectExpr("max(order_date)").first()
+        known = max((day for day in map(date.fromisoformat, published) if day < start), default=None)
+        (latest,) = between_dates(orders, known, start - timedelta(days=1)).selectExpr("max(order_date)").first()
         return self._start(latest) if latest else start

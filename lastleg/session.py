@@ -1,15 +1,12 @@
 """A Spark session with the settings that suit the library's jobs. Results do not depend on them."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
-    # The feed jobs remember every order id, which is more state than belongs on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The JVM never compiles a longer method, and validating twenty columns in one stage would exceed it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.checkpoint.compress": "true",
@@ -19,8 +16,32 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_settings_lock = threading.RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("lastleg").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for a short block, and then put back what the session had."""
+    with _settings_lock:
+        previous = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in previous.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from lastleg.session import is_local
+
 
 def ensure_checkpoint_folder(spark: SparkSession) -> str:
     """Return the shared folder, and make sure that checkpoints can be written.
@@ -15,7 +17,7 @@ def ensure_checkpoint_folder(spark: SparkSession) -> str:
     configured, active = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
     if active:
         return configured or active
-    if not configured and context.master.partition("[")[0] != "local":
+    if not configured and not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     folder = configured or tempfile.mkdtemp(prefix="lastleg-")
     context.setCheckpointDir(folder)

@@ -13,8 +13,8 @@ def first_arrivals(feed: DataFrame, *columns: str) -> DataFrame:
 
     ``dropDuplicates`` would send all copies of an order to one task; an aggregation merges them before the
     shuffle. Within a stream ``current_timestamp`` is the batch's own logged time, the same on a retry, so an
-    order is new exactly if only one such time has been seen for it. State is one entry per order and never
-    expires, since a repeat may come any time later; keep it in RocksDB.
+    order is new exactly if only one such time has been seen for it. State is one entry per order, kept on disk
+    by RocksDB. It never expires, since a repeat may come any time later.
     """
     kept = list(dict.fromkeys([*columns, *MEASURED_COLUMNS]))
     return (

@@ -9,8 +9,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lastleg.session import is_local, temporary_settings
 from lastleg.sources.stored import Batch, StoredTable
 
+# State per order or partner is more than belongs on the heap. A session's own choices take precedence.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def start(
     stream: DataFrame,
@@ -21,13 +31,15 @@ def start(
     every: str | None,
 ) -> StreamingQuery:
     """Call ``handle`` for each micro-batch. Progress is kept under ``location``, beside the tables it describes."""
-    return (
+    writer = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{location}/checkpoints/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(lambda rows, number: handle(rows, Batch(name, number)))
-        .start()
     )
+    # A query copies the session's settings as it starts.
+    with temporary_settings(stream.sparkSession, _state_settings(stream.sparkSession)):
+        return writer.start()
 
 
 def current_table(spark: SparkSession, location: str, partition_by: str | None = None) -> StoredTable:
@@ -62,3 +74,11 @@ class RunningTable:
             self.stored.replace(self._fold(self.stored.read().unionByName(rows)), batch=batch)
         else:
             self.stored.append(rows, batch)
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    settings = {key: spark.conf.get(key, value) for key, value in _STATE_STORE.items()}
+    if is_local(spark):
+        # Spark never merges stateful partitions, and each writes its own files in every batch.
+        settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism))
+    return settings

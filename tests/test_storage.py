@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import PySparkException
 
+from lastleg.session import temporary_settings
 from lastleg.sources.stored import Batch, StoredTable
 from lastleg.sources.versions import Versions, published_folder, publishing, superseded_folders
 from lastleg.sources.workspace import fresh_folder
@@ -76,6 +77,14 @@ def test_two_writers_cannot_both_follow_one_commit(spark, tmp_path):
     assert versions.current()["owner"] == "second"
 
 
+def test_temporary_settings_are_put_back_after_a_failure(spark):
+    settings = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxRecordsPerFile": "5"}
+    with pytest.raises(InterruptedError), temporary_settings(spark, settings):
+        assert {key: spark.conf.get(key) for key in settings} == settings
+        raise InterruptedError
+    assert [spark.conf.get(key, None) for key in settings] == ["8", None]
+
+
 def session_on(master, setting):
     session = Mock()
     session.conf.get.return_value = setting
