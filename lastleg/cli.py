@@ -14,6 +14,7 @@ from lastleg.plans.periods import PeriodReports
 from lastleg.session import build_session
 from lastleg.sources.csv_files import export_orders
 from lastleg.sources.inputs import default_cities, read_files, stream_files
+from lastleg.sources.landing import list_exports
 from lastleg.sources.versions import superseded_folders
 from lastleg.sources.warehouse import Warehouse
 from lastleg.streaming import alerts, corrections, kpis, partners
@@ -62,7 +63,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(f"unknown query {args.name!r}; the list command shows them all")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    args.run(build_session(args.master), args)
+    try:
+        args.run(build_session(args.master), args)
+    except (FileNotFoundError, rebuild.OutputsDisagree) as problem:
+        parser.exit(1, f"{parser.prog}: error: {problem}\n")
 
 
 def _parser() -> ArgumentParser:
@@ -117,12 +121,13 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Load CSV exports and rebuild all results, report files and dashboard tables."""
-    _show({"cross-check": rebuild.rebuild(spark, args.exports, _cities(spark, args), args.warehouse)}, args.rows)
+    months = rebuild.rebuild(spark, _exports(spark, args), _cities(spark, args), args.warehouse)
+    _show({"cross-check": months.orderBy("month", "output")}, args.rows)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Validate CSV exports and replace the stored orders with them."""
-    warehouse = load.load_orders(spark, args.exports, _cities(spark, args), args.warehouse)
+    warehouse = load.load_orders(spark, _exports(spark, args), _cities(spark, args), args.warehouse)
     print(f"{warehouse.orders.read().count()} orders loaded, {warehouse.rejected_lines.read().count()} lines rejected")
 
 
@@ -191,7 +196,7 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Write the seven CSV reports straight from CSV exports."""
-    summary = bundle.run_report_bundle(spark, args.exports, _cities(spark, args), args.output)
+    summary = bundle.run_report_bundle(spark, _exports(spark, args), _cities(spark, args), args.output)
     for name, count in summary.row_counts.items():
         print(f"{name}.csv: {count} rows")
     for name, value in summary.headline.items():
@@ -216,6 +221,13 @@ def _stream_corrections(spark: SparkSession, args: Namespace) -> None:
     corrections.correct_segments(orders, changes, args.output, every=args.every).awaitTermination()
 
 
+def _exports(spark: SparkSession, args: Namespace) -> str:
+    """An empty folder is far likelier a mistake than a wish to replace every result by an empty one."""
+    if list_exports(spark, args.exports).isEmpty():
+        raise FileNotFoundError(f"there are no files in {args.exports}")
+    return args.exports
+
+
 def _arrivals(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
     return stream_files(spark, args.source, table, args.files_per_batch)
 

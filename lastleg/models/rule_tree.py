@@ -7,13 +7,15 @@ it needs no encoding, takes nulls as they are and keeps lists of values short.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lastleg.functions.measures import IS_CANCELLED, cancellation_rate
 from lastleg.functions.numbers import percent, product, ratio
-from lastleg.functions.text import quote, quote_all
+from lastleg.functions.text import quote_all
 from lastleg.functions.times import hour_of_day, iso_weekday
 from lastleg.operators.totals import segment_totals, totals
 
@@ -46,38 +48,51 @@ _MAX_LISTED_VALUES = 4
 _MIN_CHI_SQUARE = 20
 
 
+class Condition(NamedTuple):
+    """A test on an order, as Spark SQL and in words."""
+
+    sql: str
+    words: str
+
+
 @dataclass(frozen=True)
 class Rule:
     """Conditions that select a group of orders, with its counts in training. Every order meets one rule."""
 
-    conditions: tuple[str, ...]
+    conditions: tuple[Condition, ...]
     orders: int
     cancelled: int
 
     @property
     def predicate(self) -> str:
         """The rule as a Spark SQL filter."""
-        return " and ".join(self.conditions) or "true"
+        return " and ".join(condition.sql for condition in self.conditions) or "true"
+
+    @property
+    def words(self) -> str:
+        """The rule for people. A missing value is never one of a list, nor at least a threshold."""
+        return "; ".join(condition.words for condition in self.conditions) or "any order"
 
 
-def learn_rules(orders: DataFrame, depth: int = 3, min_orders: int = 100) -> list[Rule]:
-    """Up to ``2 ** depth`` rules, riskiest first, each of which has at least ``min_orders``."""
+def learn_rules(orders: DataFrame, max_rules: int = 8, depth: int = 4, min_orders: int = 100) -> list[Rule]:
+    """Rules of up to ``depth`` conditions and at least ``min_orders`` each, riskiest first."""
     finished, growing = [], [Rule((), *totals(orders).select("total_orders", "cancelled_orders").first())]
     for _ in range(depth):
-        splits = {split.branch: split for split in _best_splits(orders, growing, min_orders).collect()}
-        finished += [rule for branch, rule in enumerate(growing) if branch not in splits]
-        growing = [child for branch in sorted(splits) for child in _divide(growing[branch], splits[branch])]
-        if not growing:
+        room = max_rules - len(finished) - len(growing)
+        if not (growing and room):
             break
+        strongest = _best_splits(orders, growing, min_orders).orderBy(F.desc("chi_square"), "branch").take(room)
+        splits = {split.branch: split for split in strongest}
+        finished += [rule for branch, rule in enumerate(growing) if branch not in splits]
+        growing = [child for branch, split in splits.items() for child in _divide(growing[branch], split)]
     return sorted(finished + growing, key=lambda rule: (-rule.cancelled / max(rule.orders, 1), rule.predicate))
 
 
 def rule_report(rules: Sequence[Rule], holdout: DataFrame) -> DataFrame:
     """Each rule with its rate and lift in training, and its rate on the ``holdout`` orders."""
-    rows = ", ".join(
-        f"({branch}, {quote(rule.predicate)}, {rule.orders}L, {rule.cancelled}L)" for branch, rule in enumerate(rules)
-    )
-    trained = holdout.sparkSession.sql(f"values {rows} as rules(branch, rule, total_orders, cancelled_orders)")
+    columns = ("branch", "rule", "sql_filter", "total_orders", "cancelled_orders")
+    rows = [(branch, rule.words, rule.predicate, rule.orders, rule.cancelled) for branch, rule in enumerate(rules)]
+    trained = holdout.sparkSession.createDataFrame(pa.table(dict(zip(columns, zip(*rows)))))
     tried = totals(assign_rules(holdout, rules), "branch").selectExpr(
         "branch", "total_orders as holdout_orders", "cancelled_orders as holdout_cancelled"
     )
@@ -94,6 +109,7 @@ def rule_report(rules: Sequence[Rule], holdout: DataFrame) -> DataFrame:
             ratio(observed, expected, 2).alias("lift"),
             F.expr("coalesce(holdout_orders, 0) as holdout_orders"),
             percent("holdout_cancelled", "holdout_orders", 2).alias("holdout_rate_pct"),
+            "sql_filter",
         )
         .orderBy("position")
     )
@@ -155,12 +171,15 @@ def _best_splits(orders: DataFrame, branches: Sequence[Rule], min_orders: int) -
 
 
 def _divide(parent: Rule, split: Row) -> tuple[Rule, Rule]:
-    if split.dimension in QUANTITIES:
-        test = f"{split.dimension} >= {split.steps * QUANTITIES[split.dimension]}"
+    attribute = split.dimension
+    if attribute in QUANTITIES:
+        threshold = split.steps * QUANTITIES[attribute]
+        sql, words = f"{attribute} >= {threshold}", f"at least {threshold}"
     else:
-        test = f"{split.dimension} in ({quote_all(split.listed)})"
-    others = parent.orders - split.orders, parent.cancelled - split.cancelled
+        sql, words = f"{attribute} in ({quote_all(split.listed)})", " or ".join(f'"{value}"' for value in split.listed)
+    holds = Condition(sql, f"{attribute} is {words}")
+    fails = Condition(f"({sql}) is not true", f"{attribute} is not {words}")
     return (
-        Rule((*parent.conditions, test), split.orders, split.cancelled),
-        Rule((*parent.conditions, f"({test}) is not true"), *others),
+        Rule((*parent.conditions, holds), split.orders, split.cancelled),
+        Rule((*parent.conditions, fails), parent.orders - split.orders, parent.cancelled - split.cancelled),
     )

@@ -12,7 +12,8 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
 from lastleg.sources.workspace import ensure_checkpoint_folder
 
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# Counted as plain rows. The hash table built from them takes about four times as much.
+BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ class PeriodReports:
         """Publish the periods with orders that hold any day from ``first`` to ``last``; return their starts.
 
         Periods that are published already are skipped, so a call catches up on missed or stopped runs. With
-        ``rerun`` they are replaced instead, which takes in their late orders.
+        ``rerun`` they are replaced instead, which takes in their late orders. If the last period with orders before
+        the range is missing, it is published too, because growth is measured on it.
         """
         first, last = first and self._start(first), last and self._end(last)
         published = self._table.partitions()
@@ -55,7 +56,7 @@ class PeriodReports:
         return self._start(day) + timedelta(days=length - 1)
 
     def _previous_start(self, orders: DataFrame, start: date, published: set[str]) -> date:
-        """Growth is measured on the previous period with orders, so a range reaches back to take that one in."""
+        """The start of the last period with orders before ``start``, looking no further back than needed."""
         known = max((day for day in map(date.fromisoformat, published) if day < start), default=None)
         (latest,) = between_dates(orders, known, start - timedelta(days=1)).selectExpr("max(order_date)").first()
         return self._start(latest) if latest else start

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # The JVM never compiles a longer method, and validating twenty columns in one stage would exceed it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One micro-batch or report run generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site costs a dozen calls into the JVM for every column expression.

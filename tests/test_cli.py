@@ -44,6 +44,13 @@ def test_a_warehouse_is_loaded_maintained_and_reported_on(run, tmp_path):
     assert "|West|Pune|2|2|250.50|50.00|1|" in run("kpis", warehouse).replace(" ", "")
 
 
+def test_an_empty_input_folder_or_a_missing_warehouse_is_an_error(run, capsys, tmp_path):
+    for words, message in ((["load", tmp_path, tmp_path / "out"], "no files"), (["kpis", tmp_path], "no table")):
+        with pytest.raises(SystemExit, match="1"):
+            run(*words)
+        assert message in capsys.readouterr().err
+
+
 def test_a_stream_catches_up_and_stops(run, spark, tmp_path):
     for number in range(2):
         write_parquet(tmp_path / f"in/{number}.parquet", [order()], "delivery_orders")

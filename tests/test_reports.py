@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from lastleg.reports import capacity, dashboard, detail, kpi, root_cause, sales
-from lastleg.sources.inputs import default_cities
+from lastleg.sources.inputs import default_cities, read_orders
 from tests.builders import cancelled, frame, group, order, values
 from tests.comparison import assert_same_rows
 
@@ -15,6 +15,15 @@ def test_rates_on_a_half_round_up(spark):
     assert values(root_cause.cancellations_by_traffic(orders)) == [("Jam", 160, 23, 14.38), ("Low", 32, 1, 3.13)]
 
 
+def test_breakdowns_add_up_to_the_headline_however_the_orders_are_partitioned(spark, awkward_dir):
+    orders = read_orders(spark, awkward_dir)
+    shuffled = orders.repartition(13)
+    headline = kpi.headline_kpis(orders).select("total_orders", "revenue_inr").first()
+
+    for breakdown in (kpi.monthly_trend(shuffled), dashboard.city_table(shuffled, default_cities(spark))):
+        assert breakdown.agg(F.sum("total_orders"), F.sum("revenue_inr")).first() == headline
+
+
 def test_headline_takes_money_and_times_from_deliveries_only(spark):
     rows = [
         order(order_value_inr="0.10", delivery_time_min="20.0"),
