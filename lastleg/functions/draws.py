@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lastleg.functions.text import quote
+from lastleg.functions.text import quote, quote_all
 
 _RESOLUTION = 2**52
 
@@ -27,16 +27,15 @@ class Draws:
         """A number strictly between 0 and 1."""
         return F.expr(self._uniform(label))
 
-    def weighted(self, label: str, weights: Mapping[str, float] | Mapping[int, float]) -> Column:
+    def weighted(self, label: str, weights: Mapping[str, float]) -> Column:
         """One of the keys of ``weights``, each as likely as its share of the total weight."""
         total = sum(weights.values())
         if total <= 0 or min(weights.values()) < 0:
             raise ValueError("weights must not be negative, and one must be positive")
         uniform = self._uniform(label)
-        values = ", ".join(quote(value) if isinstance(value, str) else str(value) for value in weights)
         bounds = list(accumulate(weights.values()))[:-1]
         passed = "".join(f" + int({uniform} >= {bound / total}D)" for bound in bounds)
-        return F.expr(f"element_at(array({values}), 1{passed})")
+        return F.expr(f"element_at(array({quote_all(weights)}), 1{passed})")
 
     def exponential(self, label: str, mean: float) -> Column:
         """An exponential draw."""

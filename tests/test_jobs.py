@@ -98,6 +98,17 @@ def test_an_export_replaces_the_last_and_any_csv_reader_can_read_it(spark, tmp_p
     assert [[text or "" for text in as_text(row).values()] for row in read_back] == records
 
 
+def test_an_export_stays_sorted_when_its_tasks_must_be_limited(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lastleg.sources.csv_files._MAX_EXPORT_TASKS", 3)
+    rows = [order(order_id=str(number)) for number in range(60)]
+
+    folder = export_orders(frame(spark, rows), str(tmp_path))
+
+    assert len(list(Path(folder).glob("*.csv"))) == 3
+    ids = values(read_back_export(spark, str(tmp_path)).orderBy("position"), "order_id")
+    assert ids == sorted(row["order_id"] for row in rows)
+
+
 def test_the_bundle_reads_an_export_and_replaces_earlier_files(spark, tmp_path):
     out_dir, cities = tmp_path / "new/reports", default_cities(spark)
     assert write_report_bundle(frame(spark, []), cities, str(out_dir)).row_counts["monthly_trend"] == 0

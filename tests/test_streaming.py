@@ -172,3 +172,18 @@ def test_a_late_order_raises_an_alert_but_a_repeat_does_not(spark, tmp_path):
     arrivals.deliver(rows[19:])
 
     assert values(alerts.read_windows(spark, arrivals.location), "total_orders", "is_alert") == [(20, True)] * 3
+
+
+def test_a_running_stream_counts_a_repeat_in_a_later_batch_once(spark, tmp_path):
+    repeated = order()
+    for number in range(3):
+        write_parquet(tmp_path / f"in/{number}.parquet", [repeated, order()], "order_feed")
+    feed = stream_files(spark, str(tmp_path / "in"), "order_feed", files_per_batch=1)
+
+    query = kpis.refresh_monthly_trend(feed, str(tmp_path / "out"), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    assert values(current(spark, str(tmp_path / "out")), "month", "total_orders") == [("2026-03", 4)]
