@@ -66,7 +66,7 @@ def rank_descending(
     ranked = running_totals(steps, [F.desc(value)], sums, within).selectExpr(
         *within, value, "_reached - _peers + 1 as rank", "cumulative"
     )
-    return join_null_safe(rows, ranked, [*within, value])
+    return join_null_safe(rows, broadcast_if_small(ranked), [*within, value])
 
 
 def _fits_one_task(row_count: int | None) -> bool:
