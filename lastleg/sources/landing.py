@@ -23,6 +23,10 @@ from lastleg.sources.versions import published_folder
 # A field and its comma, right after the previous one. Possessive quantifiers keep matching linear and off the stack.
 _NEXT_FIELD = r'\G(?:"([^"]*+(?:""[^"]*+)*+)"|([^,"]*+)),'
 
+# Validating a line costs several times as much as shuffling it. With this few splits, the fullest one would keep a
+# single core busy long after the others are done, so the lines are dealt out evenly first.
+_FEW_SPLITS_PER_CORE = 4
+
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the CSV files at or under ``path``, parsed, with its ``line_text`` and its file order.
@@ -32,6 +36,9 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
     scan = spark.read.schema("line_text string").text(published_folder(spark, path), recursiveFileLookup=True)
     lines = with_file_order(scan)
     headers = file_headers(lines.where("split_start = 0"), "file", "serial")
+    cores = spark.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() <= _FEW_SPLITS_PER_CORE * cores:
+        lines = lines.repartition(cores, "serial")
     return _parse(lines.join(headers, "file"), lines.columns)
 
 

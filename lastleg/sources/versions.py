@@ -7,7 +7,7 @@ every write goes to a new folder, and a small commit file then names the folders
     <location>/commits/0000000001.json
 
 Nothing is deleted, since a reader may still be using an earlier version; :func:`superseded_folders` says what can
-go. A location has one writer at a time and any number of readers.
+go, and of the commit files only the latest is needed. A location has one writer at a time and any number of readers.
 """
 
 import json

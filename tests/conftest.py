@@ -10,7 +10,7 @@ from tests.builders import write_tables
 
 # The tests run thousands of tiny jobs, whose time goes into compiling, describing plans and creating files.
 LOW_OVERHEAD = {
-    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.default.parallelism": "2",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
