@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 from lastleg.llm import mixing
 from lastleg.llm.exact_duplicates import exact_duplicates
 from lastleg.llm.inputs import read_corpus_table
+from lastleg.llm.jaccard_join import similarity_groups
+from lastleg.llm.language import identify_languages, train_language_model
+from lastleg.llm.neighbours import build_index, search_index
 from lastleg.llm.packing import pack_pieces
 from lastleg.llm.personal_data import find_personal_data
-from lastleg.llm.recipe import SEQUENCE_TOKENS, mix_plan, training_pieces
+from lastleg.llm.recipe import SEQUENCE_TOKENS, language_vocabulary, mix_plan, toxicity_model, training_pieces
+from lastleg.llm.shared_lines import drop_shared_blocks
+from lastleg.llm.toxicity import assess_toxicity
 from lastleg.operators.joins import join_null_safe
 from lastleg.operators.staging import broadcast_if_small, checkpoint
 
@@ -16,6 +21,14 @@ from lastleg.operators.staging import broadcast_if_small, checkpoint
 SELF_EVIDENT_KINDS = ("email", "ip", "card", "phone")
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document. A third of them, chosen by a checksum of the id, are held out of training."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    documents = documents.withColumn("held_out", F.expr("crc32(string(doc_id)) % 3 <=> 1"))
+    model = train_language_model(documents.where("NOT held_out"), language_vocabulary())
+    return identify_languages(documents, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, its source's words and target, and the words that the mix takes from it."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -28,6 +41,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest among all embeddings, for each one whose id is divisible by 20."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return search_index(build_index(embeddings), embeddings.where("vec_id % 20 = 0"), k=20)
+
+
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: counts and a digest of the self-evident spans, and all spans as ``kind:start:end``."""
 
@@ -51,7 +70,26 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the size of its set of five-word shingles, and its group at a similarity of 0.75."""
+    return similarity_groups(read_corpus_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its expected severity, its predicted grade, and whether it is toxic enough to be rejected."""
+    assessed = assess_toxicity(read_corpus_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return assessed.selectExpr("doc_id", "severity", "grade", "rejected AS toxic")
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the document that stays for its text, how many have that text, and the text's digest."""
     verdicts = exact_duplicates(read_corpus_table(spark, data_dir, "documents"))
     return verdicts.selectExpr("doc_id", "keep_id", "group_size", "kept", "lower(hex(content_sha256)) AS text_sha256")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the blocks of lines that an earlier one has, and how much went."""
+    documents = read_corpus_table(spark, data_dir, "documents").selectExpr("doc_id", "text", "length(text) AS chars")
+    return drop_shared_blocks(documents).selectExpr(
+        "doc_id", "text", "lines_deleted", "bigint(coalesce(chars - length(text), 0)) AS chars_deleted"
+    )

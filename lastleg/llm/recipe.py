@@ -1,10 +1,15 @@
 """The production settings that the ready-made queries and the corpus pipeline share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lastleg.llm.inputs import read_corpus_table
+from lastleg.llm.lattice import PieceVocabulary
 from lastleg.llm.mixing import cycled_weights, plan_mix
 from lastleg.llm.tokens import token_pieces, tokenizer_file
+from lastleg.llm.toxicity import SeverityModel, train_severity_model
+
+LANGUAGE_PIECES = "piece_bpe_32k.model"
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
@@ -15,6 +20,17 @@ END_OF_DOCUMENT_ID = 1
 SEQUENCE_TOKENS = 4096
 
 
+def language_vocabulary(tokenizer_dir: str | None = None) -> PieceVocabulary:
+    """The pieces over which languages are modelled."""
+    return PieceVocabulary.from_sentencepiece(tokenizer_file(LANGUAGE_PIECES, tokenizer_dir))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> SeverityModel:
+    """The model that a data folder's labels teach. The values of their ``toxic`` column are the grades."""
+    labels = read_corpus_table(spark, data_dir, "labels").selectExpr("doc_id", "toxic AS grade")
+    return train_severity_model(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
 def mix_plan(sizes: DataFrame) -> DataFrame:
     """The target and rate of every source."""
     return plan_mix(cycled_weights(sizes, SOURCE_WEIGHTS), MIX_BUDGET, MAX_REPEATS)

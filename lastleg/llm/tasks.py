@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable
 from pathlib import Path
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
@@ -11,10 +12,12 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from lastleg.llm.arrays import text_slices
-from lastleg.session import is_local
+from lastleg.operators.staging import checkpoint, checkpoint_measured
+from lastleg.session import is_local, temporary_settings
 from lastleg.sources.workspace import fresh_folder
 
 _GROUPS_PER_TASK = 32
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def expose_library(spark: SparkSession) -> None:
@@ -53,15 +56,32 @@ def hashed_group(groups: int | Column, *keys: Column | str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(groups)).cast("int")
 
 
-def deal(rows: DataFrame, group: str, groups: int) -> GroupedData:
-    """Group by an integer column below ``groups``, giving all tasks the same number of groups.
+def dealt(rows: DataFrame, group: str, groups: int) -> DataFrame:
+    """Partition by an integer column below ``groups``, giving all tasks the same number of groups.
 
     Hashing a few large groups to tasks would leave some tasks with several and others with none.
     """
     spark = rows.sparkSession
     expose_library(spark)
     tasks = max(min(groups, int(spark.conf.get("spark.sql.shuffle.partitions"))), groups // _GROUPS_PER_TASK)
-    return rows.repartitionById(tasks, F.col(group)).groupBy(group)
+    return rows.repartitionById(tasks, F.col(group))
+
+
+def deal(rows: DataFrame, group: str, groups: int) -> GroupedData:
+    """The groups of :func:`dealt`, ready for a Python function."""
+    return dealt(rows, group, groups).groupBy(group)
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows``, and let Spark free the shuffle files behind them at once rather than some time later."""
+    with temporary_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        return checkpoint(rows.select("*"))
+
+
+def stage_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """As :func:`stage`, with the ``row_count`` and the value of each named SQL aggregate."""
+    with temporary_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        return checkpoint_measured(rows, **aggregates)
 
 
 def spill(rows: DataFrame, purpose: str) -> DataFrame:

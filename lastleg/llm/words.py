@@ -27,6 +27,12 @@ class Words:
         """The number of words of each text."""
         return np.diff(self.bounds)
 
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """For each text, the sum over its words of ``values``, which has one number per distinct word."""
+        totals, filled = np.zeros(len(self.bounds) - 1), self.counts > 0
+        totals[filled] = np.add.reduceat(values[self.codes], self.bounds[:-1][filled], dtype=float)
+        return totals
+
 
 def split_words(texts: pa.Array) -> Words:
     """The matches of :data:`WORD_PATTERN`. A null text has none."""
