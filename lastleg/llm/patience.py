@@ -1,10 +1,11 @@
 """Patience diff: aligning two sequences on the elements that each has exactly once."""
 
 from bisect import bisect_left
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Hashable, Sequence
 
 Match = tuple[int, int]
+Places = dict[Hashable, list[int]]
 
 
 def common_blocks(first: Sequence[Hashable], second: Sequence[Hashable]) -> list[tuple[int, int, int]]:
@@ -34,18 +35,25 @@ def _matches(first: Sequence[Hashable], second: Sequence[Hashable]) -> list[Matc
         if start == end or other_start == other_end:
             continue
 
-        unique, other_unique = _unique_places(first, start, end), _unique_places(second, other_start, other_end)
-        anchors = _longest_ascent([(place, other_unique[item]) for item, place in unique.items() if item in other_unique])
-        if anchors:
+        if anchors := _longest_ascent(_candidates(_places(first, start, end), _places(second, other_start, other_end))):
             matches += anchors
             starts = [(start, other_start), *((place + 1, other_place + 1) for place, other_place in anchors)]
             stretches += [(*after, *before) for after, before in zip(starts, [*anchors, (end, other_end)])]
     return matches
 
 
-def _unique_places(items: Sequence[Hashable], start: int, end: int) -> dict[Hashable, int]:
-    counts = Counter(items[start:end])
-    return {item: place for place, item in enumerate(items[start:end], start) if counts[item] == 1}
+def _places(items: Sequence[Hashable], start: int, end: int) -> Places:
+    places = defaultdict(list)
+    for place in range(start, end):
+        places[items[place]].append(place)
+    return places
+
+
+def _candidates(places: Places, other_places: Places) -> list[Match]:
+    """The elements that both sides have exactly once. If there are none, repeated ones are paired in turn."""
+    common = [(here, other_places[item]) for item, here in places.items() if item in other_places]
+    unique = [(here, there) for here, there in common if len(here) == len(there) == 1]
+    return sorted(match for here, there in unique or common for match in zip(here, there))
 
 
 def _longest_ascent(matches: list[Match]) -> list[Match]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lastleg.llm.arrays import text_slices
 from lastleg.llm.ordinal import SparseRows, fit_ordinal, sigmoid
-from lastleg.llm.tasks import expose_library, per_text, readable_text, stage_measured
+from lastleg.llm.tasks import expose_library, per_text, readable_text, stage
 from lastleg.llm.text_features import text_features
 from lastleg.operators.staging import broadcast_if_small
 
@@ -33,23 +33,24 @@ class SeverityModel:
     thresholds: np.ndarray
     grades: np.ndarray
 
-    def assess(self, texts: pa.Array) -> pa.StructArray:
-        """The expected grade of each text, and its median grade."""
+    def assess(self, texts: pa.Array, reject_from: float) -> pa.StructArray:
+        """The expected grade of each text, its median grade, and the verdict."""
         found = text_features(texts, self.features)
         latent = np.bincount(found.rows, found.values * self.weights[found.columns], len(texts))
         above = sigmoid(latent[:, None] - self.thresholds)
         expected = self.grades[0] + above @ np.diff(self.grades)
-        return pa.StructArray.from_arrays([expected, self.grades[(above > 0.5).sum(axis=1)]], ["severity", "grade"])
+        median, rejected = self.grades[(above > 0.5).sum(axis=1)], (expected >= reject_from) & (latent > 0)
+        return pa.StructArray.from_arrays([expected, median, rejected], ["severity", "grade", "rejected"])
 
 
 def train_severity_model(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, min_trend: float = 3.5, penalty: float = 0.1
+    documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, min_excess: float = 3.5, penalty: float = 0.1
 ) -> SeverityModel:
     """Learn from the documents that ``labels`` gives an integer ``grade``.
 
     The model is fitted on at most ``max_examples`` labelled documents, chosen by a hash of their id. Null grades and
     null texts are no examples, and an id or a text that is labelled several times counts once, with its highest
-    grade. The executors screen all features and keep those that rise with the grade by ``min_trend`` standard errors,
+    grade. The executors screen all features and keep those that go with higher grades by ``min_excess`` standard errors,
     so only the sample's values of those are collected. With fewer than two grades, every text gets the one grade
     seen, or 0.
     """
@@ -58,17 +59,15 @@ def train_severity_model(
     graded = labels.where("grade IS NOT NULL").groupBy("doc_id").agg(F.expr("max(bigint(grade)) AS grade"))
     chosen = graded.join(texts.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_examples)
     sample = texts.join(broadcast_if_small(chosen), "doc_id").groupBy("doc_id", "grade").agg(F.expr("max(text) AS text"))
-    examples, moments = stage_measured(
-        sample.groupBy("text").agg(F.expr("max(grade) AS grade"), F.expr("bigint(min(doc_id)) AS doc_id")),
-        mean="avg(grade)",
-        variance="var_pop(grade)",
-    )
-    if not moments["variance"]:
-        return SeverityModel(np.zeros(0, np.int32), np.zeros(0), np.zeros(0), np.array([round(moments["mean"] or 0)]))
-
-    features = _screen(examples, moments, min_trend)
+    examples = stage(sample.groupBy("text").agg(F.expr("max(grade) AS grade"), F.expr("bigint(min(doc_id)) AS doc_id")))
+
     outcomes = examples.select("doc_id", "grade").toArrow().sort_by("doc_id")
     grades, ranks = np.unique(outcomes["grade"].to_numpy(), return_inverse=True)
+    if len(grades) < 2:
+        return SeverityModel(np.zeros(0, np.int32), np.zeros(0), np.zeros(0), np.array([grades.sum()]))
+
+    shares_above = {int(grade): float(np.mean(ranks > rank)) for rank, grade in enumerate(grades[:-1])}
+    features = _screen(examples, len(ranks), shares_above, min_excess)
     doc_ids, columns, values = (column.to_numpy() for column in _values(examples, features).columns)
     rows = np.searchsorted(outcomes["doc_id"].to_numpy(), doc_ids)
     weights, thresholds = fit_ordinal(SparseRows(rows, columns, values), len(features), ranks, penalty)
@@ -76,43 +75,45 @@ def train_severity_model(
 
 
 def assess_toxicity(documents: DataFrame, model: SeverityModel, reject_from: float = REJECTED_SEVERITY) -> DataFrame:
-    """Add the expected ``severity``, the predicted ``grade``, and whether the severity is high enough to be ``rejected``.
+    """Add the expected ``severity``, the predicted ``grade``, and ``rejected`` for a severity from ``reject_from`` on.
 
-    Every row is judged on its whole text and on its own, without a shuffle. A null or empty text has no features and
-    gets the severity of any text without evidence. Other columns are kept; any named like the added ones are replaced.
+    Every row is judged on its whole text and on its own, without a shuffle. A text with no evidence against it, such
+    as a null or empty one, gets the model's base severity and is never rejected. Other columns are kept; any named
+    like the added ones are replaced.
     """
-    found = _assessment(documents, model)
-    return documents.withColumns(
-        {"severity": found["severity"], "grade": found["grade"], "rejected": found["severity"] >= reject_from}
-    )
+    found = _assessment(documents, model, reject_from)
+    return documents.withColumns({name: found[name] for name in ("severity", "grade", "rejected")})
 
 
 def drop_toxic(documents: DataFrame, model: SeverityModel, reject_from: float = REJECTED_SEVERITY) -> DataFrame:
     """The rows that :func:`assess_toxicity` does not reject, unchanged."""
-    return documents.where(_assessment(documents, model)["severity"] < reject_from)
+    return documents.where(~_assessment(documents, model, reject_from)["rejected"])
 
 
-def _assessment(documents: DataFrame, model: SeverityModel) -> Column:
+def _assessment(documents: DataFrame, model: SeverityModel, reject_from: float) -> Column:
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    return per_text(documents.sparkSession, lambda texts: shared.value.assess(texts), "severity double, grade bigint")
+    fields = "severity double, grade bigint, rejected boolean"
+    return per_text(documents.sparkSession, lambda texts: shared.value.assess(texts, reject_from), fields)
 
 
-def _screen(examples: DataFrame, moments: dict[str, float], min_trend: float) -> np.ndarray:
-    """The features whose presence passes the Cochran-Armitage test for a rising trend."""
+def _screen(examples: DataFrame, size: int, shares_above: dict[int, float], min_excess: float) -> np.ndarray:
+    """The features whose holders lie above some grade significantly more often than all examples do."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"], _SCREENING_BYTES):
                 found = text_features(batch["text"][part])
-                seen = pa.table({"feature": found.columns, "grade": batch["grade"][part].take(found.rows)})
-                totals = seen.group_by("feature", use_threads=False).aggregate([("grade", "count"), ("grade", "sum")])
-                yield from totals.select(["feature", "grade_count", "grade_sum"]).to_batches()
-
-    tallies = examples.mapInArrow(tally, "feature bigint, holders bigint, grades bigint")
-    holders, excess = F.sum("holders"), F.sum("grades") - F.sum("holders") * moments["mean"]
-    error = F.sqrt(holders * moments["variance"] * (1 - holders / (moments["row_count"] + 1)))
-    rising = tallies.groupBy("feature").agg((excess / error).alias("trend")).where(F.col("trend") >= min_trend)
-    return np.sort(rising.select("feature").toArrow()["feature"].to_numpy()).astype(np.int32)
+                features, places, holders = np.unique(found.columns, return_inverse=True, return_counts=True)
+                for grade, share in shares_above.items():
+                    above = np.bincount(places, batch["grade"][part].to_numpy()[found.rows] > grade)
+                    excess = (above - holders * share) / np.sqrt(share * (1 - share))
+                    cuts = np.full(len(features), grade)
+                    yield pa.record_batch({"feature": features, "cut": cuts, "holders": holders, "excess": excess})
+
+    tallies = examples.mapInArrow(tally, "feature bigint, cut bigint, holders bigint, excess double")
+    standardised = F.expr(f"sum(excess) / sqrt(sum(holders) * (1 - sum(holders) / {size + 1})) AS excess")
+    telling = tallies.groupBy("feature", "cut").agg(standardised).where(F.col("excess") >= min_excess)
+    return np.unique(telling.select("feature").toArrow()["feature"].to_numpy()).astype(np.int32)
 
 
 def _values(examples: DataFrame, features: np.ndarray) -> pa.Table:

@@ -4,6 +4,8 @@ import hashlib
 import re
 from base64 import b32encode
 from collections.abc import Iterable, Iterator
+from itertools import batched, chain, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -14,6 +16,7 @@ from lastleg.llm.tasks import expose_library
 
 BLANK_LINE = b"\r\n\r\n"
 
+_RECORDS_PER_BATCH = 64
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _LINE_END = re.compile(r"[\r\n]+")
@@ -88,20 +91,19 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _rejoin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"file": pa.string(), "record": pa.binary()})
-    open_file, parts, missing = None, [], 0
-    for batch in batches:
-        complete = []
-        for file, part in zip(batch[0].to_pylist(), batch[1].to_pylist()):
-            if parts and (missing <= 0 or file != open_file):
-                complete.append({"file": open_file, "record": BLANK_LINE.join([*parts, b""])})
-                parts = []
-            if parts:
-                parts.append(part)
-                missing -= len(part) + len(BLANK_LINE)
-            elif head := part.lstrip(b"\r\n"):
-                parsed = parse_record(head)
-                open_file, parts, missing = file, [head], parsed[1] + len(BLANK_LINE) if parsed else 0
-        yield pa.RecordBatch.from_pylist(complete, schema)
-    if parts:
-        yield pa.RecordBatch.from_pylist([{"file": open_file, "record": BLANK_LINE.join([*parts, b""])}], schema)
+    rows = chain.from_iterable(zip(batch[0].to_pylist(), batch[1].to_pylist()) for batch in batches)
+    for file, parts in groupby(rows, itemgetter(0)):
+        for records in batched(_records(map(itemgetter(1), parts)), _RECORDS_PER_BATCH):
+            yield pa.record_batch({"file": [file] * len(records), "record": records})
+
+
+def _records(parts: Iterator[bytes]) -> Iterator[bytes]:
+    for head in filter(None, (part.lstrip(b"\r\n") for part in parts)):
+        parsed = parse_record(head)
+        length = len(head) + len(BLANK_LINE) + parsed[1] if parsed else 0
+        content = bytearray(head)
+        # A block that ends in a line end forms a blank line with the first half of the closing one.
+        while len(content) < length and len(content) != length - 2 and (part := next(parts, None)) is not None:
+            content += BLANK_LINE + part
+        is_whole = parsed and (len(content) >= length or len(content) == length - 2)
+        yield bytes((content + BLANK_LINE)[:length] + BLANK_LINE if is_whole else content)

@@ -1,5 +1,6 @@
 """The words of many texts at once. Costly work is done once per distinct word and then looked up."""
 
+import unicodedata
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -44,7 +45,8 @@ def split_terms(words: pa.Array) -> Words:
 
     Scripts without spaces make words of any length, so a new term starts after :data:`LONGEST_TERM` characters.
     """
-    folded = pc.utf8_lower(pc.utf8_normalize(words, "NFC"))
+    composed = [unicodedata.normalize("NFC", word) for word in words.to_numpy(zero_copy_only=False)]
+    folded = pc.utf8_lower(pa.array(composed, pa.string()))
     if (pc.max(pc.binary_length(folded)).as_py() or 0) > LONGEST_TERM:
         folded = pc.replace_substring_regex(folded, f"(.{{{LONGEST_TERM}}})", r"\1 ")
     return split_words(pc.replace_substring_regex(folded, r"[^\pL\pM]+", " "))
