@@ -6,14 +6,15 @@ weekday level times trend times festival uplift, and then shared out among the c
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lastleg.operators.joins import with_festival_flag
 from lastleg.operators.staging import checkpoint_measured
 from lastleg.operators.totals import totals
 
-_LOOKBACK_DAYS = 182
+# All history counts, but a day's weight halves with every so many days that lie between it and the last one.
+_LEVEL_HALF_LIFE_DAYS = 91
 _SHARE_HALF_LIFE_DAYS = 56
 
 # Added to the spread of the dates, which equals this after six weeks. A short history thus shows little trend.
@@ -26,16 +27,17 @@ def forecast_city_orders(orders: DataFrame, calendar: DataFrame, start: date, da
     ``actual_orders`` counts the orders that the table already has for the day.
     """
     daily, history = checkpoint_measured(
-        totals(orders.where(f"order_date < date '{start}' + {days}"), "city", "order_date")
-        .selectExpr("city", f"datediff(order_date, date '{start}') as day", "total_orders as orders")
-        .selectExpr("*", f"if(day < 0, orders * pow(2, day / {_SHARE_HALF_LIFE_DAYS}), 0) as recent_orders"),
-        recent_orders_in_all="coalesce(sum(recent_orders), 0)",
+        totals(orders.where(f"order_date < date '{start}' + {days}"), "city", "order_date").selectExpr(
+            "city", f"datediff(order_date, date '{start}') as day", "total_orders as orders"
+        ),
+        last_day="coalesce(max(if(day < 0, day, null)), -1)",
     )
-    past = daily.where("day < 0")
-    share = f"coalesce(try_divide(sum(recent_orders), {history['recent_orders_in_all']}D), 0) as share"
-    city_days = past.groupBy("city").agg(F.expr(share)).selectExpr("*", f"explode(sequence(0, {days - 1})) as day")
+    past, last_day = daily.where("day < 0"), history["last_day"]
+    recent = past.groupBy("city").agg(F.sum(F.col("orders") * _weight(last_day, _SHARE_HALF_LIFE_DAYS)).alias("orders"))
+    shares = recent.select("city", (F.col("orders") / _overall("sum(orders)")).alias("share"))
     return (
-        city_days.join(_network_forecast(past, calendar, start, days), "day")
+        shares.selectExpr("*", f"explode(sequence(0, {days - 1})) as day")
+        .join(_network_forecast(past, calendar, start, days, last_day), "day")
         .join(daily, ["city", "day"], "left")
         .selectExpr(
             "city", "order_date", "coalesce(orders, 0) as actual_orders", "share * network_orders as forecast_orders"
@@ -43,15 +45,15 @@ def forecast_city_orders(orders: DataFrame, calendar: DataFrame, start: date, da
     )
 
 
-def _network_forecast(past: DataFrame, calendar: DataFrame, start: date, days: int) -> DataFrame:
-    """The windows run over one row per day of the lookback and the horizon, where ``orders`` is null."""
-    known = past.where(f"day >= -{_LOOKBACK_DAYS}").groupBy("day").agg(F.expr("sum(orders) as orders"))
-    coming = past.sparkSession.sql(f"select explode(sequence(0, {days - 1})) as day, bigint(null) as orders")
-    timeline = known.unionByName(coming).selectExpr("*", f"date '{start}' + day as order_date")
+def _network_forecast(past: DataFrame, calendar: DataFrame, start: date, days: int, last_day: int) -> DataFrame:
+    """The windows run over one row per day of the history and of the horizon, where ``orders`` is null."""
+    known = past.groupBy("day").agg(F.expr("sum(orders) as orders"))
+    known = known.withColumns({"weight": _weight(last_day, _LEVEL_HALF_LIFE_DAYS), "step": F.col("day") - last_day})
+    # The trend goes on from the last known day; it is not carried through a gap between that and the start.
+    coming = past.sparkSession.sql(f"select explode(sequence(0, {days - 1})) as day").selectExpr("*", "day + 1 as step")
+    timeline = known.unionByName(coming, allowMissingColumns=True).selectExpr("*", f"date '{start}' + day as order_date")
     usual = _with_usual_orders(with_festival_flag(timeline, calendar))
-    uplift = F.try_divide(
-        _overall("sum(if(is_festival and day < 0, orders, 0))"), _overall("sum(if(is_festival and day < 0, usual, 0))")
-    )
+    uplift = F.try_divide(_mean("if(is_festival, orders, null)"), _mean("if(is_festival, usual, null)"))
     return (
         usual.withColumn("uplift", uplift)
         .where("day >= 0")
@@ -62,16 +64,29 @@ def _network_forecast(past: DataFrame, calendar: DataFrame, start: date, days: i
 def _with_usual_orders(timeline: DataFrame) -> DataFrame:
     """Add ``usual``, what a day brings without a festival: its weekday's level times a straight-line trend."""
     same_weekday = Window.orderBy(F.weekday("order_date")).rangeBetween(Window.currentRow, Window.currentRow)
-    level = F.coalesce(F.avg("ordinary").over(same_weekday), _overall("avg(orders)"), F.lit(0))
-    slope = _overall("regr_sxy(relative, day)") / (_overall("regr_sxx(relative, day)") + _TREND_DAMPING)
+    level = F.coalesce(_mean("ordinary", same_weekday), _mean("orders"), F.lit(0))
+    spread = _overall("sum(if(relative is null, 0, weight * centred * centred))")
+    slope = _overall("sum(weight * centred * relative)") / (spread + _TREND_DAMPING)
     return (
         timeline.withColumn("ordinary", F.expr("if(is_festival, null, orders)"))
         .withColumn("level", level)
         .withColumn("relative", F.try_divide("ordinary", "level"))
-        .withColumn("growth", slope * (F.col("day") - _overall("regr_avgx(relative, day)")))
+        .withColumn("centred", F.col("step") - _mean("if(relative is null, null, step)"))
+        .withColumn("growth", slope * F.col("centred"))
         .withColumn("usual", F.expr("level * greatest(1 + coalesce(growth, 0), 0)"))
     )
 
 
+def _weight(last_day: int, half_life: int) -> Column:
+    return F.pow(F.lit(2.0), (F.col("day") - last_day) / half_life)
+
+
+def _mean(value: str, window: WindowSpec | None = None) -> Column:
+    """The weighted mean over the known days that have a ``value``."""
+    window = window or Window.partitionBy()
+    weights = F.expr(f"sum(if({value} is null, null, weight))").over(window)
+    return F.try_divide(F.expr(f"sum(weight * {value})").over(window), weights)
+
+
 def _overall(aggregate: str) -> Column:
     return F.expr(aggregate).over(Window.partitionBy())

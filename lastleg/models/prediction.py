@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from lastleg.functions.measures import IS_CANCELLED, IS_DELIVERED
 from lastleg.functions.text import quote
-from lastleg.models.scorecard import fit_choice_scorecard, fit_scorecard, score_expressions
+from lastleg.models.scorecard import fit_choice_scorecard, fit_scorecard, with_scores
 from lastleg.operators.totals import only_cancelled, only_delivered
 from lastleg.schema import CANCELLATION_REASONS
 
@@ -30,11 +30,8 @@ def train_delivery_time(past: DataFrame) -> DataFrame:
 
 def predict_delivery_time(orders: DataFrame, model: DataFrame) -> DataFrame:
     """Every order's predicted time, beside the actual one if it has been delivered."""
-    minutes = score_expressions(model, TIME_ATTRIBUTES)["delivery_time_min"]
-    return orders.selectExpr(
-        "order_id",
-        f"double(if({IS_DELIVERED}, delivery_time_min, null)) as actual_time_min",
-        f"{minutes} as predicted_time_min",
+    return with_scores(orders, model, TIME_ATTRIBUTES, {"delivery_time_min": "predicted_time_min"}).selectExpr(
+        "order_id", f"double(if({IS_DELIVERED}, delivery_time_min, null)) as actual_time_min", "predicted_time_min"
     )
 
 
@@ -46,9 +43,8 @@ def train_cancellation(past: DataFrame) -> DataFrame:
 
 def predict_cancellation(orders: DataFrame, model: DataFrame) -> DataFrame:
     """Every order's probability of being cancelled, beside whether it was."""
-    log_odds = score_expressions(model, RISK_ATTRIBUTES)["is_cancelled"]
-    return orders.selectExpr(
-        "order_id", f"{IS_CANCELLED} as is_cancelled", f"1 / (1 + exp(-({log_odds}))) as cancellation_probability"
+    return with_scores(orders, model, RISK_ATTRIBUTES, {"is_cancelled": "log_odds"}).selectExpr(
+        "order_id", f"{IS_CANCELLED} as is_cancelled", "1 / (1 + exp(-log_odds)) as cancellation_probability"
     )
 
 
@@ -61,15 +57,13 @@ def train_cancellation_reason(past: DataFrame) -> DataFrame:
 
 def predict_cancellation_reason(orders: DataFrame, model: DataFrame) -> DataFrame:
     """One row per cancelled order and reason, with its probability and whether it is the one recorded."""
-    scores = score_expressions(model, REASON_ATTRIBUTES)
-    weights = {reason: f"weight_{number}" for number, reason in enumerate(scores)}
+    scores = {reason: f"score_{number}" for number, reason in enumerate(CANCELLATION_REASONS)}
+    weights = {reason: f"exp({score})" for reason, score in scores.items()}
     total = " + ".join(weights.values())
     rows = ", ".join(
         f"{quote(reason)}, cancellation_reason <=> {quote(reason)}, {weight} / ({total})"
         for reason, weight in weights.items()
     )
-    return (
-        only_cancelled(orders)
-        .selectExpr("*", *(f"exp({scores[reason]}) as {weight}" for reason, weight in weights.items()))
-        .selectExpr("order_id", f"stack({len(weights)}, {rows}) as (reason, is_recorded, probability)")
+    return with_scores(only_cancelled(orders), model, REASON_ATTRIBUTES, scores).selectExpr(
+        "order_id", f"stack({len(weights)}, {rows}) as (reason, is_recorded, probability)"
     )

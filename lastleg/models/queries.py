@@ -12,7 +12,7 @@ from lastleg.sources.inputs import read_orders, read_table
 from lastleg.sources.stored import StoredTable
 from lastleg.sources.workspace import fresh_folder
 
-# Models learn from the orders before this day and are tried on the rest.
+# The predictions and the forecast learn from the orders before this day and are tried on the rest.
 HOLDOUT_START = date(2026, 6, 1)
 
 
@@ -100,13 +100,8 @@ def forecast_city_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cancellation_rule_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A few readable rules that sort orders by cancellation risk, and how they fare on the held-out orders."""
-    past, later = _split(read_orders(spark, data_dir))
-    return plain_numbers(rule_tree.rule_report(rule_tree.learn_rules(past), later))
-
-
-def _split(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return orders.where(f"order_date < date '{HOLDOUT_START}'"), orders.where(f"order_date >= date '{HOLDOUT_START}'")
+    """A few readable rules, learned from all orders, that sort them by cancellation risk."""
+    return plain_numbers(rule_tree.rule_report(spark, rule_tree.learn_rules(read_orders(spark, data_dir))))
 
 
 def _backtest(
@@ -115,7 +110,7 @@ def _backtest(
     train: Callable[[DataFrame], DataFrame],
     predict: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    past, later = _split(read_orders(spark, data_dir))
+    orders, is_past = read_orders(spark, data_dir), F.col("order_date") < HOLDOUT_START
     model = StoredTable(spark, fresh_folder(spark, "model"))
-    model.replace(train(past))
-    return predict(later, model.read())
+    model.replace(train(orders.where(is_past)))
+    return predict(orders.where(~is_past), model.read())

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lastleg.functions.measures import IS_CANCELLED, cancellation_rate
@@ -88,31 +88,29 @@ def learn_rules(orders: DataFrame, max_rules: int = 8, depth: int = 4, min_order
     return sorted(finished + growing, key=lambda rule: (-rule.cancelled / max(rule.orders, 1), rule.predicate))
 
 
-def rule_report(rules: Sequence[Rule], holdout: DataFrame) -> DataFrame:
-    """Each rule with its rate and lift in training, and its rate on the ``holdout`` orders."""
-    columns = ("branch", "rule", "sql_filter", "total_orders", "cancelled_orders")
-    rows = [(branch, rule.words, rule.predicate, rule.orders, rule.cancelled) for branch, rule in enumerate(rules)]
-    trained = holdout.sparkSession.createDataFrame(pa.table(dict(zip(columns, zip(*rows)))))
-    tried = totals(assign_rules(holdout, rules), "branch").selectExpr(
-        "branch", "total_orders as holdout_orders", "cancelled_orders as holdout_cancelled"
-    )
+def rule_report(spark: SparkSession, rules: Sequence[Rule], holdout: DataFrame | None = None) -> DataFrame:
+    """Each rule with its rate and lift in training and, if ``holdout`` orders are given, its rate on those."""
+    columns = ("position", "rule", "sql_filter", "total_orders", "cancelled_orders")
+    rows = [(place, rule.words, rule.predicate, rule.orders, rule.cancelled) for place, rule in enumerate(rules, 1)]
     observed = product("cancelled_orders", str(sum(rule.orders for rule in rules)))
     expected = product("total_orders", str(sum(rule.cancelled for rule in rules)))
-    return (
-        trained.join(tried, "branch", "left")
-        .select(
+    report = spark.createDataFrame(pa.table(dict(zip(columns, zip(*rows))))).select(
+        "position",
+        "rule",
+        "total_orders",
+        "cancelled_orders",
+        cancellation_rate(),
+        ratio(observed, expected, 2).alias("lift"),
+        "sql_filter",
+    )
+    if holdout is not None:
+        tried = totals(assign_rules(holdout, rules), "branch").select(
             F.expr("branch + 1 as position"),
-            "rule",
-            "total_orders",
-            "cancelled_orders",
-            cancellation_rate(),
-            ratio(observed, expected, 2).alias("lift"),
-            F.expr("coalesce(holdout_orders, 0) as holdout_orders"),
-            percent("holdout_cancelled", "holdout_orders", 2).alias("holdout_rate_pct"),
-            "sql_filter",
+            F.expr("total_orders as holdout_orders"),
+            percent("cancelled_orders", "total_orders", 2).alias("holdout_rate_pct"),
         )
-        .orderBy("position")
-    )
+        report = report.join(tried, "position", "left").fillna({"holdout_orders": 0})
+    return report.orderBy("position")
 
 
 def assign_rules(orders: DataFrame, rules: Sequence[Rule]) -> DataFrame:

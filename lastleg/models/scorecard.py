@@ -1,28 +1,26 @@
 """Additive models in which every value of every order attribute is worth some points.
 
 MLlib fits them on one weighted row per combination of values, so its iterations never touch the orders again.
-A model is a small table of ``outcome``, ``term`` and ``points`` that an analyst can read, and scoring is a plain
-column expression. A term is ``attribute=value``, the bare attribute for a null, or ``base``.
+A model is a table of ``outcome``, ``term`` and ``points`` that an analyst can read, and scoring joins it to the
+orders. A term is ``attribute=value``, the bare attribute for a null, or ``base``.
 """
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.functions.text import position_in, quote
-from lastleg.operators.staging import checkpoint_measured
+from lastleg.operators.staging import broadcast_if_small, checkpoint_measured
 
 Attributes = Mapping[str, str]
 
-# The most that MLlib's direct solvers take. Rarer terms than these count like unseen ones: no points.
-MAX_TERMS = 4096
-
+# The longest vector that MLlib has; its default would drop terms.
+_ALL_TERMS = 2**31 - 1
 _BASE = "base"
 _MODEL_SCHEMA = pa.schema([("outcome", pa.string()), ("term", pa.string()), ("points", pa.float64())])
 
@@ -34,14 +32,17 @@ def fit_scorecard(
 
     ``attributes`` maps names to SQL. ``shrinkage`` pulls points towards 0, about as that many orders would.
     """
-    cells, measured = checkpoint_measured(
-        _cells(examples, attributes, [], [f"avg(double({outcome})) as label"]), orders="sum(orders)"
-    )
-    if not measured["row_count"]:
+    labelled = examples.selectExpr("*", f"double({outcome}) as label")
+    if family == "binomial":
+        cells = _cells(labelled, attributes, ["label"], []).unionByName(_one_order_each(examples, 2))
+    else:
+        cells = _cells(labelled, attributes, [], ["avg(label) as label"])
+    cells, measured = checkpoint_measured(cells, orders="sum(orders)", terms="sum(array_size(terms))")
+    if not measured["terms"]:
         return _model_table(examples, [], {outcome: [0.0]})
     terms, encoded = _encode(cells)
-    learner = GeneralizedLinearRegression(family=family, weightCol="orders", regParam=shrinkage / measured["orders"])
-    fitted = learner.fit(encoded)
+    learner = {"gaussian": LinearRegression, "binomial": LogisticRegression}[family]
+    fitted = learner(weightCol="orders", regParam=shrinkage / measured["orders"], standardization=False).fit(encoded)
     return _model_table(examples, terms, {outcome: [fitted.intercept, *fitted.coefficients.toArray()]})
 
 
@@ -50,10 +51,7 @@ def fit_choice_scorecard(
 ) -> DataFrame:
     """Fit which of ``choices`` a column holds. A choice's points are its log probability up to a constant."""
     labelled = examples.selectExpr("*", f"{position_in(column, choices)} - 1D as label").where("label is not null")
-    # Laplace smoothing: every choice starts with one order, so none can come out as impossible.
-    prior = examples.sparkSession.range(0, len(choices), numPartitions=1).selectExpr(
-        "cast(array() as array<string>) as terms", "double(id) as label", "1L as orders"
-    )
+    prior = _one_order_each(examples, len(choices))
     cells, measured = checkpoint_measured(
         _cells(labelled, attributes, ["label"], []).unionByName(prior), orders="sum(orders)"
     )
@@ -67,20 +65,27 @@ def fit_choice_scorecard(
     return _model_table(examples, terms, {choice: [base, *points] for choice, base, points in rows})
 
 
-def score_expressions(model: DataFrame, attributes: Attributes) -> dict[str, str]:
-    """For each outcome of a model, SQL for an order's points. Values that the model has not seen add nothing."""
-    entries = defaultdict(lambda: defaultdict(list))
-    for outcome, term, points in model.select("outcome", "term", "points").collect():
-        entries[outcome][term.partition("=")[0]].append(f"{quote(term)}, {points}D")
-    terms = {_BASE: quote(_BASE), **{name: _term(name, sql) for name, sql in attributes.items()}}
-    return {
-        outcome: " + ".join(
-            f"coalesce(try_element_at(map({', '.join(known[name])}), {term}), 0)"
-            for name, term in terms.items()
-            if name in known
-        )
-        for outcome, known in entries.items()
-    }
+def with_scores(orders: DataFrame, model: DataFrame, attributes: Attributes, names: Mapping[str, str]) -> DataFrame:
+    """Add the points for each outcome in ``names``, under its name there. Values that the model lacks add nothing."""
+    by_outcome = (F.expr(f"sum(if(outcome = {quote(outcome)}, points, 0))") for outcome in names)
+    lookup = broadcast_if_small(model.groupBy("term").agg(F.array(*by_outcome).alias("points")))
+    base = lookup.where(F.col("term") == _BASE).first().points
+    terms = {name: _term(name, sql) for name, sql in attributes.items()}
+    scored = orders
+    for name, term in terms.items():
+        scored = scored.join(lookup.toDF(f"_term_{name}", f"_points_{name}"), F.expr(f"_term_{name} = {term}"), "left")
+    sums = (
+        " + ".join([f"{base[place]}D", *(f"coalesce(_points_{name}[{place}], 0)" for name in terms)]) + f" as {column}"
+        for place, column in enumerate(names.values())
+    )
+    return scored.selectExpr(*orders.columns, *sums)
+
+
+def _one_order_each(like: DataFrame, labels: int) -> DataFrame:
+    """Laplace smoothing: every label starts with one order, so none can come out as impossible."""
+    return like.sparkSession.range(0, labels, numPartitions=1).selectExpr(
+        "cast(array() as array<string>) as terms", "double(id) as label", "1L as orders"
+    )
 
 
 def _term(name: str, value: str) -> str:
@@ -95,7 +100,7 @@ def _cells(examples: DataFrame, attributes: Attributes, keys: Sequence[str], agg
 
 
 def _encode(cells: DataFrame) -> tuple[list[str], DataFrame]:
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS).fit(cells)
+    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_ALL_TERMS).fit(cells)
     return encoder.vocabulary, encoder.transform(cells)
 
 

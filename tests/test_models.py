@@ -256,7 +256,9 @@ def test_the_tree_finds_a_planted_interaction_and_its_rules_run_as_sql(spark):
 
 
 def test_the_trees_rules_separate_risk_on_held_out_orders(spark, sample_dir):
-    report = queries.cancellation_rule_tree(spark, sample_dir).toPandas()
+    orders, is_past = read_orders(spark, sample_dir), F.col("order_date") < HOLDOUT_START
+    report = rule_tree.rule_report(spark, rule_tree.learn_rules(orders.where(is_past)), orders.where(~is_past))
+    report = report.toPandas().astype({"holdout_rate_pct": float})
 
     def held_out_rate(chosen):
         return np.average(chosen.holdout_rate_pct, weights=chosen.holdout_orders)
@@ -264,3 +266,32 @@ def test_the_trees_rules_separate_risk_on_held_out_orders(spark, sample_dir):
     assert 2 <= len(report) <= 8
     assert report.total_orders.sum() + report.holdout_orders.sum() == len(order_table(sample_dir))
     assert held_out_rate(report[report.lift > 1]) > 1.5 * held_out_rate(report[report.lift <= 1])
+
+
+def test_the_rule_query_learns_from_all_orders_whatever_their_dates(spark, tmp_path):
+    rows = group(200, 120, order_date="2031-01-01", festival="Yes") + group(300, 9, order_date="2031-01-01")
+    report = queries.cancellation_rule_tree(spark, write_tables(tmp_path, {"delivery_orders": rows}))
+    assert values(report, "rule", "total_orders", "cancellation_rate_pct") == [
+        ('festival is "Yes"', 200, 60),
+        ('festival is not "Yes"', 300, 3),
+    ]
+
+
+@pytest.mark.parametrize("age_days", [200, 300_000])
+def test_old_history_still_gives_a_forecast(spark, age_days):
+    days = [HOLDOUT_START - timedelta(age_days + back) for back in range(21)]
+    rows = [row for day in days for row in group(3, order_date=day) + [order(order_date=day, city="Delhi")]]
+    week = forecast.forecast_city_orders(frame(spark, rows), frame(spark, [], "festival_calendar"), HOLDOUT_START, 7)
+    assert values(week.orderBy("city"), "forecast_orders") == pytest.approx([1] * 7 + [3] * 7)
+
+
+def test_a_model_keeps_every_one_of_thousands_of_terms(spark, as_if_large):
+    rows = [order(city=f"Town {number}") for number in range(4200)] + group(900, 450, city="Big", delivery_time_min=60)
+    orders, probes = frame(spark, rows), frame(spark, [order(city="Big"), order(city="Town 7")])
+
+    times, risks = prediction.train_delivery_time(orders), prediction.train_cancellation(orders)
+
+    assert [model.where("term like 'place=%'").count() for model in (times, risks)] == [4201, 4201]
+    minutes = sorted(values(prediction.predict_delivery_time(probes, times), "predicted_time_min"))
+    low, high = sorted(values(prediction.predict_cancellation(probes, risks), "cancellation_probability"))
+    assert minutes == pytest.approx([30, 60], abs=1) and low < 0.05 and high > 0.3
