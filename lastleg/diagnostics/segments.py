@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lastleg.functions.measures import cancellation_rate
 from lastleg.functions.numbers import comparable_ratio, product, ratio
-from lastleg.functions.text import quote
+from lastleg.functions.text import quote, quote_all
 from lastleg.operators.shaping import stack_tables
 from lastleg.operators.staging import checkpoint, checkpoint_measured
 from lastleg.operators.totals import segment_totals, totals, totals_by_level
@@ -32,8 +32,8 @@ _COUNTS = ("total_orders", "cancelled_orders")
 def driver_strength(orders: DataFrame, dimensions: Sequence[str] = ATTRIBUTES, min_orders: int = 20) -> DataFrame:
     """Pearson's chi-square and Cramér's V of each dimension against cancellation, and its worst segment.
 
-    The statistics are null unless the dimension has two values and both outcomes occur. Only a value with at
-    least ``min_orders`` can be the worst.
+    Every dimension has a row, even one that is null throughout. The statistics are null unless it has two values
+    and both outcomes occur. Only a value with at least ``min_orders`` can be the worst.
     """
     dimension = Window.partitionBy("dimension")
     segments = (
@@ -50,10 +50,12 @@ def driver_strength(orders: DataFrame, dimensions: Sequence[str] = ATTRIBUTES, m
     expected = "total_orders * overall"
     term = f"try_divide(pow(cancelled_orders - {expected}, 2), {expected} * (1 - overall))"
     worst_first = "struct(-share, segment_value, 100 * cancelled_orders / total_orders as rate)"
+    names = orders.sparkSession.sql(f"select explode(array({quote_all(dimensions)})) as dimension")
     return (
-        segments.groupBy("dimension")
+        names.join(segments, "dimension", "left")
+        .groupBy("dimension")
         .agg(
-            F.expr("count(*) as segments"),
+            F.expr("count(segment_value) as segments"),
             F.expr("sum(total_orders) as orders"),
             F.expr(f"if(count(*) > 1, sum({term}), null) as chi_square"),
             F.expr(f"min({worst_first}) filter (where total_orders >= {min_orders}) as worst"),

@@ -40,13 +40,18 @@ def partner_revenue_pareto(orders: DataFrame) -> DataFrame:
 def partner_retention(orders: DataFrame) -> DataFrame:
     """For the partners who started in each month, how many work in that month and each later one.
 
-    Months in which nobody of a cohort works have no row.
+    A cohort has a row for every month up to the table's last, with 0 where none of it works.
     """
     partner_months = totals(orders.withColumn("worked", period_start("month")), "delivery_person_id", "worked")
     started = F.min("worked").over(Window.partitionBy("delivery_person_id"))
     active = F.expr("count(*) as active_partners")
     cohorts = totals(partner_months.withColumn("started", started), "started", "worked", extra=[active])
-    return cohorts.withColumn("cohort_size", F.max("active_partners").over(Window.partitionBy("started"))).select(
+    cohorts, measured = checkpoint_measured(cohorts, last_month="coalesce(unix_date(max(worked)), 0)")
+    months = f"sequence(started, date_from_unix_date({measured['last_month']}), interval 1 month)"
+    grid = cohorts.where("worked = started").selectExpr(
+        "started", f"explode({months}) as worked", "active_partners as cohort_size"
+    )
+    return grid.join(cohorts, ["started", "worked"], "left").fillna({"active_partners": 0}).select(
         month_key("started").alias("cohort_month"),
         F.expr("int(months_between(worked, started)) as months_since_start"),
         "cohort_size",
