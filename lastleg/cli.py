@@ -142,7 +142,7 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     """Apply a log of inserts, corrections and deletions to the stored orders."""
     changes = read_files(spark, args.source, "order_changes")
     months = maintenance.merge_order_changes(Warehouse(spark, args.warehouse).orders, changes)
-    print(f"months rewritten: {', '.join(months) or 'none'}")
+    print(f"months changed: {', '.join(months) or 'none'}")
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:

@@ -22,19 +22,10 @@ def last_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return _one_per_key(rows, key, order, "max_by")
 
 
-def later_copies(
-    rows: DataFrame, key: str, position: Sequence[str], taken: DataFrame | None = None
-) -> DataFrame:
-    """The ``position`` of every row whose key an earlier row has, or that is among the ``taken`` keys.
-
-    The ``position`` columns must identify a row. Joining on them, rather than on the key, cannot be skewed.
-    """
-    narrow = rows.select(key, *position)
-    firsts = first_per_key(narrow, key, position)
-    if taken is not None:
-        contested = rows_with_keys(taken.select(key), narrow.select(key).distinct(), key)
-        firsts = firsts.join(contested, key, "left_anti")
-    return narrow.drop(key).join(firsts.drop(key), list(position), "left_anti")
+def repeated_keys(rows: DataFrame, key: str, position: Sequence[str]) -> DataFrame:
+    """The keys that several rows have, each with ``first_place``: the lowest ``position`` of those rows, as a struct."""
+    first_place = F.min(F.struct(*position)).alias("first_place")
+    return rows.groupBy(key).agg(first_place, F.expr("count(*) as copies")).where("copies > 1").drop("copies")
 
 
 def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

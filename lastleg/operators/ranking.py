@@ -9,38 +9,40 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from lastleg.operators.joins import join_null_safe
-from lastleg.operators.staging import broadcast_if_small, checkpoint_measured
+from lastleg.operators.staging import broadcast_if_small, checkpoint
 
 SINGLE_TASK_ROWS = 500_000
 
+_SAMPLED_PER_RANGE = 50
+
 
 def running_totals(
     rows: DataFrame,
-    order: Sequence[Column | str],
+    order: Sequence[str],
     sums: Mapping[str, str],
     within: Sequence[str] = (),
     row_count: int | None = None,
 ) -> DataFrame:
     """Add, under each name in ``sums``, the sum of its SQL expression up to and including the row.
 
-    The sum of ``1`` is the row's position. ``order`` must tell all rows of a ``within`` group apart.
+    The sum of ``1`` is the row's position. ``order`` is SQL expressions that sort ascending, null first, and
+    must tell all rows of a ``within`` group apart.
     """
     if _fits_one_task(row_count):
         return _with_window_sums(rows, within, order, sums)
 
-    # Range bounds come from a sample, so the assignment is fixed before two branches of the plan rely on it.
-    ranged, measured = checkpoint_measured(
-        rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id()),
-        ranges="coalesce(max(_range), 0) + 1",
-    )
+    staged = checkpoint(rows)
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = staged.withColumn("_range", _range_number(staged, [*within, *order], ranges))
     part = ["_range", *within]
     subtotals = ranged.groupBy(*part).agg(*(F.expr(f"sum({sql}) as {name}") for name, sql in sums.items()))
     earlier = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = subtotals.select(*part, *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in sums))
 
-    placed = join_null_safe(ranged, broadcast_if_small(offsets), part).repartitionById(measured["ranges"], "_range")
+    placed = join_null_safe(ranged, broadcast_if_small(offsets), part).repartitionById(ranges, "_range")
     return _with_window_sums(placed, part, order, sums).selectExpr(
         *rows.columns, *(f"{name} + coalesce(_before_{name}, 0) as {name}" for name in sums)
     )
@@ -63,7 +65,7 @@ def rank_descending(
     # Ties are folded into one row first, so a value shared by most of the table does not fill one range.
     steps = rows.groupBy(*within, value).agg(F.expr("count(*) as _peers"))
     sums = {"_reached": "_peers", "cumulative": f"_peers * {value}"}
-    ranked = running_totals(steps, [F.desc(value)], sums, within).selectExpr(
+    ranked = running_totals(steps, [f"-{value}"], sums, within).selectExpr(
         *within, value, "_reached - _peers + 1 as rank", "cumulative"
     )
     return join_null_safe(rows, broadcast_if_small(ranked), [*within, value])
@@ -73,8 +75,24 @@ def _fits_one_task(row_count: int | None) -> bool:
     return row_count is not None and row_count <= SINGLE_TASK_ROWS
 
 
+def _range_number(rows: DataFrame, order: Sequence[str], ranges: int) -> Column:
+    """Which of ``ranges`` about equal stretches of the order a row lies in, by binary search in sampled bounds.
+
+    Spark would not know that the rows of a range partitioning are together, and shuffle them again for the window.
+    """
+    key = F.struct(*(F.expr(sql).alias(f"by_{place}") for place, sql in enumerate(order)))
+    sample = rows.select(key.alias("key")).orderBy(F.xxhash64("key")).limit(ranges * _SAMPLED_PER_RANGE)
+    firsts = sample.selectExpr("key", f"ntile({ranges}) over (order by key) as tile").where("tile > 1").groupBy("tile")
+    (listed,) = firsts.agg(F.min("key").alias("key")).agg(F.to_json(F.collect_list("key"))).first()
+    bounds = F.sort_array(F.from_json(F.lit(listed), ArrayType(sample.schema["key"].dataType)))
+    steps = F.lit([1 << bit for bit in reversed(range(ranges.bit_length()))])
+    return F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.try_element_at(bounds, at + step) <= key, at + step).otherwise(at)
+    )
+
+
 def _with_window_sums(
-    rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], sums: Mapping[str, str]
+    rows: DataFrame, within: Sequence[str], order: Sequence[str], sums: Mapping[str, str]
 ) -> DataFrame:
-    so_far = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*within).orderBy(*map(F.expr, order)).rowsBetween(Window.unboundedPreceding, 0)
     return rows.withColumns({name: F.expr(f"sum({sql})").over(so_far) for name, sql in sums.items()})

@@ -4,13 +4,14 @@ They are checkpointed to shared storage, so they outlive any executor, and are m
 so that a decision that depends on their size costs no further pass.
 """
 
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
-from lastleg.sources.workspace import ensure_checkpoint_folder
+from lastleg.sources.workspace import ensure_checkpoint_folder, fresh_folder
 
 # Counted as plain rows. The hash table built from them takes about four times as much.
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
@@ -30,6 +31,13 @@ def checkpoint_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame,
     return checkpoint(observed), observation.get
 
 
+def as_table(rows: DataFrame, purpose: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Write ``rows`` as Parquet and read them back. Unlike with a checkpoint, readers can skip the wide columns."""
+    folder = fresh_folder(rows.sparkSession, purpose)
+    rows.write.options(**options or {}).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Checkpoint a join side, and mark it for broadcast only if its measured size is within the limit.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lastleg.functions.measures import MEASURED_COLUMNS
 from lastleg.operators.shaping import Excerpt, stack_excerpts
+from lastleg.operators.staging import checkpoint
 from lastleg.operators.totals import shared_totals
 from lastleg.plans.publish import run_together
 from lastleg.quality.validation import valid_orders
@@ -85,7 +86,8 @@ def bundle_reports(orders: DataFrame, cities: DataFrame) -> dict[str, DataFrame]
         "monthly_trend": kpi.monthly_trend(levels["time"]),
         "city_performance": kpi.city_performance(levels["conditions"], cities),
         "rca_cancellations_by_segment": segments.where("segment_value is not null"),
-        "cancellation_reasons": root_cause.cancellation_reasons(levels["reason"]),
+        # Free text grows with the orders, so it is sorted by all tasks before one of them writes the file.
+        "cancellation_reasons": checkpoint(root_cause.cancellation_reasons(levels["reason"])),
         "delay_drivers": delays.orderBy("delay_rank", *DELAY_CELL),
         "peak_hour_volume": kpi.peak_hour_volume(levels["time"]).where("order_hour is not null"),
     }

@@ -32,16 +32,17 @@ def publish_dashboard(orders: DataFrame, cities: DataFrame, location: str) -> di
         laid_out(enriched).write.parquet(f"{folder}/order_detail", partitionBy="month")
         detail = spark.read.schema(enriched.schema).parquet(f"{folder}/order_detail")
         levels = shared_totals(detail, _LEVELS)
+        reasons = root_cause.cancellation_reasons(levels["reason"], rounded=False)
         summaries = {
             "city_lookup": cities,
             "kpi_summary": kpi.headline_kpis(levels["month"], rounded=False),
             "monthly_trend": kpi.monthly_trend(levels["month"], rounded=False),
             "city_performance": dashboard.city_table(levels["city"], cities, rounded=False),
             "cancellation_drivers": dashboard.cancellation_driver_blocks(levels["conditions"], rounded=False),
-            "cancellation_reasons": root_cause.cancellation_reasons(levels["reason"], rounded=False),
+            "cancellation_reasons": reasons,
             "delay_drivers": dashboard.delay_driver_grid(levels["conditions"], rounded=False),
             "kpi_cards": dashboard.kpi_cards(levels["month"]),
-            "chart_series": dashboard.chart_points(levels),
+            "chart_series": dashboard.chart_points(levels, reasons),
         }
         return {"order_detail": detail, **write_tables(spark, summaries, folder)}
 

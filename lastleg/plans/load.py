@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lastleg.operators.staging import checkpoint
+from lastleg.operators.staging import as_table
 from lastleg.plans.publish import run_together
 from lastleg.quality.validation import check_city_lookup, conform_orders, with_outcome
 from lastleg.sources.landing import read_exports
-from lastleg.sources.numbering import FILE_ORDER, number_records
+from lastleg.sources.numbering import FILE_ORDER, line_shifts, number_lines
 from lastleg.sources.warehouse import Warehouse
 
 
@@ -18,24 +18,24 @@ def load_orders(spark: SparkSession, input_folder: str, cities: DataFrame, locat
     step and depends on the input alone, so a stopped load is simply run again.
     """
     check_city_lookup(cities)
-    lines = checkpoint(conform_orders(read_exports(spark, input_folder)))
-    decided = with_outcome(lines, FILE_ORDER)
+    lines = as_table(conform_orders(read_exports(spark, input_folder)), "lines")
+    decided, shifts = run_together(spark, [lambda: with_outcome(lines, FILE_ORDER), lambda: line_shifts(lines)])
     warehouse = Warehouse(spark, location)
     writes = (
         lambda: warehouse.orders.replace(decided.where("outcome = 'loaded'")),
-        lambda: warehouse.rejected_lines.replace(_quarantine(decided.where("outcome != 'loaded'"), lines)),
+        lambda: warehouse.rejected_lines.replace(_quarantine(decided.where("outcome != 'loaded'"), shifts)),
         lambda: warehouse.cities.replace(cities),
     )
     run_together(spark, writes)
     return warehouse
 
 
-def _quarantine(rejected: DataFrame, all_lines: DataFrame) -> DataFrame:
+def _quarantine(rejected: DataFrame, shifts: DataFrame) -> DataFrame:
     """The rejected lines with their numbers, apart from each file's header."""
-    data_lines = number_records(rejected, per_file=True, among=all_lines).where("position > 1")
+    data_lines = number_lines(rejected, shifts).where("line_no > 1")
     return data_lines.selectExpr(
         "file",
-        "position as line_no",
+        "line_no",
         "line_text",
         "outcome as cause",
         "if(outcome = 'invalid', problems, null) as problems",

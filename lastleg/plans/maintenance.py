@@ -45,23 +45,24 @@ def latest_changes(changes: DataFrame, columns: tuple[str, ...] = ORDER_COLUMNS)
 
 
 def merge_order_changes(table: OrdersTable, changes: DataFrame) -> list[str]:
-    """Apply a log of inserts, corrections and deletions, and return the months that were rewritten.
+    """Apply a log of inserts, corrections and deletions, and return the months that changed.
 
-    Those are the months that a changed order leaves or enters, and they all switch in one commit. A change that
-    is no newer than the one an order last had is ignored, so a log can be applied again or in pieces.
+    Only the slices that hold an earlier version of a changed order are rewritten, and they all switch in one
+    commit. A change that is no newer than the one an order last had is ignored, so a log can be applied again or
+    in pieces.
     """
-    stored = table.stored.read()
+    stored = table.stored.read().selectExpr("order_id", "last_change_id", "concat_ws('/', month, slice) as held_in")
     latest = checkpoint(latest_changes(changes))
-    present = rows_with_keys(stored.selectExpr("order_id", "last_change_id", "month as old_month"), latest, "order_id")
     newer, touched = checkpoint_measured(
-        latest.join(present, "order_id", "left")
+        latest.join(rows_with_keys(stored, latest, "order_id"), "order_id", "left")
         .where("last_change_id is null or change_id > last_change_id")
         .withColumns({"last_change_id": F.col("change_id"), "month": month_key()}),
-        months="array_union(collect_set(old_month), collect_set(month))",
+        slices="collect_set(held_in)",
+        months="collect_set(month)",
     )
-    months = sorted(touched["months"])
-    if months:
-        unchanged = rows_without_keys(table.stored.read(months), newer, "order_id")
-        table.replace(stack_tables([unchanged, newer]), months)
+    if touched["row_count"]:
+        unchanged = rows_without_keys(table.stored.read(touched["slices"]), newer, "order_id")
+        table.replace(stack_tables([unchanged, newer]), touched["slices"])
+    months = sorted({*touched["months"], *(name.partition("/")[0] for name in touched["slices"])})
     log.info("Applied %d changes to the months %s", touched["row_count"], months)
     return months

@@ -112,6 +112,6 @@ def rca_overview(run: SuiteRun) -> DataFrame:
         "hotspot": Excerpt(reports["traffic_weather_hotspots"], [traffic, weather], _RATE),
     }
     rows, measured = checkpoint_measured(stack_excerpts(excerpts))
-    order = [F.desc("figure"), "key_1", "key_2"]
+    order = ["figure is null", "-figure", "key_1", "key_2"]
     numbered = running_totals(rows, order, {"position": "1"}, ["report"], measured["row_count"])
     return numbered.selectExpr("report", "position", "key_1", "key_2", "orders", "figure")

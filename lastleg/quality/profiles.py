@@ -66,7 +66,7 @@ def value_counts(orders: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -
         _value_frequencies(orders, columns, "string({})".format).where("value is not null"),
         **{name: f"sum(if(column_name = {quote(name)}, frequency, 0))" for name in columns},
     )
-    for name, order in (("sorted_position", ["value"]), ("frequency_position", [F.desc("frequency"), "value"])):
+    for name, order in (("sorted_position", ["value"]), ("frequency_position", ["-frequency", "value"])):
         counts = running_totals(counts, order, {name: "1"}, ["column_name"], measured["row_count"])
     filled = " ".join(f"when {quote(name)} then {measured[name] or 0}" for name in columns)
     return counts.select(

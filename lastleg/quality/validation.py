@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lastleg.functions.fields import broken_rule, is_invalid, typed_value
 from lastleg.functions.text import blank_to_null, quote
-from lastleg.operators.keys import first_per_key, later_copies
+from lastleg.operators.keys import first_per_key, repeated_keys
 from lastleg.operators.staging import broadcast_if_small
 from lastleg.schema import ORDER_COLUMNS, ORDER_FIELDS, OrderField
 
@@ -47,22 +47,21 @@ def valid_orders(raw: DataFrame, position: Sequence[str], columns: Sequence[str]
     return first_per_key(valid, "order_id", position).selectExpr(*columns)
 
 
-def with_outcome(records: DataFrame, position: Sequence[str], stored: DataFrame | None = None) -> DataFrame:
+def with_outcome(records: DataFrame, position: Sequence[str]) -> DataFrame:
     """Give every conformed record an ``outcome``: ``malformed``, ``invalid``, ``duplicate`` or ``loaded``.
 
-    An order id belongs to the ``stored`` order that has it, or else to its valid record with the lowest
-    ``position``. Only records that come from lines can be malformed. ``records`` is read several times, so it
-    should be a checkpoint.
+    An order id belongs to its valid record with the lowest ``position``. Only records that come from lines can be
+    malformed. ``records`` is read twice, so it should be staged. Only repeated ids are joined back; if they are too
+    many to broadcast, adaptive execution splits the partition of a placeholder id.
     """
-    repeats = later_copies(records.where("is_valid"), "order_id", position, taken=stored)
+    repeated = broadcast_if_small(repeated_keys(records.where("is_valid"), "order_id", position))
     outcome = f"""case
         when {"not well_formed" if "well_formed" in records.columns else "false"} then 'malformed'
         when not is_valid then 'invalid'
-        when is_repeat then 'duplicate'
+        when struct({", ".join(position)}) != first_place then 'duplicate'
         else 'loaded'
     end as outcome"""
-    marks = broadcast_if_small(repeats.selectExpr("*", "true as is_repeat"))
-    return records.join(marks, list(position), "left").selectExpr(*records.columns, outcome)
+    return records.join(repeated, "order_id", "left").selectExpr(*records.columns, outcome)
 
 
 def check_city_lookup(cities: DataFrame) -> None:

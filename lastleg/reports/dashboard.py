@@ -99,18 +99,19 @@ def delay_driver_grid(orders: DataFrame, rounded: bool = True) -> DataFrame:
 
 def chart_series(orders: DataFrame) -> DataFrame:
     """The points of the four charts, in drawing order, from one scan."""
-    return chart_points(shared_totals(orders, CHART_LEVELS))
+    levels = shared_totals(orders, CHART_LEVELS)
+    return chart_points(levels, cancellation_reasons(levels["reason"]))
 
 
-def chart_points(levels: Mapping[str, DataFrame]) -> DataFrame:
-    """:func:`chart_series` from totals at the :data:`CHART_LEVELS`."""
+def chart_points(levels: Mapping[str, DataFrame], reasons: DataFrame) -> DataFrame:
+    """:func:`chart_series` from totals at the :data:`CHART_LEVELS` and the ranked cancellation ``reasons``."""
     traffic = fill_domain(levels["traffic"], "road_traffic_density", TRAFFIC_LEVELS)
     rates = traffic.select("*", cancellation_rate())
     charts = {
         "orders_by_month": (_numbered(levels["month"], "month"), "month", "total_orders"),
         "revenue_by_city": (_numbered(levels["city"], "city"), "city", "revenue_inr"),
         "rate_by_traffic": (rates, "road_traffic_density", "cancellation_rate_pct"),
-        "cancellations_by_reason": (cancellation_reasons(levels["reason"]), "cancellation_reason", "occurrences"),
+        "cancellations_by_reason": (reasons, "cancellation_reason", "occurrences"),
     }
     return stack_tables(
         table.selectExpr(f"{quote(name)} as chart", "position", f"{label} as category", f"double({value}) as value")

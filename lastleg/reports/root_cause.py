@@ -93,7 +93,7 @@ def cancellation_reasons(orders: DataFrame, rounded: bool = True) -> DataFrame:
     total, places = str(measured["total"]), 1 if rounded else None
     accumulated = running_totals(
         reasons.withColumn("pct_of_cancellations", percent("occurrences", total, places)),
-        order=[F.desc("occurrences"), "cancellation_reason"],
+        order=["-occurrences", "cancellation_reason"],
         sums={"position": "1", "cumulative_pct": "pct_of_cancellations", "reached": "occurrences"},
         row_count=measured["row_count"],
     )

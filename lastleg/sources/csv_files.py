@@ -1,13 +1,13 @@
 """CSV output: the order-level export, and single-file reports for people."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lastleg.operators.staging import checkpoint
 from lastleg.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from lastleg.sources.files import Files
-from lastleg.sources.numbering import number_records, with_file_order
+from lastleg.sources.numbering import number_through_files, scan_by_file
 from lastleg.sources.versions import published_folder, publishing
-from lastleg.sources.workspace import fresh_folder
 
 # RFC 4180 quoting. By default Spark escapes with backslashes and trims values on the way out.
 _FORMAT = {
@@ -28,35 +28,33 @@ _MAX_EXPORT_TASKS = 100_000
 def export_orders(orders: DataFrame, location: str, records_per_file: int = 2_000_000) -> str:
     """Publish all orders as CSV files, in place of any earlier export, and return their folder.
 
-    Taken in name order, the files are sorted by date, time and id. Null and empty text both become an empty
+    Taken in name order, the files are sorted by date, time and id. Each is one range of that order with about
+    ``records_per_file`` records, or fewer if that would leave cores idle. Null and empty text both become an empty
     field; every other value is written as it is.
     """
     spark, rows = orders.sparkSession, orders.selectExpr(*ORDER_COLUMNS)
-    if int(spark.conf.get("spark.sql.shuffle.partitions")) > _MAX_EXPORT_TASKS:
-        in_order = rows.repartitionByRange(_MAX_EXPORT_TASKS, *_EXPORT_ORDER).sortWithinPartitions(*_EXPORT_ORDER)
-    else:
-        in_order = rows.orderBy(*_EXPORT_ORDER)
+    files = max(math.ceil(rows.count() / records_per_file), spark.sparkContext.defaultParallelism)
+    in_order = rows.repartitionByRange(min(files, _MAX_EXPORT_TASKS), *_EXPORT_ORDER).sortWithinPartitions(*_EXPORT_ORDER)
     with publishing(spark, location) as folder:
-        in_order.write.options(**_FORMAT, emptyValue="", maxRecordsPerFile=records_per_file).csv(folder)
+        in_order.write.options(**_FORMAT, emptyValue="", maxRecordsPerFile=0).csv(folder)
     return folder
 
 
 def read_back_export(spark: SparkSession, location: str) -> DataFrame:
     """The current export in the declared types, with each record's ``position`` through the files."""
-    scan = spark.read.schema(ORDER_SCHEMA).options(**_READ_OPTIONS).csv(published_folder(spark, location))
-    return number_records(checkpoint(with_file_order(scan)), per_file=False).selectExpr("position", *ORDER_COLUMNS)
+    folder = published_folder(spark, location)
+    records = scan_by_file(spark, lambda reader: reader.schema(ORDER_SCHEMA).options(**_READ_OPTIONS).csv(folder))
+    return number_through_files(records).selectExpr("position", *ORDER_COLUMNS)
 
 
 def write_csv_file(report: DataFrame, path: str) -> None:
     """Write a summary table as the one file ``path``, keeping its row order.
 
-    An earlier file is written over only once the new content is complete.
+    One task writes the file, so a table that can be long should come sorted from a checkpoint. The file is written
+    beside its place and then renamed, so readers find the earlier one or the new one, never a part.
     """
-    spark = report.sparkSession
-    draft = fresh_folder(spark, "report")
-    report.coalesce(1).write.options(**_FORMAT, maxRecordsPerFile=0).csv(draft)
-    (part,) = Files(spark, draft).names(f"{draft}/part-*")
-    Files(spark, path).copy_in(f"{draft}/{part}", path)
+    with Files(report.sparkSession, path).replacing(path) as draft:
+        report.coalesce(1).write.options(**_FORMAT, maxRecordsPerFile=0).csv(draft)
 
 
 def read_csv_file(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import posixpath
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +12,7 @@ class Files:
     """The file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsc.hadoopConfiguration()
         self._system = self._path(location).getFileSystem(self._settings)
@@ -25,6 +26,10 @@ class Files:
         matches = self._matches(pattern)
         return matches[-1].getPath().getName() if matches else None
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        return self._system.exists(self._path(path))
+
     def read_text(self, path: str) -> str:
         """The content of a small text file."""
         with closing(self._system.open(self._path(path))) as stream:
@@ -39,12 +44,28 @@ class Files:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(path)
 
-    def copy_in(self, source: str, path: str) -> None:
-        """Write the content of ``source``, which may be on another file system, to the file ``path``."""
-        origin = self._path(source)
-        with closing(origin.getFileSystem(self._settings).open(origin)) as content:
-            with closing(self._system.create(self._path(path), True)) as stream:
-                content.transferTo(stream)
+    @contextmanager
+    def replacing(self, path: str) -> Iterator[str]:
+        """Give a new hidden folder for Spark to write one part file to, and rename that file to ``path``."""
+        draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
+        try:
+            yield draft
+            (part,) = self._matches(f"{draft}/part-*")
+            self.rename(part.getPath().toString(), path)
+        finally:
+            self._system.delete(self._path(draft), True)
+
+    def rename(self, source: str, path: str) -> None:
+        """Move a file to ``path``, in one step where the file system can, also if an earlier one is there."""
+        self._system.mkdirs(self._path(path).getParent())
+        if not self._system.rename(self._path(source), self._path(path)):
+            # HDFS renames over an existing file only through its other interface.
+            overwrite = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+            options = self._gateway.new_array(overwrite, 1)
+            options[0] = overwrite.OVERWRITE
+            contexts = getattr(self._jvm, "org.apache.hadoop.fs.FileContext")
+            context = contexts.getFileContext(self._system.getUri(), self._settings)
+            context.rename(self._path(source), self._path(path), options)
 
     def _matches(self, pattern: str):
         return self._system.globStatus(self._path(pattern)) or []

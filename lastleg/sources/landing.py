@@ -3,21 +3,23 @@
 Spark's CSV reader binds columns by position, uses one header for all files and repairs broken quoting in
 silence. So exports are read as lines, and every line is split and bound to the declared columns by the header
 of its own file. A field is either free of commas and quotes, or wholly quoted with inner quotes doubled. A
-record never spans lines.
+record never spans lines. A byte order mark before the header is ignored.
 
 A parsed line is ``well_formed`` if it has as many fields as its header. Its order columns then hold the unquoted
 but otherwise untouched text, and else they are all null.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from lastleg.functions.text import quote, quote_all
 from lastleg.operators.keys import first_per_key
 from lastleg.operators.staging import broadcast_if_small
 from lastleg.schema import ORDER_COLUMNS, ORDER_FIELDS, OrderField
-from lastleg.sources.numbering import with_file_order
+from lastleg.sources.numbering import first_of_each_file, scan_by_file, with_file_order
 from lastleg.sources.versions import published_folder
 
 # A field and its comma, right after the previous one. Possessive quantifiers keep matching linear and off the stack.
@@ -33,9 +35,10 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
 
     Header lines are among them, since telling them apart takes a count of the lines. They never pass validation.
     """
-    scan = spark.read.schema("line_text string").text(published_folder(spark, path), recursiveFileLookup=True)
+    folder = published_folder(spark, path)
+    scan = _read_lines(spark.read, folder)
     lines = with_file_order(scan)
-    headers = file_headers(lines.where("split_start = 0"), "file", "serial")
+    headers = _described(first_of_each_file(scan_by_file(spark, partial(_read_lines, folder=folder))), "file", "place")
     cores = spark.sparkContext.defaultParallelism
     if scan.rdd.getNumPartitions() <= _FEW_SPLITS_PER_CORE * cores:
         lines = lines.repartition(cores, "serial")
@@ -54,15 +57,19 @@ def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
     return _parse(lines.join(headers, "file_id").where("line_no > header_at"), lines.columns)
 
 
-def file_headers(lines: DataFrame, file: str = "file_id", line: str = "line_no") -> DataFrame:
+def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file that describes its first line, ready to be joined to the other lines.
 
     ``places`` gives, for each order column, its place in the header from 1, or 0 if it is not named. Both it
     and ``header_width`` are null if the header's quoting is broken.
     """
+    return _described(first_per_key(lines, "file_id", ["line_no"]), "file_id", "line_no")
+
+
+def _described(headers: DataFrame, file: str, line: str) -> DataFrame:
     places = f"transform(array({quote_all(ORDER_COLUMNS)}), name -> int(array_position(fields, name)))"
     return broadcast_if_small(
-        _with_fields(first_per_key(lines, file, [line])).selectExpr(
+        _with_fields(headers.withColumn("line_text", F.regexp_replace("line_text", "^\ufeff", ""))).selectExpr(
             file,
             f"{line} as header_at",
             "array_size(fields) as header_width",
@@ -71,6 +78,10 @@ def file_headers(lines: DataFrame, file: str = "file_id", line: str = "line_no")
     )
 
 
+def _read_lines(reader: DataFrameReader, folder: str) -> DataFrame:
+    return reader.schema("line_text string").text(folder, recursiveFileLookup=True)
+
+
 def _parse(lines_with_headers: DataFrame, kept: Sequence[str]) -> DataFrame:
     return (
         _with_fields(lines_with_headers)

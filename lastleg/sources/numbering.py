@@ -1,6 +1,8 @@
 """Where each record of a text or CSV scan stands in its files, which Spark's readers do not report."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from lastleg.operators.ranking import running_totals
@@ -9,6 +11,13 @@ from lastleg.operators.staging import broadcast_if_small, checkpoint_measured
 # A task reads its split of a file from top to bottom, so these sort records by file name and then as written.
 FILE_ORDER = ("file", "split_start", "serial")
 
+_SPLIT = ("file", "split_start")
+_FILE_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": 2**38,
+    "spark.sql.files.openCostInBytes": 2**38,
+    "spark.sql.files.maxPartitionNum": 2**31 - 1,
+}
+
 
 def with_file_order(scan: DataFrame) -> DataFrame:
     """Add the :data:`FILE_ORDER` columns. Another run of the scan gives the same order, but maybe other values."""
@@ -20,16 +29,54 @@ def with_file_order(scan: DataFrame) -> DataFrame:
     )
 
 
-def number_records(records: DataFrame, per_file: bool, among: DataFrame | None = None) -> DataFrame:
-    """Add each record's ``position``, from 1 in its file or through all files.
+def scan_by_file(spark: SparkSession, read: Callable[[DataFrameReader], DataFrame]) -> DataFrame:
+    """The records that ``read`` gives, with a task for every file, their ``file``, and their ``place`` in it from 0.
+
+    A scan splits its files by the settings of the session that made it. So it is made in a session of its own, and a
+    union with nothing hands it over to the caller's.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    for key, value in _FILE_PER_TASK.items():
+        session.conf.set(key, value)
+    # The low 33 bits of the id count the rows of a task.
+    records = read(session.read).selectExpr(
+        "*", "_metadata.file_path as file", f"monotonically_increasing_id() % {2**33} as place"
+    )
+    return spark.sql("select 1 where false").select().unionByName(records, allowMissingColumns=True)
+
+
+def first_of_each_file(records: DataFrame) -> DataFrame:
+    """The first record of every file of :func:`scan_by_file`. Nothing after it is read.
+
+    A limit is planned as a limit on each task below one on the total. The API cannot ask for the lower half alone.
+    """
+    spark = records.sparkSession
+    per_task = records.limit(1)._jdf.queryExecution().analyzed().child()
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, per_task), spark)
+
+
+def line_shifts(lines: DataFrame) -> DataFrame:
+    """For each split of staged :func:`with_file_order` lines, the ``shift`` from its serials to their line numbers."""
+    sizes = F.expr("count(*) as lines"), F.expr("max(serial) as last_serial")
+    splits, measured = checkpoint_measured(lines.groupBy(*_SPLIT).agg(*sizes))
+    offsets = running_totals(splits, ["split_start"], {"last_line": "lines"}, ["file"], measured["row_count"])
+    return broadcast_if_small(offsets.selectExpr(*_SPLIT, "last_line - last_serial as shift"))
+
+
+def number_lines(lines: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Add ``line_no``, from 1 in each file, to any of the lines that the ``shifts`` were taken from."""
+    return lines.join(shifts, list(_SPLIT)).selectExpr(*lines.columns, "serial + shift as line_no")
+
+
+def number_through_files(records: DataFrame) -> DataFrame:
+    """Add to the records of :func:`scan_by_file` their ``position``, from 1 through the files in name order.
 
-    The records must come from a checkpoint of :func:`with_file_order`; if they are only some of its rows, pass
-    all of them as ``among``. Only the sizes of the splits are added up, so no record is shuffled.
+    Only the files' record counts are added up, so no record is stored or shuffled.
     """
-    split = ["file", "split_start"]
-    sizes = F.expr("count(*) as records"), F.expr("max(serial) as last_serial")
-    splits, measured = checkpoint_measured((records if among is None else among).groupBy(*split).agg(*sizes))
-    within = ["file"] if per_file else []
-    offsets = running_totals(splits, split, {"last_position": "records"}, within, measured["row_count"])
-    shifts = broadcast_if_small(offsets.selectExpr(*split, "last_position - last_serial as shift"))
-    return records.join(shifts, split).selectExpr(*records.columns, "serial + shift as position")
+    files, measured = checkpoint_measured(records.groupBy("file").agg(F.expr("count(*) as records")))
+    reached = running_totals(files, ["file"], {"reached": "records"}, row_count=measured["row_count"])
+    firsts = broadcast_if_small(reached.selectExpr("file", "reached - records + 1 as first_position"))
+    return records.join(firsts, "file").selectExpr(*records.columns, "first_position + place as position")

@@ -1,6 +1,6 @@
 """Parquet tables that jobs replace, extend or update by partition, each in one atomic step."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +16,15 @@ class Batch(NamedTuple):
 
 
 class StoredTable:
-    """A table at ``location``. Values of ``partition_by`` must be non-null and fit for a folder name."""
+    """A table at ``location``. Values of ``partition_by`` must be non-null and fit for a folder name.
 
-    def __init__(self, spark: SparkSession, location: str, partition_by: str | None = None):
+    With several partition columns, a partition is named by its values joined with slashes, or by the first alone.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, partition_by: str | Sequence[str] | None = None):
         self._spark = spark
         self._location = location
-        self._partition_by = partition_by
+        self._partition_by = [partition_by] if isinstance(partition_by, str) else list(partition_by or ())
         self._versions = Versions(spark, location)
 
     def exists(self) -> bool:
@@ -32,6 +35,11 @@ class StoredTable:
         """Whether the rows of ``batch`` are in the table already."""
         return self._versions.current().get("batches", {}).get(batch.stream, -1) >= batch.number
 
+    def commits_besides(self, stream: str) -> int:
+        """How many commits were not micro-batches of ``stream``. It changes whenever another job writes."""
+        current = self._versions.current()
+        return current.get("version", 0) - (current.get("batches", {}).get(stream, -1) + 1)
+
     def partitions(self) -> set[str]:
         """The partition values that hold rows, as text."""
         return {_partition_value(folder) for folder in self._versions.current().get("folders", [])}
@@ -44,7 +52,7 @@ class StoredTable:
         folders, columns = current["folders"], current["columns"]
         if partitions is not None:
             wanted = set(map(str, partitions))
-            folders = [folder for folder in folders if _partition_value(folder) in wanted]
+            folders = [folder for folder in folders if _is_among(folder, wanted)]
         if not folders:
             nulls = ", ".join(f"cast(null as {sql_type}) as {name}" for name, sql_type in columns.items())
             return self._spark.sql(f"select {nulls} where false")
@@ -64,7 +72,7 @@ class StoredTable:
         kept = []
         if partitions is not None:
             replaced = set(map(str, partitions))
-            kept = [folder for folder in before.get("folders", []) if _partition_value(folder) not in replaced]
+            kept = [folder for folder in before.get("folders", []) if not _is_among(folder, replaced)]
         columns = dict(rows.dtypes)
         if kept and columns != before["columns"]:
             raise ValueError(f"rows with columns {columns} do not fit the stored {before['columns']}")
@@ -78,11 +86,18 @@ class StoredTable:
     def _write(self, rows: DataFrame) -> list[str]:
         folder = new_data_folder()
         path = f"{self._location}/{folder}"
-        rows.write.parquet(path, partitionBy=self._partition_by)
-        if not self._partition_by:
-            return [folder]
-        return [f"{folder}/{name}" for name in self._versions.files.names(f"{path}/{self._partition_by}=*")]
+        rows.write.parquet(path, partitionBy=self._partition_by or None)
+        folders = [folder]
+        for column in self._partition_by:
+            inside = ((outer, self._versions.files.names(f"{self._location}/{outer}/{column}=*")) for outer in folders)
+            folders = [f"{outer}/{name}" for outer, names in inside for name in names]
+        return folders
 
 
 def _partition_value(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    return "/".join(level.rpartition("=")[2] for level in folder.split("/")[2:])
+
+
+def _is_among(folder: str, partitions: Collection[str]) -> bool:
+    value = _partition_value(folder)
+    return value in partitions or value.partition("/")[0] in partitions

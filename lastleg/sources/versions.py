@@ -12,11 +12,11 @@ go, and of the commit files only the latest is needed. A location has one writer
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lastleg.sources.files import Files
 
@@ -27,18 +27,26 @@ class Versions:
     def __init__(self, spark: SparkSession, location: str):
         self.files = Files(spark, location)
         self._commits = f"{location}/commits"
+        self._seen = 0
 
     def current(self) -> dict[str, Any]:
         """The latest commit, with its ``version``; empty if there is none."""
-        name = self.files.last_name(f"{self._commits}/[0-9]*.json")
-        return json.loads(self.files.read_text(f"{self._commits}/{name}")) if name else {}
+        if not (self._seen and self.files.exists(self._file(self._seen))):
+            self._seen = int((self.files.last_name(f"{self._commits}/[0-9]*.json") or "0").partition(".")[0])
+        # Versions have no gaps, so a long-lived reader steps forward instead of listing them all again.
+        while self.files.exists(self._file(self._seen + 1)):
+            self._seen += 1
+        return json.loads(self.files.read_text(self._file(self._seen))) if self._seen else {}
 
     def commit(self, based_on: dict[str, Any], **changes: Any) -> dict[str, Any]:
         """Make ``based_on`` with ``changes`` current. Fails if another commit has followed it meanwhile."""
         entry = {**based_on, **changes, "version": based_on.get("version", 0) + 1}
-        self.files.create_text(f"{self._commits}/{entry['version']:010d}.json", json.dumps(entry, indent=1))
+        self.files.create_text(self._file(entry["version"]), json.dumps(entry, indent=1))
         return entry
 
+    def _file(self, version: int) -> str:
+        return f"{self._commits}/{version:010d}.json"
+
 
 def new_data_folder() -> str:
     """An unused data folder, relative to its location."""
@@ -54,6 +62,14 @@ def publishing(spark: SparkSession, location: str) -> Iterator[str]:
     versions.commit(before, folders=[folder])
 
 
+def write_once(spark: SparkSession, location: str, make: Callable[[], DataFrame]) -> str:
+    """Publish a table as Parquet at ``location`` unless an earlier run has, and return its folder."""
+    if not Versions(spark, location).current():
+        with publishing(spark, location) as folder:
+            make().write.parquet(folder)
+    return published_folder(spark, location)
+
+
 def published_folder(spark: SparkSession, location: str) -> str:
     """The folder that was last published at ``location``, or ``location`` itself if it is a plain folder."""
     current = Versions(spark, location).current()

@@ -3,6 +3,7 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lastleg.functions.times import month_key
 from lastleg.schema import ORDER_COLUMNS
@@ -10,28 +11,34 @@ from lastleg.sources.stored import Batch, StoredTable
 
 # Columns kept beside the order's own, with their values for a row that comes without them.
 _BOOKKEEPING = {"row_id": "bigint(null)", "last_change_id": "bigint(null)", "is_deleted": "false"}
+_FEWEST_SLICES = 2
 
 
 class OrdersTable:
-    """One row per order id, partitioned by month.
+    """One row per order id, partitioned by month and, within it, into ``slices``.
+
+    A slice is the unit that a correction rewrites. Slices cut the month in date order, and a day by a hash of the
+    order id, so they can be as fine as the table's size asks. Their number defaults to one for every 64 shuffle
+    partitions, and may differ from write to write.
 
     A deleted order stays behind as a tombstone, so that a resent order or an older change cannot bring it back.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
-        self.stored = StoredTable(spark, location, partition_by="month")
+    def __init__(self, spark: SparkSession, location: str, slices: int | None = None):
+        self.stored = StoredTable(spark, location, partition_by=("month", "slice"))
+        self._slices = slices or max(_FEWEST_SLICES, int(spark.conf.get("spark.sql.shuffle.partitions")) // 64)
 
     def read(self) -> DataFrame:
         """The live orders, with ``month``, the extract's ``row_id`` and ``last_change_id`` where known."""
-        return self.stored.read().where("not is_deleted").drop("is_deleted")
+        return self.stored.read().where("not is_deleted").drop("is_deleted", "slice")
 
-    def replace(self, orders: DataFrame, months: Collection[str] | None = None) -> None:
-        """Put ``orders`` in place of the whole table, or of the given months."""
-        self.stored.replace(_as_stored(orders), partitions=months)
+    def replace(self, orders: DataFrame, partitions: Collection[str] | None = None) -> None:
+        """Put ``orders`` in place of the whole table, or of partitions such as ``2026-03`` and ``2026-03/1``."""
+        self.stored.replace(_as_stored(orders, self._slices), partitions)
 
     def append(self, orders: DataFrame, batch: Batch | None = None) -> None:
         """Add orders whose ids are known to be new."""
-        self.stored.append(_as_stored(orders), batch)
+        self.stored.append(_as_stored(orders, self._slices), batch)
 
     def compact(self) -> None:
         """Rewrite the many small files that appends leave into few large ones."""
@@ -54,19 +61,21 @@ class Warehouse:
         self.dashboard = f"{location}/dashboard"
 
 
-def laid_out(orders: DataFrame) -> DataFrame:
+def laid_out(orders: DataFrame, *within_month: str) -> DataFrame:
     """Arrange orders that have a ``month`` so that filters on date, city and status skip most of the data.
 
     Each file gets few dates, and its rows are sorted so that Parquet's page statistics are tight. Rebalancing
     splits a busy date over several tasks and merges quiet ones.
     """
-    return orders.hint("rebalance", "order_date").sortWithinPartitions(
-        "month", "order_date", "city", "order_status"
+    return orders.hint("rebalance", "order_date", *within_month).sortWithinPartitions(
+        "month", *within_month, "order_date", "city", "order_status"
     )
 
 
-def _as_stored(orders: DataFrame) -> DataFrame:
+def _as_stored(orders: DataFrame, slices: int) -> DataFrame:
     bookkeeping = (
         name if name in orders.columns else f"{default} as {name}" for name, default in _BOOKKEEPING.items()
     )
-    return laid_out(orders.selectExpr(*ORDER_COLUMNS, *bookkeeping).withColumn("month", month_key()))
+    place = f"(day(order_date) - 1) * {slices} + pmod(hash(order_id), {slices})"
+    partition = {"month": month_key(), "slice": F.expr(f"int(({place}) div 31)")}
+    return laid_out(orders.selectExpr(*ORDER_COLUMNS, *bookkeeping).withColumns(partition), "slice")

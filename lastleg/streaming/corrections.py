@@ -1,21 +1,25 @@
 """A cancellation breakdown that stays right while corrections and deletions arrive, in any order."""
 
-from collections.abc import Sequence
+import json
+from collections import Counter
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lastleg.functions.measures import IS_CANCELLED, cancellation_rate
-from lastleg.operators.keys import rows_with_keys
-from lastleg.operators.shaping import stack_tables
-from lastleg.operators.staging import checkpoint
 from lastleg.operators.totals import segment_totals, totals
-from lastleg.plans.maintenance import latest_changes
 from lastleg.reports.root_cause import SEGMENT_DIMENSIONS
 from lastleg.sources.stored import Batch
-from lastleg.streaming.sinks import RunningTable, current_table, start
+from lastleg.sources.versions import write_once
+from lastleg.streaming.sinks import RunningTable, start
 
-_FOLD_EVERY = 16
+# Orders share state entries, so that taking in the whole table does not cost a Python call for each of them.
+_ORDERS_PER_ENTRY = 256
+_FEWEST_ENTRIES = 256
 
 
 def correct_segments(
@@ -27,38 +31,61 @@ def correct_segments(
 ) -> StreamingQuery:
     """Publish the breakdown of ``orders``, then keep it in step with a stream of ``changes`` to them.
 
-    For each changed order, the version that counted so far is subtracted and its newest version is added. An old
-    or repeated change thus cancels out. ``orders`` must be the same snapshot on every start.
+    The state store holds the version of each order that counts so far. A newer change subtracts that version and
+    adds its own; an older or repeated one does nothing. ``orders`` is read only on the first start, to seed the
+    state, so a later micro-batch costs what it brings.
     """
-    columns = (*dimensions, "order_status")
+    spark = orders.sparkSession
+    cell = f"to_json(array({', '.join(f'string({value})' for value in (IS_CANCELLED, *dimensions))}))"
+    # An order as first stored is older than any change. A deleted one has no cell.
+    originals = orders.selectExpr("order_id", f"{-(2**63)}L as change_id", f"{cell} as cell")
+    arriving = changes.selectExpr("order_id", "change_id", f"if(is_deleted, '', {cell}) as cell")
 
-    def newest(versions: DataFrame) -> DataFrame:
-        return latest_changes(versions, columns)
+    seed = write_once(spark, f"{location}/seed", lambda: originals)
+    entries = max(spark.read.parquet(seed).count() // _ORDERS_PER_ENTRY, _FEWEST_ENTRIES)
+    versions = spark.readStream.schema(originals.schema).parquet(seed).unionByName(_newest_per_task(arriving))
+    breakdown = RunningTable(spark, f"{location}/current", _with_rates)
 
-    def counted(versions: DataFrame, sign: int) -> DataFrame:
-        return versions.where("not is_deleted").selectExpr(
-            *dimensions, f"{sign} as total_orders", f"if({IS_CANCELLED}, {sign}, 0) as cancelled_orders"
+    def correct(moves: DataFrame, batch: Batch) -> None:
+        counted = moves.selectExpr("from_json(cell, 'array<string>') as cell", "orders").selectExpr(
+            *(f"cell[{place}] as {name}" for place, name in enumerate(dimensions, 1)),
+            "orders as total_orders",
+            "if(boolean(cell[0]), orders, 0) as cancelled_orders",
         )
+        breakdown.add(segment_totals(counted, dimensions).select("*", cancellation_rate()), batch)
 
-    # A null sorts before every change id, so an order as first stored is its oldest version.
-    originals = orders.selectExpr("order_id", "bigint(null) as change_id", "false as is_deleted", *columns)
-    breakdown = current_table(orders.sparkSession, location)
-    applied = RunningTable(orders.sparkSession, f"{location}/applied_changes", newest, _FOLD_EVERY)
-    if not breakdown.exists():
-        breakdown.replace(_with_rates(segment_totals(counted(originals, 1), dimensions)))
-
-    def correct(arrived: DataFrame, batch: Batch) -> None:
-        latest = checkpoint(newest(arrived))
-        # Changes are logged last, so the log never holds a batch that the breakdown still has to take in.
-        if not breakdown.has_batch(batch):
-            history = stack_tables([originals, applied.stored.read()]) if applied.stored.exists() else originals
-            before = checkpoint(newest(rows_with_keys(history, latest, "order_id")))
-            after = newest(before.unionByName(latest))
-            shift = segment_totals(counted(after, 1).union(counted(before, -1)), dimensions)
-            breakdown.replace(_with_rates(stack_tables([breakdown.read(), shift])), batch=batch)
-        applied.add(latest, batch)
-
-    return start(changes, "corrections", location, correct, "append", every)
+    return start(_moves(versions, entries), "corrections", location, correct, "append", every)
+
+
+def _newest_per_task(versions: DataFrame) -> DataFrame:
+    """Drop the versions that a task itself can see to be outdated, so that one busy order cannot skew the shuffle."""
+
+    def newest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (frame.sort_values("change_id").drop_duplicates("order_id", keep="last") for frame in frames)
+
+    return versions.mapInPandas(newest, versions.schema)
+
+
+def _moves(versions: DataFrame, entries: int) -> DataFrame:
+    """How many ``orders`` each ``cell`` gains or loses through a micro-batch."""
+
+    def apply(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        current, moved = json.loads(state.get[0]) if state.exists else {}, Counter()
+        for frame in frames:
+            for order_id, change_id, cell in zip(frame.order_id, frame.change_id.tolist(), frame.cell):
+                last_id, last_cell = current.get(order_id, (None, ""))
+                if last_id is None or change_id > last_id:
+                    current[order_id] = (change_id, cell)
+                    moved[last_cell] -= 1
+                    moved[cell] += 1
+        if moved:
+            state.update((json.dumps(current),))
+        yield pd.DataFrame([move for move in moved.items() if all(move)], columns=["cell", "orders"])
+
+    grouped = versions.withColumn("entry", F.pmod(F.xxhash64("order_id"), F.lit(entries))).groupBy("entry")
+    return grouped.applyInPandasWithState(
+        apply, "cell string, orders bigint", "versions string", "append", GroupStateTimeout.NoTimeout
+    )
 
 
 def _with_rates(counts: DataFrame) -> DataFrame:

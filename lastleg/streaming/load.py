@@ -1,34 +1,90 @@
 """Loading raw order records into the warehouse as they arrive."""
 
-from pyspark.sql import DataFrame
+import math
+from itertools import batched
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lastleg.operators.staging import checkpoint
-from lastleg.quality.validation import conform_orders, with_outcome
+from lastleg.quality.validation import conform_orders
 from lastleg.schema import ORDER_COLUMNS
+from lastleg.sources.files import Files
+from lastleg.sources.inputs import stream_files
 from lastleg.sources.stored import Batch
-from lastleg.sources.warehouse import Warehouse
+from lastleg.sources.versions import write_once
+from lastleg.sources.warehouse import OrdersTable, Warehouse
 from lastleg.streaming.sinks import start
 
+_STREAM = "load"
+
 
 def load_continuously(extract: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Append every valid record with a new id to the orders at ``location``, and quarantine the others as given.
 
-    The stored table itself says which ids are taken, so the job keeps no state and can follow a batch load.
-    Within an arrival, the lowest ``row_id`` of an id wins.
+    The taken ids are kept in Spark's state store, so a micro-batch costs what it brings and never reads the table.
+    Ids that other jobs have stored are added to them when the job starts. Within an arrival, the lowest ``row_id``
+    of an id wins.
     """
+    warehouse = Warehouse(extract.sparkSession, location)
+    orders, quarantine = warehouse.orders, warehouse.rejected_records
+    records = conform_orders(extract.selectExpr("*", f"struct({', '.join(ORDER_COLUMNS)}) as given"))
+    winners = _first_claims(records, _stored_ids(extract.sparkSession, orders, f"{location}/stored_ids"))
 
-    def load(raw: DataFrame, batch: Batch) -> None:
-        warehouse = Warehouse(raw.sparkSession, location)
-        orders, quarantine = warehouse.orders, warehouse.rejected_records
-        if orders.stored.has_batch(batch):
-            return
-        conformed = checkpoint(conform_orders(raw.selectExpr("*", f"struct({', '.join(ORDER_COLUMNS)}) as given")))
-        records = with_outcome(conformed, ["row_id"], orders.stored.read() if orders.stored.exists() else None)
-        # Orders are committed last: until then, a replay finds the same ids taken and decides the same way.
+    def load(rows: DataFrame, batch: Batch) -> None:
+        # Also on a replay, since the state is committed only once all rows have been read.
+        rows = checkpoint(rows)
+        won = rows.where("winner is not null").selectExpr("winner as row_id", "true as is_loaded")
+        decided = rows.where("winner is null").join(won, "row_id", "left")
         if not quarantine.has_batch(batch):
-            rejected = records.where("outcome != 'loaded'").hint("rebalance")
-            quarantine.append(rejected.selectExpr("row_id", "given.*", "outcome as cause", "problems"), batch)
-        orders.append(records.where("outcome = 'loaded'"), batch)
+            rejected = decided.where("is_loaded is null").hint("rebalance")
+            cause = "if(is_valid, 'duplicate', 'invalid') as cause"
+            quarantine.append(rejected.selectExpr("row_id", "given.*", cause, "problems"), batch)
+        if not orders.stored.has_batch(batch):
+            orders.append(decided.where("is_loaded"), batch)
+
+    return start(records.unionByName(winners, allowMissingColumns=True), _STREAM, location, load, "update", every)
+
+
+def load_backlog(extract: DataFrame, location: str, rows_per_file: int = 1_000_000, files_per_batch: int = 1000) -> None:
+    """Load a table of records that have piled up as if they arrived in ``row_id`` order, in bounded batches.
+
+    A table's files are in no particular order, so it is first cut into ranges, which are then handed to the
+    continuous load a batch at a time. A stopped run goes on with the batch that it was at.
+    """
+    spark, files, inbox = extract.sparkSession, Files(extract.sparkSession, location), f"{location}/backlog/inbox"
+
+    def in_ranges() -> DataFrame:
+        return extract.repartitionByRange(max(math.ceil(extract.count() / rows_per_file), 1), "row_id")
 
-    return start(extract, "load", location, load, "append", every)
+    waiting = write_once(spark, f"{location}/backlog", in_ranges)
+    # An empty batch first finishes what a stopped run had handed over.
+    for names in [()] * files.exists(inbox) + list(batched(_in_task_order(files, waiting), files_per_batch)):
+        for name in names:
+            files.rename(f"{waiting}/{name}", f"{inbox}/{name}")
+        load_continuously(stream_files(spark, inbox, "order_extract"), location).awaitTermination()
+
+
+def _in_task_order(files: Files, folder: str) -> list[str]:
+    return sorted(files.names(f"{folder}/part-*"), key=lambda name: int(name.split("-")[1]))
+
+
+def _stored_ids(spark: SparkSession, orders: OrdersTable, folder: str) -> DataFrame:
+    """A stream of the table's ids, which are written out anew only if another job has changed it."""
+    edits = orders.stored.commits_besides(_STREAM)
+    if edits and not Files(spark, folder).exists(f"{folder}/{edits}/_SUCCESS"):
+        orders.stored.read().select("order_id").write.parquet(f"{folder}/{edits}", mode="append")
+    return spark.readStream.schema("order_id string").parquet(f"{folder}/*")
+
+
+def _first_claims(records: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    """As ``winner``, the ``row_id`` of each valid record that is the first ever to have its order id.
+
+    An aggregation merges the copies of a placeholder id before the shuffle. An id is new if it has been seen at
+    only one batch time, which a retry repeats; a stored id counts as seen long ago.
+    """
+    claims = records.selectExpr("inline(if(is_valid, array(struct(order_id, row_id)), null))", "now() as seen_at")
+    stored = stored_ids.selectExpr("order_id", "bigint(null) as row_id", "timestamp_seconds(0) as seen_at")
+    winner = F.expr("if(min(seen_at) = max(seen_at), min(row_id), null) as winner")
+    return claims.unionByName(stored).groupBy("order_id").agg(winner).where("winner is not null").select("winner")

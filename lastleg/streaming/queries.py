@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lastleg.operators.shaping import plain_numbers
 from lastleg.schema import ORDER_COLUMNS
-from lastleg.sources.inputs import read_cities, read_orders, stream_table
+from lastleg.sources.inputs import read_cities, read_orders, read_table, stream_table
 from lastleg.sources.warehouse import Warehouse
 from lastleg.sources.workspace import fresh_folder
 from lastleg.streaming import alerts, corrections, kpis, load, partners
@@ -56,9 +56,7 @@ def stream_partner_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that a continuous load accepts from the raw extract."""
     location = fresh_folder(spark, "live-warehouse")
-    # A table's files are in no particular order, so they count as one arrival, within which row_id decides.
-    extract = stream_table(spark, data_dir, "order_extract", files_per_batch=None)
-    load.load_continuously(extract, location).awaitTermination()
+    load.load_backlog(read_table(spark, data_dir, "order_extract"), location)
     return Warehouse(spark, location).orders.read().selectExpr("row_id", *ORDER_COLUMNS)
 
 

@@ -38,7 +38,7 @@ def test_a_warehouse_is_loaded_maintained_and_reported_on(run, tmp_path):
 
     assert run("load", tmp_path / "orders.csv", warehouse) == "1 orders loaded, 1 lines rejected\n"
     assert run("append", tmp_path / "feed", warehouse) == "1 orders added, 1 rows skipped\n"
-    assert run("merge", tmp_path / "log", warehouse) == "months rewritten: 2026-03\n"
+    assert run("merge", tmp_path / "log", warehouse) == "months changed: 2026-03\n"
     assert len(run("superseded", warehouse / "orders").splitlines()) == 2
     assert run("periods", warehouse, "month") == "periods published: 2026-03-01\n"
     assert "|West|Pune|2|2|250.50|50.00|1|" in run("kpis", warehouse).replace(" ", "")

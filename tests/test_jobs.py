@@ -1,6 +1,8 @@
 """Batch jobs: what they write, and what happens when they are stopped or run again."""
 
 import csv
+import gzip
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -17,8 +19,11 @@ from lastleg.plans.periods import PeriodReports
 from lastleg.plans.publish import read_published
 from lastleg.plans.restatement import MonthlyFigures
 from lastleg.plans.suites import run_kpi_suite, run_rca_suite
+from lastleg.quality.queries import load_audit_by_file
+from lastleg.quality.validation import with_outcome
 from lastleg.schema import ORDER_COLUMNS
-from lastleg.sources.csv_files import export_orders, read_back_export
+from lastleg.sources import landing
+from lastleg.sources.csv_files import export_orders, read_back_export, write_csv_file
 from lastleg.sources.inputs import default_cities, read_cities, read_orders
 from lastleg.sources.versions import Versions
 from lastleg.sources.warehouse import OrdersTable, Warehouse
@@ -35,6 +40,7 @@ from tests.builders import (
     read_rows,
     values,
     write_csv,
+    write_tables,
 )
 from tests.comparison import assert_same_rows, run_sql
 
@@ -70,6 +76,36 @@ def test_load_puts_every_line_in_the_table_or_the_quarantine(spark, tmp_path):
     assert_same_rows(warehouse.cities.read().collect(), default_cities(spark).collect())
 
 
+def test_load_and_audit_agree_on_a_byte_order_mark(spark, tmp_path):
+    files = {1: [f"\ufeff{HEADER}", *map(csv_line, group(20))], 2: [HEADER, csv_line(order())]}
+    for number, texts in files.items():
+        write_csv(tmp_path / f"in/{number}.csv", *texts)
+    lines = [{"file_id": f, "line_no": n, "line_text": text} for f, texts in files.items() for n, text in enumerate(texts)]
+
+    warehouse = load_orders(spark, str(tmp_path / "in"), default_cities(spark), str(tmp_path / "out"))
+    audit = load_audit_by_file(spark, write_tables(tmp_path, {"order_csv_lines": lines}))
+
+    assert warehouse.orders.read().count() == sum(values(audit, "loaded_records")) == 21
+
+
+def test_a_header_is_found_without_reading_its_file(spark, tmp_path):
+    # The file is cut off on purpose: reading it to the end would fail.
+    content = "".join(f"{number}\n" for number in range(400_000)).encode()
+    (tmp_path / "large.csv.gz").write_bytes(gzip.compress(content, 1)[:-1000])
+    assert landing.read_exports(spark, str(tmp_path)).columns
+
+
+def test_the_lines_of_a_hot_order_id_are_split_when_repeats_are_too_many_to_broadcast(spark, as_if_large, set_conf):
+    tiny = ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes")
+    set_conf({f"spark.sql.adaptive.{name}": "1k" for name in tiny})
+    records = spark.range(0, 30_000, numPartitions=8).selectExpr(
+        "id as row_id", "if(id % 3 > 0, 'ORD0', string(id)) as order_id", "true as is_valid"
+    )
+    decided = with_outcome(records, ["row_id"]).selectExpr("outcome", "spark_partition_id() as task").collect()
+    assert Counter(row.outcome for row in decided) == {"loaded": 10_001, "duplicate": 19_999}
+    assert max(Counter(row.task for row in decided).values()) < 6000
+
+
 def test_load_refuses_a_lookup_that_repeats_a_city(spark, tmp_path):
     cities = default_cities(spark)
     with pytest.raises(ValueError, match="Pune"):
@@ -102,13 +138,33 @@ def test_an_export_stays_sorted_when_its_tasks_must_be_limited(spark, tmp_path,
     monkeypatch.setattr("lastleg.sources.csv_files._MAX_EXPORT_TASKS", 3)
     rows = [order(order_id=str(number)) for number in range(60)]
 
-    folder = export_orders(frame(spark, rows), str(tmp_path))
+    folder = export_orders(frame(spark, rows), str(tmp_path), records_per_file=1)
 
     assert len(list(Path(folder).glob("*.csv"))) == 3
     ids = values(read_back_export(spark, str(tmp_path)).orderBy("position"), "order_id")
     assert ids == sorted(row["order_id"] for row in rows)
 
 
+def test_an_export_of_more_than_a_thousand_files_reads_back_in_order(spark, tmp_path):
+    rows = [order(order_id=str(number)) for number in range(1010)]
+
+    folder = export_orders(frame(spark, rows), str(tmp_path), records_per_file=1)
+
+    read_back = read_back_export(spark, str(tmp_path))
+    assert len(list(Path(folder).glob("*.csv"))) == len(read_back.inputFiles()) > 1000
+    assert sorted(values(read_back, "position", "order_id")) == list(enumerate(sorted(map(str, range(1010))), 1))
+
+
+def test_a_stopped_report_leaves_the_earlier_file_whole(spark, tmp_path):
+    path = tmp_path / "report.csv"
+    write_csv_file(spark.range(2), str(path))
+
+    with pytest.raises(Exception, match="stopped"):
+        write_csv_file(spark.range(50_000).where("id < 40000 or raise_error('stopped') is null"), str(path))
+
+    assert path.read_text() == "id\n0\n1\n" and not list(tmp_path.glob(".draft*"))
+
+
 def test_the_bundle_reads_an_export_and_replaces_earlier_files(spark, tmp_path):
     out_dir, cities = tmp_path / "new/reports", default_cities(spark)
     assert write_report_bundle(frame(spark, []), cities, str(out_dir)).row_counts["monthly_trend"] == 0
@@ -249,6 +305,19 @@ def test_a_merge_is_atomic_and_rewrites_only_the_months_it_touches(spark, tmp_pa
     assert table.stored.read(["2026-01"]).inputFiles() == january
 
 
+@pytest.mark.parametrize("slices, days", [(None, [1, 30]), (124, [5])])
+def test_one_changed_order_leaves_the_rest_of_its_month_untouched(spark, tmp_path, slices, days):
+    rows = [order(order_date=f"2026-03-{day:02}") for day in days for _ in range(40)]
+    table = OrdersTable(spark, str(tmp_path), slices)
+    table.replace(frame(spark, rows))
+    before = set(table.read().inputFiles())
+
+    merge_order_changes(table, frame(spark, [change(1, rows[0], city="Delhi")], "order_changes"))
+
+    assert len(before - set(table.read().inputFiles())) == 1 < len(before)
+    assert sorted(values(table.read(), "city")) == ["Delhi"] + ["Pune"] * (len(rows) - 1)
+
+
 def test_a_log_can_be_merged_in_pieces_in_any_order(spark, tmp_path, awkward_dir):
     table = stored(spark, tmp_path, read_rows(awkward_dir, "delivery_orders"))
     log = read_rows(awkward_dir, "order_changes")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lastleg.catalog import queries_of
 from lastleg.operators.histograms import clip_outliers
 from lastleg.operators.intervals import count_overlaps
-from lastleg.operators.keys import first_per_key, last_per_key, later_copies
+from lastleg.operators.keys import first_per_key, last_per_key, repeated_keys
 from lastleg.operators.ranking import rank_descending, running_totals
 from lastleg.operators.totals import segment_totals, totals, totals_by_level
 from lastleg.sources.inputs import read_orders
@@ -33,7 +33,7 @@ def scores():
 
 def test_running_totals_carry_across_ranges(spark, as_if_large, scores):
     rows = frame(spark, scores, "id bigint, team string, score bigint")
-    result = running_totals(rows, [F.desc("score"), "id"], {"position": "1", "so_far": "score"}, within=["team"])
+    result = running_totals(rows, ["-score", "id"], {"position": "1", "so_far": "score"}, within=["team"])
 
     expected, counts, sums = [], Counter(), Counter()
     for row in sorted(scores, key=lambda row: (-row["score"], row["id"])):
@@ -66,7 +66,11 @@ def test_tied_rows_share_rank_and_running_sum(spark, set_conf, scores, row_count
         ("reports", "partner_revenue_pareto"),
         ("quality", "category_value_counts"),
         ("quality", "load_audit_by_file"),
+        ("reports", "chart_series"),
         ("plans", "export_orders_csv"),
+        ("plans", "rca_query_suite"),
+        ("plans", "dashboard_dataset"),
+        ("plans", "merge_order_changes"),
     ],
 )
 def test_queries_give_the_same_result_on_the_paths_for_large_tables(spark, as_if_large, awkward_dir, package, name):
@@ -92,8 +96,7 @@ def test_choosing_among_rows_with_one_key(spark):
 
     assert_same_rows(values(first_per_key(records, "key", ["at"])), [("a", 1, None), ("b", 3, "y"), ("c", 4, "z")])
     assert_same_rows(values(last_per_key(records, "key", ["at"])), [("a", 2, "x"), ("b", 3, "y"), ("c", 4, "z")])
-    taken = frame(spark, [{"key": "b"}, {"key": "unseen"}], "key string")
-    assert sorted(values(later_copies(records, "key", ["at"], taken), "at")) == [2, 3]
+    assert values(repeated_keys(records, "key", ["at"]), "key", "first_place.at") == [("a", 1)]
 
 
 def test_clipping_is_strict_repeats_and_takes_huge_counts(spark):

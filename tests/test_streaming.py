@@ -8,11 +8,12 @@ from pyspark.errors import StreamingQueryException
 
 from lastleg.schema import ORDER_COLUMNS
 from lastleg.sources.inputs import read_cities, read_orders, stream_files
+from lastleg.sources.stored import StoredTable
 from lastleg.sources.versions import Versions
 from lastleg.sources.warehouse import Warehouse
 from lastleg.specs import sql_spec
 from lastleg.streaming import alerts, corrections, kpis, partners
-from lastleg.streaming.load import load_continuously
+from lastleg.streaming.load import load_backlog, load_continuously
 from lastleg.streaming.sinks import current_table
 from tests.builders import as_text, change, frame, group, order, read_rows, values, with_floats, write_parquet
 from tests.comparison import assert_same_rows, run_sql
@@ -37,10 +38,12 @@ class Arrivals:
     def deliver(self, rows):
         self._count += 1
         write_parquet(self._folder / f"in/{self._count}.parquet", rows, self._table)
-        self.resume()
+        return self.resume()
 
     def resume(self):
-        self._job(stream_files(self._spark, str(self._folder / "in"), self._table), self.location).awaitTermination()
+        query = self._job(stream_files(self._spark, str(self._folder / "in"), self._table), self.location)
+        query.awaitTermination()
+        return query.lastProgress
 
     def replay_last_batch(self):
         """Act as if the job had died after writing its output, but before Spark noted the batch as done."""
@@ -87,7 +90,6 @@ def interrupted_runs(spark, awkward_dir, tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         patch.setattr(partners, "_FOLD_EVERY", 2)
-        patch.setattr(corrections, "_FOLD_EVERY", 2)
         return {name: pool.submit(run, tmp_path_factory.mktemp(name), *setup) for name, setup in zip(JOBS, setups)}
 
 
@@ -141,7 +143,7 @@ def test_a_delete_is_applied_once_and_outlasts_older_changes(spark, tmp_path, fa
         return corrections.correct_segments(frame(spark, rows), changes, location, dimensions=["city"])
 
     arrivals = Arrivals(spark, tmp_path, "order_changes", job)
-    fail_commit(3)
+    fail_commit(2)
     with pytest.raises(StreamingQueryException):
         arrivals.deliver([change(5, rows[1], is_deleted=True)])
     arrivals.deliver([change(4, rows[1], city="Mumbai")])
@@ -150,6 +152,49 @@ def test_a_delete_is_applied_once_and_outlasts_older_changes(spark, tmp_path, fa
     assert values(current(spark, arrivals.location)) == [("city", "Pune", 1, 0, 0)]
 
 
+def test_a_load_takes_in_the_stored_ids_once_and_then_touches_only_those_that_arrive(spark, tmp_path, monkeypatch):
+    arrivals = Arrivals(spark, tmp_path, "order_extract", load_continuously)
+    Warehouse(spark, arrivals.location).orders.replace(frame(spark, [order(order_id=f"S{n}") for n in range(500)]))
+    extract = [{"row_id": n, **as_text(order(order_id=name))} for n, name in enumerate(["S1", "A", "S2", "A", "B"])]
+    arrivals.deliver(extract[:2])
+
+    with monkeypatch.context() as patch:
+        patch.delattr(StoredTable, "read")
+        (state,) = arrivals.deliver(extract[2:]).stateOperators
+
+    assert (state.numRowsUpdated, state.numRowsTotal) == (3, 502)
+    assert sorted(values(loaded(spark, arrivals.location).where("row_id >= 0"), "row_id")) == [1, 4]
+
+
+def test_a_backlog_is_loaded_in_ordered_batches_and_resumes(spark, tmp_path, fail_commit):
+    rows = [{"row_id": number, **as_text(order(order_id=f"K{number % 25}"))} for number in reversed(range(60))]
+    extract, location = frame(spark, rows, "order_extract"), str(tmp_path)
+
+    fail_commit(5)
+    with pytest.raises(StreamingQueryException):
+        load_backlog(extract, location, rows_per_file=20, files_per_batch=1)
+    assert sorted(values(loaded(spark, location), "row_id")) == list(range(20))
+    load_backlog(extract, location, rows_per_file=20, files_per_batch=1)
+
+    assert sorted(values(loaded(spark, location), "row_id")) == list(range(25))
+    assert sorted(values(Warehouse(spark, location).rejected_records.read(), "row_id")) == list(range(25, 60))
+
+
+def test_a_later_correction_reads_neither_the_orders_nor_the_rest_of_the_state(spark, tmp_path):
+    rows = group(600)
+    snapshots = iter([frame(spark, rows), frame(spark, rows).where("raise_error('read again') is null")])
+
+    def job(changes, location):
+        return corrections.correct_segments(next(snapshots), changes, location, dimensions=["city"])
+
+    arrivals = Arrivals(spark, tmp_path, "order_changes", job)
+    arrivals.deliver([change(1, rows[0], city="Delhi")])
+    progress = arrivals.deliver([change(2, rows[1], order_status="Cancelled")])
+
+    assert (progress.numInputRows, progress.stateOperators[0].numRowsUpdated) == (1, 1)
+    assert sorted(values(current(spark, arrivals.location))) == [("city", "Delhi", 1, 0, 0), ("city", "Pune", 599, 1, 0.17)]
+
+
 def test_a_late_order_joins_two_shifts(spark, tmp_path):
     arrivals = Arrivals(spark, tmp_path, "order_feed", partners.track_shifts)
     arrivals.deliver([order(order_time="22:00:00"), order(order_date="2026-03-03", order_time="2:00:00")])

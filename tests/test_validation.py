@@ -8,7 +8,7 @@ from lastleg.quality.validation import conform_orders
 from lastleg.schema import ORDER_COLUMNS
 from lastleg.sources.inputs import read_table
 from lastleg.sources.landing import parse_lines, read_exports
-from lastleg.sources.numbering import number_records
+from lastleg.sources.numbering import line_shifts, number_lines
 from tests.builders import as_text, frame, order, values, write_csv
 from tests.comparison import assert_same_rows
 
@@ -96,7 +96,7 @@ def test_lines_are_numbered_through_the_splits_of_their_files(spark, set_conf, t
     for name, lines in files.items():
         write_csv(tmp_path / name, *lines)
 
-    records = number_records(checkpoint(read_exports(spark, str(tmp_path))), per_file=True)
-    numbered = values(records.orderBy("file", "position"), "position", "line_text")
+    records = checkpoint(read_exports(spark, str(tmp_path)))
+    numbered = values(number_lines(records, line_shifts(records)).orderBy("file", "line_no"), "line_no", "line_text")
 
     assert_same_rows(numbered, [line for lines in files.values() for line in enumerate(lines, 1)], ordered=True)
