@@ -38,7 +38,7 @@ def named_weights(sizes: DataFrame, weights: Mapping[str | None, float], default
 def cycled_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Add a ``weight`` that repeats ``cycle`` over the sources in code point order, null last."""
     sizes, measured = checkpoint_measured(sizes)
-    placed = running_totals(sizes, [F.asc_nulls_last("source")], {"place": "1"}, row_count=measured["row_count"])
+    placed = running_totals(sizes, ["source IS NULL", "source"], {"place": "1"}, row_count=measured["row_count"])
     turn = ((F.col("place") - 1) % len(cycle)).cast("int")
     return placed.select(*sizes.columns, F.get(F.lit([float(weight) for weight in cycle]), turn).alias("weight"))
 
@@ -63,7 +63,7 @@ def plan_mix(weighted: DataFrame, budget: float = 1.0, max_rate: float = 4.0) ->
     # are at their limit. A wrong guess leaves too little for the rest, so the highest share per weight is the true one.
     open_sources = running_totals(
         sources.where("weight > 0"),
-        [F.expr("source_size / weight").desc(), "source"],
+        ["-source_size / weight", "source"],
         {"open_size": "source_size", "open_weight": "weight"},
         row_count=total["row_count"],
     )

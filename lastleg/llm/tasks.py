@@ -12,12 +12,12 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from lastleg.llm.arrays import text_slices
-from lastleg.operators.staging import checkpoint, checkpoint_measured
+from lastleg.operators.staging import as_table, checkpoint, checkpoint_measured
 from lastleg.session import is_local, temporary_settings
-from lastleg.sources.workspace import fresh_folder
 
 _GROUPS_PER_TASK = 32
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SPILL_FORMAT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.block.size": str(2**25)}
 
 
 def expose_library(spark: SparkSession) -> None:
@@ -85,9 +85,5 @@ def stage_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[
 
 
 def spill(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back. Unlike a checkpoint, readers can skip wide columns."""
-    spark = rows.sparkSession
-    folder = fresh_folder(spark, purpose)
-    options = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.block.size": str(2**25)}
-    rows.write.options(**options).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    """Stage wide rows in the shared folder, tightly compressed and in row groups that a task buffers easily."""
+    return as_table(rows, purpose, _SPILL_FORMAT)
