@@ -1,11 +1,15 @@
-"""Every query on typical, awkward and empty tables, against its plain-SQL statement if it has one."""
+"""Every query on typical, awkward and empty tables, against its plain-SQL statement and plain Python."""
 
 from concurrent.futures import ThreadPoolExecutor
+from fractions import Fraction
+from functools import cache
 
 import pytest
 
 from lastleg.catalog import PACKAGES, queries_of
 from lastleg.specs import sql_spec
+from tests.brute_force import WORKED_OUT, load_tables
+from tests.builders import with_floats
 from tests.comparison import assert_same_rows, run_sql
 
 # Draws, sketches and fitted models, whose values are checked in test_models.py and test_estimates.py.
@@ -27,6 +31,8 @@ WITHOUT_SQL = {
 }
 QUERIES = [(package, name) for package in PACKAGES for name in queries_of(package)]
 
+tables_of = cache(load_tables)
+
 
 @pytest.fixture(scope="module")
 def results(request, spark):
@@ -36,7 +42,8 @@ def results(request, spark):
         result = queries_of(package)[name](spark, data_dir)
         return result.dtypes, result.collect()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = {(case["name"], case["data"]): case for case in selected}.values()
     pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["data"]): pool.submit(
@@ -65,3 +72,11 @@ def test_query_without_sql_gives_finite_figures(results, package, name, data):
 
     assert rows or data == "empty_dir"
     assert all(abs(value) < float("inf") for row in rows for value in row if isinstance(value, float))
+
+
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
+@pytest.mark.parametrize("package, name", [query for query in QUERIES if query[1] in WORKED_OUT])
+def test_query_equals_brute_force(request, results, package, name, data):
+    exact = WORKED_OUT[name](tables_of(request.getfixturevalue(data)))
+    expected = [[float(value) if isinstance(value, Fraction) else value for value in row] for row in exact]
+    assert_same_rows(map(with_floats, results[name, data].result()[1]), expected)
