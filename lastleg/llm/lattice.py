@@ -2,15 +2,14 @@
 
 from collections.abc import Iterable, Sequence
 from functools import cached_property
-from itertools import chain
+from itertools import pairwise
 
-import ahocorasick
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 
-from lastleg.llm.arrays import bounds_of, owners_of, run_bounds
+from lastleg.llm.arrays import run_bounds
 
-_WORD_START = "▁"
+_WORD_START = "\u2581"
 
 
 class PieceVocabulary:
@@ -20,8 +19,8 @@ class PieceVocabulary:
     """
 
     def __init__(self, pieces: Iterable[str]):
-        within_words = (_as_bytes(piece) for piece in pieces if piece and " " not in piece[1:])
-        self.pieces = list(dict.fromkeys([*map(chr, range(1, 256)), *within_words]))
+        within_words = (piece.encode() for piece in pieces if piece and " " not in piece[1:])
+        self.pieces = list(dict.fromkeys([*(bytes([byte]) for byte in range(1, 256)), *within_words]))
         self.lengths = np.array([len(piece) for piece in self.pieces])
 
     @classmethod
@@ -31,29 +30,42 @@ class PieceVocabulary:
         ordinary = (i for i in range(len(model)) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)))
         return cls(model.id_to_piece(i).replace(_WORD_START, " ") for i in ordinary)
 
+    def find_pieces(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the number of every piece in a run of bytes, shortest pieces first."""
+        children, piece_at = self._trie
+        text, found = np.append(text, np.uint8(0)), []
+        starts, nodes = np.arange(len(text) - 1), np.zeros(len(text) - 1, np.int64)
+        while len(starts):
+            nodes = children.take(nodes << 8 | text[len(found) :].take(starts))
+            starts, nodes = starts[nodes > 0], nodes[nodes > 0].astype(np.int64)
+            pieces = piece_at.take(nodes)
+            found.append((starts[pieces >= 0], pieces[pieces >= 0]))
+        starts, pieces = map(np.concatenate, zip(*found))
+        return starts, pieces
+
     @cached_property
-    def matcher(self) -> ahocorasick.Automaton:
-        """Finds every piece in a text, with its number."""
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, piece in enumerate(self.pieces):
-            automaton.add_word(piece, number)
-        automaton.make_automaton()
-        return automaton
+    def _trie(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's child for every byte, 0 if it has none, and the piece that ends at the node, -1 if none does."""
+        beginnings = dict.fromkeys(piece[:length] for piece in self.pieces for length in range(len(piece) + 1))
+        nodes = {beginning: node for node, beginning in enumerate(beginnings)}
+        children, piece_at = np.zeros((len(nodes), 256), np.min_scalar_type(len(nodes))), np.full(len(nodes), -1)
+        for beginning in filter(None, nodes):
+            children[nodes[beginning[:-1]], beginning[-1]] = nodes[beginning]
+        piece_at[[nodes[piece] for piece in self.pieces]] = np.arange(len(self.pieces))
+        return children, piece_at
 
 
 class Lattice:
     """A node for every position in each word, and an arc for every piece that fits between two of them."""
 
     def __init__(self, vocabulary: PieceVocabulary, words: Sequence[str]):
-        spelled = [_as_bytes(f" {word}") for word in words]
-        lengths = np.array([len(word) for word in spelled])
-        last_bytes, self._pieces = np.fromiter(
-            chain.from_iterable(vocabulary.matcher.iter("".join(spelled))), np.int64
-        ).reshape(-1, 2).T
-        self._words = owners_of(lengths)[last_bytes]
-        self._ends = last_bytes + 1 + self._words
-        self._starts = self._ends - vocabulary.lengths[self._pieces]
-        nodes = bounds_of(lengths + 1)
+        text = np.frombuffer(" ".join(["", *words]).encode(), np.uint8)
+        is_first = text == ord(" ")
+        starts, self._pieces = vocabulary.find_pieces(text)
+        self._words, self._lengths = np.cumsum(is_first)[starts] - 1, vocabulary.lengths[self._pieces]
+        self._starts = starts + self._words
+        self._ends = self._starts + self._lengths
+        nodes = np.append(np.flatnonzero(is_first), len(text)) + np.arange(len(words) + 1)
         self._first_nodes, self._last_nodes = nodes[:-1], nodes[1:] - 1
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
@@ -75,15 +87,12 @@ class Lattice:
     def _sweep(self, sources: np.ndarray, targets: np.ndarray, origins: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Sum the paths from each word's origin to all its nodes, advancing one byte in all words at a time."""
         distances = np.abs(targets - origins[self._words])
-        order = np.argsort(distances << 32 | targets)
-        sums = np.zeros((self._last_nodes[-1] + 1, weights.shape[1]))
-        for arcs in np.split(order, run_bounds(distances[order])[1:-1]):
-            firsts = run_bounds(targets[arcs])[:-1]
-            paths = sums[sources[arcs]] + weights[self._pieces[arcs]]
-            sums[targets[arcs[firsts]]] = np.logaddexp.reduceat(paths, firsts)
+        order = np.argsort(distances.astype(np.min_scalar_type(distances.max())), kind="stable")
+        sources, targets, weights = sources[order], targets[order], weights.take(self._pieces[order], axis=0)
+        sums = np.full((self._last_nodes[-1] + 1, weights.shape[1]), -np.inf, weights.dtype)
+        sums[origins] = 0
+        # Arcs of one length that end at one distance have different targets, so they can be added together.
+        for first, end in pairwise(run_bounds((distances << 16 | self._lengths)[order]).tolist()):
+            paths, so_far = sums.take(sources[first:end], axis=0) + weights[first:end], sums.take(targets[first:end], axis=0)
+            sums[targets[first:end]] = np.maximum(paths, so_far) + np.log(1 + np.exp(-np.abs(paths - so_far)))
         return sums
-
-
-def _as_bytes(text: str) -> str:
-    """The UTF-8 bytes of a text, one character each, which is the form that the matcher takes."""
-    return text.encode().decode("latin-1")

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lastleg.llm.arrays import bounds_of
+from lastleg.llm.arrays import bounds_of, from_binary
 
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -45,8 +45,10 @@ def split_terms(words: pa.Array) -> Words:
 
     Scripts without spaces make words of any length, so a new term starts after :data:`LONGEST_TERM` characters.
     """
-    composed = [unicodedata.normalize("NFC", word) for word in words.to_numpy(zero_copy_only=False)]
-    folded = pc.utf8_lower(pa.array(composed, pa.string()))
+    # Nothing below U+0300 changes by composing, and the UTF-8 of everything above starts with a byte from CC on.
+    if from_binary(words, np.uint8)[0].max(initial=0) >= 0xCC:
+        words = pa.array([unicodedata.normalize("NFC", word) for word in words.to_numpy(zero_copy_only=False)])
+    folded = pc.utf8_lower(words)
     if (pc.max(pc.binary_length(folded)).as_py() or 0) > LONGEST_TERM:
         folded = pc.replace_substring_regex(folded, f"(.{{{LONGEST_TERM}}})", r"\1 ")
     return split_words(pc.replace_substring_regex(folded, r"[^\pL\pM]+", " "))

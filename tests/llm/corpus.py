@@ -53,7 +53,7 @@ def odd_texts():
         (None, prose(907, 30)),
         (None, prose(910, 30)),
         (None, None),
-        (-5, "Ünï cödé \x00 𝔘 İ é \x1c ß ΣΑΣ 漢字" + "語" * 700),
+        (-5, "Ünï\u00a0cödé \x00 𝔘 İ e\u0301 \x1c ß ΣΑΣ 漢字" + "語" * 700),
         (2**63 - 1, "x" * 5000),
     ]
 

@@ -25,7 +25,7 @@ def test_forward_and_backward_equal_the_sums_over_all_segmentations():
     probabilities = np.random.default_rng(0).dirichlet(np.ones(len(VOCABULARY.pieces)), 2).T
     totals, counts = [], np.zeros(len(probabilities))
     for word, use in zip(words, uses):
-        paths = list(segmentations(f" {word}".encode().decode("latin-1")))
+        paths = list(segmentations(f" {word}".encode()))
         totals.append(sum(probabilities[path].prod(axis=0) for path in paths))
         for path in paths:
             np.add.at(counts, path, use * probabilities[path, 0].prod() / totals[-1][0])

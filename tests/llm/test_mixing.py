@@ -25,7 +25,7 @@ def reshared(sizes, cycle, budget, max_rate):
 @pytest.mark.parametrize("cycle, budget", [((3, 1, 2), 1.5), ((1, 0, 5), 0.3), ((1, 2), 9)])
 def test_targets_equal_repeated_resharing_for_many_sources(spark, as_if_large, cycle, budget):
     rng = random.Random(0)
-    names = [None, "", "Z", "é", "￿", "𝔘", *(f"host{i}" for i in range(200))]
+    names = [None, "", "Z", "é", "\uffff", "𝔘", *(f"host{i}" for i in range(200))]
     sizes = {name: rng.choice([0, 10, 10, rng.randrange(5000)]) for name in names}
     frame = spark.createDataFrame(list(sizes.items()), "source string, source_size bigint")
     plan = plan_mix(cycled_weights(frame, cycle), budget, 2)

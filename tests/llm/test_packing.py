@@ -75,7 +75,7 @@ def test_pieces_that_cannot_be_placed_get_nulls(spark):
 
 @pytest.mark.parametrize("name", [TRAINING_TOKENIZER, "byte_bpe_50k.json"])
 def test_pieces_equal_encoding_each_whole_text(spark, name):
-    rows = [*odd_texts(), (1, "a " * 63), (2, "a " * 64), (3, "It's a<|endoftext|>b ́c d   \x85")]
+    rows = [*odd_texts(), (1, "a " * 63), (2, "a " * 64), (3, "It's a<|endoftext|>b \u0301c\u2003d \u00a0 \x85")]
     pieces = token_pieces(with_clashes(texts_frame(spark, rows)), tokenizer_file(name), 1, 64)
     assert bag(pieces.collect()) == bag(plain_pieces(rows, name, 64))
 

@@ -82,7 +82,7 @@ def test_odd_records_have_defined_results(spark):
     [
         ("<p>été".encode("latin-1"), ["Content-Type: text/html; charset=ISO-8859-1"]),
         ('<meta charset="cp1252">été'.encode("cp1252"), ["content-type: TEXT/HTML"]),
-        ("﻿été".encode(), ["Content-Type: text/plain; charset=nonsense"]),
+        ("\ufeffété".encode(), ["Content-Type: text/plain; charset=nonsense"]),
         (gzip.compress("été".encode()), ["Content-Type: text/plain", "Content-Encoding: gzip"]),
         (b"1\r\n\xc3\r\n4;x\r\n\xa9t\xc3\xa9\r\n0\r\n\r\n", ["Content-Type: text/plain", "Transfer-Encoding: chunked"]),
     ],

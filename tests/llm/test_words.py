@@ -14,13 +14,13 @@ def spelled(words):
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.none() | st.text("ab \t\n\v\f\r\x1c\x85 é"), min_size=2))
+@given(st.lists(st.none() | st.text("ab \t\n\v\f\r\x1c\x85\u00a0é"), min_size=2))
 def test_splitting_equals_the_word_pattern(texts):
     assert spelled(split_words(pa.array(texts, pa.string())[1:])) == [re.findall(WORD_PATTERN, t or "") for t in texts[1:]]
 
 
 def test_terms_are_folded_runs_of_letters_and_lose_no_letter():
-    words = pa.array(["L'Été2go!", "42", "語" * (LONGEST_TERM + 3)])
+    words = pa.array(["L'E\u0301té2go!", "42", "語" * (LONGEST_TERM + 3)])
     assert spelled(split_terms(words)) == [["l", "été", "go"], [], ["語" * LONGEST_TERM, "語" * 3]]
 
 
