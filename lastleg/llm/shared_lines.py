@@ -24,14 +24,12 @@ class OverlapRules:
     A document overlaps an earlier one if they share a rare line: one of ``block_chars`` or more that at most
     ``rare_documents`` have. Other shared lines are no evidence alone, since unrelated pages have the same licence
     line, but they are once they add up to ``passage_chars``. So are equal texts. Of an overlapping pair, every
-    aligned block of ``block_chars`` or more is deleted. An alignment keeps order and so misses a block that has
-    moved; what is left is therefore aligned again, up to ``alignments`` times in all.
+    common block of ``block_chars`` or more is deleted, also one that has moved.
     """
 
     block_chars: int = 30
     rare_documents: int = 10
     passage_chars: int = 200
-    alignments: int = 16
 
 
 def drop_shared_blocks(documents: DataFrame, rules: OverlapRules = OverlapRules()) -> DataFrame:
@@ -118,7 +116,7 @@ def _aligned_lines(pairs: DataFrame, outlines: DataFrame, rules: OverlapRules) -
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = (batch[name].to_numpy(zero_copy_only=False) for name in ("earlier_hashes", "hashes", "lengths"))
-            places = [_deleted_places(*(part.tolist() for part in pair), rules) for pair in zip(*columns)]
+            places = [_deleted_places(*(part.tolist() for part in pair), rules.block_chars) for pair in zip(*columns)]
             yield pa.record_batch({"key": batch["key"], "places": pa.array(places, pa.list_(pa.int32()))})
 
     loaded = pairs.join(outlines.drop("anchors"), "key")
@@ -127,14 +125,17 @@ def _aligned_lines(pairs: DataFrame, outlines: DataFrame, rules: OverlapRules) -
     return aligned.selectExpr("key", "explode(places) AS place").groupBy("key").agg(F.expr("collect_set(place) places"))
 
 
-def _deleted_places(earlier: list[int], later: list[int | None], lengths: list[int], rules: OverlapRules) -> list[int]:
-    deleted: list[int] = []
-    for _ in range(rules.alignments):
-        blocks = (range(start, start + length) for _, start, length in common_blocks(earlier, later))
-        found = [place for block in blocks if sum(lengths[at] for at in block) >= rules.block_chars for place in block]
-        if not found:
-            break
-        deleted += found
-        for place in found:
-            later[place] = None
-    return deleted
+def _deleted_places(earlier: list[int], later: list[int], lengths: list[int], block_chars: int) -> list[int]:
+    """The lines of the long enough blocks: the aligned ones, and those that an alignment misses because they moved."""
+    aligned = (range(start, start + length) for _, start, length in common_blocks(earlier, later))
+    deleted = {place for block in aligned if sum(lengths[block.start : block.stop]) >= block_chars for place in block}
+
+    origins = {line: place for place, line in reversed(list(enumerate(earlier)))}
+    for start, line in enumerate(later):
+        if start not in deleted and lengths[start] and line in origins:
+            end, shift = start + 1, origins[line] - start
+            while end < min(len(later), len(earlier) - shift) and later[end] == earlier[end + shift]:
+                end += 1
+            if sum(lengths[start:end]) >= block_chars:
+                deleted.update(range(start, end))
+    return sorted(deleted)

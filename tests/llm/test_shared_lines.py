@@ -46,6 +46,11 @@ def test_the_later_document_loses_aligned_blocks_only(spark):
     ]
 
 
+def test_any_number_of_moved_blocks_go(spark):
+    blocks = [[f"first of block {i}", f"second of block {i}"] for i in range(300)]
+    assert deduplicated(spark, sum(blocks, []), [*sum(reversed(blocks), []), "own"])[1] == ["own"]
+
+
 def test_a_passage_goes_however_many_have_it_but_a_common_short_line_is_no_overlap(spark):
     passage, notice = [prose("p", 30), prose("q", 30)], "This page is under a made-up licence."
     documents = [[prose(i, 10), *passage * (i % 2), f"own {i}", notice] for i in range(200)]
