@@ -25,9 +25,8 @@ def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
     if measured["row_count"] <= EDGES_PER_TASK:
         return stage(edges.repartition(1).mapInArrow(_label_in_memory, "node bigint, component bigint"))
 
-    ends = edges.selectExpr(
-        "explode(array(one, other)) AS node", f"if(xxhash64({level}, one) < xxhash64({level}, other), one, other) AS low"
-    )
+    lower_end = f"if(xxhash64({level}, one) < xxhash64({level}, other), one, other)"
+    ends = edges.selectExpr("explode(array(one, other)) AS node", f"{lower_end} AS low")
     leaders = stage(ends.groupBy("node").agg(F.expr(f"min_by(low, xxhash64({level}, low)) AS leader")))
     contracted = (
         edges.join(leaders.toDF("one", "first"), "one")

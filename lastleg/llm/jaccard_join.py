@@ -92,8 +92,8 @@ def _fold_equal_sets(documents: DataFrame, width: int, percent: int) -> tuple[Da
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent from 1 to 100")
     members = stage(ranked_sets(documents, width, percent))
-    sets = members.where("digest IS NOT NULL").groupBy("digest", "size")
-    sets = sets.agg(*map(F.expr, ("min(key) head", "count(*) copies", "sum(repeats) row_count", "first(shared) shared")))
+    folds = ("min(key) AS head", "count(*) AS copies", "sum(repeats) AS row_count", "first(shared) AS shared")
+    sets = members.where("digest IS NOT NULL").groupBy("digest", "size").agg(*map(F.expr, folds))
     return members.drop("shared"), stage(sets.withColumn("set_id", F.monotonically_increasing_id()))
 
 
@@ -133,8 +133,8 @@ def _within_reach() -> Column:
 
 
 def _distinct_pairs(candidates: DataFrame) -> DataFrame:
-    ordered = candidates.selectExpr("least(set_id, other.set_id) AS set_id", "greatest(set_id, other.set_id) AS other_id")
-    return ordered.distinct()
+    ends = ("set_id", "other.set_id")
+    return candidates.select(F.least(*ends).alias("set_id"), F.greatest(*ends).alias("other_id")).distinct()
 
 
 def _pairs_with_typical(prefixes: DataFrame) -> DataFrame:

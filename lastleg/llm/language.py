@@ -100,8 +100,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is ``und`` with score 0. Tied languages go by code point order. Every row
     keeps its other columns; any named like the added ones are replaced.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    found = per_text(documents.sparkSession, lambda texts: shared.value.identify(texts), "lang_pred string, score double")
+    spark = documents.sparkSession
+    shared = spark.sparkContext.broadcast(model)
+    found = per_text(spark, lambda texts: shared.value.identify(texts), "lang_pred string, score double")
     return documents.withColumns({"lang_pred": found["lang_pred"], "score": found["score"]})
 
 

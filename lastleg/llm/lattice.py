@@ -27,7 +27,8 @@ class PieceVocabulary:
     def from_sentencepiece(cls, model_path: str) -> "PieceVocabulary":
         """The ordinary pieces of a SentencePiece model. Its own scores and merges are not used."""
         model = SentencePieceProcessor(model_file=model_path)
-        ordinary = (i for i in range(len(model)) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)))
+        special = (model.is_control, model.is_unknown, model.is_byte)
+        ordinary = (i for i in range(len(model)) if not any(is_special(i) for is_special in special))
         return cls(model.id_to_piece(i).replace(_WORD_START, " ") for i in ordinary)
 
     def find_pieces(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,6 +94,7 @@ class Lattice:
         sums[origins] = 0
         # Arcs of one length that end at one distance have different targets, so they can be added together.
         for first, end in pairwise(run_bounds((distances << 16 | self._lengths)[order]).tolist()):
-            paths, so_far = sums.take(sources[first:end], axis=0) + weights[first:end], sums.take(targets[first:end], axis=0)
+            paths = sums.take(sources[first:end], axis=0) + weights[first:end]
+            so_far = sums.take(targets[first:end], axis=0)
             sums[targets[first:end]] = np.maximum(paths, so_far) + np.log(1 + np.exp(-np.abs(paths - so_far)))
         return sums

@@ -26,7 +26,7 @@ _ANSWERS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """``links`` is the number of neighbours that a node gets, chosen from the ``beam`` best that its insertion finds."""
+    """A node gets ``links`` neighbours, chosen from the ``beam`` best that its insertion finds."""
 
     shard_vectors: int = 8192
     links: int = 16

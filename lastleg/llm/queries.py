@@ -35,7 +35,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = documents.select("doc_id", "source", mixing.word_count().alias("size"))
     sized = checkpoint(sized.withColumn("row_id", F.monotonically_increasing_id()))
     plan = mix_plan(mixing.source_sizes(sized, F.col("size")))
-    emitted = mixing.mix_sources(sized, plan).groupBy("row_id").agg(F.expr("sum(size) AS taken"), F.expr("count(*) AS n"))
+    mixed = mixing.mix_sources(sized, plan)
+    emitted = mixed.groupBy("row_id").agg(F.expr("sum(size) AS taken"), F.expr("count(*) AS n"))
     return join_null_safe(sized.join(emitted, "row_id", "left"), broadcast_if_small(plan), ["source"]).selectExpr(
         "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source", "coalesce(n, 0) AS copies"
     )

@@ -65,26 +65,29 @@ def _rewritten(documents: DataFrame, rules: OverlapRules) -> DataFrame:
     deletions = stage(_aligned_lines(_overlapping_pairs(outlines, rules), outlines, rules))
 
     marked = wrapped(documents, key=document_key()).join(deletions.hint("shuffle_hash"), "key", "left")
-    # The lines are bound to a variable, so that the text is split once and not once per line.
-    remaining = F.transform(
-        F.array(_lines(F.col("row.text"))),
-        lambda lines: F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "places"), lambda at: lines[at]),
-    )[0]
-    text = F.when(F.col("places").isNull(), F.col("row.text")).otherwise(F.array_join(remaining, "\n"))
+    text = F.when(F.col("places").isNull(), F.col("row.text")).otherwise(_without_lines("row.text", "places"))
     deleted = F.coalesce(F.array_size("places"), F.lit(0)).cast("bigint")
     return marked.select(F.col("row").withField("text", text).alias("row"), deleted.alias("deleted"))
 
 
-def _lines(text: Column) -> Column:
+def _lines(text: str) -> Column:
     return F.split(text, "\n")
 
 
+def _without_lines(text: str, places: str) -> Column:
+    def others(lines: Column) -> Column:
+        return F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places), lambda at: lines[at])
+
+    # The lines are bound to a variable, so that the text is split once and not once per line.
+    return F.array_join(F.transform(F.array(_lines(text)), others)[0], "\n")
+
+
 def _outlines(documents: DataFrame) -> DataFrame:
     """Per distinct document, the ``lengths`` of its lines and two independent hashes of each.
 
     ``anchors`` find pairs and ``hashes`` align them, so a collision among billions of lines deletes nothing.
     """
-    lines = F.transform(_lines(F.col("text")), lambda line: F.btrim(line, F.lit(" \t\r")))
+    lines = F.transform(_lines("text"), lambda line: F.btrim(line, F.lit(" \t\r")))
     split = documents.where("text IS NOT NULL").select(document_key().alias("key"), lines.alias("lines"))
     return split.selectExpr(
         "key",

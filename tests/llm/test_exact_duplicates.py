@@ -34,7 +34,9 @@ def test_overflowing_buckets_are_partitioned_until_they_fit(spark, set_conf, mon
 
 
 def test_one_whole_row_stays_per_normalised_text(spark):
-    documents = with_clashes(texts_frame(spark, [(1, "A"), (3, "a"), (3, "a"), (3, "b"), (None, "c"), (4, None), (2, "")]))
+    documents = with_clashes(
+        texts_frame(spark, [(1, "A"), (3, "a"), (3, "a"), (3, "b"), (None, "c"), (4, None), (2, "")])
+    )
     kept = drop_exact_duplicates(documents, F.lower("text"))
     assert kept.columns == documents.columns
     assert bag(row[:3] for row in kept.collect()) == bag(

@@ -34,7 +34,9 @@ def brute_force(rows, width, percent):
     pairs = combinations(range(len(rows)), 2)
     links = [(i, j) for i, j in pairs if sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j])]
     for i, group in labels_of(range(len(rows)), links).items():
-        yield rows[i][0], len(sets[i]), min((rows[j][0] for j in group if rows[j][0] is not None), default=None), len(group)
+        yield rows[i][0], len(sets[i]), min(
+            (rows[j][0] for j in group if rows[j][0] is not None), default=None
+        ), len(group)
 
 
 def drifting_texts(count, vocabulary):
@@ -91,7 +93,9 @@ def test_pairs_hold_every_link_between_different_sets(spark, tiny_portions):
 
 def test_a_crowd_of_near_copies_costs_checks_in_proportion_and_none_twice(spark, monkeypatch):
     checked, verify = [], jaccard_join._verify
-    monkeypatch.setattr(jaccard_join, "_verify", lambda pairs, *rest: checked.extend(pairs.collect()) or verify(pairs, *rest))
+    monkeypatch.setattr(
+        jaccard_join, "_verify", lambda pairs, *rest: checked.extend(pairs.collect()) or verify(pairs, *rest)
+    )
     rows = [(i, f"{prose(0, 80)} own{i}") for i in range(1000)] + [(i, prose(0, 80)) for i in range(1000, 1500)]
 
     assert {row.component_id for row in similarity_groups(texts_frame(spark, rows)).collect()} == {0}
@@ -100,7 +104,9 @@ def test_a_crowd_of_near_copies_costs_checks_in_proportion_and_none_twice(spark,
 
 def test_the_first_whole_row_of_each_group_stays(spark):
     text = prose(1, 60)
-    rows = [(5, text), (2, f"{text} more"), (2, f"{text} more"), (2, "other"), (None, text.upper()), (7, None), (8, None)]
+    rows = [
+        (5, text), (2, f"{text} more"), (2, f"{text} more"), (2, "other"), (None, text.upper()), (7, None), (8, None)
+    ]
     documents = with_clashes(texts_frame(spark, rows))
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns

@@ -45,7 +45,9 @@ def test_held_out_documents_are_identified(spark, sample_dir):
 def test_held_out_labels_are_not_learned(spark, tmp_path):
     held_out = [zlib.crc32(str(i).encode()) % 3 == 1 for i in range(12)]
     rows = [(i, prose(i, 20, "xyz" if out else "abc"), "hidden" if out else "seen") for i, out in enumerate(held_out)]
-    assert {row.lang_pred for row in language_predictions(spark, write_corpus(tmp_path, documents=rows)).collect()} == {"seen"}
+    assert {
+        row.lang_pred for row in language_predictions(spark, write_corpus(tmp_path, documents=rows)).collect()
+    } == {"seen"}
 
 
 def test_whole_texts_decide_and_odd_rows_have_defined_results(spark):

@@ -33,7 +33,9 @@ def test_targets_equal_repeated_resharing_for_many_sources(spark, as_if_large, c
 
 
 def test_documents_are_repeated_by_their_rate_under_any_partitioning(spark):
-    documents = with_clashes(spark.range(9000).selectExpr("id doc_id", "'a b' text", "array('x', 'y', NULL)[id % 3] source"))
+    documents = with_clashes(
+        spark.range(9000).selectExpr("id doc_id", "'a b' text", "array('x', 'y', NULL)[id % 3] source")
+    )
     plan = plan_mix(named_weights(source_sizes(documents), {"x": 2.6, None: 0.4}))
     mixed = mix_sources(documents, plan)
     rows = mixed.collect()
@@ -49,7 +51,8 @@ def test_documents_are_repeated_by_their_rate_under_any_partitioning(spark):
 @pytest.mark.parametrize("data", ["sample_dir", "odd_corpus_dir"])
 def test_the_query_reports_sizes_targets_and_taken_words(request, spark, data):
     data_dir = request.getfixturevalue(data)
-    sized = [(d["doc_id"], len(re.findall(WORD_PATTERN, d["text"] or "")), d["source"]) for d in read_rows(data_dir, "documents")]
+    documents = read_rows(data_dir, "documents")
+    sized = [(d["doc_id"], len(re.findall(WORD_PATTERN, d["text"] or "")), d["source"]) for d in documents]
     sizes = Counter()
     for _, size, source in sized:
         sizes[source] += size
@@ -57,4 +60,6 @@ def test_the_query_reports_sizes_targets_and_taken_words(request, spark, data):
 
     assert bag(row[:3] for row in rows) == bag((doc_id, size, sizes[source]) for doc_id, size, source in sized)
     assert {row.source: row.target for row in rows} == pytest.approx(reshared(sizes, (3, 1, 2), 1.5, 2))
-    assert all(row.taken == row.size * row.copies and abs(row.copies - row.target / (row.source_size or 1)) < 1 for row in rows)
+    assert all(
+        row.taken == row.size * row.copies and abs(row.copies - row.target / (row.source_size or 1)) < 1 for row in rows
+    )

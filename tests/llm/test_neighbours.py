@@ -53,7 +53,9 @@ def test_merged_shards_reach_the_recall(spark, tmp_path, shape):
 
 def test_the_query_reaches_the_recall(spark, sample_dir):
     stored = sorted(read_rows(sample_dir, "embeddings"), key=lambda row: row["vec_id"])
-    assert recall(nearest_neighbours(spark, sample_dir).collect(), np.array([row["embedding"] for row in stored]), 20) >= 0.95
+    assert recall(
+        nearest_neighbours(spark, sample_dir).collect(), np.array([row["embedding"] for row in stored]), 20
+    ) >= 0.95
 
 
 def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):

@@ -43,12 +43,12 @@ def checked_sequences(rows, capacity):
 
 
 @settings(database=None, deadline=None, max_examples=300)
-@given(st.integers(1, 30).flatmap(lambda size: st.tuples(st.lists(st.integers(1, size), min_size=1, max_size=7), st.just(size))))
-def test_the_optimum_lies_between_the_bound_and_the_packing(case):
-    lengths, capacity = np.array(case[0]), case[1]
-    bins = best_fit_decreasing(lengths, capacity)
+@given(st.integers(1, 30), st.data())
+def test_the_optimum_lies_between_the_bound_and_the_packing(capacity, data):
+    lengths = np.array(data.draw(st.lists(st.integers(1, capacity), min_size=1, max_size=7)))
+    bins, optimum = best_fit_decreasing(lengths, capacity), fewest_bins(lengths.tolist(), capacity)
     assert np.bincount(bins, lengths).max() <= capacity
-    assert lengths.sum() / capacity <= lower_bound(lengths, capacity) <= fewest_bins(case[0], capacity) <= bins.max() + 1
+    assert lengths.sum() / capacity <= lower_bound(lengths, capacity) <= optimum <= bins.max() + 1
 
 
 def test_the_bound_sees_more_than_the_total_and_the_tightest_bin_is_taken():
@@ -66,7 +66,9 @@ def test_exchanging_saves_sequences(spark):
 
 
 def test_pieces_that_cannot_be_placed_get_nulls(spark):
-    pieces = with_clashes(spark.createDataFrame([(n, "stale") for n in (5, 5, None, 0, 11)], "length int, offset string"))
+    pieces = with_clashes(
+        spark.createDataFrame([(n, "stale") for n in (5, 5, None, 0, 11)], "length int, offset string")
+    )
     rows = pack_pieces(pieces, 10).collect()
     assert bag((row.length, row.offset, row["a.b c"]) for row in rows) == bag(
         [(5, 0, "own"), (5, 5, "own"), (None, None, "own"), (0, None, "own"), (11, None, "own")]
@@ -92,7 +94,9 @@ def test_sequences_give_back_their_pieces(spark):
 
 
 def test_the_query_packs_all_pieces_tightly(spark, sample_dir):
-    expected = list(plain_pieces(((d["doc_id"], d["text"]) for d in read_rows(sample_dir, "documents")), TRAINING_TOKENIZER, 4096))
+    expected = list(
+        plain_pieces(((d["doc_id"], d["text"]) for d in read_rows(sample_dir, "documents")), TRAINING_TOKENIZER, 4096)
+    )
     rows = packed_pieces(spark, sample_dir).collect()
     assert bag(row[:5] for row in rows) == bag((*piece[:4], zlib.crc32(piece[4])) for piece in expected)
     assert checked_sequences(rows, 4096) <= sum(row.length for row in rows) / 4096 + 2

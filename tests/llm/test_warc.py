@@ -25,7 +25,9 @@ def response(name, block, *fields, warc_type="response"):
 
 
 def derive(spark, records):
-    frame = spark.createDataFrame([(i, r, "own") for i, r in enumerate(records)], "n int, record binary, problem string")
+    frame = spark.createDataFrame(
+        [(i, r, "own") for i, r in enumerate(records)], "n int, record binary, problem string"
+    )
     return sorted(build_derivatives(frame, carry=["n", "problem"]).collect(), key=lambda row: row.n)
 
 
@@ -41,8 +43,12 @@ def test_derived_records_are_linked_and_keep_headers_and_digests(spark):
     assert metadata.get("warc-concurrent-to") == conversion.get("warc-record-id") != metadata.get("warc-record-id")
     for row, record in zip(rows, (metadata, conversion)):
         assert (row.problem, row.refers_to, record.get("warc-refers-to")) == (None, "<urn:test:a>", "<urn:test:a>")
-        assert (record.get("warc-target-uri"), record.get("warc-date")) == ("http://example.org/a", "2020-01-02T03:04:05Z")
-        assert (record.get("source-block-digest"), record.get("source-payload-digest")) == (digests[0][1], digests[1][1])
+        assert (record.get("warc-target-uri"), record.get("warc-date")) == (
+            "http://example.org/a", "2020-01-02T03:04:05Z"
+        )
+        assert (record.get("source-block-digest"), record.get("source-payload-digest")) == (
+            digests[0][1], digests[1][1]
+        )
         assert record.get("warc-block-digest") == row.block_digest == labelled_digest(record.body)
     assert json.loads(metadata.body) == {
         "warc_headers": list(map(list, parse_record(source)[0].fields)),
@@ -71,7 +77,9 @@ def test_odd_records_have_defined_results(spark):
         response("broken", http(b"plain", "Content-Type: text/html", "Content-Encoding: gzip")),
     ]
     rows = derive(spark, records)
-    problems = {0: "malformed", 1: "malformed", 3: None, 4: None, 5: "truncated", 6: "digest mismatch", 7: "undecodable"}
+    problems = {
+        0: "malformed", 1: "malformed", 3: None, 4: None, 5: "truncated", 6: "digest mismatch", 7: "undecodable"
+    }
     assert {row.n: row.problem for row in rows} == problems
     assert [row.n for row in rows if row.warc_type == "metadata"] == [3, 4, 5, 6, 7]
     assert {row.n: row.content_length for row in rows if row.warc_type == "conversion"} == {4: 0, 5: 999_995, 6: 10**6}
@@ -102,7 +110,9 @@ def test_files_round_trip_with_blank_lines_and_raw_bytes_in_blocks(spark, tmp_pa
     set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
     blocks = [b"", b"\r\n", b"a\r", b"\r\n\r\n" * 3, b"a\r\n\r\nWARC/1.1\r\n", bytes(range(256)), b"\r\n\r", b"a\r\n"]
     records = [response(i, block) for i, block in enumerate(blocks)]
-    write_warc(spark.createDataFrame([(record,) for record in [*records, None]], "record binary"), str(tmp_path / "out"))
+    write_warc(
+        spark.createDataFrame([(record,) for record in [*records, None]], "record binary"), str(tmp_path / "out")
+    )
     (tmp_path / "out" / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
     assert sorted(row.record for row in read_warc(spark, str(tmp_path / "out")).collect()) == sorted(records * 2)
 

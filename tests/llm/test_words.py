@@ -16,7 +16,9 @@ def spelled(words):
 @settings(database=None, deadline=None)
 @given(st.lists(st.none() | st.text("ab \t\n\v\f\r\x1c\x85\u00a0é"), min_size=2))
 def test_splitting_equals_the_word_pattern(texts):
-    assert spelled(split_words(pa.array(texts, pa.string())[1:])) == [re.findall(WORD_PATTERN, t or "") for t in texts[1:]]
+    assert spelled(split_words(pa.array(texts, pa.string())[1:])) == [
+        re.findall(WORD_PATTERN, t or "") for t in texts[1:]
+    ]
 
 
 def test_terms_are_folded_runs_of_letters_and_lose_no_letter():
