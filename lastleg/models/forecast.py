@@ -51,7 +51,8 @@ def _network_forecast(past: DataFrame, calendar: DataFrame, start: date, days: i
     known = known.withColumns({"weight": _weight(last_day, _LEVEL_HALF_LIFE_DAYS), "step": F.col("day") - last_day})
     # The trend goes on from the last known day; it is not carried through a gap between that and the start.
     coming = past.sparkSession.sql(f"select explode(sequence(0, {days - 1})) as day").selectExpr("*", "day + 1 as step")
-    timeline = known.unionByName(coming, allowMissingColumns=True).selectExpr("*", f"date '{start}' + day as order_date")
+    timeline = known.unionByName(coming, allowMissingColumns=True)
+    timeline = timeline.selectExpr("*", f"date '{start}' + day as order_date")
     usual = _with_usual_orders(with_festival_flag(timeline, calendar))
     uplift = F.try_divide(_mean("if(is_festival, orders, null)"), _mean("if(is_festival, usual, null)"))
     return (

@@ -23,7 +23,7 @@ def last_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
 
 
 def repeated_keys(rows: DataFrame, key: str, position: Sequence[str]) -> DataFrame:
-    """The keys that several rows have, each with ``first_place``: the lowest ``position`` of those rows, as a struct."""
+    """The keys that several rows have, each with ``first_place``: their lowest ``position``, as a struct."""
     first_place = F.min(F.struct(*position)).alias("first_place")
     return rows.groupBy(key).agg(first_place, F.expr("count(*) as copies")).where("copies > 1").drop("copies")
 

@@ -3,7 +3,6 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lastleg.functions.measures import avg_delivery_time, cancellation_rate
 from lastleg.operators.ranking import running_totals

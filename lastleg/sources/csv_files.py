@@ -34,7 +34,8 @@ def export_orders(orders: DataFrame, location: str, records_per_file: int = 2_00
     """
     spark, rows = orders.sparkSession, orders.selectExpr(*ORDER_COLUMNS)
     files = max(math.ceil(rows.count() / records_per_file), spark.sparkContext.defaultParallelism)
-    in_order = rows.repartitionByRange(min(files, _MAX_EXPORT_TASKS), *_EXPORT_ORDER).sortWithinPartitions(*_EXPORT_ORDER)
+    in_ranges = rows.repartitionByRange(min(files, _MAX_EXPORT_TASKS), *_EXPORT_ORDER)
+    in_order = in_ranges.sortWithinPartitions(*_EXPORT_ORDER)
     with publishing(spark, location) as folder:
         in_order.write.options(**_FORMAT, emptyValue="", maxRecordsPerFile=0).csv(folder)
     return folder

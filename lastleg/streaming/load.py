@@ -47,23 +47,29 @@ def load_continuously(extract: DataFrame, location: str, every: str | None = Non
     return start(records.unionByName(winners, allowMissingColumns=True), _STREAM, location, load, "update", every)
 
 
-def load_backlog(extract: DataFrame, location: str, rows_per_file: int = 1_000_000, files_per_batch: int = 1000) -> None:
+def load_backlog(
+    extract: DataFrame, location: str, rows_per_file: int = 1_000_000, files_per_batch: int = 1000
+) -> None:
     """Load a table of records that have piled up as if they arrived in ``row_id`` order, in bounded batches.
 
     A table's files are in no particular order, so it is first cut into ranges, which are then handed to the
-    continuous load a batch at a time. A stopped run goes on with the batch that it was at.
+    continuous load a batch at a time. A location takes one backlog: a second call goes on with the first.
     """
     spark, files, inbox = extract.sparkSession, Files(extract.sparkSession, location), f"{location}/backlog/inbox"
 
     def in_ranges() -> DataFrame:
         return extract.repartitionByRange(max(math.ceil(extract.count() / rows_per_file), 1), "row_id")
 
+    def load_inbox() -> None:
+        load_continuously(stream_files(spark, inbox, "order_extract"), location).awaitTermination()
+
     waiting = write_once(spark, f"{location}/backlog", in_ranges)
-    # An empty batch first finishes what a stopped run had handed over.
-    for names in [()] * files.exists(inbox) + list(batched(_in_task_order(files, waiting), files_per_batch)):
+    if files.exists(inbox):
+        load_inbox()
+    for names in batched(_in_task_order(files, waiting), files_per_batch):
         for name in names:
             files.rename(f"{waiting}/{name}", f"{inbox}/{name}")
-        load_continuously(stream_files(spark, inbox, "order_extract"), location).awaitTermination()
+        load_inbox()
 
 
 def _in_task_order(files: Files, folder: str) -> list[str]:

@@ -18,7 +18,9 @@ from types import SimpleNamespace
 from lastleg.schema import ORDER_COLUMNS, TABLE_SCHEMAS
 from tests.builders import read_rows
 
-CONDITIONS = ("city", "road_traffic_density", "weather_conditions", "festival", "multiple_deliveries", "type_of_vehicle")
+CONDITIONS = (
+    "city", "road_traffic_density", "weather_conditions", "festival", "multiple_deliveries", "type_of_vehicle"
+)
 TRAFFIC_MINUTES = {"Low": 0, "Medium": 4, "High": 9, "Jam": 16}
 WEATHER_MINUTES = {"Sunny": 0, "Cloudy": 1, "Windy": 2, "Fog": 6, "Sandstorms": 9, "Stormy": 10}
 
@@ -389,7 +391,9 @@ def risk_calibration(tables):
 def delivery_estimate_accuracy(tables):
     errors = defaultdict(list)
     for order in delivered(tables.orders):
-        traffic, weather = TRAFFIC_MINUTES.get(order.road_traffic_density), WEATHER_MINUTES.get(order.weather_conditions)
+        traffic, weather = TRAFFIC_MINUTES.get(order.road_traffic_density), WEATHER_MINUTES.get(
+            order.weather_conditions
+        )
         if None not in (traffic, weather, order.delivery_time_min, order.distance_km, order.multiple_deliveries):
             trip = Fraction("1.6") * order.distance_km + Fraction("4.5") * order.multiple_deliveries
             estimate = min(max(18 + trip + traffic + weather + 6 * (order.festival == "Yes"), 10), 90)

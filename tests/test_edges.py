@@ -48,7 +48,9 @@ def test_a_spike_looks_back_exactly_28_days(run):
     days = {"Twice": (29, 20, 4), "Less": (29, 21, 4), "Few": (29, 19, 19), "Late": (30, 20, 20)}
     rows = []
     for city, (day, total, lost) in days.items():
-        rows += group(20, 2, city=city, order_date="2026-03-01") + group(total, lost, city=city, order_date=f"2026-03-{day}")
+        rows += group(20, 2, city=city, order_date="2026-03-01") + group(
+            total, lost, city=city, order_date=f"2026-03-{day}"
+        )
     later = {row[0]: row[4:] for row in run("cancellation_spike_days", rows) if row[1] > date(2026, 3, 1)}
     assert later == {"Twice": (20, 10, True), "Less": (20, 10, False), "Few": (20, 10, False), "Late": (0, None, False)}
 
@@ -57,13 +59,17 @@ def test_a_rate_change_is_split_over_segments_that_come_and_go(run):
     may = {"order_date": "2026-05-01"}
     rows = group(10, 1) + group(10, 4, weather_conditions="Fog")
     rows += group(30, 6, **may) + group(10, 8, weather_conditions=None, **may)
-    by_weather = [row for row in run("cancellation_rate_change_split", rows) if row[:2] == ("2026-05", "weather_conditions")]
+    by_weather = [
+        row for row in run("cancellation_rate_change_split", rows) if row[:2] == ("2026-05", "weather_conditions")
+    ]
     assert_same_rows((row[2:] for row in by_weather), [("Sunny", 2.5, 7.5), ("Fog", -20.0, 0.0), (None, 20.0, 0.0)])
 
 
 def test_a_revenue_change_is_split_into_volume_fulfilment_and_value(run):
     may = {"order_date": "2026-05-01"}
-    rows = group(4, 2) + group(8, 2, order_value_inr="110.00", **may) + [cancelled(city="New"), order(city="New", **may)]
+    rows = group(4, 2) + group(8, 2, order_value_inr="110.00", **may) + [
+        cancelled(city="New"), order(city="New", **may)
+    ]
     assert sorted(run("revenue_change_split", rows)) == [
         ("New", "2026-05", 100, 0, 100, 0),
         ("Pune", "2026-05", 460, 200, 200, 60),
@@ -95,7 +101,9 @@ def test_a_cohort_that_left_shows_no_retention(run):
 
 def test_distance_bands_start_at_their_bound_and_45_minutes_is_on_time(run):
     trips = [("0.00", "45.0"), ("1.99", "45.1"), ("2.00", "10.0"), ("-1.00", "10.0"), (None, "10.0"), ("9.00", None)]
-    rows = [order(distance_km=km, delivery_time_min=minutes) for km, minutes in trips] + [cancelled(delivery_time_min=5)]
+    rows = [order(distance_km=km, delivery_time_min=minutes) for km, minutes in trips] + [
+        cancelled(delivery_time_min=5)
+    ]
     assert sorted(run("on_time_by_distance", rows)) == [("Pune", 0, 2, 50, 50), ("Pune", 2, 1, 100, 66.67)]
 
 
@@ -128,11 +136,15 @@ def test_the_audit_puts_every_data_line_under_one_heading(run):
     first, invalid = csv_line(order(order_id="A")), csv_line(order(order_id="B", order_time="24:00:00"))
     files = {
         1: [HEADER, invalid, first, "", HEADER, first],
-        2: [HEADER.replace("festival", "other"), f" {first}", csv_line(cancelled(order_id="B", order_value_inr="0.505"))],
+        2: [
+            HEADER.replace("festival", "other"), f" {first}", csv_line(cancelled(order_id="B", order_value_inr="0.505"))
+        ],
         3: ['"broken', first],
         4: [HEADER],
     }
-    lines = [{"file_id": f, "line_no": n, "line_text": text} for f, texts in files.items() for n, text in enumerate(texts)]
+    lines = [
+        {"file_id": f, "line_no": n, "line_text": text} for f, texts in files.items() for n, text in enumerate(texts)
+    ]
     assert sorted(run("load_audit_by_file", lines, "order_csv_lines")) == [
         (1, 5, 1, 2, 1, 1, 100, 0),
         (2, 2, 0, 0, 1, 1, 0.51, 1),

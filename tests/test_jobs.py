@@ -80,7 +80,9 @@ def test_load_and_audit_agree_on_a_byte_order_mark(spark, tmp_path):
     files = {1: [f"\ufeff{HEADER}", *map(csv_line, group(20))], 2: [HEADER, csv_line(order())]}
     for number, texts in files.items():
         write_csv(tmp_path / f"in/{number}.csv", *texts)
-    lines = [{"file_id": f, "line_no": n, "line_text": text} for f, texts in files.items() for n, text in enumerate(texts)]
+    lines = [
+        {"file_id": f, "line_no": n, "line_text": text} for f, texts in files.items() for n, text in enumerate(texts)
+    ]
 
     warehouse = load_orders(spark, str(tmp_path / "in"), default_cities(spark), str(tmp_path / "out"))
     audit = load_audit_by_file(spark, write_tables(tmp_path, {"order_csv_lines": lines}))

@@ -192,7 +192,9 @@ def test_a_later_correction_reads_neither_the_orders_nor_the_rest_of_the_state(s
     progress = arrivals.deliver([change(2, rows[1], order_status="Cancelled")])
 
     assert (progress.numInputRows, progress.stateOperators[0].numRowsUpdated) == (1, 1)
-    assert sorted(values(current(spark, arrivals.location))) == [("city", "Delhi", 1, 0, 0), ("city", "Pune", 599, 1, 0.17)]
+    assert sorted(values(current(spark, arrivals.location))) == [
+        ("city", "Delhi", 1, 0, 0), ("city", "Pune", 599, 1, 0.17)
+    ]
 
 
 def test_a_late_order_joins_two_shifts(spark, tmp_path):
