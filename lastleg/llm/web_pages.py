@@ -3,7 +3,7 @@
 import re
 import zlib
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 from lastleg.llm.warc import Message
 
@@ -13,8 +13,16 @@ MAX_EXPANDED_BYTES = 256 * 1024 * 1024
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.IGNORECASE | re.ASCII)
 _CHUNK_SIZE = re.compile(rb"(?:\r\n)?([0-9A-Fa-f]{1,8})(?:;[^\r\n]*)?\r\n")
-# Elements whose content is not shown, and elements that start a new line.
-_HIDDEN = frozenset("noscript script style template title".split())
+# A comment, a declaration or a tag. Whatever is not closed runs to the end of the page, which keeps scanning linear.
+_MARKUP = re.compile(
+    r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?)""",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
+# Elements whose content is not shown, with what ends it, and elements that start a new line.
+_HIDDEN = {
+    tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in ("noscript", "script", "style", "template", "title")
+}
 _BLOCKS = frozenset(
     "address article aside blockquote br caption dd div dl dt figcaption footer form h1 h2 h3 h4 h5 h6 header hr li "
     "main nav ol option p pre section table td th tr ul".split()
@@ -28,7 +36,7 @@ class Page:
     text: str = ""
     title: str | None = None
     language: str | None = None
-    metas: list[dict[str, str | None]] = field(default_factory=list)
+    metas: list[dict[str, str]] = field(default_factory=list)
     links: list[dict[str, str]] = field(default_factory=list)
 
 
@@ -38,9 +46,10 @@ def read_page(response: Message) -> Page | None:
     media_type = content_type.partition(";")[0].strip().lower()
     if media_type not in _HTML_TYPES and not media_type.startswith("text/"):
         return None
-    body = _unchunked(response.body) if "chunked" in (response.get("transfer-encoding") or "").lower() else response.body
+    is_chunked = "chunked" in (response.get("transfer-encoding") or "").lower()
+    body = _unchunked(response.body) if is_chunked else response.body
     text = _decoded(_expanded(body, (response.get("content-encoding") or "identity").lower()), content_type)
-    return _PageReader().read(text) if media_type in _HTML_TYPES else Page(text)
+    return _read_html(text) if media_type in _HTML_TYPES else Page(text)
 
 
 def _unchunked(body: bytes) -> bytes:
@@ -73,44 +82,42 @@ def _decoded(body: bytes, content_type: str) -> str:
         text = body.decode(declared[1] if declared else "utf-8", "replace")
     except (LookupError, UnicodeError):
         text = body.decode("utf-8", "replace")
-    return text.removeprefix("﻿")
-
+    return text.removeprefix("\ufeff")
 
-class _PageReader(HTMLParser):
-    def __init__(self) -> None:
-        super().__init__()
-        self._page = Page()
-        self._lines: list[list[str]] = [[]]
-        self._hidden_by: str | None = None
 
-    def read(self, html: str) -> Page:
-        # The parser rejects marked sections that it does not know. Browsers take them all as comments.
-        self.feed(html.replace("<![", "<! ["))
-        self.close()
-        self._page.text = "\n".join(filter(None, (" ".join("".join(line).split()) for line in self._lines)))
-        return self._page
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        attributes = dict(attrs)
-        if tag in _BLOCKS:
-            self._lines.append([])
-        elif tag in _HIDDEN:
-            self._hidden_by = self._hidden_by or tag
-        elif tag == "meta":
-            self._page.metas.append(attributes)
-        elif tag == "html":
-            self._page.language = attributes.get("lang")
-        if url := attributes.get("href") or attributes.get("src"):
-            self._page.links.append({"element": tag, "url": url})
-
-    def handle_endtag(self, tag: str) -> None:
+def _read_html(html: str) -> Page:
+    page, lines, read_to = Page(), [[]], 0
+    while markup := _MARKUP.search(html, read_to):
+        lines[-1].append(html[read_to : markup.start()])
+        read_to, (slash, tag, attributes) = markup.end(), markup.groups("")
+        tag = tag.lower()
         if tag in _BLOCKS:
-            self._lines.append([])
-        elif tag == self._hidden_by:
-            self._hidden_by = None
-
-    def handle_data(self, data: str) -> None:
-        if not self._hidden_by:
-            self._lines[-1].append(data)
-        elif self._hidden_by == "title" and self._page.title is None:
-            self._page.title = " ".join(data.split())
+            lines.append([])
+        if slash:
+            continue
+        if attributes:
+            _describe(page, tag, attributes)
+        if tag in _HIDDEN:
+            closing = _HIDDEN[tag].search(html, read_to)
+            if tag == "title" and page.title is None:
+                page.title = _as_line(html[read_to : closing.start()])
+            read_to = closing.start()
+    lines[-1].append(html[read_to:])
+    page.text = "\n".join(filter(None, map(_as_line, filter(None, map("".join, lines)))))
+    return page
+
+
+def _describe(page: Page, tag: str, attribute_text: str) -> None:
+    attributes = {name.lower(): unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(attribute_text)}
+    if tag == "meta":
+        page.metas.append(attributes)
+    elif tag == "html":
+        page.language = attributes.get("lang")
+    elif url := attributes.get("href") or attributes.get("src"):
+        page.links.append({"element": tag, "url": url})
+
+
+def _as_line(content: str) -> str:
+    text = unescape(content)
+    # Most text has no white space but single spaces, and splitting it would cost more than all the rest.
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
