@@ -37,7 +37,8 @@ def scan_by_file(spark: SparkSession, read: Callable[[DataFrameReader], DataFram
     """
     session = spark.newSession()
     for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
+        if session.conf.isModifiable(key) or not key.startswith("spark."):
+            session.conf.set(key, value)
     for key, value in _FILE_PER_TASK.items():
         session.conf.set(key, value)
     # The low 33 bits of the id count the rows of a task.
