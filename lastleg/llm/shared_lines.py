@@ -21,15 +21,15 @@ from lastleg.llm.tasks import expose_library, stage
 class OverlapRules:
     """What counts as overlap.
 
-    A document overlaps an earlier one if they share a rare line: one of ``block_chars`` or more that at most
-    ``rare_documents`` have. Other shared lines are no evidence alone, since unrelated pages have the same licence
-    line, but they are once they add up to ``passage_chars``. So are equal texts. Of an overlapping pair, every
-    common block of ``block_chars`` or more is deleted, also one that has moved.
+    A document overlaps an earlier one if they share a rare line, one that at most ``rare_documents`` have. More
+    frequent lines, such as a closing brace, are no evidence until they add up to ``frequent_chars``. With the default
+    a passage goes however many documents have it; a higher value lets notices and other boilerplate stay. Of an
+    overlapping pair, every common block of ``block_chars`` or more is deleted, also one that has moved.
     """
 
     block_chars: int = 30
     rare_documents: int = 10
-    passage_chars: int = 200
+    frequent_chars: int = 30
 
 
 def drop_shared_blocks(documents: DataFrame, rules: OverlapRules = OverlapRules()) -> DataFrame:
@@ -100,16 +100,15 @@ def _outlines(documents: DataFrame) -> DataFrame:
 def _overlapping_pairs(outlines: DataFrame, rules: OverlapRules) -> DataFrame:
     """The ``key`` of a document with that of an ``earlier`` one that it overlaps."""
     # The whole text counts as one more line, long enough to be evidence however many copies it has.
-    whole = f"named_struct('anchors', ~key.text_hash, 'lengths', {rules.passage_chars})"
+    whole = f"named_struct('anchors', ~key.text_hash, 'lengths', {rules.frequent_chars})"
     lines = outlines.selectExpr(
         "key", f"inline(array_append(arrays_zip(anchors, lengths), {whole})) AS (anchor, chars)"
     ).where("chars > 0")
-    held = lines.groupBy("anchor", "key").agg(F.expr("max(chars) AS chars"), F.expr("sum(chars) AS all_chars"))
+    held = lines.groupBy("anchor", "key").agg(F.expr("sum(chars) AS chars"))
     shared = held.groupBy("anchor").agg(F.expr("min(key) AS earlier"), F.expr("count(*) AS holders"))
 
-    is_rare = f"holders <= {rules.rare_documents} AND chars >= {rules.block_chars}"
     evidence = held.join(stage(shared.where("holders > 1")), "anchor").where("key != earlier").groupBy("key", "earlier")
-    overlaps = F.expr(f"bool_or({is_rare}) OR sum(all_chars) >= {rules.passage_chars}")
+    overlaps = F.expr(f"min(holders) <= {rules.rare_documents} OR sum(chars) >= {rules.frequent_chars}")
     return evidence.agg(overlaps.alias("overlaps")).where("overlaps").drop("overlaps")
 
 

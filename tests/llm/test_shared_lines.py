@@ -2,15 +2,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lastleg.llm.patience import common_blocks
-from lastleg.llm.shared_lines import drop_shared_blocks, keep_own_content
+from lastleg.llm.shared_lines import OverlapRules, drop_shared_blocks, keep_own_content
 from tests.llm.corpus import bag, odd_texts, prose, read_rows, texts_frame, with_clashes
 
 A, B, C, D, E = (prose(seed, 12) for seed in "abcde")
 
 
-def deduplicated(spark, *documents):
+def deduplicated(spark, *documents, **rules):
     frame = texts_frame(spark, enumerate(map("\n".join, documents)))
-    return [row.text.split("\n") for row in drop_shared_blocks(frame).orderBy("doc_id").collect()]
+    result = drop_shared_blocks(frame, OverlapRules(**rules))
+    return [row.text.split("\n") for row in result.orderBy("doc_id").collect()]
 
 
 def test_patience_anchors_on_unique_lines_and_grows_over_repeated_ones():
@@ -51,11 +52,19 @@ def test_any_number_of_moved_blocks_go(spark):
     assert deduplicated(spark, sum(blocks, []), [*sum(reversed(blocks), []), "own"])[1] == ["own"]
 
 
-def test_a_passage_goes_however_many_have_it_but_a_common_short_line_is_no_overlap(spark):
+def test_a_passage_goes_however_many_have_it_and_notices_can_be_spared(spark):
     passage, notice = [prose("p", 30), prose("q", 30)], "This page is under a made-up licence."
     documents = [[prose(i, 10), *passage * (i % 2), f"own {i}", notice] for i in range(200)]
     expected = [[lines[0], f"own {i}"] if i % 2 and i > 1 else lines for i, lines in enumerate(documents)]
-    assert deduplicated(spark, *documents) == expected
+    assert deduplicated(spark, *documents, frequent_chars=200) == expected
+    assert deduplicated(spark, *documents)[2:] == [[lines[0], f"own {i}"] for i, lines in enumerate(documents)][2:]
+
+
+def test_a_rare_short_line_finds_the_block_of_frequent_ones_around_it(spark):
+    closing = ["return result", "end function"]
+    documents = [[line, f"page {i}"] for i in range(20) for line in closing]
+    documents += [["x = y + 1", *closing, end] for end in "ab"]
+    assert deduplicated(spark, *documents) == [*documents[:-1], ["b"]]
 
 
 def test_odd_rows_keep_their_columns(spark):
@@ -85,4 +94,4 @@ def test_every_line_survives_in_its_first_document_and_no_long_one_elsewhere(spa
     result = drop_shared_blocks(spark.read.parquet(f"{sample_dir}/documents.parquet")).collect()
     remaining = {(line.strip(" \t\r"), row.doc_id) for row in result for line in row.text.split("\n")}
     assert remaining >= first_holders.items()
-    assert all(first_holders[line] == doc_id for line, doc_id in remaining if len(line) >= 200)
+    assert all(first_holders[line] == doc_id for line, doc_id in remaining if len(line) >= 30)
