@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastleg.llm.tasks import expose_library
+from lastleg.sources.numbering import scan_by_file
 
 BLANK_LINE = b"\r\n\r\n"
 
@@ -80,14 +81,14 @@ def write_warc(records: DataFrame, folder: str) -> None:
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """``file`` and ``record`` for every record of the ``.gz`` files at ``path``, compressed whole or record by record.
+    """``file`` and ``record`` for every record of the files at ``path``: plain, or gzipped whole or record by record.
 
     Spark streams each file through one task, cut at blank lines, and the declared lengths say which cuts lie inside a
     block. Bytes that are no record, and a record that the file's end cuts off, come back as they are.
     """
     expose_library(spark)
-    parts = spark.read.text(path, lineSep=BLANK_LINE.decode(), pathGlobFilter="*.gz")
-    return parts.selectExpr("_metadata.file_path", "binary(value)").mapInArrow(_rejoin, "file string, record binary")
+    parts = scan_by_file(spark, lambda reader: reader.text(path, lineSep=BLANK_LINE.decode()))
+    return parts.selectExpr("file", "binary(value)").mapInArrow(_rejoin, "file string, record binary")
 
 
 def _rejoin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -107,14 +107,15 @@ def test_digests_are_checked_in_either_base():
 
 
 def test_files_round_trip_with_blank_lines_and_raw_bytes_in_blocks(spark, tmp_path, set_conf):
-    set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "3", "spark.sql.files.maxPartitionBytes": "500"})
     blocks = [b"", b"\r\n", b"a\r", b"\r\n\r\n" * 3, b"a\r\n\r\nWARC/1.1\r\n", bytes(range(256)), b"\r\n\r", b"a\r\n"]
     records = [response(i, block) for i, block in enumerate(blocks)]
     write_warc(
         spark.createDataFrame([(record,) for record in [*records, None]], "record binary"), str(tmp_path / "out")
     )
     (tmp_path / "out" / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
-    assert sorted(row.record for row in read_warc(spark, str(tmp_path / "out")).collect()) == sorted(records * 2)
+    (tmp_path / "out" / "plain.warc").write_bytes(b"".join(records))
+    assert sorted(row.record for row in read_warc(spark, str(tmp_path / "out")).collect()) == sorted(records * 3)
 
 
 def test_a_file_that_ends_inside_a_record_gives_a_truncated_one(spark, tmp_path):
