@@ -72,7 +72,7 @@ def first_equal(contents: list[bytes]) -> list[int]:
 
 
 def _settle(folded: DataFrame, table_bytes: int, level: int) -> DataFrame:
-    """The verdict for each member of the ``folded`` records."""
+    """The decision for each member of the ``folded`` records."""
     weight = F.least(F.octet_length("content") + _RECORD_OVERHEAD_BYTES, F.lit(table_bytes // _FEWEST_RECORDS))
     spilled = spill(folded.withColumns({"record": F.monotonically_increasing_id(), "weight": weight}), "grace")
 
@@ -87,11 +87,11 @@ def _settle(folded: DataFrame, table_bytes: int, level: int) -> DataFrame:
         overflowing = broadcast_within_limit(overflowing, 32 * measured["row_count"])
         parts = records.join(overflowing, "bucket").withColumn("part", hashed_group(F.expr("ceil(2 * load)"), "record"))
         refolded = parts.groupBy("bucket", "part").applyInArrow(_fold, folded.schema)
-        verdicts = _settle_in_memory(records.join(overflowing, "bucket", "left_anti"), buckets)
-        verdicts = verdicts.unionByName(_settle(refolded, table_bytes, level + 1))
+        decisions = _settle_in_memory(records.join(overflowing, "bucket", "left_anti"), buckets)
+        decisions = decisions.unionByName(_settle(refolded, table_bytes, level + 1))
     else:
-        verdicts = _settle_in_memory(records, buckets)
-    return _pass_to_members(spilled.select("record", "members").join(verdicts, "record"))
+        decisions = _settle_in_memory(records, buckets)
+    return _pass_to_members(spilled.select("record", "members").join(decisions, "record"))
 
 
 def _settle_in_memory(records: DataFrame, buckets: int) -> DataFrame:

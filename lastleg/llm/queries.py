@@ -84,8 +84,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the document that stays for its text, how many have that text, and the text's digest."""
-    verdicts = exact_duplicates(read_corpus_table(spark, data_dir, "documents"))
-    return verdicts.selectExpr("doc_id", "keep_id", "group_size", "kept", "lower(hex(content_sha256)) AS text_sha256")
+    decisions = exact_duplicates(read_corpus_table(spark, data_dir, "documents"))
+    return decisions.selectExpr("doc_id", "keep_id", "group_size", "kept", "lower(hex(content_sha256)) AS text_sha256")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
