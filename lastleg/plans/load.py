@@ -17,8 +17,11 @@ def load_orders(spark: SparkSession, input_folder: str, cities: DataFrame, locat
     Of the valid records with one id, the first by file name and line is loaded. Each table is replaced in one
     step and depends on the input alone, so a stopped load is simply run again.
     """
-    check_city_lookup(cities)
-    lines = as_table(conform_orders(read_exports(spark, input_folder)), "lines")
+
+    def stage_lines() -> DataFrame:
+        return as_table(conform_orders(read_exports(spark, input_folder)), "lines")
+
+    _, lines = run_together(spark, [lambda: check_city_lookup(cities), stage_lines])
     decided, shifts = run_together(spark, [lambda: with_outcome(lines, FILE_ORDER), lambda: line_shifts(lines)])
     warehouse = Warehouse(spark, location)
     writes = (

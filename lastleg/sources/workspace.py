@@ -1,5 +1,7 @@
 """Working folders on the shared storage that ``spark.checkpoint.dir`` names."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -19,7 +21,7 @@ def ensure_checkpoint_folder(spark: SparkSession) -> str:
         return configured or active
     if not configured and not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    folder = configured or tempfile.mkdtemp(prefix="lastleg-")
+    folder = configured or _folder_for_this_run()
     context.setCheckpointDir(folder)
     return folder
 
@@ -27,3 +29,9 @@ def ensure_checkpoint_folder(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for a job that was given no output location."""
     return f"{ensure_checkpoint_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _folder_for_this_run() -> str:
+    folder = tempfile.mkdtemp(prefix="lastleg-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
