@@ -5,15 +5,17 @@ their prefixes, so only prefix shingles are joined. Candidates then pass a lengt
 suffix filter, and each distinct pair is verified once on the whole sets.
 
 Groups of copies never turn into all their pairs. Equal sets are folded into one. Each set is then tried against the
-most typical holder of each of its prefix shingles, which connects a crowd of near copies with as many checks as it
-has members. After that, all candidates that still lie in different components are tried, so no link is missed.
+most typical holder of each of its prefix shingles, which connects a crowd of near copies with about as many checks as
+it has members. Where crowds share shingles, the sets left outside do the same with the typical ones of each size.
+After that, all candidates that still lie in different components are tried, so no link is missed.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.llm.arrays import from_binary, owners_of, ranges
@@ -24,9 +26,19 @@ from lastleg.llm.shingles import EXACT_FREQUENCIES, RANK_SHIFT, ranked_sets
 from lastleg.llm.tasks import hashed_group, stage, stage_measured
 
 # The holders of one shingle are joined in cells of about this many.
-CELL_SETS = 256
+CELL_SETS = 64
 
 _SIZE_BANDS_PER_DOUBLING = 32
+# How often crowds are looked for before the remaining candidates are all tried. It changes the cost, not the result.
+_SHORTCUTS = 4
+
+
+class _Contest(NamedTuple):
+    """The ``holders`` of the shingles that several components have, and their ``bands`` of about equal set size."""
+
+    holders: DataFrame
+    bands: DataFrame
+    most_cells: int
 
 
 def similarity_groups(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -56,7 +68,8 @@ def similar_pairs(documents: DataFrame, width: int = 5, percent: int = 75) -> tu
     crowd of near copies has quadratically many pairs; :func:`similarity_groups` does without them.
     """
     members, sets = _fold_equal_sets(documents, width, percent)
-    links = _verify(_pairs_across(_prefixes(sets, percent).withColumn("component", F.col("set_id"))), sets, percent)
+    contest = _contest(_prefixes(sets, percent).withColumn("component", F.col("set_id")))
+    links = _verify(_pairs_across(contest), sets, percent)
     named = links.join(sets.selectExpr("set_id", "head.doc_id AS one"), "set_id")
     named = named.join(sets.selectExpr("set_id AS other_id", "head.doc_id AS other"), "other_id")
     return (
@@ -68,17 +81,7 @@ def similar_pairs(documents: DataFrame, width: int = 5, percent: int = 75) -> tu
 def _grouped(documents: DataFrame, width: int, percent: int) -> DataFrame:
     """Each distinct document with the key of its component's ``head``."""
     members, sets = _fold_equal_sets(documents, width, percent)
-    prefixes = stage(_prefixes(sets, percent))
-
-    tried = stage(_pairs_with_typical(prefixes))
-    links = stage(_verify(tried, sets, percent).drop("jaccard"))
-    components = connected_components(links)
-
-    untried = _pairs_across(_with_component(prefixes, components)).join(tried, ["set_id", "other_id"], "left_anti")
-    more_links, measured = stage_measured(_verify(untried, sets, percent).drop("jaccard"))
-    if measured["row_count"]:
-        components = connected_components(links.unionByName(more_links))
-
+    components = _components(sets, percent)
     placed = _with_component(sets.select("set_id", "digest", "head", "row_count"), components)
     totals = stage(placed.groupBy("component").agg(F.expr("min(head) AS head"), F.expr("sum(row_count) AS row_count")))
     by_digest = placed.select("digest", "component").join(totals, "component")
@@ -87,6 +90,32 @@ def _grouped(documents: DataFrame, width: int, percent: int) -> DataFrame:
     return linkable.unionByName(alone).withColumnRenamed("row_count", "component_size")
 
 
+def _components(sets: DataFrame, percent: int) -> DataFrame:
+    """The connected components of all links, found without trying the pairs that are connected already."""
+    prefixes = stage(_prefixes(sets, percent))
+    tried = stage(_pairs_with_typical(prefixes))
+    components = connected_components(_verify(tried, sets, percent).drop("jaccard"))
+
+    def new_links(pairs: DataFrame) -> tuple[DataFrame, int]:
+        nonlocal tried
+        untried = stage(pairs.join(tried, tried.columns, "left_anti"))
+        tried = tried.union(untried)
+        links, measured = stage_measured(_verify(untried, sets, percent).drop("jaccard"))
+        return links, measured["row_count"]
+
+    contest = _contest(_with_component(prefixes, components))
+    for _ in range(_SHORTCUTS if contest.most_cells > 1 else 0):
+        links, found = new_links(_pairs_with_typical_of_band(contest))
+        if found:
+            components = connected_components(components.union(links))
+            contest = _contest(_with_component(prefixes, components))
+        if found < CELL_SETS:
+            break
+
+    links, found = new_links(_pairs_across(contest))
+    return connected_components(components.union(links)) if found else components
+
+
 def _fold_equal_sets(documents: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """All distinct documents, and the distinct sets among them that share enough to have a link."""
     if width < 1 or not 0 < percent <= 100:
@@ -101,7 +130,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """One row per prefix shingle that a different set may have.
 
     ``reach`` is the size of the largest set that can be similar if this is the first shingle in common, given how few
-    are left from its position on. ``oddness`` is the share of the set that no other document has.
+    are left from its position on. ``oddness`` falls with the mean frequency class of the set's shingles.
     """
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +148,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
                     "set_id": batch["set_id"].take(rows),
                     "size": sizes[rows],
                     "reach": (bounds[rows + 1] - places) * (100 + percent) // percent - sizes[rows],
-                    "oddness": (1 - shared_counts / sizes)[rows],
+                    "oddness": (-np.add.reduceat(shared >> RANK_SHIFT, bounds[:-1]) / sizes)[rows],
                 }
             )
 
@@ -127,14 +156,10 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     return sets.select("set_id", "size", "copies", "shared").mapInArrow(explode, columns)
 
 
-def _within_reach() -> Column:
-    """The positional filter. At a set's first shingle the reach is its size over the threshold: the length filter."""
-    return F.expr("size <= other.reach AND other.size <= reach")
-
-
 def _distinct_pairs(candidates: DataFrame) -> DataFrame:
-    ends = ("set_id", "other.set_id")
-    return candidates.select(F.least(*ends).alias("set_id"), F.greatest(*ends).alias("other_id")).distinct()
+    """The pairs that pass the positional filter. No reach exceeds size over threshold, which is the length filter."""
+    passed, ends = candidates.where("size <= other.reach AND other.size <= reach"), ("set_id", "other.set_id")
+    return passed.select(F.least(*ends).alias("set_id"), F.greatest(*ends).alias("other_id")).distinct()
 
 
 def _pairs_with_typical(prefixes: DataFrame) -> DataFrame:
@@ -142,33 +167,47 @@ def _pairs_with_typical(prefixes: DataFrame) -> DataFrame:
     holders = prefixes.groupBy("shingle")
     typical = holders.agg(F.expr("min(struct(oddness, set_id, size, reach)) AS other"), F.expr("count(*) AS holders"))
     paired = prefixes.join(stage(typical.where("holders > 1").drop("holders")), "shingle")
-    return _distinct_pairs(paired.where(_within_reach()).where("set_id != other.set_id"))
-
+    return _distinct_pairs(paired.where("set_id != other.set_id"))
 
-def _pairs_across(prefixes: DataFrame) -> DataFrame:
-    """All candidate pairs whose sets lie in different components.
 
-    Of a shingle's holders, only those outside its largest component look for partners, so pairs inside a crowd are
-    never formed. They visit the cells that may hold a set within reach; a frequent shingle has many cells.
-    """
+def _contest(prefixes: DataFrame) -> _Contest:
     shares = prefixes.groupBy("shingle", "component").count().groupBy("shingle")
     contested = shares.agg(F.expr("max_by(component, count) AS largest"), F.expr("count(*) AS components"))
-    band = F.floor(F.log2("size") * _SIZE_BANDS_PER_DOUBLING)
+    # The largest component has the even bands, and all others the odd ones.
+    band = F.expr(f"2 * floor(log2(size) * {_SIZE_BANDS_PER_DOUBLING}) + int(component != largest)")
     holders = prefixes.join(stage(contested.where("components > 1").drop("components")), "shingle")
-    holders = stage(holders.drop("oddness").withColumn("band", band))
-    limits = ("min(size) AS smallest", "max(reach) AS farthest", f"int(ceil(count(*) / {CELL_SETS})) AS cells")
-    bands = stage(holders.groupBy("shingle", "band").agg(*map(F.expr, limits)))
-
-    residents = holders.join(bands, ["shingle", "band"]).withColumn("cell", hashed_group(F.col("cells"), "set_id"))
-    visitors = (
-        holders.where("component != largest")
-        .selectExpr("shingle", "struct(set_id, size, reach, component) AS other")
-        .join(bands, "shingle")
-        .where("smallest <= other.reach AND other.size <= farthest")
-        .selectExpr("shingle", "band", "explode(sequence(0, cells - 1)) AS cell", "other")
+    holders = stage(holders.withColumn("band", band))
+    summaries = (
+        "min(size) AS smallest",
+        "max(reach) AS farthest",
+        "min(struct(oddness, set_id, size, reach, component)) AS typical",
+        f"int(ceil(count(*) / {CELL_SETS})) AS cells",
     )
-    met = residents.join(visitors, ["shingle", "band", "cell"])
-    return _distinct_pairs(met.where(_within_reach()).where("component = largest OR component < other.component"))
+    bands = holders.groupBy("shingle", "band").agg(*map(F.expr, summaries))
+    bands, measured = stage_measured(bands, most_cells="coalesce(max(cells), 0)")
+    return _Contest(holders, bands, measured["most_cells"])
+
+
+def _visits(contest: _Contest) -> DataFrame:
+    """Each band with every ``other`` set that may have a partner in it.
+
+    Only the sets outside a shingle's largest component go looking, so pairs inside a crowd are never formed.
+    """
+    outside = contest.holders.where("component != largest")
+    visitors = outside.selectExpr("shingle", "struct(set_id, size, reach, component) AS other")
+    return visitors.join(contest.bands, "shingle").where("smallest <= other.reach AND other.size <= farthest")
+
+
+def _pairs_with_typical_of_band(contest: _Contest) -> DataFrame:
+    return _distinct_pairs(_visits(contest).select("typical.*", "other").where("component != other.component"))
+
+
+def _pairs_across(contest: _Contest) -> DataFrame:
+    """All candidate pairs whose sets lie in different components. A full band is spread over many cells."""
+    residents = contest.holders.join(contest.bands, ["shingle", "band"])
+    residents = residents.withColumn("cell", hashed_group(F.col("cells"), "set_id"))
+    visitors = _visits(contest).selectExpr("shingle", "band", "explode(sequence(0, cells - 1)) AS cell", "other")
+    return _distinct_pairs(residents.join(visitors, ["shingle", "band", "cell"]).where("component != other.component"))
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

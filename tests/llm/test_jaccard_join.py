@@ -59,9 +59,17 @@ def tiny_portions(monkeypatch):
     monkeypatch.setattr(jaccard_join, "CELL_SETS", 2)
 
 
+@pytest.fixture
+def checked(monkeypatch):
+    """The pairs that get verified."""
+    pairs, verify = [], jaccard_join._verify
+    monkeypatch.setattr(jaccard_join, "_verify", lambda new, *rest: pairs.extend(new.collect()) or verify(new, *rest))
+    return pairs
+
+
 @settings(database=None, deadline=None, max_examples=300)
 @given(st.sets(st.integers(0, 24), min_size=1), st.sets(st.integers(0, 24)), st.integers(1, 100))
-def test_the_filters_never_change_a_verdict(one, changes, percent):
+def test_the_filters_never_change_a_decision(one, changes, percent):
     other = one ^ changes or one
     arrays = np.array(sorted(one)), np.array(sorted(other))
     similar = 100 * len(one & other) >= percent * len(one | other)
@@ -70,10 +78,11 @@ def test_the_filters_never_change_a_verdict(one, changes, percent):
 
 
 @pytest.mark.parametrize("width, percent, vocabulary", [(5, 75, 500), (1, 85, 40)])
-def test_groups_equal_brute_force(spark, tiny_portions, width, percent, vocabulary):
+def test_groups_equal_brute_force(spark, tiny_portions, checked, width, percent, vocabulary):
     rows = drifting_texts(300, vocabulary) + odd_texts()
     found = similarity_groups(with_clashes(texts_frame(spark, rows)), width, percent)
     assert bag(found.collect()) == bag(brute_force(rows, width, percent))
+    assert len(checked) == len(set(checked))
 
 
 def test_pairs_hold_every_link_between_different_sets(spark, tiny_portions):
@@ -91,17 +100,23 @@ def test_pairs_hold_every_link_between_different_sets(spark, tiny_portions):
     assert all(stands_for.get(doc_id, doc_id) == representatives[shingles(text, 2)] for doc_id, text in rows if text)
 
 
-def test_a_crowd_of_near_copies_costs_checks_in_proportion_and_none_twice(spark, monkeypatch):
-    checked, verify = [], jaccard_join._verify
-    monkeypatch.setattr(
-        jaccard_join, "_verify", lambda pairs, *rest: checked.extend(pairs.collect()) or verify(pairs, *rest)
-    )
+def test_a_crowd_of_near_copies_costs_checks_in_proportion_and_none_twice(spark, checked):
     rows = [(i, f"{prose(0, 80)} own{i}") for i in range(1000)] + [(i, prose(0, 80)) for i in range(1000, 1500)]
 
     assert {row.component_id for row in similarity_groups(texts_frame(spark, rows)).collect()} == {0}
     assert len(checked) == len(set(checked)) == 1000
 
 
+def test_crowds_with_repeated_edits_and_shared_shingles_are_connected_without_their_pairs(spark, checked):
+    rng, words = random.Random(0), prose(0, 150).split()
+    edits = (rng.sample(range(150), rng.randint(1, 3)) for _ in range(2000))
+    texts = [" ".join(word for place, word in enumerate(words) if place not in gone) for gone in edits]
+    rows = enumerate(texts + [" ".join([*words[:80], f"own{i}"]) for i in range(1000)])
+
+    assert {row.component_id for row in similarity_groups(texts_frame(spark, rows)).collect()} == {0, 2000}
+    assert len(checked) == len(set(checked)) < 15_000
+
+
 def test_the_first_whole_row_of_each_group_stays(spark):
     text = prose(1, 60)
     rows = [
