@@ -1,11 +1,16 @@
 """Cumulative-link ordinal regression: ``P(grade > k) = sigmoid(features · weights - thresholds[k])``."""
 
+from collections import deque
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
-_TOLERANCE = 1e-4
-_MAX_STEPS = 3000
+# The absolute penalty is rounded off within this distance of 0, so that the loss has a gradient everywhere.
+_ROUNDING = 0.01
+_TOLERANCE = 1e-5
+_MAX_STEPS = 1000
+_MEMORY = 10
 
 
 class SparseRows(NamedTuple):
@@ -24,47 +29,55 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 def fit_ordinal(features: SparseRows, width: int, grades: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
     """The ``width`` weights that all grades share, and the ascending thresholds between grades 0, 1, 2 and so on.
 
-    Maximises the likelihood less ``penalty`` times an elastic net on the weights, by accelerated proximal gradient
-    steps. The thresholds are held as the first one and the logs of their gaps, which keeps them in order.
+    Maximises the log likelihood less ``penalty`` times an elastic net on the weights. The thresholds are held as the
+    first one and the logs of their gaps, which keeps them in order.
     """
-    share_up_to = np.cumsum(np.bincount(grades))[:-1] / len(grades)
-    start = np.log(share_up_to / (1 - share_up_to))
-    # Each coordinate steps in inverse proportion to its curvature, so rare features learn as fast as frequent ones.
-    squares = np.bincount(features.columns, features.values**2, width)
-    curvatures = np.concatenate([squares + 1e-9, np.full(len(start), len(grades))])
 
     def thresholds_at(point: np.ndarray) -> np.ndarray:
         return np.cumsum([point[width], *np.exp(point[width + 1 :])])
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
-        latent = np.bincount(features.rows, features.values * point[features.columns], len(grades))
-        cuts = np.array([-np.inf, *thresholds_at(point), np.inf])
-        upper, lower, gaps = cuts[grades + 1] - latent, cuts[grades] - latent, np.diff(cuts)[grades]
-        loss = np.sum(np.logaddexp(0, -upper) + np.logaddexp(0, lower) - np.log(-np.expm1(-gaps)))
-        by_upper, by_lower = -sigmoid(-upper) - 1 / np.expm1(gaps), sigmoid(lower) + 1 / np.expm1(gaps)
+        weights, cuts = point[:width], np.array([-np.inf, *thresholds_at(point), np.inf])
+        latent = np.bincount(features.rows, features.values * weights[features.columns], len(grades))
+        upper, lower = cuts[grades + 1] - latent, cuts[grades] - latent
+        # sigmoid(upper) - sigmoid(lower) is the product of sigmoid(upper), sigmoid(-lower) and this.
+        opening = -np.expm1(-np.diff(cuts))[grades]
+        sizes = np.hypot(weights, _ROUNDING)
+        loss = np.sum(np.logaddexp(0, -upper) + np.logaddexp(0, lower) - np.log(opening))
+        loss += penalty * np.sum(sizes - _ROUNDING + weights**2 / 2)
+
+        by_upper, by_lower = sigmoid(upper) - 1 / opening, 1 / opening - sigmoid(-lower)
         by_weight = np.bincount(features.columns, features.values * -(by_upper + by_lower)[features.rows], width)
         by_cut = np.bincount(grades + 1, by_upper, len(cuts)) + np.bincount(grades, by_lower, len(cuts))
         by_gap = np.cumsum(by_cut[-2:0:-1])[::-1] * [1, *np.exp(point[width + 1 :])]
-        return loss, np.concatenate([by_weight, by_gap])
+        return loss, np.concatenate([by_weight + penalty * (weights / sizes + weights), by_gap])
 
-    point = ahead = np.concatenate([np.zeros(width), start[:1], np.log(np.diff(start))])
-    rate, run = 1.0, 0
-    for _ in range(_MAX_STEPS):
-        loss, gradient = loss_and_gradient(ahead)
-        while True:
-            steps = rate / curvatures
-            moved = ahead - steps * gradient
-            moved[:width] = _shrunk(moved[:width], penalty * steps[:width])
-            change = moved - ahead
-            if loss_and_gradient(moved)[0] <= loss + gradient @ change + (change**2 / steps).sum() / 2 + 1e-9:
-                break
-            rate /= 2
-        run = 0 if (change * curvatures) @ (moved - point) < 0 else run + 1
-        point, ahead, rate = moved, moved + run / (run + 3) * (moved - point), rate * 1.1
-        if np.abs(change).max() < _TOLERANCE:
-            break
-    return point[:width], thresholds_at(point)
+    share_up_to = np.cumsum(np.bincount(grades))[:-1] / len(grades)
+    start = np.log(share_up_to / (1 - share_up_to))
+    best = _minimise(loss_and_gradient, np.concatenate([np.zeros(width), start[:1], np.log(np.diff(start))]))
+    return best[:width], thresholds_at(best)
 
 
-def _shrunk(weights: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-    return np.sign(weights) * np.maximum(np.abs(weights) - amounts, 0) / (1 + amounts)
+def _minimise(loss_and_gradient: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
+    """Limited-memory BFGS with a backtracking line search."""
+    history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=_MEMORY)
+    loss, gradient = loss_and_gradient(point)
+    for _ in range(_MAX_STEPS):
+        direction, amounts = -gradient, []
+        for moved, turned, curvature in reversed(history):
+            amounts.append(moved @ direction / curvature)
+            direction = direction - amounts[-1] * turned
+        if history:
+            direction = direction * history[-1][2] / (history[-1][1] @ history[-1][1])
+        for (moved, turned, curvature), amount in zip(history, reversed(amounts)):
+            direction = direction + (amount - turned @ direction / curvature) * moved
+
+        step = direction / max(1, np.abs(direction).max())
+        while (reached := loss_and_gradient(point + step))[0] > loss + 1e-4 * gradient @ step:
+            step /= 2
+        if (curvature := step @ (reached[1] - gradient)) > 0:
+            history.append((step, reached[1] - gradient, curvature))
+        gained, point, (loss, gradient) = loss - reached[0], point + step, reached
+        if gained <= _TOLERANCE:
+            break
+    return point

@@ -34,7 +34,7 @@ class SeverityModel:
     grades: np.ndarray
 
     def assess(self, texts: pa.Array, reject_from: float) -> pa.StructArray:
-        """The expected grade of each text, its median grade, and the verdict."""
+        """The expected grade of each text, its median grade, and the decision."""
         found = text_features(texts, self.features)
         latent = np.bincount(found.rows, found.values * self.weights[found.columns], len(texts))
         above = sigmoid(latent[:, None] - self.thresholds)
@@ -50,15 +50,16 @@ def train_severity_model(
 
     The model is fitted on at most ``max_examples`` labelled documents, chosen by a hash of their id. Null grades and
     null texts are no examples, and an id or a text that is labelled several times counts once, with its highest
-    grade. The executors screen all features and keep those that go with higher grades by ``min_excess`` standard errors,
-    so only the sample's values of those are collected. With fewer than two grades, every text gets the one grade
-    seen, or 0.
+    grade. The executors screen all features and keep those that go with higher grades by ``min_excess`` standard
+    errors, so only the sample's values of those are collected. With fewer than two grades, every text gets the one
+    grade seen, or 0.
     """
     expose_library(documents.sparkSession)
     texts = documents.where("text IS NOT NULL").select("doc_id", readable_text().alias("text"))
     graded = labels.where("grade IS NOT NULL").groupBy("doc_id").agg(F.expr("max(bigint(grade)) AS grade"))
-    chosen = graded.join(texts.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    sample = texts.join(broadcast_if_small(chosen), "doc_id").groupBy("doc_id", "grade").agg(F.expr("max(text) AS text"))
+    present = graded.join(texts.select("doc_id"), "doc_id", "left_semi")
+    chosen = broadcast_if_small(present.orderBy(F.xxhash64("doc_id")).limit(max_examples))
+    sample = texts.join(chosen, "doc_id").groupBy("doc_id", "grade").agg(F.expr("max(text) AS text"))
     examples = stage(sample.groupBy("text").agg(F.expr("max(grade) AS grade"), F.expr("bigint(min(doc_id)) AS doc_id")))
 
     outcomes = examples.select("doc_id", "grade").toArrow().sort_by("doc_id")
@@ -71,7 +72,7 @@ def train_severity_model(
     doc_ids, columns, values = (column.to_numpy() for column in _values(examples, features).columns)
     rows = np.searchsorted(outcomes["doc_id"].to_numpy(), doc_ids)
     weights, thresholds = fit_ordinal(SparseRows(rows, columns, values), len(features), ranks, penalty)
-    return SeverityModel(features[weights != 0], weights[weights != 0], thresholds, grades)
+    return SeverityModel(features, weights, thresholds, grades)
 
 
 def assess_toxicity(documents: DataFrame, model: SeverityModel, reject_from: float = REJECTED_SEVERITY) -> DataFrame:
