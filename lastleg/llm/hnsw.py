@@ -12,6 +12,10 @@ import numpy as np
 from lastleg.llm.arrays import ranges, run_bounds
 
 _LOCKSTEP = 256
+# Nodes that a search expands per step. Updating its beam costs more than looking at a few nodes too many.
+_EXPANSIONS = 8
+# Vectors are gathered in portions that stay in the processor's cache.
+_CACHED_VALUES = 100_000
 
 
 @dataclass(frozen=True)
@@ -66,7 +70,7 @@ class Graph:
     def _search_layer(
         self, level: int, queries: np.ndarray, entries: np.ndarray, beam: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Expand each query's best unexpanded node, keeping its ``beam`` best, until none is left."""
+        """Expand each query's best unexpanded nodes, keeping its ``beam`` best, until none is left."""
         layer = self.layer(level)
         nodes = np.full((len(queries), beam), -1, np.int32)
         nodes[:, : entries.shape[1]] = entries
@@ -76,12 +80,13 @@ class Graph:
         seen[:, -1] = True
         np.put_along_axis(seen, nodes, True, axis=1)
 
+        at_once = min(beam, _EXPANSIONS)
         while len(active := np.flatnonzero(is_open.any(axis=1))):
-            best = np.where(is_open[active], scores[active], -np.inf).argmax(axis=1)
-            is_open[active, best] = False
-            reached = layer[nodes[active, best]]
-            reached[seen[active[:, None], reached]] = -1
-            seen[active[:, None], reached] = True
+            rows = active[:, None]
+            best = np.argpartition(np.where(is_open[active], -scores[active], np.inf), at_once - 1)[:, :at_once]
+            neighbours = np.where(is_open[rows, best, None], layer[nodes[rows, best]], -1)
+            is_open[rows, best] = False
+            reached = _unseen(neighbours.reshape(len(active), -1), seen, rows)
 
             merged = np.hstack([scores[active], self._scores(queries[active], reached)])
             kept = np.argpartition(merged, -beam, axis=1)[:, -beam:] + merged.shape[1] * np.arange(len(active))[:, None]
@@ -91,7 +96,11 @@ class Graph:
         return nodes, scores
 
     def _scores(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        return np.where(nodes >= 0, (self.vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0], -np.inf)
+        scores = np.empty((*nodes.shape, 1), np.float32)
+        step = max(_CACHED_VALUES // max(nodes.shape[1] * queries.shape[1], 1), 1)
+        for part in (slice(start, start + step) for start in range(0, len(nodes), step)):
+            np.matmul(self.vectors.take(nodes[part], axis=0), queries[part, :, None], out=scores[part])
+        return np.where(nodes >= 0, scores[:, :, 0], -np.inf)
 
     def _spread_out(self, nodes: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
         """Choose among candidates, best first, preferring those closer to the node than to any chosen before."""
@@ -125,6 +134,15 @@ class Graph:
             layer[owners] = offered[:, :width]
 
 
+def _unseen(nodes: np.ndarray, seen: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Mark ``nodes`` as seen in their ``rows``, and return the new ones, each once and moved to the right."""
+    nodes = np.sort(np.where(seen[rows, nodes], -1, nodes))
+    nodes = nodes[:, np.count_nonzero(nodes < 0, axis=1).min() :]
+    nodes[:, 1:][nodes[:, 1:] == nodes[:, :-1]] = -1
+    seen[rows, nodes] = True
+    return nodes
+
+
 def _best(nodes: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(-scores, axis=1)[:, :count]
     return np.take_along_axis(nodes, order, axis=1), np.take_along_axis(scores, order, axis=1)
