@@ -1,6 +1,8 @@
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpus import odd_texts, write_corpus
+from tests.llm.corpus import CLASHING, SCHEMAS, odd_texts, write_corpus
 
 
 @pytest.fixture(scope="session")
@@ -21,3 +23,15 @@ def odd_corpus_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_corpus_dir(tmp_path_factory):
     return write_corpus(tmp_path_factory.mktemp("empty_corpus"))
+
+
+@pytest.fixture(scope="session")
+def null_corpus_dir(tmp_path_factory):
+    """Three rows of nulls per table, beside extra columns that are named like results and working columns."""
+    folder = tmp_path_factory.mktemp("null_corpus")
+    results = "held_out lang_pred score source_size target taken rank spans piece length ids offset grade chars lines"
+    for name, schema in SCHEMAS.items():
+        columns = {field.name: pa.nulls(3, field.type) for field in schema}
+        extras = dict.fromkeys([*CLASHING, *results.split()], ["own"] * 3)
+        pq.write_table(pa.table({**columns, **extras}), folder / f"{name}.parquet")
+    return str(folder)

@@ -35,7 +35,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert checked_sequences(packed, 4096) <= sum(row.length for row in packed) / 4096 + 2
 
 
-@pytest.mark.parametrize("data", ["odd_corpus_dir", "empty_corpus_dir"])
+@pytest.mark.parametrize("data", ["odd_corpus_dir", "null_corpus_dir", "empty_corpus_dir"])
 def test_odd_and_empty_tables_go_through(request, spark, data):
     packed = corpus_pipeline.run(spark, request.getfixturevalue(data)).collect()
     assert bool(checked_sequences(packed, 4096)) == (data == "odd_corpus_dir")

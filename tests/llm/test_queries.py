@@ -37,3 +37,10 @@ def test_every_odd_row_gets_a_result(spark, odd_corpus_dir, name):
         assert list(map(tuple, rows)) == [(0, 1, 1, 4.0)]
     else:
         assert len([row for row in rows if row.asDict().get("piece", 0) == 0]) == len(odd_texts())
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_rows_of_nulls_with_clashing_columns_get_a_result(spark, null_corpus_dir, name):
+    rows = QUERIES[name](spark, null_corpus_dir).collect()
+    assert len(rows) == (0 if name == "nearest_neighbours" else 3)
+    assert not any("own" in tuple(row) for row in rows)

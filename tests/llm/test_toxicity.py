@@ -1,5 +1,6 @@
 """The rude words here are made up for the tests."""
 
+import os
 import random
 
 import numpy as np
@@ -58,8 +59,8 @@ def test_labels_that_teach_nothing_reject_nothing(spark):
         assert drop_toxic(documents, train_severity_model(documents, taught)).count() == 3
 
 
-def test_held_out_labels_are_predicted(spark, sample_dir):
-    larger_dir = sample_dir.removesuffix("0.01") + "0.1"
+def test_held_out_labels_are_predicted(spark):
+    larger_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     documents = spark.read.parquet(f"{larger_dir}/documents.parquet")
     labels = spark.read.parquet(f"{larger_dir}/labels.parquet").selectExpr("doc_id", "toxic AS grade", "toxic")
     model = train_severity_model(documents, labels.where("doc_id % 3 != 0"), max_examples=2000)
