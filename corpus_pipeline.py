@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lastleg.llm.inputs import read_corpus_table
 from lastleg.llm.jaccard_join import drop_near_duplicates
-from lastleg.llm.mixing import mix_sources, source_sizes
+from lastleg.llm.mixing import document_sizes, mix_sources
 from lastleg.llm.packing import pack_pieces
 from lastleg.llm.recipe import SEQUENCE_TOKENS, mix_plan, toxicity_model, training_pieces
 from lastleg.llm.shared_lines import keep_own_content
 from lastleg.llm.toxicity import drop_toxic
+from lastleg.operators.staging import checkpoint
 from lastleg.session import build_session
 from lastleg.sources.workspace import fresh_folder
 
@@ -38,7 +39,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources come to their target weights. Copies keep their id."""
-    return mix_sources(docs, mix_plan(source_sizes(docs)))
+    return mix_sources(docs, mix_plan(checkpoint(document_sizes(docs))))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Mixing sources to target weights, with DataFrame operations alone.
 
 Sizes are summed per source, weights become targets and repetition rates, and each document is emitted
-``floor(rate)`` times plus once more with probability ``rate - floor(rate)``. Sources may be as many as web hosts:
-they are never collected, and their table is broadcast only if it is measured to be small.
+``floor(rate)`` times plus once more with probability ``rate - floor(rate)``. Chance can leave a small source far from
+its target, so each source may take the best of several seeds. Sources may be as many as web hosts: they are never
+collected, and their table is broadcast only if it is measured to be small.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,19 +11,25 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastleg.functions.draws import Draws
 from lastleg.llm.rows import wrapped
 from lastleg.llm.words import WORD_PATTERN
 from lastleg.operators.joins import join_null_safe
 from lastleg.operators.ranking import running_totals
 from lastleg.operators.staging import broadcast_if_small, checkpoint_measured
 
+_DRAW_STEPS = 2**52
+
 
 def word_count(column: str = "text") -> Column:
     """The number of words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(column, F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
 
 
+def document_sizes(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``source`` and the ``size`` in words of every row, which is all that planning a mix needs."""
+    return documents.select("doc_id", "source", word_count().alias("size"))
+
+
 def source_sizes(documents: DataFrame, size: Column | None = None) -> DataFrame:
     """``source`` and ``source_size``, the sum of ``size``, which defaults to words. Null is a source of its own."""
     total = F.sum(word_count() if size is None else size)
@@ -74,14 +81,37 @@ def plan_mix(weighted: DataFrame, budget: float = 1.0, max_rate: float = 4.0) ->
     return sources.withColumns({"target": target, "rate": F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0))})
 
 
-def mix_sources(documents: DataFrame, plan: DataFrame, seed: int = 42) -> DataFrame:
+def choose_seeds(plan: DataFrame, sized: DataFrame, seeds: Sequence[int] = range(32)) -> DataFrame:
+    """Add to each source of ``plan`` the ``seed`` whose draws bring it nearest to its target; the lowest, if tied.
+
+    ``sized`` has the columns of :func:`document_sizes`. All ``seeds`` are tried in one pass over it, which shuffles a
+    row per task and source. The miss that chance leaves shrinks about in proportion to their number.
+    """
+    rated = join_null_safe(sized.select("doc_id", "source", "size"), _rates(plan, "target"), ["source"])
+    trials = (f"struct(abs(sum(size * {_copies(f'{seed}L')}) - target) AS miss, {seed}L AS seed)" for seed in seeds)
+    best = rated.groupBy("source", "target").agg(F.expr(f"array_min(array({', '.join(trials)})).seed AS seed"))
+    return join_null_safe(plan.drop("seed"), best.drop("target"), ["source"], "left").fillna({"seed": min(seeds)})
+
+
+def mix_sources(documents: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
     """The rows of ``documents``, unchanged, each as often as the ``rate`` of its source in ``plan`` says.
 
-    The extra copy is drawn from a hash of ``seed`` and ``doc_id``, so reruns and retried tasks agree, and rows that
-    share an id, or have none, share their draw. A source that the plan lacks is left out. With a small plan no
-    document is shuffled; otherwise adaptive execution splits the join of a dominant source.
+    The extra copy is drawn from a hash of ``doc_id`` and the source's seed, which is ``seed`` unless the plan has
+    chosen one. So reruns and retried tasks agree, and rows of a source that share an id, or have none, share their
+    draw. A source that the plan lacks is left out. With a small plan no document is shuffled; otherwise adaptive
+    execution splits the join of a dominant source.
     """
-    drawn = wrapped(documents, source=F.col("source"), draw=Draws("doc_id", seed).uniform("mix"))
-    rated = join_null_safe(drawn, broadcast_if_small(plan.select("source", "rate")), ["source"])
-    copies = F.expr("int(floor(rate)) + int(draw < rate - floor(rate))")
-    return rated.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
+    seeded = plan if "seed" in plan.columns else plan.withColumn("seed", F.lit(seed))
+    rows = wrapped(documents, source=F.col("source"), doc_id=F.col("doc_id"))
+    rated = join_null_safe(rows, _rates(seeded, "seed"), ["source"])
+    return rated.selectExpr("row", f"explode(array_repeat(0, {_copies('bigint(seed)')}))").select("row.*")
+
+
+def _rates(plan: DataFrame, *more: str) -> DataFrame:
+    return broadcast_if_small(plan.select("source", "rate", *more))
+
+
+def _copies(seed: str) -> str:
+    """SQL for how often the document ``doc_id`` is emitted at a ``rate``."""
+    draw = f"pmod(xxhash64({seed}, doc_id), {_DRAW_STEPS}) / {_DRAW_STEPS}"
+    return f"(int(floor(rate)) + int({draw} < rate - floor(rate)))"

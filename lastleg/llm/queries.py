@@ -31,10 +31,9 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, its source's words and target, and the words that the mix takes from it."""
-    documents = read_corpus_table(spark, data_dir, "documents")
-    sized = documents.select("doc_id", "source", mixing.word_count().alias("size"))
+    sized = mixing.document_sizes(read_corpus_table(spark, data_dir, "documents"))
     sized = checkpoint(sized.withColumn("row_id", F.monotonically_increasing_id()))
-    plan = mix_plan(mixing.source_sizes(sized, F.col("size")))
+    plan = mix_plan(sized)
     mixed = mixing.mix_sources(sized, plan)
     emitted = mixed.groupBy("row_id").agg(F.expr("sum(size) AS taken"), F.expr("count(*) AS n"))
     return join_null_safe(sized.join(emitted, "row_id", "left"), broadcast_if_small(plan), ["source"]).selectExpr(

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from lastleg.llm.inputs import read_corpus_table
 from lastleg.llm.lattice import PieceVocabulary
-from lastleg.llm.mixing import cycled_weights, plan_mix
+from lastleg.llm.mixing import choose_seeds, cycled_weights, plan_mix, source_sizes
 from lastleg.llm.tokens import token_pieces, tokenizer_file
 from lastleg.llm.toxicity import SeverityModel, train_severity_model
+from lastleg.operators.staging import checkpoint
 
 LANGUAGE_PIECES = "piece_bpe_32k.model"
 
@@ -31,9 +32,10 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> SeverityModel:
     return train_severity_model(read_corpus_table(spark, data_dir, "documents"), labels)
 
 
-def mix_plan(sizes: DataFrame) -> DataFrame:
-    """The target and rate of every source."""
-    return plan_mix(cycled_weights(sizes, SOURCE_WEIGHTS), MIX_BUDGET, MAX_REPEATS)
+def mix_plan(sized: DataFrame) -> DataFrame:
+    """The target, rate and seed of every source. The documents' sizes are read twice, so they should be staged."""
+    weighted = cycled_weights(source_sizes(sized, F.col("size")), SOURCE_WEIGHTS)
+    return checkpoint(choose_seeds(plan_mix(weighted, MIX_BUDGET, MAX_REPEATS), sized))
 
 
 def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -3,8 +3,9 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from lastleg.llm.mixing import cycled_weights, mix_sources, named_weights, plan_mix, source_sizes
+from lastleg.llm.mixing import choose_seeds, cycled_weights, mix_sources, named_weights, plan_mix, source_sizes
 from lastleg.llm.queries import source_mix
 from lastleg.llm.words import WORD_PATTERN
 from tests.llm.corpus import bag, read_rows, with_clashes
@@ -48,6 +49,24 @@ def test_documents_are_repeated_by_their_rate_under_any_partitioning(spark):
     assert not re.search("Python|Arrow|Pandas|hashpartitioning", mixed._jdf.queryExecution().executedPlan().toString())
 
 
+def test_each_source_gets_the_seed_whose_mix_comes_nearest_to_its_target(spark):
+    sized = spark.range(90).selectExpr("id doc_id", "array('x', 'y', NULL)[id % 3] source", "id * id size")
+    plan = plan_mix(named_weights(source_sizes(sized, F.col("size")), {"x": 1.6, "y": 0.9, None: 0.5}))
+    targets = {row.source: row.target for row in plan.collect()}
+
+    def misses(mixed):
+        return {source: abs(taken - targets[source]) for source, taken in mixed.groupBy("source").sum("size").collect()}
+
+    tried = [misses(mix_sources(sized, plan, seed)) for seed in (3, 4, 5)]
+    best = misses(mix_sources(sized, choose_seeds(plan, sized, (3, 4, 5))))
+    assert best == {source: min(trial[source] for trial in tried) for source in targets}
+
+
+def test_sources_of_a_few_dozen_documents_come_near_their_targets(spark, sample_dir):
+    taken = source_mix(spark, sample_dir).groupBy("source", "target").sum("taken").collect()
+    assert all(words == pytest.approx(target, rel=0.03) for _, target, words in taken)
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "odd_corpus_dir"])
 def test_the_query_reports_sizes_targets_and_taken_words(request, spark, data):
     data_dir = request.getfixturevalue(data)
