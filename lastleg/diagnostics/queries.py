@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lastleg.diagnostics import segments, trends
+from lastleg.diagnostics import attribution, segments, trends
 from lastleg.operators.shaping import plain_numbers
 from lastleg.sources.inputs import read_orders
 
@@ -22,6 +22,11 @@ def cancellation_drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.drill_down(read_orders(spark, data_dir))
 
 
+def city_gap_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each city's gap to the network comes with traffic, weather, festivals and load."""
+    return attribution.city_gap_attribution(read_orders(spark, data_dir))
+
+
 def cancellation_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a city cancelled twice as often as in the four weeks before."""
     return plain_numbers(trends.spike_days(read_orders(spark, data_dir)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lastleg.operators.shaping import plain_numbers
-from lastleg.quality import audit, consistency, feed, profiles, validation
+from lastleg.quality import audit, consistency, drift, feed, profiles, validation
 from lastleg.sources.inputs import read_cities, read_orders, read_table
 from lastleg.sources.landing import parse_lines
 
@@ -38,6 +38,12 @@ def extract_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.column_profile(read_table(spark, data_dir, "order_extract"))
 
 
+def export_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each column of the raw extract's valid orders has moved from the stored orders."""
+    new = validation.valid_orders(read_table(spark, data_dir, "order_extract"), ["row_id"], drift.COMPARED_COLUMNS)
+    return drift.column_drift(read_orders(spark, data_dir), new)
+
+
 def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All values of the category columns, for filter lists and for finding stray spellings."""
     return plain_numbers(profiles.value_counts(read_orders(spark, data_dir)))
