@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lastleg.catalog import PACKAGES, all_queries, queries_of
 from lastleg.functions.times import GRAINS
-from lastleg.plans import bundle, dashboard, load, maintenance, rebuild, suites
+from lastleg.plans import bundle, dashboard, load, maintenance, rebuild, refresh, suites
 from lastleg.plans.periods import PeriodReports
 from lastleg.session import build_session
 from lastleg.sources.csv_files import export_orders
@@ -35,6 +35,8 @@ _ARGUMENTS = {
     "data_dir": {"help": "folder of input tables, each stored as <table>.parquet"},
     "exports": {"help": "CSV file, or folder of CSV files"},
     "source": {"help": "folder of Parquet files"},
+    "feed": {"help": "folder of Parquet files with new orders"},
+    "changes": {"help": "folder of Parquet files with inserts, corrections and deletions"},
     "orders": {"help": "Parquet snapshot of the orders"},
     "warehouse": {"help": "location of the stored tables"},
     "location": {"help": "a stored table or published result"},
@@ -84,6 +86,7 @@ def _parser() -> ArgumentParser:
     pace = ("--every", "--files-per-batch")
     add("query", _query, "name", "data_dir", "--save", "--rows")
     add("rebuild", _rebuild, "exports", "warehouse", "--cities", "--rows")
+    add("refresh", _refresh, "feed", "changes", "warehouse")
     add("load", _load, "exports", "warehouse", "--cities")
     add("append", _append, "source", "warehouse")
     add("merge", _merge, "source", "warehouse")
@@ -125,6 +128,12 @@ def _rebuild(spark: SparkSession, args: Namespace) -> None:
     _show({"cross-check": months.orderBy("month", "output")}, args.rows)
 
 
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Take in new orders and corrections, and update all results, report files and dashboard tables."""
+    feed, changes = read_files(spark, args.feed, "order_feed"), read_files(spark, args.changes, "order_changes")
+    print(f"{len(refresh.refresh(feed, changes, args.warehouse))} slices refreshed")
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Validate CSV exports and replace the stored orders with them."""
     warehouse = load.load_orders(spark, _exports(spark, args), _cities(spark, args), args.warehouse)

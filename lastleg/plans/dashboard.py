@@ -1,8 +1,8 @@
 """Publishing every table behind the dashboard as one consistent dataset."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lastleg.operators.shaping import stack_tables
 from lastleg.operators.totals import shared_totals
@@ -10,9 +10,11 @@ from lastleg.plans.publish import write_tables
 from lastleg.quality.validation import valid_orders
 from lastleg.reports import dashboard, kpi, root_cause
 from lastleg.reports.detail import enrich_orders
+from lastleg.sources.stored import StoredTable
 from lastleg.sources.versions import publishing
 from lastleg.sources.warehouse import laid_out
 
+_DETAIL = "order_detail"
 _LEVELS = {**dashboard.CHART_LEVELS, "conditions": (*dashboard.BLOCKS, "multiple_deliveries")}
 
 
@@ -26,25 +28,34 @@ def publish_dashboard(orders: DataFrame, cities: DataFrame, location: str) -> di
 
     The summary tables are unrounded, since the dashboard rounds for display; cards and charts are ready to show.
     """
-    spark = orders.sparkSession
-    with publishing(spark, location) as folder:
-        enriched = enrich_orders(orders, cities)
-        laid_out(enriched).write.parquet(f"{folder}/order_detail", partitionBy="month")
-        detail = spark.read.schema(enriched.schema).parquet(f"{folder}/order_detail")
-        levels = shared_totals(detail, _LEVELS)
-        reasons = root_cause.cancellation_reasons(levels["reason"], rounded=False)
-        summaries = {
-            "city_lookup": cities,
-            "kpi_summary": kpi.headline_kpis(levels["month"], rounded=False),
-            "monthly_trend": kpi.monthly_trend(levels["month"], rounded=False),
-            "city_performance": dashboard.city_table(levels["city"], cities, rounded=False),
-            "cancellation_drivers": dashboard.cancellation_driver_blocks(levels["conditions"], rounded=False),
-            "cancellation_reasons": reasons,
-            "delay_drivers": dashboard.delay_driver_grid(levels["conditions"], rounded=False),
-            "kpi_cards": dashboard.kpi_cards(levels["month"]),
-            "chart_series": dashboard.chart_points(levels, reasons),
-        }
-        return {"order_detail": detail, **write_tables(spark, summaries, folder)}
+    detail = detail_table(orders.sparkSession, location)
+    detail.replace(laid_out(enrich_orders(orders, cities)))
+    return publish_with_detail(detail, detail.read(), cities, location)
+
+
+def detail_table(spark: SparkSession, location: str, partition_by: Sequence[str] = ("month",)) -> StoredTable:
+    """Where the order detail of a dashboard is written. Its readers see a write only once it is published."""
+    return StoredTable(spark, f"{location}/{_DETAIL}", partition_by)
+
+
+def publish_with_detail(detail: StoredTable, rows: DataFrame, cities: DataFrame, location: str) -> dict[str, DataFrame]:
+    """Publish ``detail`` as it is now together with the summaries of ``rows``, which are its orders or their totals."""
+    spark = rows.sparkSession
+    levels = shared_totals(rows, _LEVELS)
+    reasons = root_cause.cancellation_reasons(levels["reason"], rounded=False)
+    summaries = {
+        "city_lookup": cities,
+        "kpi_summary": kpi.headline_kpis(levels["month"], rounded=False),
+        "monthly_trend": kpi.monthly_trend(levels["month"], rounded=False),
+        "city_performance": dashboard.city_table(levels["city"], cities, rounded=False),
+        "cancellation_drivers": dashboard.cancellation_driver_blocks(levels["conditions"], rounded=False),
+        "cancellation_reasons": reasons,
+        "delay_drivers": dashboard.delay_driver_grid(levels["conditions"], rounded=False),
+        "kpi_cards": dashboard.kpi_cards(levels["month"]),
+        "chart_series": dashboard.chart_points(levels, reasons),
+    }
+    with publishing(spark, location, snapshots={_DETAIL: detail.snapshot()}) as folder:
+        return {_DETAIL: detail.read(), **write_tables(spark, summaries, folder)}
 
 
 def dashboard_overview(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -8,7 +8,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from lastleg.sources.versions import published_folder
+from lastleg.sources.stored import StoredTable
+from lastleg.sources.versions import Versions, published_folder
 
 T = TypeVar("T")
 
@@ -31,5 +32,7 @@ def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: s
 
 
 def read_published(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """One table of the set that was last published at ``location``."""
+    """One table of the set that was last published at ``location``, be it written with the set or stored beside it."""
+    if snapshot := Versions(spark, location).current().get("snapshots", {}).get(name):
+        return StoredTable(spark, f"{location}/{name}").read(snapshot=snapshot)
     return spark.read.parquet(f"{published_folder(spark, location)}/{name}")

@@ -8,7 +8,7 @@ from lastleg.functions.times import GRAINS
 from lastleg.operators.shaping import plain_numbers, stack_tables
 from lastleg.operators.staging import checkpoint
 from lastleg.operators.totals import totals
-from lastleg.plans import dashboard, maintenance, suites
+from lastleg.plans import dashboard, maintenance, refresh, suites
 from lastleg.plans.periods import PeriodReports
 from lastleg.plans.publish import run_together
 from lastleg.plans.restatement import MonthlyFigures
@@ -17,7 +17,7 @@ from lastleg.schema import ORDER_COLUMNS
 from lastleg.sources.csv_files import export_orders, read_back_export
 from lastleg.sources.inputs import read_cities, read_orders, read_table
 from lastleg.sources.stored import StoredTable
-from lastleg.sources.warehouse import OrdersTable
+from lastleg.sources.warehouse import OrdersTable, Warehouse
 from lastleg.sources.workspace import fresh_folder
 
 
@@ -70,6 +70,17 @@ def merge_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().selectExpr(*ORDER_COLUMNS, "last_change_id")
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all outputs from the stored orders, refresh them with the feed and the changes, and list each."""
+    location = fresh_folder(spark, "warehouse")
+    warehouse = Warehouse(spark, location)
+    warehouse.cities.replace(read_cities(spark, data_dir))
+    warehouse.orders.replace(read_orders(spark, data_dir))
+    refresh.update_outputs(spark, location)
+    refresh.refresh(read_table(spark, data_dir, "order_feed"), read_table(spark, data_dir, "order_changes"), location)
+    return refresh.outputs_overview(spark, location)
+
+
 def restate_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish month and city figures, restate them for the change log, and show what moved."""
     orders = read_orders(spark, data_dir)

@@ -30,10 +30,13 @@ class SuiteRun(NamedTuple):
     levels: dict[str, DataFrame]
 
 
-def run_kpi_suite(orders: DataFrame, cities: DataFrame, location: str) -> SuiteRun:
-    """Publish the five KPI reports at ``location``, in place of earlier ones."""
+def run_kpi_suite(orders: DataFrame, cities: DataFrame, location: str, summary: DataFrame | None = None) -> SuiteRun:
+    """Publish the five KPI reports at ``location``, in place of earlier ones.
+
+    Given a ``summary``, the orders' totals by month, city and hour or finer, only the leaderboard scans the orders.
+    """
     spark = orders.sparkSession
-    levels = shared_totals(orders, _KPI_LEVELS)
+    levels = shared_totals(orders if summary is None else summary, _KPI_LEVELS)
     reports = {
         "headline_kpis": kpi.headline_kpis(levels["month"]),
         "monthly_trend": kpi.monthly_trend(levels["month"]),

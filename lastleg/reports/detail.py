@@ -12,11 +12,11 @@ from lastleg.operators.joins import with_region
 from lastleg.schema import ORDER_COLUMNS
 
 
-def enrich_orders(orders: DataFrame, cities: DataFrame) -> DataFrame:
-    """Every order with its ``region``, ``is_cancelled``, ``month`` and ``order_hour``."""
+def enrich_orders(orders: DataFrame, cities: DataFrame, *carried: str) -> DataFrame:
+    """Every order with any ``carried`` columns, and its ``region``, ``is_cancelled``, ``month`` and ``order_hour``."""
     return (
         with_region(orders, cities)
-        .selectExpr(*ORDER_COLUMNS, "region", f"{IS_CANCELLED} as is_cancelled")
+        .selectExpr(*ORDER_COLUMNS, *carried, "region", f"{IS_CANCELLED} as is_cancelled")
         .withColumns({"month": month_key(), "order_hour": hour_of_day()})
     )
 

@@ -1,12 +1,14 @@
 """Parquet tables that jobs replace, extend or update by partition, each in one atomic step."""
 
 from collections.abc import Collection, Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lastleg.sources.versions import Versions, new_data_folder
 
+Snapshot = dict[str, Any]
+
 
 class Batch(NamedTuple):
     """A micro-batch of a named stream. Tables record it with the rows, so that a replay can be recognised."""
@@ -44,9 +46,18 @@ class StoredTable:
         """The partition values that hold rows, as text."""
         return {_partition_value(folder) for folder in self._versions.current().get("folders", [])}
 
-    def read(self, partitions: Collection[object] | None = None) -> DataFrame:
-        """The rows, of all partitions or the given ones, as they are now. Later commits do not affect them."""
-        current = self._versions.current()
+    def snapshot(self) -> Snapshot:
+        """The latest commit, as plain values that another commit can record."""
+        return self._versions.current()
+
+    def changed_since(self, snapshot: Snapshot) -> set[str]:
+        """The partitions that have been written to or emptied since a :meth:`snapshot`."""
+        folders = set(snapshot.get("folders", [])) ^ set(self.snapshot().get("folders", []))
+        return set(map(_partition_value, folders))
+
+    def read(self, partitions: Collection[object] | None = None, snapshot: Snapshot | None = None) -> DataFrame:
+        """The rows of all partitions or the given ones, now or at a ``snapshot``. Later commits do not affect them."""
+        current = snapshot or self.snapshot()
         if not current:
             raise FileNotFoundError(f"no table has been stored at {self._location}")
         folders, columns = current["folders"], current["columns"]

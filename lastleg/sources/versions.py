@@ -54,12 +54,12 @@ def new_data_folder() -> str:
 
 
 @contextmanager
-def publishing(spark: SparkSession, location: str) -> Iterator[str]:
-    """Give an unused folder to write to, and make it the content of ``location`` if the block succeeds."""
+def publishing(spark: SparkSession, location: str, **notes: Any) -> Iterator[str]:
+    """Give an unused folder to write to. If the block succeeds, commit it with ``notes`` as ``location``'s content."""
     versions = Versions(spark, location)
     before, folder = versions.current(), new_data_folder()
     yield f"{location}/{folder}"
-    versions.commit(before, folders=[folder])
+    versions.commit(before, folders=[folder], **notes)
 
 
 def write_once(spark: SparkSession, location: str, make: Callable[[], DataFrame]) -> str:

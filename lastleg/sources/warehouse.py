@@ -9,6 +9,8 @@ from lastleg.functions.times import month_key
 from lastleg.schema import ORDER_COLUMNS
 from lastleg.sources.stored import Batch, StoredTable
 
+SLICE = ("month", "slice")
+
 # Columns kept beside the order's own, with their values for a row that comes without them.
 _BOOKKEEPING = {"row_id": "bigint(null)", "last_change_id": "bigint(null)", "is_deleted": "false"}
 _FEWEST_SLICES = 2
@@ -25,7 +27,7 @@ class OrdersTable:
     """
 
     def __init__(self, spark: SparkSession, location: str, slices: int | None = None):
-        self.stored = StoredTable(spark, location, partition_by=("month", "slice"))
+        self.stored = StoredTable(spark, location, partition_by=SLICE)
         self._slices = slices or max(_FEWEST_SLICES, int(spark.conf.get("spark.sql.shuffle.partitions")) // 64)
 
     def read(self) -> DataFrame:

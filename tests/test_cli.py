@@ -42,6 +42,7 @@ def test_a_warehouse_is_loaded_maintained_and_reported_on(run, tmp_path):
     assert len(run("superseded", warehouse / "orders").splitlines()) == 2
     assert run("periods", warehouse, "month") == "periods published: 2026-03-01\n"
     assert "|West|Pune|2|2|250.50|50.00|1|" in run("kpis", warehouse).replace(" ", "")
+    assert run("refresh", tmp_path / "feed", tmp_path / "log", warehouse) == "1 slices refreshed\n"
 
 
 def test_an_empty_input_folder_or_a_missing_warehouse_is_an_error(run, capsys, tmp_path):
