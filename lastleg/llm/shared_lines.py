@@ -21,10 +21,10 @@ from lastleg.llm.tasks import expose_library, stage
 class OverlapRules:
     """What counts as overlap.
 
-    A document overlaps an earlier one if they share a rare line, one that at most ``rare_documents`` have. More
+    A document overlaps the first holder of each of its rare lines, those that at most ``rare_documents`` have. More
     frequent lines, such as a closing brace, are no evidence until they add up to ``frequent_chars``. With the default
-    a passage goes however many documents have it; a higher value lets notices and other boilerplate stay. Of an
-    overlapping pair, every common block of ``block_chars`` or more is deleted, also one that has moved.
+    a passage goes however many documents have it; a higher value lets notices and other boilerplate stay. The later
+    document of an overlapping pair keeps no common block of ``block_chars`` or more, not even one that has moved.
     """
 
     block_chars: int = 30
@@ -118,7 +118,7 @@ def _aligned_lines(pairs: DataFrame, outlines: DataFrame, rules: OverlapRules) -
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = (batch[name].to_numpy(zero_copy_only=False) for name in ("earlier_hashes", "hashes", "lengths"))
-            places = [_deleted_places(*(part.tolist() for part in pair), rules.block_chars) for pair in zip(*columns)]
+            places = [copied_places(*(part.tolist() for part in pair), rules.block_chars) for pair in zip(*columns)]
             yield pa.record_batch({"key": batch["key"], "places": pa.array(places, pa.list_(pa.int32()))})
 
     loaded = pairs.join(outlines.drop("anchors"), "key")
@@ -127,17 +127,33 @@ def _aligned_lines(pairs: DataFrame, outlines: DataFrame, rules: OverlapRules) -
     return aligned.selectExpr("key", "explode(places) AS place").groupBy("key").agg(F.expr("collect_set(place) places"))
 
 
-def _deleted_places(earlier: list[int], later: list[int], lengths: list[int], block_chars: int) -> list[int]:
-    """The lines of the long enough blocks: the aligned ones, and those that an alignment misses because they moved."""
+def copied_places(earlier: list[int], later: list[int], lengths: list[int], block_chars: int) -> list[int]:
+    """The places of the lines that ``later`` loses, given the line hashes of both and the ``lengths`` of its own.
+
+    These are the long enough blocks that are aligned, and those that an alignment misses because they moved.
+    """
     aligned = (range(start, start + length) for _, start, length in common_blocks(earlier, later))
     deleted = {place for block in aligned if sum(lengths[block.start : block.stop]) >= block_chars for place in block}
 
-    origins = {line: place for place, line in reversed(list(enumerate(earlier)))}
-    for start, line in enumerate(later):
-        if start not in deleted and lengths[start] and line in origins:
-            end, shift = start + 1, origins[line] - start
-            while end < min(len(later), len(earlier) - shift) and later[end] == earlier[end + shift]:
-                end += 1
-            if sum(lengths[start:end]) >= block_chars:
+    in_earlier = set(earlier)
+    chars = {line: length for line, length in zip(later, lengths) if line in in_earlier}
+    if unaligned := [found for found in _openings(later, chars, block_chars) if found[0] not in deleted]:
+        origins = {opening: start for start, opening in reversed(list(_openings(earlier, chars, block_chars)))}
+        for start, opening in unaligned:
+            if start not in deleted and opening in origins:
+                end, shift = start + len(opening), origins[opening] - start
+                while end < min(len(later), len(earlier) - shift) and later[end] == earlier[end + shift]:
+                    end += 1
                 deleted.update(range(start, end))
     return sorted(deleted)
+
+
+def _openings(lines: list[int], chars: dict[int, int], block_chars: int) -> Iterator[tuple[int, tuple[int, ...]]]:
+    """Each place where a block of the lines in ``chars`` starts, with the fewest lines that make it long enough."""
+    for start, line in enumerate(lines):
+        if total := chars.get(line):
+            end = start + 1
+            while total < block_chars and end < len(lines) and lines[end] in chars:
+                end, total = end + 1, total + chars[lines[end]]
+            if total >= block_chars:
+                yield start, tuple(lines[start:end])

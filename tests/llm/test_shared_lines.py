@@ -1,8 +1,10 @@
-from hypothesis import given, settings
+from itertools import combinations
+
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from lastleg.llm.patience import common_blocks
-from lastleg.llm.shared_lines import OverlapRules, drop_shared_blocks, keep_own_content
+from lastleg.llm.shared_lines import OverlapRules, copied_places, drop_shared_blocks, keep_own_content
 from tests.llm.corpus import bag, odd_texts, prose, read_rows, texts_frame, with_clashes
 
 A, B, C, D, E = (prose(seed, 12) for seed in "abcde")
@@ -30,6 +32,22 @@ def test_blocks_are_equal_and_in_order(first, second):
         assert first[start:end] == second[other_start:other_end]
 
 
+@settings(database=None, deadline=None, max_examples=500)
+@given(st.lists(st.integers(0, 5), max_size=25), st.lists(st.integers(0, 5), max_size=25))
+@example(earlier=[2, 1, 2, 3, 5, 4], later=[5, 4, 2, 3])
+def test_only_common_blocks_go_and_none_stays_whole(earlier, later):
+    # Each line's hash is also its length.
+    runs = {tuple(earlier[start:end]) for start, end in combinations(range(len(earlier) + 1), 2)}
+    blocks = [
+        set(range(start, end))
+        for start, end in combinations(range(len(later) + 1), 2)
+        if sum(later[start:end]) >= 5 and tuple(later[start:end]) in runs
+    ]
+    deleted = set(copied_places(earlier, later, later, block_chars=5))
+    assert deleted <= set().union(*blocks)
+    assert all(block & deleted for block in blocks)
+
+
 def test_the_later_document_loses_aligned_blocks_only(spark):
     documents = (
         [A, "}", B, "first", "Yes.", "end", C],
