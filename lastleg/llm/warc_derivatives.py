@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from lastleg.llm.arrays import text_slices
 from lastleg.llm.tasks import expose_library
 from lastleg.llm.warc import Message, contradicts, format_record, labelled_digest, parse_record
-from lastleg.llm.web_pages import Page, read_page
+from lastleg.llm.web_pages import Page, payload_of, read_page
 
 _DERIVED = (
     "warc_type string, record_id string, refers_to string, target_uri string, warc_date string, "
@@ -32,10 +32,10 @@ def build_derivatives(records: DataFrame, carry: Sequence[str] = ()) -> DataFram
 
     Every response in the input's ``record`` column gives a ``metadata`` record and, if it is HTML or other text, a
     ``conversion`` record with its whole text, be that empty. Other record types give nothing. ``problem`` says if a
-    response is ``truncated``, has a ``digest mismatch`` or is ``undecodable``. Bytes that are no record, null
-    included, give one row whose ``problem`` is ``malformed`` and whose other values are null. A repeated response
-    gives the same rows again. The ``carry`` columns are copied from the input, unless a result column has that name;
-    other columns are ignored.
+    response is ``truncated``, by the crawler or later, has a ``digest mismatch`` or is ``undecodable``. Bytes that are
+    no record, null included, give one row whose ``problem`` is ``malformed`` and whose other values are null. A
+    repeated response gives the same rows again. The ``carry`` columns are copied from the input, unless a result
+    column has that name; other columns are ignored. An empty table gives an empty result.
     """
     expose_library(records.sparkSession)
     derived = StructType.fromDDL(_DERIVED)
@@ -64,10 +64,12 @@ def _derivatives(content: bytes) -> list[dict]:
 
     response = Message.parse(source.body) if source.body.startswith(b"HTTP/") else Message("", [], source.body)
     block_digest, payload_digest = source.get("warc-block-digest"), source.get("warc-payload-digest")
-    problem = None
-    if missing_bytes:
+    payload, problem = payload_of(response), None
+    # Some crawlers digest the payload as it was transferred, chunk sizes included.
+    is_altered = contradicts(payload_digest, payload) and contradicts(payload_digest, response.body)
+    if missing_bytes or source.get("warc-truncated"):
         problem = "truncated"
-    elif contradicts(block_digest, source.body) or contradicts(payload_digest, response.body):
+    elif is_altered or contradicts(block_digest, source.body):
         problem = "digest mismatch"
     try:
         page = read_page(response)
@@ -79,7 +81,7 @@ def _derivatives(content: bytes) -> list[dict]:
         "target_uri": source.get("warc-target-uri"),
         "warc_date": source.get("warc-date"),
         "source_block_digest": block_digest or labelled_digest(source.body),
-        "source_payload_digest": payload_digest or labelled_digest(response.body),
+        "source_payload_digest": payload_digest or labelled_digest(payload),
         "problem": problem,
     }
     conversions = [_derived("conversion", page.text, origin)] if page else []
@@ -92,7 +94,7 @@ def _description(source: Message, response: Message, page: Page | None) -> str:
         "warc_headers": source.fields,
         "http_status": response.first_line,
         "http_headers": response.fields,
-        "payload_length": len(response.body),
+        "payload_length": len(payload_of(response)),
         "page": page and {"title": page.title, "language": page.language, "metas": page.metas, "links": page.links},
     }
     return json.dumps(description, ensure_ascii=False, separators=(",", ":"))

@@ -1,5 +1,6 @@
 """What an HTTP response says to a reader: its decoded text and, for HTML, its title, meta tags and links."""
 
+import codecs
 import re
 import zlib
 from dataclasses import dataclass, field
@@ -11,6 +12,8 @@ from lastleg.llm.warc import Message
 MAX_EXPANDED_BYTES = 256 * 1024 * 1024
 
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
+# A mark overrides the declared character set, as it does in a browser.
+_BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8", codecs.BOM_UTF16_LE: "utf-16-le", codecs.BOM_UTF16_BE: "utf-16-be"}
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.IGNORECASE | re.ASCII)
 _CHUNK_SIZE = re.compile(rb"(?:\r\n)?([0-9A-Fa-f]{1,8})(?:;[^\r\n]*)?\r\n")
 # A comment, a declaration or a tag. Whatever is not closed runs to the end of the page, which keeps scanning linear.
@@ -46,12 +49,17 @@ def read_page(response: Message) -> Page | None:
     media_type = content_type.partition(";")[0].strip().lower()
     if media_type not in _HTML_TYPES and not media_type.startswith("text/"):
         return None
-    is_chunked = "chunked" in (response.get("transfer-encoding") or "").lower()
-    body = _unchunked(response.body) if is_chunked else response.body
-    text = _decoded(_expanded(body, (response.get("content-encoding") or "identity").lower()), content_type)
+    body = _expanded(payload_of(response), (response.get("content-encoding") or "identity").lower())
+    text = _decoded(body, content_type)
     return _read_html(text) if media_type in _HTML_TYPES else Page(text)
 
 
+def payload_of(response: Message) -> bytes:
+    """The body without its transfer encoding, which is what a payload digest covers."""
+    is_chunked = "chunked" in (response.get("transfer-encoding") or "").lower()
+    return _unchunked(response.body) if is_chunked else response.body
+
+
 def _unchunked(body: bytes) -> bytes:
     """Crawlers often store the joined body under the original header, so one without chunks is taken as it is."""
     chunks, position = [], 0
@@ -66,7 +74,10 @@ def _expanded(body: bytes, encoding: str) -> bytes:
         return body
     if encoding not in ("gzip", "x-gzip", "deflate"):
         raise ValueError(f"unknown content encoding {encoding}")
-    expander = zlib.decompressobj(zlib.MAX_WBITS | 32)
+    # Many servers send deflate without its header, which names method 8 and is a multiple of 31.
+    header = int.from_bytes(body[:2])
+    is_bare = encoding == "deflate" and (header >> 8 & 15, header % 31) != (8, 0)
+    expander = zlib.decompressobj(-zlib.MAX_WBITS if is_bare else zlib.MAX_WBITS | 32)
     try:
         expanded = expander.decompress(body, MAX_EXPANDED_BYTES)
     except zlib.error as error:
@@ -77,12 +88,14 @@ def _expanded(body: bytes, encoding: str) -> bytes:
 
 
 def _decoded(body: bytes, content_type: str) -> str:
+    for mark, encoding in _BYTE_ORDER_MARKS.items():
+        if body.startswith(mark):
+            return body.removeprefix(mark).decode(encoding, "replace")
     declared = _CHARSET.search(content_type) or _CHARSET.search(body[:1024].decode("latin-1"))
     try:
-        text = body.decode(declared[1] if declared else "utf-8", "replace")
+        return body.decode(declared[1] if declared else "utf-8", "replace")
     except (LookupError, UnicodeError):
-        text = body.decode("utf-8", "replace")
-    return text.removeprefix("\ufeff")
+        return body.decode("utf-8", "replace")
 
 
 def _read_html(html: str) -> Page:

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import zlib
 
 import pytest
 
@@ -91,15 +92,28 @@ def test_odd_records_have_defined_results(spark):
         ("<p>été".encode("latin-1"), ["Content-Type: text/html; charset=ISO-8859-1"]),
         ('<meta charset="cp1252">été'.encode("cp1252"), ["content-type: TEXT/HTML"]),
         ("\ufeffété".encode(), ["Content-Type: text/plain; charset=nonsense"]),
+        ("été".encode(), ["Content-Type: text/plain; charset=nonsense"]),
         (gzip.compress("été".encode()), ["Content-Type: text/plain", "Content-Encoding: gzip"]),
         (b"1\r\n\xc3\r\n4;x\r\n\xa9t\xc3\xa9\r\n0\r\n\r\n", ["Content-Type: text/plain", "Transfer-Encoding: chunked"]),
+        (zlib.compress("été".encode()), ["Content-Type: text/plain", "Content-Encoding: deflate"]),
+        (zlib.compress("été".encode(), wbits=-15), ["Content-Type: text/plain", "Content-Encoding: deflate"]),
+        ("<p>été".encode("utf-16"), ["Content-Type: text/html; charset=ISO-8859-1"]),
     ],
-    ids=["header charset", "meta charset", "unknown charset", "gzip", "chunks"],
+    ids=["header", "meta tag", "UTF-8 mark", "unknown charset", "gzip", "chunks", "deflate", "bare", "UTF-16 mark"],
 )
 def test_bodies_are_decoded(body, headers):
     assert read_page(Message.parse(http(body, *headers))).text == "été"
 
 
+def test_chunked_payloads_match_either_digest_and_a_crawler_s_cut_is_reported(spark):
+    chunks = b"2\r\nab\r\n1\r\nc\r\n0\r\n\r\n"
+    block = http(chunks, "Content-Type: text/plain", "Transfer-Encoding: chunked")
+    fields = [("WARC-Payload-Digest", labelled_digest(digested)) for digested in (b"abc", chunks, b"abd")]
+    rows = derive(spark, [response("a", block, field) for field in [*fields, ("WARC-Truncated", "length")]])
+    assert {row.n: row.problem for row in rows} == {0: None, 1: None, 2: "digest mismatch", 3: "truncated"}
+    assert rows[-1].source_payload_digest == labelled_digest(b"abc")
+
+
 def test_digests_are_checked_in_either_base():
     assert labelled_digest(b"") == "sha1:3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
     assert not contradicts("SHA-1:da39a3ee5e6b4b0d3255bfef95601890afd80709", b"") and not contradicts("odd:1", b"")
