@@ -21,7 +21,8 @@ WITH both_sides AS (
     FROM fields
     GROUP BY ALL
 ), shares AS (
-    SELECT *, nullif(sum(if(filled, s, 0)) OVER whole, 0) AS s_all, nullif(sum(if(filled, n, 0)) OVER whole, 0) AS n_all,
+    SELECT *, nullif(sum(if(filled, s, 0)) OVER whole, 0) AS s_all,
+           nullif(sum(if(filled, n, 0)) OVER whole, 0) AS n_all,
            sum(s) OVER so_far AS s_up_to, sum(n) OVER so_far AS n_up_to,
            amount BETWEEN min(if(s > 0, amount, NULL)) OVER whole AND max(if(s > 0, amount, NULL)) OVER whole AS inside
     FROM counts
