@@ -1,14 +1,18 @@
 """Line deduplication by pairwise alignment.
 
 Shared line hashes find the documents that overlap, patience diff aligns each pair, and the later document loses the
-aligned blocks. A line pairs its holders with its first holder only, so a passage in a million documents makes a
-million pairs, and its first holder always keeps it. Until the texts are rewritten, only hashes are shuffled.
+aligned blocks. A line pairs its holders with its first holder, and so does each shortest run of lines that is long
+enough to be a block. Every block opens with such a run, so it is found wherever its single lines first appeared. A
+passage in a million documents makes pairs in proportion, and its first holder always keeps what is new in it. Until
+the texts are rewritten, only hashes are shuffled.
 """
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +29,7 @@ class OverlapRules:
     frequent lines, such as a closing brace, are no evidence until they add up to ``frequent_chars``. With the default
     a passage goes however many documents have it; a higher value lets notices and other boilerplate stay. The later
     document of an overlapping pair keeps no common block of ``block_chars`` or more, not even one that has moved.
+    Runs of shorter lines that reach ``block_chars`` together are evidence in the same way as lines.
     """
 
     block_chars: int = 30
@@ -61,7 +66,7 @@ def keep_own_content(
 
 def _rewritten(documents: DataFrame, rules: OverlapRules) -> DataFrame:
     expose_library(documents.sparkSession)
-    outlines = stage(_outlines(documents))
+    outlines = stage(_outlines(documents).withColumn("runs", _runs(rules.block_chars)))
     deletions = stage(_aligned_lines(_overlapping_pairs(outlines, rules), outlines, rules))
 
     marked = wrapped(documents, key=document_key()).join(deletions.hint("shuffle_hash"), "key", "left")
@@ -97,19 +102,40 @@ def _outlines(documents: DataFrame) -> DataFrame:
     ).dropDuplicates(["key"])
 
 
+def _runs(block_chars: int) -> Column:
+    """An outline's openings of several lines: their ``anchor``, the first line's ``chars``, and the ``rest``."""
+    run_type = pa.struct({"anchor": pa.int64(), "chars": pa.int32(), "rest": pa.int32()})
+
+    def of_document(lines: list[int], lengths: list[int]) -> list[tuple[int, int, int]]:
+        chars = dict(zip(lines, lengths))
+        return [
+            (xxhash.xxh64_intdigest(array("q", run)) - 2**63, chars[run[0]], sum(map(chars.get, run[1:])))
+            for _, run in _openings(lines, chars, block_chars)
+            if len(run) > 1
+        ]
+
+    def of_batch(anchors: pa.Array, lengths: pa.Array) -> pa.Array:
+        outlines = zip(anchors.to_numpy(zero_copy_only=False), lengths.to_numpy(zero_copy_only=False))
+        return pa.array([of_document(*(part.tolist() for part in outline)) for outline in outlines], pa.list_(run_type))
+
+    return F.arrow_udf(of_batch, "array<struct<anchor: bigint, chars: int, rest: int>>")("anchors", "lengths")
+
+
 def _overlapping_pairs(outlines: DataFrame, rules: OverlapRules) -> DataFrame:
     """The ``key`` of a document with that of an ``earlier`` one that it overlaps."""
+    single = "zip_with(anchors, lengths, (anchor, chars) -> named_struct('anchor', anchor, 'chars', chars, 'rest', 0))"
     # The whole text counts as one more line, long enough to be evidence however many copies it has.
-    whole = f"named_struct('anchors', ~key.text_hash, 'lengths', {rules.frequent_chars})"
-    lines = outlines.selectExpr(
-        "key", f"inline(array_append(arrays_zip(anchors, lengths), {whole})) AS (anchor, chars)"
-    ).where("chars > 0")
-    held = lines.groupBy("anchor", "key").agg(F.expr("sum(chars) AS chars"))
+    whole = f"named_struct('anchor', ~key.text_hash, 'chars', {rules.frequent_chars}, 'rest', 0)"
+    anchors = outlines.selectExpr("key", f"inline(concat({single}, runs, array({whole})))").where("chars > 0")
+    held = anchors.groupBy("anchor", "key").agg(F.expr("sum(chars) AS chars"), F.expr("min(rest) AS rest"))
     shared = held.groupBy("anchor").agg(F.expr("min(key) AS earlier"), F.expr("count(*) AS holders"))
 
     evidence = held.join(stage(shared.where("holders > 1")), "anchor").where("key != earlier").groupBy("key", "earlier")
-    overlaps = F.expr(f"min(holders) <= {rules.rare_documents} OR sum(chars) >= {rules.frequent_chars}")
-    return evidence.agg(overlaps.alias("overlaps")).where("overlaps").drop("overlaps")
+    in_lines = "sum(chars) FILTER (WHERE rest = 0)"
+    # Runs overlap. So that no character counts twice, all but one of them count with their first line alone.
+    in_runs = "sum(chars) FILTER (WHERE rest > 0) + min(rest) FILTER (WHERE rest > 0)"
+    overlaps = f"min(holders) <= {rules.rare_documents} OR greatest({in_lines}, {in_runs}) >= {rules.frequent_chars}"
+    return evidence.agg(F.expr(overlaps).alias("overlaps")).where("overlaps").drop("overlaps")
 
 
 def _aligned_lines(pairs: DataFrame, outlines: DataFrame, rules: OverlapRules) -> DataFrame:
@@ -121,7 +147,7 @@ def _aligned_lines(pairs: DataFrame, outlines: DataFrame, rules: OverlapRules) -
             places = [copied_places(*(part.tolist() for part in pair), rules.block_chars) for pair in zip(*columns)]
             yield pa.record_batch({"key": batch["key"], "places": pa.array(places, pa.list_(pa.int32()))})
 
-    loaded = pairs.join(outlines.drop("anchors"), "key")
+    loaded = pairs.join(outlines.drop("anchors", "runs"), "key")
     loaded = loaded.join(outlines.selectExpr("key AS earlier", "hashes AS earlier_hashes"), "earlier").drop("earlier")
     aligned = loaded.mapInArrow(align, f"key {loaded.schema['key'].dataType.simpleString()}, places array<int>")
     return aligned.selectExpr("key", "explode(places) AS place").groupBy("key").agg(F.expr("collect_set(place) places"))

@@ -85,6 +85,20 @@ def test_a_rare_short_line_finds_the_block_of_frequent_ones_around_it(spark):
     assert deduplicated(spark, *documents) == [*documents[:-1], ["b"]]
 
 
+def test_a_block_of_short_lines_goes_though_they_first_appeared_apart(spark):
+    x, y = "x" * 20, "y" * 20
+    for block, copies in (([x, y], 2), ([x, *[""] * 40, y], 15)):
+        documents = [[x], [y], *([*block, f"own {i}"] for i in range(copies))]
+        assert deduplicated(spark, *documents) == [*documents[:3], *([f"own {i}"] for i in range(1, copies))]
+
+
+def test_overlapping_runs_count_each_character_once(spark):
+    menu = [f"menu row {i}" for i in range(10)]
+    documents = [*([line] for line in menu), *([*menu, f"own {i}"] for i in range(15))]
+    assert deduplicated(spark, *documents, frequent_chars=101) == documents
+    assert deduplicated(spark, *documents, frequent_chars=100)[11:] == [[f"own {i}"] for i in range(1, 15)]
+
+
 def test_odd_rows_keep_their_columns(spark):
     rows = odd_texts()
     documents = with_clashes(texts_frame(spark, rows))
