@@ -29,7 +29,8 @@ class OverlapRules:
     frequent lines, such as a closing brace, are no evidence until they add up to ``frequent_chars``. With the default
     a passage goes however many documents have it; a higher value lets notices and other boilerplate stay. The later
     document of an overlapping pair keeps no common block of ``block_chars`` or more, not even one that has moved.
-    Runs of shorter lines that reach ``block_chars`` together are evidence in the same way as lines.
+    Runs of shorter lines that reach ``block_chars`` together are evidence in the same way as lines. A block under
+    ``block_chars`` may match by chance, so it goes only if it is all that the later document says.
     """
 
     block_chars: int = 30
@@ -125,7 +126,7 @@ def _overlapping_pairs(outlines: DataFrame, rules: OverlapRules) -> DataFrame:
     """The ``key`` of a document with that of an ``earlier`` one that it overlaps."""
     single = "zip_with(anchors, lengths, (anchor, chars) -> named_struct('anchor', anchor, 'chars', chars, 'rest', 0))"
     # The whole text counts as one more line, long enough to be evidence however many copies it has.
-    whole = f"named_struct('anchor', ~key.text_hash, 'chars', {rules.frequent_chars}, 'rest', 0)"
+    whole = f"named_struct('anchor', xxhash64(anchors), 'chars', {rules.frequent_chars}, 'rest', 0)"
     anchors = outlines.selectExpr("key", f"inline(concat({single}, runs, array({whole})))").where("chars > 0")
     held = anchors.groupBy("anchor", "key").agg(F.expr("sum(chars) AS chars"), F.expr("min(rest) AS rest"))
     shared = held.groupBy("anchor").agg(F.expr("min(key) AS earlier"), F.expr("count(*) AS holders"))
@@ -141,10 +142,14 @@ def _overlapping_pairs(outlines: DataFrame, rules: OverlapRules) -> DataFrame:
 def _aligned_lines(pairs: DataFrame, outlines: DataFrame, rules: OverlapRules) -> DataFrame:
     """The ``places`` of the lines that each later document loses."""
 
+    def of_pair(earlier: list[int], later: list[int], lengths: list[int]) -> list[int]:
+        # The whole text is a block whatever its length, unless it is blank.
+        return copied_places(earlier, later, lengths, min(rules.block_chars, sum(lengths) or rules.block_chars))
+
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = (batch[name].to_numpy(zero_copy_only=False) for name in ("earlier_hashes", "hashes", "lengths"))
-            places = [copied_places(*(part.tolist() for part in pair), rules.block_chars) for pair in zip(*columns)]
+            places = [of_pair(*(part.tolist() for part in pair)) for pair in zip(*columns)]
             yield pa.record_batch({"key": batch["key"], "places": pa.array(places, pa.list_(pa.int32()))})
 
     loaded = pairs.join(outlines.drop("anchors", "runs"), "key")

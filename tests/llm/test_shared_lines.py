@@ -99,6 +99,14 @@ def test_overlapping_runs_count_each_character_once(spark):
     assert deduplicated(spark, *documents, frequent_chars=100)[11:] == [[f"own {i}"] for i in range(1, 15)]
 
 
+def test_a_short_text_goes_if_all_of_it_is_copied(spark):
+    text = ["Not found", "Go back"]
+    copies = [*[text] * 15, [" Not found\r", "Go back"]]
+    others = [[*text, "own"], [" ", ""], [" ", ""]]
+    assert deduplicated(spark, text, *copies, *others) == [text, *[[""]] * len(copies), *others]
+    assert deduplicated(spark, [A, *text, B], text) == [[A, *text, B], [""]]
+
+
 def test_odd_rows_keep_their_columns(spark):
     rows = odd_texts()
     documents = with_clashes(texts_frame(spark, rows))
