@@ -1,55 +1,37 @@
 """Connected components of a graph of any size, by randomised contraction."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastleg.llm.tasks import expose_library, stage, stage_measured
-
-# What one task settles in about a second and 100 MB.
-EDGES_PER_TASK = 1_000_000
+from lastleg.llm.tasks import spill, stage
 
 
-def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for both ends of the ``edges``, whose two columns hold integers.
 
-    A component is named after one of its nodes. While the edges are too many for one task, every node merges into
-    the neighbour with the lowest hash, or stays. That removes a constant share of the nodes per round, whatever the
-    graph's diameter.
+    A component is named after one of its nodes. Until no edge is left, every node merges into the neighbour with the
+    lowest hash, or stays. That removes a constant share of the nodes per pass, whatever the graph's diameter.
     """
-    expose_library(edges.sparkSession)
-    edges, measured = stage_measured(edges.toDF("one", "other"))
-    if measured["row_count"] <= EDGES_PER_TASK:
-        return stage(edges.repartition(1).mapInArrow(_label_in_memory, "node bigint, component bigint"))
+    named = edges.toDF("one", "other").selectExpr("bigint(one) AS one", "bigint(other) AS other")
+    return _contract(stage(named), level=0)
+
 
-    lower_end = f"if(xxhash64({level}, one) < xxhash64({level}, other), one, other)"
+def _contract(edges: DataFrame, level: int) -> DataFrame:
+    # A hash serves two passes: the first moves a star's centre to its lowest node, and the second gathers the rest.
+    seed = level // 2
+    lower_end = f"if(xxhash64({seed}, one) < xxhash64({seed}, other), one, other)"
     ends = edges.selectExpr("explode(array(one, other)) AS node", f"{lower_end} AS low")
-    leaders = stage(ends.groupBy("node").agg(F.expr(f"min_by(low, xxhash64({level}, low)) AS leader")))
+    leaders = stage(ends.groupBy("node").agg(F.expr(f"min_by(low, xxhash64({seed}, low)) AS leader")))
     contracted = (
         edges.join(leaders.toDF("one", "first"), "one")
         .join(leaders.toDF("other", "second"), "other")
         .where("first != second")
-        .selectExpr("least(first, second)", "greatest(first, second)")
+        .selectExpr("least(first, second) AS one", "greatest(first, second) AS other")
         .distinct()
     )
-    merged = connected_components(contracted, level + 1).toDF("leader", "component")
+    # A checkpoint would carry the joins' size estimate on, whose digits triple per pass until planning stalls.
+    contracted = spill(contracted, "edges")
+    if contracted.isEmpty():
+        return leaders.toDF("node", "component")
+    merged = _contract(contracted, level + 1).toDF("leader", "component")
     return stage(leaders.join(merged, "leader", "left").selectExpr("node", "coalesce(component, leader) AS component"))
-
-
-def _label_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook each root under the lowest root next to it and shorten all paths, until no edge joins two roots."""
-    if not (batches := list(batches)):
-        return
-    edges = pa.Table.from_batches(batches)
-    nodes, ends = np.unique([edges["one"].to_numpy(), edges["other"].to_numpy()], return_inverse=True)
-    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(roots, shortened := roots[roots]):
-            roots = shortened
-        ends = roots[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    yield pa.record_batch({"node": nodes, "component": nodes[roots]})

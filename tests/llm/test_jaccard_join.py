@@ -135,8 +135,14 @@ def test_texts_are_shuffled_once(spark, sample_dir, tiny_portions):
     assert (plan.count("FileScan"), plan.count("ReusedExchange"), plan.count("- Exchange")) == (1, 1, 3)
 
 
-def test_contraction_joins_a_long_path_and_a_large_star(spark, monkeypatch):
-    monkeypatch.setattr("lastleg.llm.components.EDGES_PER_TASK", 40)
+def test_even_a_small_graph_is_not_gathered_in_one_task(spark, as_if_large):
+    components = connected_components(spark.range(200).selectExpr("id", "id + 200"))
+    assert components.selectExpr("spark_partition_id()").distinct().count() > 1
+    found = dict(components.collect())
+    assert len(found) == 400 and all(found[node] == found[node + 200] in (node, node + 200) for node in range(200))
+
+
+def test_contraction_joins_a_long_path_and_a_large_star(spark):
     edges = [(i, i + 1) for i in range(150) if i != 70] + [(1000, 1000 + i) for i in range(300)] + [(-1, -2), (-2, -1)]
     found = dict(connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect())
     groups = labels_of({node for edge in edges for node in edge}, edges)
