@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from lastleg.functions.measures import ADDITIVE_MEASURES, IS_CANCELLED, IS_DELIVERED, MEASURED_COLUMNS
 from lastleg.functions.text import quote
 from lastleg.functions.times import hour_of_day, month_key, period_start
+from lastleg.operators.shaping import stack_tables
 from lastleg.operators.staging import checkpoint
 
 Levels = Mapping[str, Sequence[str]]
+# Orders, their totals, or several totals of the same orders by different keys.
+Summable = DataFrame | Sequence[DataFrame]
 
 
 def totals(rows: DataFrame, *keys: str, extra: Sequence[Column] = ()) -> DataFrame:
@@ -45,9 +48,22 @@ def totals_by_level(rows: DataFrame, levels: Levels, extra: Sequence[Column] = (
     return _with_month_label(grouped, rows, keys)
 
 
-def shared_totals(rows: DataFrame, levels: Levels) -> dict[str, DataFrame]:
-    """Compute the totals of all ``levels`` now, in one pass, so that many reports can be read from them."""
-    stacked = checkpoint(totals_by_level(rows, levels))
+def shared_totals(rows: Summable, levels: Levels) -> dict[str, DataFrame]:
+    """Compute the totals of all ``levels`` now, in one pass, so that many reports can be read from them.
+
+    Given several earlier totals, each level is added up from the first of them that has its keys.
+    """
+    if isinstance(rows, DataFrame):
+        stacked = totals_by_level(rows, levels)
+    else:
+        stacked = stack_tables(
+            totals(_first_with(rows, used), *used).withColumn("level", F.lit(name)) for name, used in levels.items()
+        )
+    return split_levels(checkpoint(stacked), levels)
+
+
+def split_levels(stacked: DataFrame, levels: Levels) -> dict[str, DataFrame]:
+    """The rows of :func:`totals_by_level` as one table for each level, with only that level's keys."""
     keys = {key for used in levels.values() for key in used}
     return {
         name: stacked.where(f"level = {quote(name)}").drop("level", *keys.difference(used))
@@ -78,6 +94,13 @@ def only_cancelled(rows: DataFrame) -> DataFrame:
     return rows.where("cancelled_orders > 0" if _is_totals(rows) else IS_CANCELLED)
 
 
+def _first_with(summaries: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    for summary in summaries:
+        if set(keys) <= set(summary.columns):
+            return summary
+    raise ValueError(f"none of the totals has all of the keys {keys}")
+
+
 def _is_totals(rows: DataFrame) -> bool:
     return "total_orders" in rows.columns
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lastleg.functions.measures import MEASURED_COLUMNS
 from lastleg.operators.shaping import Excerpt, stack_excerpts
 from lastleg.operators.staging import checkpoint
-from lastleg.operators.totals import shared_totals
+from lastleg.operators.totals import Summable, shared_totals
 from lastleg.plans.publish import run_together
 from lastleg.quality.validation import valid_orders
 from lastleg.reports import kpi, root_cause
@@ -65,17 +65,17 @@ def run_report_bundle(spark: SparkSession, input_path: str, cities: DataFrame, o
     return write_report_bundle(orders, cities, out_dir)
 
 
-def write_report_bundle(orders: DataFrame, cities: DataFrame, out_dir: str) -> BundleSummary:
+def write_report_bundle(orders: Summable, cities: DataFrame, out_dir: str) -> BundleSummary:
     """Write the seven reports as ``<out_dir>/<name>.csv`` from one scan, in place of earlier files."""
     reports = bundle_reports(orders, cities)
     writes = [partial(_write_counted, report, f"{out_dir}/{name}.csv") for name, report in reports.items()]
-    headline, *counts = run_together(orders.sparkSession, [reports["headline_kpis"].first, *writes])
+    headline, *counts = run_together(cities.sparkSession, [reports["headline_kpis"].first, *writes])
     summary = BundleSummary(dict(zip(reports, counts)), headline.asDict())
     log.info("Wrote reports to %s: %s", out_dir, summary)
     return summary
 
 
-def bundle_reports(orders: DataFrame, cities: DataFrame) -> dict[str, DataFrame]:
+def bundle_reports(orders: Summable, cities: DataFrame) -> dict[str, DataFrame]:
     """The reports as the files show them: no groups with a null key, and delays ranked by the mean as shown."""
     levels = shared_totals(orders, _LEVELS)
     delays = root_cause.delay_drivers(levels["conditions"].dropna(subset=DELAY_CELL))

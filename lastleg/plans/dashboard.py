@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lastleg.operators.shaping import stack_tables
-from lastleg.operators.totals import shared_totals
+from lastleg.operators.totals import Summable, shared_totals
 from lastleg.plans.publish import write_tables
 from lastleg.quality.validation import valid_orders
 from lastleg.reports import dashboard, kpi, root_cause
@@ -38,9 +38,9 @@ def detail_table(spark: SparkSession, location: str, partition_by: Sequence[str]
     return StoredTable(spark, f"{location}/{_DETAIL}", partition_by)
 
 
-def publish_with_detail(detail: StoredTable, rows: DataFrame, cities: DataFrame, location: str) -> dict[str, DataFrame]:
+def publish_with_detail(detail: StoredTable, rows: Summable, cities: DataFrame, location: str) -> dict[str, DataFrame]:
     """Publish ``detail`` as it is now together with the summaries of ``rows``, which are its orders or their totals."""
-    spark = rows.sparkSession
+    spark = cities.sparkSession
     levels = shared_totals(rows, _LEVELS)
     reasons = root_cause.cancellation_reasons(levels["reason"], rounded=False)
     summaries = {

@@ -24,15 +24,18 @@ class AppendSummary(NamedTuple):
 
 
 def append_new_orders(table: OrdersTable, feed: DataFrame) -> AppendSummary:
-    """Add each order of ``feed`` whose id the table has never had, once. Stored orders are not rewritten."""
-    sent = feed.groupBy("order_id").agg(
-        F.expr("count(*) as copies"), F.expr(f"first(struct({', '.join(ORDER_COLUMNS[1:])})) as fields")
-    )
+    """Add each order of ``feed`` whose id the table has never had, once. Stored orders are not rewritten.
+
+    The feed is read twice, first for its ids alone, and must give the same rows both times.
+    """
+    sent = feed.groupBy("order_id").agg(F.expr("count(*) as copies"))
     arrived, in_feed = checkpoint_measured(sent, sent_rows="coalesce(sum(copies), 0)")
     known, in_table = checkpoint_measured(rows_with_keys(table.stored.read().select("order_id"), arrived, "order_id"))
     added = in_feed["row_count"] - in_table["row_count"]
     if added:
-        table.append(arrived.join(known, "order_id", "left_anti").selectExpr("order_id", "fields.*"))
+        # Grouping leaves the orders partitioned by id, so the join does not move them again.
+        orders = feed.groupBy("order_id").agg(F.expr(f"first(struct({', '.join(ORDER_COLUMNS[1:])})) as fields"))
+        table.append(orders.join(known, "order_id", "left_anti").selectExpr("order_id", "fields.*"))
     summary = AppendSummary(added, in_feed["sent_rows"] - added)
     log.info("Appended the feed: %s", summary)
     return summary

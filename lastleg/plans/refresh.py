@@ -6,14 +6,14 @@ scans only narrow columns: the order ids, those of the partner leaderboard, and
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastleg.functions.measures import cancellation_rate
 from lastleg.operators.shaping import stack_tables
-from lastleg.operators.totals import totals
+from lastleg.operators.totals import split_levels, totals, totals_by_level
 from lastleg.plans.bundle import read_report, write_report_bundle
 from lastleg.plans.dashboard import detail_table, publish_with_detail
 from lastleg.plans.maintenance import append_new_orders, merge_order_changes
@@ -24,12 +24,17 @@ from lastleg.reports.detail import enrich_orders
 from lastleg.reports.root_cause import SEGMENT_DIMENSIONS
 from lastleg.sources.stored import StoredTable
 from lastleg.sources.versions import Versions
-from lastleg.sources.warehouse import SLICE, Warehouse, laid_out
+from lastleg.sources.warehouse import SLICE, Warehouse
 
 log = logging.getLogger(__name__)
 
-# Every key that some report groups by, apart from the partner.
-_GRAIN = (*SLICE, "order_date", "order_hour", *SEGMENT_DIMENSIONS, "multiple_deliveries", "cancellation_reason")
+# Every key that some report groups by, apart from the partner. Keys that no report combines are kept apart, since
+# totals by all of them at once have nearly as many rows as there are orders.
+_LEVELS = {
+    "times": (*SLICE, "order_date", "order_hour", "festival"),
+    "conditions": (*SLICE, *SEGMENT_DIMENSIONS, "multiple_deliveries"),
+    "reasons": (*SLICE, "cancellation_reason"),
+}
 
 
 def refresh(feed: DataFrame, changes: DataFrame, location: str) -> list[str]:
@@ -52,7 +57,8 @@ def update_outputs(spark: SparkSession, location: str) -> list[str]:
     makes up for a stopped run and for whatever other jobs wrote. Raises if the outputs then disagree.
     """
     warehouse, journal = Warehouse(spark, location), Versions(spark, f"{location}/refreshed")
-    summary, detail = StoredTable(spark, f"{location}/totals", SLICE), detail_table(spark, warehouse.dashboard, SLICE)
+    summary = StoredTable(spark, f"{location}/level_totals", SLICE)
+    detail = detail_table(spark, warehouse.dashboard, SLICE)
     sliced = {"orders": warehouse.orders.stored, "totals": summary, "detail": detail}
 
     last_run, lookup = journal.current(), warehouse.cities.snapshot()
@@ -61,7 +67,7 @@ def update_outputs(spark: SparkSession, location: str) -> list[str]:
     stale = set().union(*(table.changed_since(seen.get(name, {})) for name, table in sliced.items()))
     if stale or not seen:
         _derive_slices(warehouse, stale, summary, detail)
-        _publish(warehouse, summary.read(), detail)
+        _publish(warehouse, list(split_levels(summary.read(), _LEVELS).values()), detail)
     cross_check(spark, location)
     journal.commit(last_run, cities=lookup, **{name: table.snapshot() for name, table in sliced.items()})
     log.info("Brought the outputs up to date with %d slices of orders", len(stale))
@@ -104,13 +110,13 @@ def _derive_slices(warehouse: Warehouse, slices: Collection[str], summary: Store
     run_together(
         orders.sparkSession,
         [
-            lambda: summary.replace(totals(orders, *_GRAIN).hint("rebalance", *SLICE), slices),
-            lambda: detail.replace(laid_out(enriched, "slice"), slices),
+            lambda: summary.replace(totals_by_level(orders, _LEVELS).hint("rebalance", *SLICE), slices),
+            lambda: detail.replace(enriched, slices, clustered=True),
         ],
     )
 
 
-def _publish(warehouse: Warehouse, summary: DataFrame, detail: StoredTable) -> None:
+def _publish(warehouse: Warehouse, summary: Sequence[DataFrame], detail: StoredTable) -> None:
     orders, cities = warehouse.orders.read(), warehouse.cities.read()
     run_together(
         orders.sparkSession,

@@ -8,7 +8,7 @@ from lastleg.functions.measures import avg_delivery_time, cancellation_rate
 from lastleg.operators.ranking import running_totals
 from lastleg.operators.shaping import Excerpt, stack_excerpts, stack_tables
 from lastleg.operators.staging import checkpoint_measured
-from lastleg.operators.totals import shared_totals, totals
+from lastleg.operators.totals import Summable, shared_totals, totals
 from lastleg.plans.publish import write_tables
 from lastleg.reports import kpi, root_cause
 from lastleg.sources.versions import publishing
@@ -30,7 +30,7 @@ class SuiteRun(NamedTuple):
     levels: dict[str, DataFrame]
 
 
-def run_kpi_suite(orders: DataFrame, cities: DataFrame, location: str, summary: DataFrame | None = None) -> SuiteRun:
+def run_kpi_suite(orders: DataFrame, cities: DataFrame, location: str, summary: Summable | None = None) -> SuiteRun:
     """Publish the five KPI reports at ``location``, in place of earlier ones.
 
     Given a ``summary``, the orders' totals by month, city and hour or finer, only the leaderboard scans the orders.
@@ -49,10 +49,10 @@ def run_kpi_suite(orders: DataFrame, cities: DataFrame, location: str, summary:
         return SuiteRun(write_tables(spark, reports, folder), levels)
 
 
-def run_rca_suite(orders: DataFrame, location: str) -> SuiteRun:
+def run_rca_suite(orders: Summable, location: str) -> SuiteRun:
     """Publish the seven root-cause reports at ``location``, in place of earlier ones."""
-    spark = orders.sparkSession
     levels = shared_totals(orders, _RCA_LEVELS)
+    spark = levels["city"].sparkSession
     reports = {
         "cancellations_by_traffic": root_cause.cancellations_by_traffic(levels["conditions"]),
         "cancellations_by_weather": root_cause.cancellations_by_weather(levels["conditions"]),

@@ -4,7 +4,7 @@ import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     # The JVM never compiles a longer method, and validating twenty columns in one stage would exceed it.
@@ -32,6 +32,22 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A session like ``spark`` but for some SQL ``settings``, which jobs that run meanwhile in ``spark`` do not see."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        if session.conf.isModifiable(key) or not key.startswith("spark."):
+            session.conf.set(key, value)
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
+def handed_to(session: SparkSession, rows: DataFrame) -> DataFrame:
+    """The ``rows`` of another session as a table of ``session``. A union with nothing hands them over."""
+    return session.sql("select 1 where false").select().unionByName(rows, allowMissingColumns=True)
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for a short block, and then put back what the session had."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lastleg.operators.ranking import running_totals
 from lastleg.operators.staging import broadcast_if_small, checkpoint_measured
+from lastleg.session import handed_to, session_with
 
 # A task reads its split of a file from top to bottom, so these sort records by file name and then as written.
 FILE_ORDER = ("file", "split_start", "serial")
@@ -35,17 +36,12 @@ def scan_by_file(spark: SparkSession, read: Callable[[DataFrameReader], DataFram
     A scan splits its files by the settings of the session that made it. So it is made in a session of its own, and a
     union with nothing hands it over to the caller's.
     """
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        if session.conf.isModifiable(key) or not key.startswith("spark."):
-            session.conf.set(key, value)
-    for key, value in _FILE_PER_TASK.items():
-        session.conf.set(key, value)
+    session = session_with(spark, _FILE_PER_TASK)
     # The low 33 bits of the id count the rows of a task.
     records = read(session.read).selectExpr(
         "*", "_metadata.file_path as file", f"monotonically_increasing_id() % {2**33} as place"
     )
-    return spark.sql("select 1 where false").select().unionByName(records, allowMissingColumns=True)
+    return handed_to(spark, records)
 
 
 def first_of_each_file(records: DataFrame) -> DataFrame:

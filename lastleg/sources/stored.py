@@ -5,10 +5,15 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lastleg.session import handed_to, session_with
 from lastleg.sources.versions import Versions, new_data_folder
 
 Snapshot = dict[str, Any]
 
+# Unless it may keep several files open, every task sorts its rows by partition, and spills them if they are many.
+# It needs a session of its own: another write fails if this setting changes between its planning and its run.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 class Batch(NamedTuple):
     """A micro-batch of a named stream. Tables record it with the rows, so that a replay can be recognised."""
@@ -72,13 +77,20 @@ class StoredTable:
             self._spark.read.schema(f"{schema}, write string")
             .option("basePath", f"{self._location}/data")
             .parquet(*(f"{self._location}/{folder}" for folder in folders))
-            .selectExpr(*columns)
+            .selectExpr(*columns, *place)
         )
 
     def replace(
-        self, rows: DataFrame, partitions: Collection[object] | None = None, batch: Batch | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[object] | None = None,
+        batch: Batch | None = None,
+        clustered: bool = False,
     ) -> None:
-        """Put ``rows`` in place of the whole table, or of the given partitions. An emptied partition vanishes."""
+        """Put ``rows`` in place of the whole table, or of the given partitions. An emptied partition vanishes.
+
+        ``clustered`` rows come in long runs of one partition, as from a stored table, and are written as they come.
+        """
         before = self._versions.current()
         kept = []
         if partitions is not None:
@@ -88,6 +100,8 @@ class StoredTable:
         if kept and columns != before["columns"]:
             raise ValueError(f"rows with columns {columns} do not fit the stored {before['columns']}")
         batches = {**before.get("batches", {}), **({batch.stream: batch.number} if batch else {})}
+        if clustered:
+            rows = handed_to(session_with(rows.sparkSession, _WRITE_UNSORTED), rows)
         self._versions.commit(before, columns=columns, folders=kept + self._write(rows), batches=batches)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:

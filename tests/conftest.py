@@ -1,10 +1,12 @@
 import os
+import re
 from pathlib import Path
 
 import pytest
 
 from lastleg.schema import TABLE_SCHEMAS
 from lastleg.session import build_session
+from lastleg.sources.stored import StoredTable
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
 
@@ -57,6 +59,36 @@ def as_if_large(set_conf, monkeypatch):
     set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def stored_writes(monkeypatch):
+    """The rows of every write to a stored table during one test, as they were handed over."""
+    writes, replace = [], StoredTable.replace
+
+    def recording(table, rows, *args, **options):
+        writes.append(rows)
+        replace(table, rows, *args, **options)
+
+    monkeypatch.setattr(StoredTable, "replace", recording)
+    return writes
+
+
+@pytest.fixture
+def shuffles_above(capsys, set_conf):
+    """How many shuffles the rows go through between the scan of a ``column`` and the result."""
+    set_conf({"spark.sql.debug.maxToStringFields": "100"})
+
+    def count(result, column):
+        result.explain()
+        above = []
+        for indent, node in re.findall(r"^([ :+-]*)(\w.*)", capsys.readouterr().out, re.MULTILINE):
+            above = [(depth, outer) for depth, outer in above if depth < len(indent)] + [(len(indent), node)]
+            if re.match(rf"FileScan parquet \[[^\]]*\b{column}#", node):
+                return sum(outer.startswith("Exchange") for _, outer in above)
+        raise AssertionError(f"no scan of {column}")
+
+    return count
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -1,13 +1,17 @@
 """The run between rebuilds: input in pieces, stopped runs, and how little it rewrites."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from lastleg.plans import refresh
+from lastleg.plans.bundle import write_report_bundle
 from lastleg.plans.dashboard import publish_dashboard
+from lastleg.plans.maintenance import append_new_orders
 from lastleg.plans.publish import read_published
-from lastleg.sources.inputs import default_cities
+from lastleg.plans.suites import run_kpi_suite, run_rca_suite
+from lastleg.sources.inputs import default_cities, read_cities, read_orders, read_table
 from lastleg.sources.warehouse import Warehouse
 from tests.builders import cancelled, change, frame, order, values
 from tests.comparison import assert_same_rows
@@ -55,3 +59,58 @@ def test_runs_build_on_one_another_and_redo_only_the_changed_slices(spark, tmp_p
             ("dashboard", "Goa", 1, 100, 0),
         ],
     )
+
+
+def test_the_detail_is_not_shuffled_and_the_totals_are_far_fewer_than_the_orders(
+    spark, tmp_path, stored_writes, shuffles_above
+):
+    warehouse = Warehouse(spark, str(tmp_path))
+    rows = [
+        order(order_date=f"2026-03-{day:02}", order_time=f"{hour}:00:00", city=f"City {city}")
+        for day in range(1, 6)
+        for hour in range(10, 14)
+        for city in range(20)
+    ]
+    warehouse.cities.replace(default_cities(spark))
+    warehouse.orders.replace(frame(spark, rows))
+
+    refresh.update_outputs(spark, str(tmp_path))
+
+    (detail,) = (written for written in stored_writes if "is_cancelled" in written.columns)
+    (summary,) = (written for written in stored_writes if "total_orders" in written.columns)
+    assert shuffles_above(detail, "payment_type") == 0
+    assert summary.count() == 5 * 4 + 20 + 1
+    assert read_published(spark, warehouse.dashboard, "order_detail").count() == len(rows)
+    assert values(read_published(spark, warehouse.kpi_results, "peak_hour_volume"), "total_orders") == [100] * 4
+
+
+def test_every_refreshed_output_equals_that_made_from_the_orders(spark, tmp_path, awkward_dir):
+    refreshed, direct = (Warehouse(spark, str(tmp_path / name)) for name in ("refreshed", "direct"))
+    orders, cities = read_orders(spark, awkward_dir), read_cities(spark, awkward_dir)
+    refreshed.cities.replace(cities)
+    refreshed.orders.replace(orders)
+
+    refresh.update_outputs(spark, str(tmp_path / "refreshed"))
+
+    expected = {
+        refreshed.kpi_results: run_kpi_suite(orders, cities, direct.kpi_results).reports,
+        refreshed.rca_results: run_rca_suite(orders, direct.rca_results).reports,
+        refreshed.dashboard: publish_dashboard(orders, cities, direct.dashboard),
+    }
+    for location, tables in expected.items():
+        for name, table in tables.items():
+            assert_same_rows(read_published(spark, location, name).select(table.columns).collect(), table.collect())
+    for name in write_report_bundle(orders, cities, direct.report_files).row_counts:
+        written, wanted = (Path(side.report_files, f"{name}.csv").read_bytes() for side in (refreshed, direct))
+        assert written == wanted
+
+
+def test_new_orders_are_shuffled_only_to_be_grouped_and_laid_out(
+    spark, tmp_path, awkward_dir, as_if_large, stored_writes, shuffles_above
+):
+    table = Warehouse(spark, str(tmp_path)).orders
+    table.replace(read_orders(spark, awkward_dir))
+
+    append_new_orders(table, read_table(spark, awkward_dir, "order_feed"))
+
+    assert shuffles_above(stored_writes[-1], "payment_type") == 2
