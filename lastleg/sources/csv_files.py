@@ -24,16 +24,24 @@ _EXPORT_ORDER = ("order_date", "order_time", "order_id")
 # Spark pads the task number in a file's name to five digits, so with more tasks names would sort out of order.
 _MAX_EXPORT_TASKS = 100_000
 
+# About what the commas, the date and the numbers of a record take.
+_BYTES_BESIDE_TEXT = 55
 
-def export_orders(orders: DataFrame, location: str, records_per_file: int = 2_000_000) -> str:
+
+def export_orders(
+    orders: DataFrame, location: str, records_per_file: int = 2_000_000, bytes_per_file: int = 64 * 1024 * 1024
+) -> str:
     """Publish all orders as CSV files, in place of any earlier export, and return their folder.
 
     Taken in name order, the files are sorted by date, time and id. Each is one range of that order with about
-    ``records_per_file`` records, or fewer if that would leave cores idle. Null and empty text both become an empty
-    field; every other value is written as it is.
+    ``records_per_file`` records, or fewer if that would leave cores idle or make the average file larger than
+    ``bytes_per_file``: fields may hold line breaks, so a reader cannot split a file between tasks. Null and empty text
+    both become an empty field; every other value is written as it is.
     """
     spark, rows = orders.sparkSession, orders.selectExpr(*ORDER_COLUMNS)
-    files = max(math.ceil(rows.count() / records_per_file), spark.sparkContext.defaultParallelism)
+    texts = " + ".join(f"coalesce(octet_length({name}), 0L)" for name, kind in rows.dtypes if kind == "string")
+    records, size = rows.selectExpr("count(*)", f"coalesce(sum({texts} + {_BYTES_BESIDE_TEXT}), 0)").first()
+    files = math.ceil(max(records / records_per_file, size / bytes_per_file, spark.sparkContext.defaultParallelism))
     in_ranges = rows.repartitionByRange(min(files, _MAX_EXPORT_TASKS), *_EXPORT_ORDER)
     in_order = in_ranges.sortWithinPartitions(*_EXPORT_ORDER)
     with publishing(spark, location) as folder:

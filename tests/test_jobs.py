@@ -9,6 +9,7 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from lastleg.plans import rebuild
 from lastleg.plans.bundle import run_report_bundle, write_report_bundle
@@ -147,6 +148,18 @@ def test_an_export_stays_sorted_when_its_tasks_must_be_limited(spark, tmp_path,
     assert ids == sorted(row["order_id"] for row in rows)
 
 
+def test_an_export_of_long_records_is_cut_by_size(spark, tmp_path):
+    long_records = frame(spark, [order(order_id=f"{number:04}") for number in range(1500)]).withColumn(
+        "cancellation_reason", F.expr("repeat(order_id, 25000)")
+    )
+
+    files = list(Path(export_orders(long_records, str(tmp_path))).glob("*.csv"))
+
+    assert max(file.stat().st_size for file in files) < 64 * 1024 * 1024
+    read_back = values(read_back_export(spark, str(tmp_path)), "position", "order_id")
+    assert sorted(read_back) == [(number + 1, f"{number:04}") for number in range(1500)]
+
+
 def test_an_export_of_more_than_a_thousand_files_reads_back_in_order(spark, tmp_path):
     rows = [order(order_id=str(number)) for number in range(1010)]
 
