@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from lastleg.operators.staging import broadcast_if_small
 
+_WORD_BITS = 64
+_BLOCK_WORDS = 256
+
 
 def first_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The whole row that comes first by the ``order`` columns, for each key."""
@@ -41,6 +44,31 @@ def rows_without_keys(table: DataFrame, unwanted: DataFrame, key: str) -> DataFr
     return table.join(broadcast_if_small(unwanted.select(key)), key, "left_anti")
 
 
+def rows_without_places(table: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose ``file`` and ``row_index`` are not in ``unwanted``, without those two columns.
+
+    The unwanted places are joined as one bit a row. So they can be broadcast, and the table stays where it is, long
+    after their keys would have been too many for :func:`rows_without_keys`.
+    """
+    block = F.expr(f"row_index div {_WORD_BITS * _BLOCK_WORDS} as _block")
+    word, bit = f"int(row_index div {_WORD_BITS} % {_BLOCK_WORDS})", f"int(row_index % {_WORD_BITS})"
+    all_words = f"transform(sequence(0, {_BLOCK_WORDS - 1}), word -> coalesce(try_element_at(words, word), 0L))"
+    marks = (
+        unwanted.where("row_index is not null")
+        .groupBy("file", block, F.expr(f"{word} as word"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, {bit})) as bits"))
+        .groupBy("file", "_block")
+        .agg(F.expr("map_from_entries(collect_list(struct(word, bits))) as words"))
+        .selectExpr("file", "_block", f"{all_words} as _marks")
+    )
+    return (
+        table.select("*", block)
+        .join(broadcast_if_small(marks), ["file", "_block"], "left")
+        .where(f"_marks is null or getbit(_marks[{word}], {bit}) = 0")
+        .drop("file", "row_index", "_block", "_marks")
+    )
+
+
 def _one_per_key(rows: DataFrame, key: str, order: Sequence[str], pick: str) -> DataFrame:
     others = ", ".join(name for name in rows.columns if name != key)
     picked = rows.groupBy(key).agg(F.expr(f"{pick}(struct({others}), struct({', '.join(order)})) as _picked"))

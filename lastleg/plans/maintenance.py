@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.functions.times import month_key
-from lastleg.operators.keys import last_per_key, rows_with_keys, rows_without_keys
-from lastleg.operators.shaping import stack_tables
+from lastleg.operators.keys import last_per_key, rows_with_keys, rows_without_places
 from lastleg.operators.staging import checkpoint, checkpoint_measured
 from lastleg.schema import ORDER_COLUMNS
 from lastleg.sources.warehouse import OrdersTable
@@ -52,9 +51,11 @@ def merge_order_changes(table: OrdersTable, changes: DataFrame) -> list[str]:
 
     Only the slices that hold an earlier version of a changed order are rewritten, and they all switch in one
     commit. A change that is no newer than the one an order last had is ignored, so a log can be applied again or
-    in pieces.
+    in pieces. The other orders of those slices are copied from file to file, without a shuffle or a sort.
     """
-    stored = table.stored.read().selectExpr("order_id", "last_change_id", "concat_ws('/', month, slice) as held_in")
+    stored = table.stored.read(located=True).selectExpr(
+        "order_id", "last_change_id", "concat_ws('/', month, slice) as held_in", "file", "row_index"
+    )
     latest = checkpoint(latest_changes(changes))
     newer, touched = checkpoint_measured(
         latest.join(rows_with_keys(stored, latest, "order_id"), "order_id", "left")
@@ -64,8 +65,8 @@ def merge_order_changes(table: OrdersTable, changes: DataFrame) -> list[str]:
         months="collect_set(month)",
     )
     if touched["row_count"]:
-        unchanged = rows_without_keys(table.stored.read(touched["slices"]), newer, "order_id")
-        table.replace(stack_tables([unchanged, newer]), touched["slices"])
+        unchanged = rows_without_places(table.stored.read(touched["slices"], located=True), newer)
+        table.revise(touched["slices"], unchanged, newer)
     months = sorted({*touched["months"], *(name.partition("/")[0] for name in touched["slices"])})
     log.info("Applied %d changes to the months %s", touched["row_count"], months)
     return months

@@ -60,8 +60,13 @@ class StoredTable:
         folders = set(snapshot.get("folders", [])) ^ set(self.snapshot().get("folders", []))
         return set(map(_partition_value, folders))
 
-    def read(self, partitions: Collection[object] | None = None, snapshot: Snapshot | None = None) -> DataFrame:
-        """The rows of all partitions or the given ones, now or at a ``snapshot``. Later commits do not affect them."""
+    def read(
+        self, partitions: Collection[object] | None = None, snapshot: Snapshot | None = None, located: bool = False
+    ) -> DataFrame:
+        """The rows of all partitions or the given ones, now or at a ``snapshot``. Later commits do not affect them.
+
+        ``located`` rows also have their ``file`` and their ``row_index`` in it, which are the same in every read.
+        """
         current = snapshot or self.snapshot()
         if not current:
             raise FileNotFoundError(f"no table has been stored at {self._location}")
@@ -71,7 +76,10 @@ class StoredTable:
             folders = [folder for folder in folders if _is_among(folder, wanted)]
         if not folders:
             nulls = ", ".join(f"cast(null as {sql_type}) as {name}" for name, sql_type in columns.items())
-            return self._spark.sql(f"select {nulls} where false")
+            nowhere = ", string(null) as file, bigint(null) as row_index" if located else ""
+            return self._spark.sql(f"select {nulls}{nowhere} where false")
+        path = ", ".join([*self._partition_by, "_metadata.file_name"])
+        place = (f"concat_ws('/', {path}) as file", "_metadata.row_index as row_index") if located else ()
         schema = ", ".join(f"{name} {sql_type}" for name, sql_type in columns.items())
         return (
             self._spark.read.schema(f"{schema}, write string")

@@ -38,6 +38,10 @@ class OrdersTable:
         """Put ``orders`` in place of the whole table, or of partitions such as ``2026-03`` and ``2026-03/1``."""
         self.stored.replace(_as_stored(orders, self._slices), partitions)
 
+    def revise(self, partitions: Collection[str], kept: DataFrame, orders: DataFrame) -> None:
+        """Reduce ``partitions`` to the stored rows ``kept``, which stay in their slices, and add ``orders``."""
+        self.stored.replace(kept.unionByName(_as_stored(orders, self._slices)), partitions, clustered=True)
+
     def append(self, orders: DataFrame, batch: Batch | None = None) -> None:
         """Add orders whose ids are known to be new."""
         self.stored.append(_as_stored(orders, self._slices), batch)

@@ -333,6 +333,22 @@ def test_one_changed_order_leaves_the_rest_of_its_month_untouched(spark, tmp_pat
     assert sorted(values(table.read(), "city")) == ["Delhi"] + ["Pune"] * (len(rows) - 1)
 
 
+def test_a_merge_of_too_many_ids_to_broadcast_does_not_shuffle_the_other_orders(
+    spark, tmp_path, monkeypatch, set_conf, stored_writes, shuffles_above
+):
+    monkeypatch.setattr("lastleg.operators.staging.BROADCAST_LIMIT_BYTES", 10_000)
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [order(order_date=f"2026-03-{day:02}") for day in (1, 30) for _ in range(1001)]
+    table = stored(spark, tmp_path, rows)
+    log = [change(number, row, city="Delhi") for number, row in enumerate(rows[::2])]
+
+    merge_order_changes(table, frame(spark, log, "order_changes"))
+
+    assert shuffles_above(stored_writes[-1], "payment_type") == 0
+    expected = [(row["order_id"], "Pune" if number % 2 else "Delhi") for number, row in enumerate(rows)]
+    assert sorted(values(table.read(), "order_id", "city")) == sorted(expected)
+
+
 def test_a_log_can_be_merged_in_pieces_in_any_order(spark, tmp_path, awkward_dir):
     table = stored(spark, tmp_path, read_rows(awkward_dir, "delivery_orders"))
     log = read_rows(awkward_dir, "order_changes")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lastleg.catalog import queries_of
 from lastleg.operators.histograms import clip_outliers
 from lastleg.operators.intervals import count_overlaps
-from lastleg.operators.keys import first_per_key, last_per_key, repeated_keys
+from lastleg.operators.keys import first_per_key, last_per_key, repeated_keys, rows_without_places
 from lastleg.operators.ranking import rank_descending, running_totals
 from lastleg.operators.totals import segment_totals, totals, totals_by_level
 from lastleg.sources.inputs import read_orders
@@ -99,6 +99,17 @@ def test_choosing_among_rows_with_one_key(spark):
     assert values(repeated_keys(records, "key", ["at"]), "key", "first_place.at") == [("a", 1)]
 
 
+def test_rows_are_left_out_by_their_exact_place(spark, as_if_large):
+    table = spark.range(80_000).selectExpr("id", "if(id < 40000, 'a', 'b') as file", "id % 40000 as row_index")
+    places = [*(("a", index) for index in (0, 63, 63, 64, 16_383, 16_384)), ("b", 39_999), ("c", 1), (None, None)]
+    unwanted = spark.createDataFrame(places, "file string, row_index bigint")
+
+    kept = rows_without_places(table, unwanted)
+
+    assert kept.columns == ["id"]
+    assert sorted(values(kept, "id")) == sorted(set(range(80_000)) - {0, 63, 64, 16_383, 16_384, 79_999})
+
+
 def test_clipping_is_strict_repeats_and_takes_huge_counts(spark):
     histograms = {
         "exactly three deviations": {0: 9, 10: 1},
