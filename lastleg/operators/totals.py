@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from lastleg.functions.measures import ADDITIVE_MEASURES, IS_CANCELLED, IS_DELIVERED, MEASURED_COLUMNS
 from lastleg.functions.text import quote
 from lastleg.functions.times import hour_of_day, month_key, period_start
-from lastleg.operators.shaping import stack_tables
 from lastleg.operators.staging import checkpoint
 
 Levels = Mapping[str, Sequence[str]]
-# Orders, their totals, or several totals of the same orders by different keys.
-Summable = DataFrame | Sequence[DataFrame]
+# Totals of the same orders, each under the keys that it is grouped by.
+TotalsByKeys = Mapping[tuple[str, ...], DataFrame]
+# Orders, their totals, or the very totals that a job needs.
+Summable = DataFrame | TotalsByKeys
 
 
 def totals(rows: DataFrame, *keys: str, extra: Sequence[Column] = ()) -> DataFrame:
@@ -51,15 +52,25 @@ def totals_by_level(rows: DataFrame, levels: Levels, extra: Sequence[Column] = (
 def shared_totals(rows: Summable, levels: Levels) -> dict[str, DataFrame]:
     """Compute the totals of all ``levels`` now, in one pass, so that many reports can be read from them.
 
-    Given several earlier totals, each level is added up from the first of them that has its keys.
+    Totals that have been :func:`rolled_up` to these levels are taken as they are.
     """
     if isinstance(rows, DataFrame):
-        stacked = totals_by_level(rows, levels)
-    else:
-        stacked = stack_tables(
-            totals(_first_with(rows, used), *used).withColumn("level", F.lit(name)) for name, used in levels.items()
-        )
-    return split_levels(checkpoint(stacked), levels)
+        return split_levels(checkpoint(totals_by_level(rows, levels)), levels)
+    return {name: rows[tuple(used)] for name, used in levels.items()}
+
+
+def rolled_up(stacked: DataFrame, levels: Levels, wanted: Iterable[Levels]) -> TotalsByKeys:
+    """Compute the coarser levels that several jobs want now, in one pass over the rows of :func:`totals_by_level`.
+
+    Each is added up once, however many jobs want it, from the first of the stacked ``levels`` that has its keys.
+    """
+    coarser = {", ".join(used): tuple(used) for job in wanted for used in job.values()}
+    by_source = totals_by_level(
+        stacked.withColumnRenamed("level", "source"), {name: ("source", *used) for name, used in coarser.items()}
+    )
+    sources = " ".join(f"when {quote(name)} then {quote(_first_with(levels, used))}" for name, used in coarser.items())
+    added_up = checkpoint(by_source.where(f"source = case level {sources} end").drop("source"))
+    return {coarser[name]: table for name, table in split_levels(added_up, coarser).items()}
 
 
 def split_levels(stacked: DataFrame, levels: Levels) -> dict[str, DataFrame]:
@@ -94,10 +105,10 @@ def only_cancelled(rows: DataFrame) -> DataFrame:
     return rows.where("cancelled_orders > 0" if _is_totals(rows) else IS_CANCELLED)
 
 
-def _first_with(summaries: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    for summary in summaries:
-        if set(keys) <= set(summary.columns):
-            return summary
+def _first_with(levels: Levels, keys: Sequence[str]) -> str:
+    for name, used in levels.items():
+        if set(keys) <= set(used):
+            return name
     raise ValueError(f"none of the totals has all of the keys {keys}")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lastleg.functions.measures import MEASURED_COLUMNS
-from lastleg.operators.shaping import Excerpt, stack_excerpts
+from lastleg.operators.shaping import Excerpt, stack_excerpts, stack_tables
 from lastleg.operators.staging import checkpoint
 from lastleg.operators.totals import Summable, shared_totals
 from lastleg.plans.publish import run_together
@@ -48,7 +48,13 @@ HEADERS = {
 }
 
 _CONDITIONS = (*SEGMENT_DIMENSIONS, "multiple_deliveries")
-_LEVELS = {"time": ("month", "order_hour"), "conditions": _CONDITIONS, "reason": ("cancellation_reason",)}
+# No file combines the city with another condition, and together they make far more totals than all other levels.
+BUNDLE_LEVELS = {
+    "time": ("month", "order_hour"),
+    "city": ("city",),
+    "conditions": tuple(key for key in _CONDITIONS if key != "city"),
+    "reason": ("cancellation_reason",),
+}
 _COLUMNS_USED = ("order_date", "order_time", *_CONDITIONS, "cancellation_reason", *MEASURED_COLUMNS)
 
 
@@ -77,14 +83,15 @@ def write_report_bundle(orders: Summable, cities: DataFrame, out_dir: str) -> Bu
 
 def bundle_reports(orders: Summable, cities: DataFrame) -> dict[str, DataFrame]:
     """The reports as the files show them: no groups with a null key, and delays ranked by the mean as shown."""
-    levels = shared_totals(orders, _LEVELS)
+    levels = shared_totals(orders, BUNDLE_LEVELS)
     delays = root_cause.delay_drivers(levels["conditions"].dropna(subset=DELAY_CELL))
     delays = delays.withColumn("delay_rank", F.col("delay_rank_rounded"))
-    segments = root_cause.cancellations_by_segment(levels["conditions"])
+    # A dimension that a level lacks is null in its rows, so these add only to the null segments, which are left out.
+    segments = root_cause.cancellations_by_segment(stack_tables([levels["conditions"], levels["city"]]))
     reports = {
         "headline_kpis": kpi.headline_kpis(levels["time"]),
         "monthly_trend": kpi.monthly_trend(levels["time"]),
-        "city_performance": kpi.city_performance(levels["conditions"], cities),
+        "city_performance": kpi.city_performance(levels["city"], cities),
         "rca_cancellations_by_segment": segments.where("segment_value is not null"),
         # Free text grows with the orders, so it is sorted by all tasks before one of them writes the file.
         "cancellation_reasons": checkpoint(root_cause.cancellation_reasons(levels["reason"])),

@@ -15,7 +15,7 @@ from lastleg.sources.versions import publishing
 from lastleg.sources.warehouse import laid_out
 
 _DETAIL = "order_detail"
-_LEVELS = {**dashboard.CHART_LEVELS, "conditions": (*dashboard.BLOCKS, "multiple_deliveries")}
+DASHBOARD_LEVELS = {**dashboard.CHART_LEVELS, "conditions": (*dashboard.BLOCKS, "multiple_deliveries")}
 
 
 def build_dashboard(extract: DataFrame, cities: DataFrame, location: str) -> dict[str, DataFrame]:
@@ -41,7 +41,7 @@ def detail_table(spark: SparkSession, location: str, partition_by: Sequence[str]
 def publish_with_detail(detail: StoredTable, rows: Summable, cities: DataFrame, location: str) -> dict[str, DataFrame]:
     """Publish ``detail`` as it is now together with the summaries of ``rows``, which are its orders or their totals."""
     spark = cities.sparkSession
-    levels = shared_totals(rows, _LEVELS)
+    levels = shared_totals(rows, DASHBOARD_LEVELS)
     reasons = root_cause.cancellation_reasons(levels["reason"], rounded=False)
     summaries = {
         "city_lookup": cities,

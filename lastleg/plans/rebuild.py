@@ -55,11 +55,15 @@ def rebuild(spark: SparkSession, input_folder: str, cities: DataFrame, location:
     return months
 
 
-def cross_check(spark: SparkSession, location: str) -> DataFrame:
-    """Each month's orders, rate and revenue as read back from each output. Raises if they are not all the same."""
+def cross_check(spark: SparkSession, location: str, stored_months: DataFrame | None = None) -> DataFrame:
+    """Each month's orders, rate and revenue as read back from each output. Raises if they are not all the same.
+
+    A caller that has just totalled the stored orders by month passes ``stored_months``, which saves another scan.
+    """
     warehouse = Warehouse(spark, location)
+    stored = warehouse.orders.read() if stored_months is None else stored_months
     outputs = {
-        "orders_table": totals(warehouse.orders.read(), "month").select("*", cancellation_rate()),
+        "orders_table": totals(stored, "month").select("*", cancellation_rate()),
         "kpi_results": read_published(spark, warehouse.kpi_results, "monthly_trend"),
         "report_files": read_report(spark, warehouse.report_files, "monthly_trend"),
         "dashboard": read_published(spark, warehouse.dashboard, "monthly_trend").withColumn(

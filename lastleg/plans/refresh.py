@@ -2,24 +2,25 @@
 
 The dashboard's order detail and a table of additive totals are kept in the same slices as the stored orders, and only
 the slices that changed are derived again. All reports are then read from the totals. Beyond the changed slices, a run
-scans only narrow columns: the order ids, those of the partner leaderboard, and those of the final check.
+scans only narrow columns: the order ids, and in one pass those of the partner leaderboard and of the final check.
 """
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastleg.functions.measures import cancellation_rate
 from lastleg.operators.shaping import stack_tables
-from lastleg.operators.totals import split_levels, totals, totals_by_level
-from lastleg.plans.bundle import read_report, write_report_bundle
-from lastleg.plans.dashboard import detail_table, publish_with_detail
+from lastleg.operators.staging import checkpoint
+from lastleg.operators.totals import rolled_up, split_levels, totals, totals_by_level
+from lastleg.plans.bundle import BUNDLE_LEVELS, read_report, write_report_bundle
+from lastleg.plans.dashboard import DASHBOARD_LEVELS, detail_table, publish_with_detail
 from lastleg.plans.maintenance import append_new_orders, merge_order_changes
 from lastleg.plans.publish import read_published, run_together
 from lastleg.plans.rebuild import cross_check
-from lastleg.plans.suites import run_kpi_suite, run_rca_suite
+from lastleg.plans.suites import KPI_LEVELS, RCA_LEVELS, run_kpi_suite, run_rca_suite
 from lastleg.reports.detail import enrich_orders
 from lastleg.reports.root_cause import SEGMENT_DIMENSIONS
 from lastleg.sources.stored import StoredTable
@@ -36,6 +37,10 @@ _LEVELS = {
     "reasons": (*SLICE, "cancellation_reason"),
 }
 
+# What is counted afresh from all stored orders: partners are too many to keep by slice, and the final check must not
+# rest on the totals that the outputs were made from.
+_RECOUNTED = {"partner": ("delivery_person_id",), "month": ("month",)}
+
 
 def refresh(feed: DataFrame, changes: DataFrame, location: str) -> list[str]:
     """Take ``feed`` and ``changes`` into the warehouse at ``location``, and then :func:`update_outputs`.
@@ -67,8 +72,11 @@ def update_outputs(spark: SparkSession, location: str) -> list[str]:
     stale = set().union(*(table.changed_since(seen.get(name, {})) for name, table in sliced.items()))
     if stale or not seen:
         _derive_slices(warehouse, stale, summary, detail)
-        _publish(warehouse, list(split_levels(summary.read(), _LEVELS).values()), detail)
-    cross_check(spark, location)
+        recounted = _recount(warehouse.orders.read())
+        _publish(warehouse, summary.read(), recounted["partner"], detail)
+        cross_check(spark, location, recounted["month"])
+    else:
+        cross_check(spark, location)
     journal.commit(last_run, cities=lookup, **{name: table.snapshot() for name, table in sliced.items()})
     log.info("Brought the outputs up to date with %d slices of orders", len(stale))
     return sorted(stale)
@@ -116,12 +124,19 @@ def _derive_slices(warehouse: Warehouse, slices: Collection[str], summary: Store
     )
 
 
-def _publish(warehouse: Warehouse, summary: Sequence[DataFrame], detail: StoredTable) -> None:
-    orders, cities = warehouse.orders.read(), warehouse.cities.read()
+def _recount(orders: DataFrame) -> dict[str, DataFrame]:
+    # Spark cannot prune the measures that no reader of a checkpoint uses.
+    stacked = totals_by_level(orders, _RECOUNTED).drop("booked_inr", "lost_value_inr")
+    return split_levels(checkpoint(stacked), _RECOUNTED)
+
+
+def _publish(warehouse: Warehouse, by_slice: DataFrame, partners: DataFrame, detail: StoredTable) -> None:
+    cities = warehouse.cities.read()
+    summary = rolled_up(by_slice, _LEVELS, [KPI_LEVELS, RCA_LEVELS, BUNDLE_LEVELS, DASHBOARD_LEVELS])
     run_together(
-        orders.sparkSession,
+        cities.sparkSession,
         [
-            lambda: run_kpi_suite(orders, cities, warehouse.kpi_results, summary),
+            lambda: run_kpi_suite(partners, cities, warehouse.kpi_results, summary),
             lambda: run_rca_suite(summary, warehouse.rca_results),
             lambda: write_report_bundle(summary, cities, warehouse.report_files),
             lambda: publish_with_detail(detail, summary, cities, warehouse.dashboard),

@@ -13,8 +13,8 @@ from lastleg.plans.publish import write_tables
 from lastleg.reports import kpi, root_cause
 from lastleg.sources.versions import publishing
 
-_KPI_LEVELS = {"month": ("month",), "city": ("city",), "hour": ("order_hour",)}
-_RCA_LEVELS = {
+KPI_LEVELS = {"month": ("month",), "city": ("city",), "hour": ("order_hour",)}
+RCA_LEVELS = {
     "conditions": ("road_traffic_density", "weather_conditions", "multiple_deliveries"),
     "days": ("festival", "order_date"),
     "city": ("city",),
@@ -33,10 +33,11 @@ class SuiteRun(NamedTuple):
 def run_kpi_suite(orders: DataFrame, cities: DataFrame, location: str, summary: Summable | None = None) -> SuiteRun:
     """Publish the five KPI reports at ``location``, in place of earlier ones.
 
-    Given a ``summary``, the orders' totals by month, city and hour or finer, only the leaderboard scans the orders.
+    Given a ``summary``, the orders' totals by month, city and hour or finer, only the leaderboard reads ``orders``,
+    which may then be their totals by partner.
     """
     spark = orders.sparkSession
-    levels = shared_totals(orders if summary is None else summary, _KPI_LEVELS)
+    levels = shared_totals(orders if summary is None else summary, KPI_LEVELS)
     reports = {
         "headline_kpis": kpi.headline_kpis(levels["month"]),
         "monthly_trend": kpi.monthly_trend(levels["month"]),
@@ -51,7 +52,7 @@ def run_kpi_suite(orders: DataFrame, cities: DataFrame, location: str, summary:
 
 def run_rca_suite(orders: Summable, location: str) -> SuiteRun:
     """Publish the seven root-cause reports at ``location``, in place of earlier ones."""
-    levels = shared_totals(orders, _RCA_LEVELS)
+    levels = shared_totals(orders, RCA_LEVELS)
     spark = levels["city"].sparkSession
     reports = {
         "cancellations_by_traffic": root_cause.cancellations_by_traffic(levels["conditions"]),

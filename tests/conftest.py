@@ -3,6 +3,7 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from lastleg.schema import TABLE_SCHEMAS
 from lastleg.session import build_session
@@ -72,6 +73,16 @@ def stored_writes(monkeypatch):
     return writes
 
 
+@pytest.fixture
+def counted(spark):
+    """Let ``rows`` add 1 to an accumulator each time that one of them is read."""
+
+    def count_into(accumulator, rows):
+        return rows.where(F.udf(lambda: accumulator.add(1) or True, "boolean").asNondeterministic()())
+
+    return count_into
+
+
 @pytest.fixture
 def shuffles_above(capsys, set_conf):
     """How many shuffles the rows go through between the scan of a ``column`` and the result."""

@@ -10,8 +10,10 @@ from lastleg.plans.bundle import write_report_bundle
 from lastleg.plans.dashboard import publish_dashboard
 from lastleg.plans.maintenance import append_new_orders
 from lastleg.plans.publish import read_published
+from lastleg.plans.rebuild import OutputsDisagree
 from lastleg.plans.suites import run_kpi_suite, run_rca_suite
 from lastleg.sources.inputs import default_cities, read_cities, read_orders, read_table
+from lastleg.sources.stored import StoredTable
 from lastleg.sources.warehouse import Warehouse
 from tests.builders import cancelled, change, frame, order, values
 from tests.comparison import assert_same_rows
@@ -84,6 +86,63 @@ def test_the_detail_is_not_shuffled_and_the_totals_are_far_fewer_than_the_orders
     assert values(read_published(spark, warehouse.kpi_results, "peak_hour_volume"), "total_orders") == [100] * 4
 
 
+def test_the_reports_share_one_scan_of_the_totals_and_the_check_shares_the_leaderboards(
+    spark, tmp_path, monkeypatch, counted
+):
+    warehouse, rows = Warehouse(spark, str(tmp_path)), [order() for _ in range(20)]
+    warehouse.cities.replace(default_cities(spark))
+    warehouse.orders.replace(frame(spark, rows))
+    orders_read, totals_read = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    read = StoredTable.read
+
+    def counting(table, *args, **options):
+        found = read(table, *args, **options)
+        if "is_deleted" in found.columns:
+            return counted(orders_read, found)
+        return counted(totals_read, found) if "level" in found.columns else found
+
+    monkeypatch.setattr(StoredTable, "read", counting)
+    refresh.update_outputs(spark, str(tmp_path))
+
+    assert totals_read.value == 3, "the one row of each stored level, once"
+    assert orders_read.value == 3 * len(rows), "for the detail, for the totals, and for leaderboard and check"
+    assert values(read_published(spark, warehouse.kpi_results, "partner_leaderboard"), "delivered_orders") == [20]
+
+
+def test_totals_that_miss_an_order_fail_the_check(spark, tmp_path, monkeypatch):
+    warehouse, derive = Warehouse(spark, str(tmp_path)), refresh._derive_slices
+    warehouse.cities.replace(default_cities(spark))
+    warehouse.orders.replace(frame(spark, [order()]))
+
+    def derive_and_add(*arguments):
+        derive(*arguments)
+        warehouse.orders.append(frame(spark, [order()]))
+
+    monkeypatch.setattr(refresh, "_derive_slices", derive_and_add)
+    with pytest.raises(OutputsDisagree):
+        refresh.update_outputs(spark, str(tmp_path))
+
+
+def test_null_keys_and_repeated_orders_count_in_the_refreshed_outputs(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    unnamed = order(delivery_person_id=None, city=None, road_traffic_density=None, weather_conditions=None)
+    warehouse.cities.replace(default_cities(spark))
+    warehouse.orders.replace(frame(spark, [unnamed] * 15 + [cancelled(festival=None)]))
+
+    refresh.update_outputs(spark, str(tmp_path))
+
+    partners = read_published(spark, warehouse.kpi_results, "partner_leaderboard")
+    traffic = read_published(spark, warehouse.rca_results, "cancellations_by_traffic")
+    assert values(partners, "delivery_person_id", "delivered_orders") == [(None, 15)]
+    assert values(traffic, "road_traffic_density", "total_orders") == [("Low", 1), (None, 15)]
+    assert Path(warehouse.report_files, "rca_cancellations_by_segment.csv").read_text().splitlines()[1:] == [
+        "city,Pune,1,100.00",
+        "festival,No,15,0.00",
+        "road_traffic_density,Low,1,100.00",
+        "weather_conditions,Sunny,1,100.00",
+    ]
+
+
 def test_every_refreshed_output_equals_that_made_from_the_orders(spark, tmp_path, awkward_dir):
     refreshed, direct = (Warehouse(spark, str(tmp_path / name)) for name in ("refreshed", "direct"))
     orders, cities = read_orders(spark, awkward_dir), read_cities(spark, awkward_dir)
