export_orders_csv: read the exported files back only once

Symptom: Reading an export back parsed every CSV file twice.
Evidence: The first pass only counted each file's records, to number them. The event log of the profiler at 200,000 orders has 1,000,000 rows read, 5 file scans, 11 stages and 54 MB of CSV read.
Fix: Count each file's records while it is written and note the counts in the export's commit. A plain folder or an older export is still counted by a scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 604 -> 590 s, shuffle 2.06 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 6.33 -> 3.57 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 2914 -> 2785 s, shuffle 12.83 -> 12.83 GB, spill 10.90 -> 12.73 GB, read 38.41 -> 21.60 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 1476 -> 906 MB; with hot keys, at 1 GB of input CPU 787 -> 605 s, shuffle 2.06 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 6.32 -> 3.56 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -1,13 +1,16 @@
 """CSV output: the order-level export, and single-file reports for people."""
 
+import json
 import math
+import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from lastleg.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from lastleg.sources.files import Files
 from lastleg.sources.numbering import number_through_files, scan_by_file
-from lastleg.sources.versions import published_folder, publishing
+from lastleg.sources.versions import Versions, published_folder, publishing
 
 # RFC 4180 quoting. By default Spark escapes with backslashes and trims values on the way out.
 _FORMAT = {
@@ -36,24 +39,32 @@ def export_orders(
     Taken in name order, the files are sorted by date, time and id. Each is one range of that order with about
     ``records_per_file`` records, or fewer if that would leave cores idle or make the average file larger than
     ``bytes_per_file``: fields may hold line breaks, so a reader cannot split a file between tasks. Null and empty text
-    both become an empty field; every other value is written as it is.
+    both become an empty field; every other value is written as it is. The commit notes how many records each file has.
     """
     spark, rows = orders.sparkSession, orders.selectExpr(*ORDER_COLUMNS)
     texts = " + ".join(f"coalesce(octet_length({name}), 0L)" for name, kind in rows.dtypes if kind == "string")
     records, size = rows.selectExpr("count(*)", f"coalesce(sum({texts} + {_BYTES_BESIDE_TEXT}), 0)").first()
     files = math.ceil(max(records / records_per_file, size / bytes_per_file, spark.sparkContext.defaultParallelism))
-    in_ranges = rows.repartitionByRange(min(files, _MAX_EXPORT_TASKS), *_EXPORT_ORDER)
-    in_order = in_ranges.sortWithinPartitions(*_EXPORT_ORDER)
-    with publishing(spark, location) as folder:
-        in_order.write.options(**_FORMAT, emptyValue="", maxRecordsPerFile=0).csv(folder)
+    tasks = min(files, _MAX_EXPORT_TASKS)
+    in_order = rows.repartitionByRange(tasks, *_EXPORT_ORDER).sortWithinPartitions(*_EXPORT_ORDER)
+    record_counts = {}
+    with publishing(spark, location, record_counts=record_counts) as folder:
+        record_counts[posixpath.basename(folder)] = _write_parts(in_order, tasks, folder)
     return folder
 
 
 def read_back_export(spark: SparkSession, location: str) -> DataFrame:
-    """The current export in the declared types, with each record's ``position`` through the files."""
+    """The current export in the declared types, with each record's ``position`` through the files.
+
+    The files are read once. Only a folder whose record counts no commit notes is read twice, first to count them.
+    """
     folder = published_folder(spark, location)
     records = scan_by_file(spark, lambda reader: reader.schema(ORDER_SCHEMA).options(**_READ_OPTIONS).csv(folder))
-    return number_through_files(records).selectExpr("position", *ORDER_COLUMNS)
+    counts = None
+    if noted := Versions(spark, location).current().get("record_counts", {}).get(posixpath.basename(folder)):
+        counts = spark.sql("select explode(from_json(?, 'map<string,bigint>')) as (file, records)", [json.dumps(noted)])
+        records = records.withColumn("file", F.substring_index(F.substring_index("file", "/", -1), "-", 2))
+    return number_through_files(records, counts).selectExpr("position", *ORDER_COLUMNS)
 
 
 def write_csv_file(report: DataFrame, path: str) -> None:
@@ -70,3 +81,13 @@ def read_csv_file(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read back a file of :func:`write_csv_file`, in which an empty field is null and a quoted one empty text."""
     # With the default marker for null, Spark would take the quoted field for null as well.
     return spark.read.schema(schema).options(**_READ_OPTIONS, nullValue="\0").csv(path)
+
+
+def _write_parts(rows: DataFrame, tasks: int, folder: str) -> dict[str, int]:
+    """Write a file for each task, and return their record counts by the start of their names, as in ``part-00007``."""
+    written = Observation()
+    # The counts are exact, since the summary has room for every task.
+    by_task = F.expr(f"approx_top_k(task, {tasks}, {tasks}) as by_task")
+    counted = rows.withColumn("task", F.spark_partition_id()).observe(written, by_task).drop("task")
+    counted.write.options(**_FORMAT, emptyValue="", maxRecordsPerFile=0).csv(folder)
+    return {f"part-{task:05}": records for task, records in sorted(written.get["by_task"])}

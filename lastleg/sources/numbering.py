@@ -68,12 +68,15 @@ def number_lines(lines: DataFrame, shifts: DataFrame) -> DataFrame:
     return lines.join(shifts, list(_SPLIT)).selectExpr(*lines.columns, "serial + shift as line_no")
 
 
-def number_through_files(records: DataFrame) -> DataFrame:
+def number_through_files(records: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Add to the records of :func:`scan_by_file` their ``position``, from 1 through the files in name order.
 
-    Only the files' record counts are added up, so no record is stored or shuffled.
+    Only the files' record counts are added up, so no record is stored or shuffled. Known ``counts``, the number of
+    ``records`` in each ``file``, save the scan that counts them.
     """
-    files, measured = checkpoint_measured(records.groupBy("file").agg(F.expr("count(*) as records")))
+    if counts is None:
+        counts = records.groupBy("file").agg(F.expr("count(*) as records"))
+    files, measured = checkpoint_measured(counts)
     reached = running_totals(files, ["file"], {"reached": "records"}, row_count=measured["row_count"])
     firsts = broadcast_if_small(reached.selectExpr("file", "reached - records + 1 as first_position"))
     return records.join(firsts, "file").selectExpr(*records.columns, "first_position + place as position")

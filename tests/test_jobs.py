@@ -23,7 +23,7 @@ from lastleg.plans.suites import run_kpi_suite, run_rca_suite
 from lastleg.quality.queries import load_audit_by_file
 from lastleg.quality.validation import with_outcome
 from lastleg.schema import ORDER_COLUMNS
-from lastleg.sources import landing
+from lastleg.sources import csv_files, landing
 from lastleg.sources.csv_files import export_orders, read_back_export, write_csv_file
 from lastleg.sources.inputs import default_cities, read_cities, read_orders
 from lastleg.sources.versions import Versions
@@ -170,6 +170,36 @@ def test_an_export_of_more_than_a_thousand_files_reads_back_in_order(spark, tmp_
     assert sorted(values(read_back, "position", "order_id")) == list(enumerate(sorted(map(str, range(1010))), 1))
 
 
+def test_an_export_is_read_back_in_one_pass_and_a_plain_folder_gives_the_same(spark, tmp_path, monkeypatch, counted):
+    rows = [order(order_id=f"{number:03}") for number in range(200)]
+    folder = export_orders(frame(spark, rows), str(tmp_path), records_per_file=17)
+    records_read, scan = spark.sparkContext.accumulator(0), csv_files.scan_by_file
+    monkeypatch.setattr(csv_files, "scan_by_file", lambda *arguments: counted(records_read, scan(*arguments)))
+
+    read_back = sorted(values(read_back_export(spark, str(tmp_path)), "position", "order_id"))
+
+    assert records_read.value == len(rows)
+    assert read_back == [(number, row["order_id"]) for number, row in enumerate(rows, 1)]
+    assert sorted(values(read_back_export(spark, folder), "position", "order_id")) == read_back
+
+
+@pytest.mark.parametrize("tasks", [1, 2, 12])
+def test_an_export_numbers_null_keys_and_repeated_orders_and_may_be_empty(
+    spark, tmp_path, empty_dir, monkeypatch, tasks
+):
+    monkeypatch.setattr(csv_files, "_MAX_EXPORT_TASKS", tasks)
+    rows = [dict.fromkeys(ORDER_COLUMNS), order(order_id="Z", order_date=None), order(order_id=None)]
+    rows += [order(order_id="A")] * 9 + [order(order_id="B", cancellation_reason="two\n\nlines")]
+
+    export_orders(frame(spark, rows[::-1]), str(tmp_path), records_per_file=1)
+    read_back = values(read_back_export(spark, str(tmp_path)), "position", "order_id")
+    assert sorted(read_back) == [(number, row["order_id"]) for number, row in enumerate(rows, 1)]
+
+    for nothing in (frame(spark, []), read_orders(spark, empty_dir)):
+        export_orders(nothing, str(tmp_path))
+        assert read_back_export(spark, str(tmp_path)).collect() == []
+
+
 def test_a_stopped_report_leaves_the_earlier_file_whole(spark, tmp_path):
     path = tmp_path / "report.csv"
     write_csv_file(spark.range(2), str(path))
