@@ -50,11 +50,20 @@ def rows_without_places(table: DataFrame, unwanted: DataFrame) -> DataFrame:
     The unwanted places are joined as one bit a row. So they can be broadcast, and the table stays where it is, long
     after their keys would have been too many for :func:`rows_without_keys`.
     """
+    return _rows_by_place(table, unwanted, listed=False)
+
+
+def rows_with_places(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that :func:`rows_without_places` leaves out."""
+    return _rows_by_place(table, wanted, listed=True)
+
+
+def _rows_by_place(table: DataFrame, places: DataFrame, listed: bool) -> DataFrame:
     block = F.expr(f"row_index div {_WORD_BITS * _BLOCK_WORDS} as _block")
     word, bit = f"int(row_index div {_WORD_BITS} % {_BLOCK_WORDS})", f"int(row_index % {_WORD_BITS})"
     all_words = f"transform(sequence(0, {_BLOCK_WORDS - 1}), word -> coalesce(try_element_at(words, word), 0L))"
     marks = (
-        unwanted.where("row_index is not null")
+        places.where("row_index is not null")
         .groupBy("file", block, F.expr(f"{word} as word"))
         .agg(F.expr(f"bit_or(shiftleft(1L, {bit})) as bits"))
         .groupBy("file", "_block")
@@ -64,7 +73,7 @@ def rows_without_places(table: DataFrame, unwanted: DataFrame) -> DataFrame:
     return (
         table.select("*", block)
         .join(broadcast_if_small(marks), ["file", "_block"], "left")
-        .where(f"_marks is null or getbit(_marks[{word}], {bit}) = 0")
+        .where(f"coalesce(getbit(_marks[{word}], {bit}), 0) = {int(listed)}")
         .drop("file", "row_index", "_block", "_marks")
     )
 

@@ -4,7 +4,7 @@ They are checkpointed to shared storage, so they outlive any executor, and are m
 so that a decision that depends on their size costs no further pass.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
@@ -38,6 +38,16 @@ def as_table(rows: DataFrame, purpose: str, options: Mapping[str, str] | None =
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def located(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``columns`` of ``rows`` with a ``file`` and ``row_index`` that tell rows apart, the same in every read.
+
+    Rows that do not come straight from Parquet files are written as such first.
+    """
+    if not _is_plain_parquet_scan(rows):
+        rows = as_table(rows.select(*columns), "located")
+    return rows.selectExpr(*columns, "xxhash64(_metadata.file_path) as file", "_metadata.row_index as row_index")
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Checkpoint a join side, and mark it for broadcast only if its measured size is within the limit.
 
@@ -54,6 +64,14 @@ def broadcast_within_limit(rows: DataFrame, size_bytes: int) -> DataFrame:
     return F.broadcast(rows) if size_bytes <= BROADCAST_LIMIT_BYTES else rows
 
 
+def _is_plain_parquet_scan(rows: DataFrame) -> bool:
+    """Having ``_metadata`` is not enough: a join, or a scan of several paths, can give a stored row twice."""
+    plan = rows._jdf.queryExecution().analyzed()
+    if plan.nodeName() != "LogicalRelation" or plan.relation().toString() != "parquet":
+        return False
+    return plan.relation().location().rootPaths().size() == 1
+
+
 def _field_bytes(field: StructField) -> str:
     if isinstance(field.dataType, (StringType, BinaryType)):
         return f"16L + coalesce(octet_length({field.name}), 0)"

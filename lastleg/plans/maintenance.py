@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.functions.times import month_key
-from lastleg.operators.keys import last_per_key, rows_with_keys, rows_without_places
-from lastleg.operators.staging import checkpoint, checkpoint_measured
+from lastleg.operators.keys import last_per_key, rows_with_keys, rows_with_places, rows_without_places
+from lastleg.operators.staging import checkpoint, checkpoint_measured, located
 from lastleg.schema import ORDER_COLUMNS
 from lastleg.sources.warehouse import OrdersTable
 
@@ -25,16 +25,20 @@ class AppendSummary(NamedTuple):
 def append_new_orders(table: OrdersTable, feed: DataFrame) -> AppendSummary:
     """Add each order of ``feed`` whose id the table has never had, once. Stored orders are not rewritten.
 
-    The feed is read twice, first for its ids alone, and must give the same rows both times.
+    The feed is read twice: for its ids alone, to choose the rows to add, and then for those rows. So whole orders are
+    shuffled only to be laid out in the table.
     """
-    sent = feed.groupBy("order_id").agg(F.expr("count(*) as copies"))
+    rows = located(feed, ORDER_COLUMNS)
+    first_place = F.expr("first(file) as file"), F.expr("first(row_index) as row_index")
+    sent = rows.groupBy("order_id").agg(F.expr("count(*) as copies"), *first_place)
     arrived, in_feed = checkpoint_measured(sent, sent_rows="coalesce(sum(copies), 0)")
     known, in_table = checkpoint_measured(rows_with_keys(table.stored.read().select("order_id"), arrived, "order_id"))
     added = in_feed["row_count"] - in_table["row_count"]
     if added:
-        # Grouping leaves the orders partitioned by id, so the join does not move them again.
-        orders = feed.groupBy("order_id").agg(F.expr(f"first(struct({', '.join(ORDER_COLUMNS[1:])})) as fields"))
-        table.append(orders.join(known, "order_id", "left_anti").selectExpr("order_id", "fields.*"))
+        # A known id is in both lists. Counting them takes less memory than an anti join, which would sort both.
+        by_id = arrived.unionByName(known, allowMissingColumns=True).groupBy("order_id")
+        new = by_id.agg(F.expr("count(*) as listed"), *first_place).where("listed = 1")
+        table.append(rows_with_places(rows, checkpoint(new.select("file", "row_index"))))
     summary = AppendSummary(added, in_feed["sent_rows"] - added)
     log.info("Appended the feed: %s", summary)
     return summary

@@ -12,10 +12,11 @@ from lastleg.plans.maintenance import append_new_orders
 from lastleg.plans.publish import read_published
 from lastleg.plans.rebuild import OutputsDisagree
 from lastleg.plans.suites import run_kpi_suite, run_rca_suite
+from lastleg.schema import ORDER_COLUMNS
 from lastleg.sources.inputs import default_cities, read_cities, read_orders, read_table
 from lastleg.sources.stored import StoredTable
 from lastleg.sources.warehouse import Warehouse
-from tests.builders import cancelled, change, frame, order, values
+from tests.builders import cancelled, change, frame, order, values, write_parquet
 from tests.comparison import assert_same_rows
 
 
@@ -173,3 +174,42 @@ def test_new_orders_are_shuffled_only_to_be_grouped_and_laid_out(
     append_new_orders(table, read_table(spark, awkward_dir, "order_feed"))
 
     assert shuffles_above(stored_writes[-1], "payment_type") == 2
+
+
+def test_a_feed_of_too_many_ids_to_broadcast_is_shuffled_only_to_be_laid_out(
+    spark, tmp_path, monkeypatch, set_conf, stored_writes, shuffles_above
+):
+    monkeypatch.setattr("lastleg.operators.staging.BROADCAST_LIMIT_BYTES", 10_000)
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table, rows = Warehouse(spark, str(tmp_path)).orders, [order() for _ in range(2000)]
+    table.replace(frame(spark, rows[::2]))
+    write_parquet(tmp_path / "order_feed.parquet", rows + [rows[1]] * 500, "order_feed")
+
+    assert append_new_orders(table, read_table(spark, str(tmp_path), "order_feed")) == (1000, 1500)
+
+    assert shuffles_above(stored_writes[-1], "payment_type") == 1
+    assert sorted(values(table.read(), "order_id")) == sorted(row["order_id"] for row in rows)
+
+
+@pytest.mark.parametrize("kind", ["folder", "files named twice", "joined", "empty"])
+def test_null_and_conflicting_ids_are_added_once_from_any_kind_of_feed(spark, tmp_path, kind):
+    table, folder = Warehouse(spark, str(tmp_path)).orders, tmp_path / "feed"
+    held = [order(order_id="A"), order(order_id=None)]
+    table.replace(frame(spark, held))
+    first = [order(order_id="A", city="Goa"), order(order_id="B"), order(order_id=None)]
+    second = [order(order_id="C"), order(order_id=None), order(order_id="B", order_date="2026-04-01", city=None)]
+    for number, rows in enumerate((first, second)):
+        write_parquet(folder / f"arrival={number}/orders.parquet", rows, "order_feed")
+    scan = spark.read.parquet(str(folder))
+    feeds = {
+        "folder": scan,
+        "files named twice": spark.read.parquet(*scan.inputFiles() * 2),
+        "joined": scan.crossJoin(spark.range(2)),
+        "empty": scan.where("false"),
+    }
+    added = [] if kind == "empty" else ["B", "C", None]
+
+    assert append_new_orders(table, feeds[kind]) == (len(added), feeds[kind].count() - len(added))
+
+    assert sorted(values(table.read(), "order_id"), key=str) == sorted(["A", None, *added], key=str)
+    assert set(values(table.read(), *ORDER_COLUMNS)) <= set(values(frame(spark, held + first[1:] + second)))
